@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables at or below this many rows are broadcast.  A label menu or a
+# factor table has tens of rows; the bound keeps a mistaken input (say, a
+# table that grows with the trips) on the shuffle path instead.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most
+    ``max_rows`` rows; otherwise leave the choice to the planner (sort-merge,
+    or adaptive execution's runtime broadcast when it turns out small).
+
+    The check reads at most ``max_rows + 1`` rows of the small side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

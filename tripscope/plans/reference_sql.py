@@ -1,0 +1,227 @@
+"""Independent DuckDB SQL stating what several reports return.
+
+The tests run each statement over the same Parquet tables (registered as
+views under their table names) and compare it with the Spark report.  The
+statements are written from the report definitions, not from the Spark code,
+so they catch mistakes in either.
+"""
+
+from __future__ import annotations
+
+# Participant trips: non-tester participants, each trip once, with the program.
+_PTRIPS = """
+ptrips AS (
+  SELECT t.*, split_part(p.token, '_', 1) AS program
+  FROM (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id) = 1) t
+  JOIN (SELECT * FROM participants WHERE NOT contains(token, '_test_')) p USING (user_id)
+)"""
+
+_MENU = """
+mode_menu AS (SELECT value, any_value(coalesce(base_mode, baseMode, 'UNKNOWN')) AS base
+              FROM label_options WHERE kind = 'MODE' GROUP BY value),
+purpose_menu AS (SELECT DISTINCT value FROM label_options WHERE kind = 'PURPOSE'),
+replaced_menu AS (SELECT DISTINCT value FROM label_options WHERE kind = 'REPLACED_MODE')"""
+
+
+def _bucketed(src: str, base_when: str = "TRUE") -> str:
+    return f"""
+SELECT s.*, s.distance * 0.00062 AS miles,
+  CASE WHEN mm.value IS NOT NULL THEN s.mode_confirm ELSE 'other' END AS mode_confirm_w_other,
+  CASE WHEN pm.value IS NOT NULL THEN s.purpose_confirm ELSE 'other' END AS purpose_confirm_w_other,
+  CASE WHEN rm.value IS NOT NULL THEN s.replaced_mode ELSE 'other' END AS replaced_mode_w_other,
+  CASE WHEN s.mode_confirm IS NULL OR NOT ({base_when}) THEN NULL ELSE coalesce(mm.base, 'UNKNOWN') END AS base_mode
+FROM {src} s
+LEFT JOIN mode_menu mm ON mm.value = s.mode_confirm
+LEFT JOIN purpose_menu pm ON pm.value = s.purpose_confirm
+LEFT JOIN replaced_menu rm ON rm.value = s.replaced_mode"""
+
+
+_VIEWS = f"""WITH {_PTRIPS},{_MENU},
+labeled_raw AS (
+  SELECT * EXCLUDE (mode_confirm0, replaced0), mode_confirm0 AS mode_confirm,
+         CASE WHEN replaced0 IS NOT DISTINCT FROM 'same_mode' THEN mode_confirm0 ELSE replaced0 END AS replaced_mode
+  FROM (SELECT *, user_input['mode_confirm'] AS mode_confirm0, user_input['purpose_confirm'] AS purpose_confirm,
+               user_input['replaced_mode'] AS replaced0
+        FROM ptrips WHERE coalesce(cardinality(user_input), 0) > 0)
+  WHERE NOT (mode_confirm0 IS NOT DISTINCT FROM 'pilot_ebike'
+             AND (replaced0 IS NOT DISTINCT FROM 'pilot_ebike' OR replaced0 IS NOT DISTINCT FROM 'same_mode'))
+),
+labeled AS ({_bucketed('labeled_raw')}),
+inf0 AS (
+  SELECT *, coalesce(cardinality(user_input), 0) > 0 AS from_user,
+         list_max(list_transform(inferred_labels, lambda x: x.p)) AS best_p
+  FROM ptrips WHERE coalesce(cardinality(user_input), 0) > 0 OR coalesce(len(inferred_labels), 0) > 0
+),
+inf1 AS (
+  SELECT *, CASE WHEN from_user THEN user_input
+                 ELSE list_filter(inferred_labels, lambda x: x.p = best_p)[1].labels END AS lbl
+  FROM inf0 WHERE from_user OR best_p > confidence_threshold
+),
+inferred_raw AS (
+  SELECT *, lbl['mode_confirm'] AS mode_confirm, lbl['purpose_confirm'] AS purpose_confirm,
+         lbl['replaced_mode'] AS replaced_mode,
+         CASE WHEN from_user THEN 'user' ELSE 'prediction' END AS source
+  FROM inf1 WHERE lbl['mode_confirm'] IS DISTINCT FROM 'uncertain'
+),
+inferred AS ({_bucketed('inferred_raw', 'from_user')}),
+sensed0 AS (
+  SELECT *, list_max(list_transform(sensed_distances, lambda x: x.metres)) AS top_m FROM ptrips
+),
+sensed1 AS (
+  SELECT *, CASE WHEN coalesce(len(sensed_distances), 0) = 0 OR top_m IS NULL THEN 'INVALID'
+                 ELSE list_filter(sensed_distances, lambda x: x.metres = top_m)[1].mode END AS raw_mode
+  FROM sensed0
+),
+sensed AS (
+  SELECT *, distance * 0.00062 AS miles,
+    CASE WHEN (CASE WHEN raw_mode = 'ON_FOOT' THEN 'WALKING' ELSE raw_mode END)
+              IN ('WALKING', 'BICYCLING', 'IN_VEHICLE', 'AIR_OR_HSR', 'UNKNOWN', 'INVALID')
+         THEN (CASE WHEN raw_mode = 'ON_FOOT' THEN 'WALKING' ELSE raw_mode END) ELSE 'OTHER' END AS primary_mode
+  FROM sensed1
+),
+beacon0 AS (
+  SELECT *, list_max(list_transform(beacon_distances, lambda x: x.metres)) AS top_b
+  FROM ptrips WHERE beacon_distances IS NOT NULL
+),
+beacon AS (
+  SELECT *, distance * 0.00062 AS miles,
+    CASE WHEN len(beacon_distances) = 0 OR top_b IS NULL THEN 'INVALID'
+         ELSE list_filter(beacon_distances, lambda x: x.metres = top_b)[1].mode END AS primary_mode
+  FROM beacon0
+)"""
+
+_PERIODS = "UNNEST([printf('%04d-%02d', year, month), 'all']) AS pp(period)"
+
+
+def _shares(stacked: str, value: str, keys: str = "view",
+            other: str = "CASE WHEN view = 'sensed' THEN 'OTHER' ELSE 'other' END",
+            per_period: bool = False, tail: str | None = None) -> str:
+    """Unfolded and folded share rows of a stacked (keys, label, distance,
+    miles, year, month) relation; with ``per_period`` it already has a period."""
+    source = "stacked" if per_period else f"stacked, {_PERIODS}"
+    final = tail or f"SELECT period, {keys}, folded, label, value, percent FROM shares_out"
+    return f""",
+stacked AS ({stacked}),
+tot AS (SELECT period, {keys}, label, {value} AS value FROM {source} GROUP BY ALL),
+pct AS (
+  SELECT *, round_even(value * 100.0::DOUBLE / sum(value) OVER (PARTITION BY period, {keys}) * 10, 0) / 10 AS percent,
+         {other} AS oth
+  FROM tot
+),
+folded AS (
+  SELECT period, {keys}, label, value, percent FROM pct WHERE percent > 2.0 AND label <> oth
+  UNION ALL
+  SELECT period, {keys}, oth,
+         coalesce(max(value) FILTER (WHERE label = oth AND percent > 2.0), 0)
+           + coalesce(sum(value) FILTER (WHERE percent <= 2.0), 0),
+         round_even((coalesce(max(percent) FILTER (WHERE label = oth AND percent > 2.0), 0)
+           + coalesce(sum(percent) FILTER (WHERE percent <= 2.0), 0)) * 10, 0) / 10
+  FROM pct GROUP BY period, {keys}, oth
+  HAVING bool_or(label = oth) OR coalesce(max(value) FILTER (WHERE label = oth AND percent > 2.0), 0)
+           + coalesce(sum(value) FILTER (WHERE percent <= 2.0), 0) > 0
+),
+shares_out AS (
+  SELECT period, {keys}, false AS folded, label, value, percent FROM pct
+  UNION ALL
+  SELECT period, {keys}, true AS folded, label, value, percent FROM folded
+)
+{final}"""
+
+
+_THREE = """
+  SELECT 'labeled' AS view, mode_confirm_w_other AS label, distance, miles, year, month FROM labeled
+  UNION ALL SELECT 'inferred', mode_confirm_w_other, distance, miles, year, month FROM inferred
+  UNION ALL SELECT 'sensed', primary_mode, distance, miles, year, month FROM sensed"""
+
+NTRIPS_TOTAL_SQL = _VIEWS + _shares(_THREE, "count(distance)")
+
+TOTAL_TRIP_LENGTH_SQL = _VIEWS + _shares(_THREE, "coalesce(sum(miles), 0.0)")
+
+TOTAL_TRIP_LENGTH_LAND_SQL = _VIEWS + _shares("""
+  SELECT 'labeled' AS view, mode_confirm_w_other AS label, distance, miles, year, month FROM labeled
+    WHERE base_mode IS DISTINCT FROM 'AIR'
+  UNION ALL SELECT 'inferred', mode_confirm_w_other, distance, miles, year, month FROM inferred
+    WHERE base_mode IS DISTINCT FROM 'AIR'
+  UNION ALL SELECT 'sensed', primary_mode, distance, miles, year, month FROM sensed
+    WHERE primary_mode IS DISTINCT FROM 'AIR_OR_HSR'""", "coalesce(sum(miles), 0.0)")
+
+NTRIPS_COMMUTE_MODE_CONFIRM_SQL = _VIEWS + _shares("""
+  SELECT 'labeled' AS view, mode_confirm_w_other AS label, distance, miles, year, month FROM labeled
+    WHERE purpose_confirm = 'work'
+  UNION ALL SELECT 'inferred', mode_confirm_w_other, distance, miles, year, month FROM inferred
+    WHERE purpose_confirm = 'work'""", "count(distance)")
+
+NTRIPS_PURPOSE_SQL = _VIEWS + _shares("""
+  SELECT 'labeled' AS view, purpose_confirm_w_other AS label, distance, miles, year, month FROM labeled
+  UNION ALL SELECT 'inferred', purpose_confirm_w_other, distance, miles, year, month FROM inferred""",
+                                      "count(distance)")
+
+
+def _studied(label: str) -> str:
+    return f"""
+  SELECT 'labeled' AS view, {label} AS label, distance, miles, year, month FROM labeled
+    WHERE mode_confirm = 'e-bike'
+  UNION ALL SELECT 'inferred', {label}, distance, miles, year, month FROM inferred
+    WHERE mode_confirm = 'e-bike'"""
+
+
+NTRIPS_MODE_PURPOSE_SQL = _VIEWS + _shares(_studied("purpose_confirm_w_other"), "count(distance)")
+NTRIPS_MODE_TOTAL_SQL = _VIEWS + _shares(_studied("replaced_mode_w_other"), "count(distance)")
+TOTAL_TRIP_LENGTH_MODE_REPLACED_MODE_SQL = _VIEWS + _shares(_studied("replaced_mode_w_other"),
+                                                            "coalesce(sum(miles), 0.0)")
+
+MODE_SHARE_BY_PROGRAM_SQL = _VIEWS + _shares(
+    "SELECT program, mode_confirm_w_other AS label, distance, miles, year, month FROM labeled",
+    "count(distance)", keys="program", other="'other'")
+
+
+def _mean_length(src: str, label: str) -> str:
+    return f"""
+SELECT period, {label} AS label, count(distance) AS trips, coalesce(sum(miles), 0.0) AS total_miles,
+       sum(miles) / count(distance) AS mean_miles
+FROM {src}, {_PERIODS}
+GROUP BY ALL HAVING count(distance) >= 3"""
+
+
+AVERAGE_MILES_MODE_CONFIRM_SQL = _VIEWS + _mean_length("labeled", "mode_confirm_w_other")
+AVERAGE_MILES_SENSED_MODE_SQL = _VIEWS + _mean_length("sensed", "primary_mode")
+AVERAGE_MILES_REPLACED_MODE_SQL = _VIEWS + _mean_length(
+    "(SELECT * FROM labeled WHERE mode_confirm = 'e-bike')", "replaced_mode_w_other")
+
+
+def _per_day(src: str) -> str:
+    return f"SELECT period, day, count(*) AS trips FROM {src}, {_PERIODS} GROUP BY ALL"
+
+
+def _per_weekday(src: str) -> str:
+    return f"""
+SELECT period, weekday AS weekday_index,
+       ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][weekday + 1] AS weekday,
+       count(*) AS trips
+FROM {src}, {_PERIODS} GROUP BY ALL"""
+
+
+NTRIPS_PER_DAY_SQL = _VIEWS + _per_day("labeled")
+NTRIPS_PER_WEEKDAY_SQL = _VIEWS + _per_weekday("labeled")
+NTRIPS_SENSED_PER_DAY_SQL = _VIEWS + _per_day("sensed")
+NTRIPS_SENSED_PER_WEEKDAY_SQL = _VIEWS + _per_weekday("sensed")
+NTRIPS_MODE_PER_DAY_SQL = _VIEWS + _per_day("(SELECT * FROM labeled WHERE mode_confirm = 'e-bike')")
+NTRIPS_MODE_PER_WEEKDAY_SQL = _VIEWS + _per_weekday("(SELECT * FROM labeled WHERE mode_confirm = 'e-bike')")
+
+_CUTOFFS = f""",
+cutoffs AS (
+  SELECT period, count(distance) AS trips, coalesce(quantile_cont(distance, 0.8), 0.0) AS cutoff_m
+  FROM sensed, {_PERIODS} GROUP BY period
+)"""
+
+TRIP_DISTANCE_QUANTILE_SQL = _VIEWS + _CUTOFFS + """
+SELECT period, trips, cutoff_m AS quantile_m, round_even(cutoff_m * 0.00062 * 10, 0) / 10 AS quantile_miles
+FROM cutoffs"""
+
+NTRIPS_UNDER80_SQL = _VIEWS + _CUTOFFS + _shares(
+    f"""SELECT s.*, pp.period FROM ({_THREE}) s, {_PERIODS}
+        JOIN cutoffs c ON c.period = pp.period WHERE s.distance <= c.cutoff_m""",
+    "count(distance)", per_period=True,
+    tail="""SELECT o.period, view, folded, label, value, percent, c.cutoff_m,
+                   round_even(c.cutoff_m * 0.00062 * 10, 0) / 10 AS cutoff_miles
+            FROM shares_out o JOIN cutoffs c ON c.period = o.period""")
