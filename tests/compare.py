@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -26,8 +27,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0) and v.tzinfo is None:
+        return v.date()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -38,7 +41,7 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        return _norm(v.to_pydatetime())
     return v
 
 

@@ -34,3 +34,46 @@ CASES = [
 def test_matches_sql(spark, sf001, name, fn, sql):
     problem = compare(fn(spark, sf001), sql, sf001)
     assert problem is None, f"{name}: {problem}"
+
+
+from tripscope.plans import timeseries as TS
+from tripscope.plans import views as VW
+
+MORE = [
+    ("labeled_trips", VW.labeled_trips, R.LABELED_TRIPS_SQL),
+    ("inferred_trips", VW.inferred_trips, R.INFERRED_TRIPS_SQL),
+    ("sensed_trips", VW.sensed_trips, R.SENSED_TRIPS_SQL),
+    ("beacon_trips", VW.beacon_trips, R.BEACON_TRIPS_SQL),
+    ("participant_trips", VW.participant_trips, R.PARTICIPANT_TRIPS_SQL),
+    ("registered_participants", VW.registered_participants, R.REGISTERED_PARTICIPANTS_SQL),
+    ("label_dimension", VW.label_dimension, R.LABEL_DIMENSION_SQL),
+    ("report_months", VW.report_months, R.REPORT_MONTHS_SQL),
+    ("trip_footprints", VW.trip_footprints, R.TRIP_FOOTPRINTS_SQL),
+    ("sketch_energy_impact_mode", VW.sketch_energy_impact_mode, R.SKETCH_ENERGY_IMPACT_MODE_SQL),
+    ("sketch_co2impact_mode", VW.sketch_co2impact_mode, R.SKETCH_CO2IMPACT_MODE_SQL),
+    ("impact_by_program", VW.impact_by_program, R.IMPACT_BY_PROGRAM_SQL),
+    ("trip_distance_quantile", VW.trip_distance_quantile, R.TRIP_DISTANCE_QUANTILE_SQL),
+    ("ts_users", TS.ts_users, R.TS_USERS_SQL),
+    ("ts_emissions_user", TS.ts_emissions_user, R.TS_EMISSIONS_USER_SQL),
+    ("ts_energy_user", TS.ts_energy_user, R.TS_ENERGY_USER_SQL),
+    ("series_extremes", TS.series_extremes, R.SERIES_EXTREMES_SQL),
+    ("ts_emissions_vmt", TS.ts_emissions_vmt, R.TS_EMISSIONS_VMT_SQL),
+    ("ts_all_modes", TS.ts_all_modes, R.TS_ALL_MODES_SQL),
+    ("ts_totalvlabeled", TS.ts_totalvlabeled, R.TS_TOTALVLABELED_SQL),
+    ("user_day_totals", TS.user_day_totals, R.USER_DAY_TOTALS_SQL),
+    ("ts_mode_share", TS.ts_mode_share, R.TS_MODE_SHARE_SQL),
+    ("ts_mode_miles", TS.ts_mode_miles, R.TS_MODE_MILES_SQL),
+    ("ts_mode_miles_user", TS.ts_mode_miles_user, R.TS_MODE_MILES_USER_SQL),
+    ("ts_mode_trips_proportion", TS.ts_mode_trips_proportion, R.TS_MODE_TRIPS_PROPORTION_SQL),
+    ("ts_mode_miles_proportion", TS.ts_mode_miles_proportion, R.TS_MODE_MILES_PROPORTION_SQL),
+    ("ts_mode_trip_individual_variation", TS.ts_mode_trip_individual_variation,
+     R.TS_MODE_TRIP_INDIVIDUAL_VARIATION_SQL),
+    ("ts_mode_mile_individual_variation", TS.ts_mode_mile_individual_variation,
+     R.TS_MODE_MILE_INDIVIDUAL_VARIATION_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_matches_sql(spark, sf001, name, fn, sql):
+    problem = compare(fn(spark, sf001), sql, sf001)
+    assert problem is None, f"{name}: {problem}"

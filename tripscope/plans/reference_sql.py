@@ -58,7 +58,7 @@ inf1 AS (
   FROM inf0 WHERE from_user OR best_p > confidence_threshold
 ),
 inferred_raw AS (
-  SELECT *, lbl['mode_confirm'] AS mode_confirm, lbl['purpose_confirm'] AS purpose_confirm,
+  SELECT * EXCLUDE (source), lbl['mode_confirm'] AS mode_confirm, lbl['purpose_confirm'] AS purpose_confirm,
          lbl['replaced_mode'] AS replaced_mode,
          CASE WHEN from_user THEN 'user' ELSE 'prediction' END AS source
   FROM inf1 WHERE lbl['mode_confirm'] IS DISTINCT FROM 'uncertain'
@@ -225,3 +225,243 @@ NTRIPS_UNDER80_SQL = _VIEWS + _CUTOFFS + _shares(
     tail="""SELECT o.period, view, folded, label, value, percent, c.cutoff_m,
                    round_even(c.cutoff_m * 0.00062 * 10, 0) / 10 AS cutoff_miles
             FROM shares_out o JOIN cutoffs c ON c.period = o.period""")
+
+# Views and dimension tables.
+
+LABELED_TRIPS_SQL = _VIEWS + """
+SELECT trip_id, user_id, year, month, day, weekday, distance, miles, mode_confirm, purpose_confirm,
+       replaced_mode, mode_confirm_w_other, purpose_confirm_w_other, replaced_mode_w_other, base_mode
+FROM labeled"""
+
+INFERRED_TRIPS_SQL = _VIEWS + """
+SELECT trip_id, user_id, year, month, day, weekday, distance, miles, source, mode_confirm, purpose_confirm,
+       replaced_mode, mode_confirm_w_other, purpose_confirm_w_other, replaced_mode_w_other, base_mode
+FROM inferred"""
+
+SENSED_TRIPS_SQL = _VIEWS + """
+SELECT trip_id, user_id, year, month, day, weekday, distance, miles, raw_mode, primary_mode FROM sensed"""
+
+BEACON_TRIPS_SQL = _VIEWS + """
+SELECT trip_id, user_id, year, month, day, weekday, distance, miles, primary_mode FROM beacon"""
+
+PARTICIPANT_TRIPS_SQL = "WITH " + _PTRIPS + """
+SELECT trip_id, user_id, program, write_ts, start_ts, year, month, day, weekday, distance, duration FROM ptrips"""
+
+REGISTERED_PARTICIPANTS_SQL = """
+SELECT user_id, token, split_part(token, '_', 1) AS program, false AS is_tester
+FROM participants WHERE NOT contains(token, '_test_')"""
+
+LABEL_DIMENSION_SQL = """
+WITH opts AS (
+  SELECT kind, value, any_value(ordinal) AS ordinal, any_value(display) AS display,
+         any_value(coalesce(base_mode, baseMode, 'UNKNOWN')) AS base_mode
+  FROM label_options GROUP BY kind, value
+),
+dim AS (
+  SELECT * FROM opts
+  UNION ALL
+  SELECT kind, 'other', max(ordinal) + 1, 'Other', 'UNKNOWN' FROM opts
+  GROUP BY kind HAVING NOT bool_or(value = 'other')
+)
+SELECT d.kind, d.value, d.ordinal, d.base_mode,
+       CASE WHEN d.kind = 'REPLACED_MODE' THEN coalesce(m.base_mode, 'UNKNOWN') ELSE d.base_mode END
+         AS replaced_base_mode,
+       d.display
+FROM dim d LEFT JOIN dim m ON m.kind = 'MODE' AND m.value = d.value"""
+
+REPORT_MONTHS_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, year, month FROM trips),
+m AS (SELECT year, month, count(*) AS trips FROM t GROUP BY ALL),
+b AS (SELECT min(make_date(year, month, 1)) AS lo, max(make_date(year, month, 1)) AS hi FROM m),
+cal AS (SELECT year(d)::INT AS year, month(d)::INT AS month
+        FROM b, UNNEST(generate_series(lo, hi, INTERVAL 1 MONTH)) AS g(d))
+SELECT printf('%04d-%02d', c.year, c.month) AS period, c.year, c.month, coalesce(m.trips, 0) AS trips
+FROM cal c LEFT JOIN m USING (year, month)
+UNION ALL
+SELECT 'all', NULL, NULL, (SELECT count(*) FROM t)"""
+
+# Footprints and impacts.
+
+_FOOTPRINTS = """,
+fp AS (
+  SELECT l.*,
+    l.distance / 1000.0 * a.kwh_per_km AS actual_kwh,
+    l.distance / 1000.0 * r.kwh_per_km AS replaced_kwh,
+    (l.distance / 1000.0 * a.kg_co2_per_km) * 2.20462 AS actual_co2_lb,
+    (l.distance / 1000.0 * r.kg_co2_per_km) * 2.20462 AS replaced_co2_lb
+  FROM labeled l
+  LEFT JOIN intensities a ON a.mode = l.mode_confirm
+  LEFT JOIN intensities r ON r.mode = l.replaced_mode
+),
+fpi AS (
+  SELECT *, round_even((replaced_kwh - actual_kwh) * 1000, 0) / 1000 AS energy_impact,
+            round_even((replaced_co2_lb - actual_co2_lb) * 1000, 0) / 1000 AS co2_impact_lb
+  FROM fp
+)"""
+
+TRIP_FOOTPRINTS_SQL = _VIEWS + _FOOTPRINTS + """
+SELECT trip_id, user_id, mode_confirm, replaced_mode, actual_kwh, replaced_kwh, actual_co2_lb, replaced_co2_lb,
+       energy_impact, co2_impact_lb
+FROM fpi"""
+
+
+def _sketch(impact: str) -> str:
+    return _VIEWS + _FOOTPRINTS + f""",
+g AS (
+  SELECT period, replaced_mode_w_other AS label,
+         coalesce(sum(round_even({impact} * 1000, 0)::BIGINT), 0) AS t, avg({impact}) AS mean
+  FROM fpi, {_PERIODS} WHERE mode_confirm = 'e-bike' GROUP BY ALL
+)
+SELECT period, label, t / 1000.0 AS total, mean, t > 0 AS saving,
+       round_even(sum(t) OVER (PARTITION BY period) / 10.0, 0) / 100 AS net_total
+FROM g"""
+
+
+SKETCH_ENERGY_IMPACT_MODE_SQL = _sketch("energy_impact")
+SKETCH_CO2IMPACT_MODE_SQL = _sketch("co2_impact_lb")
+
+IMPACT_BY_PROGRAM_SQL = _VIEWS + _FOOTPRINTS + f"""
+SELECT program, period, count(*) AS trips,
+       round_even(coalesce(sum(round_even(energy_impact * 1000, 0)::BIGINT), 0) / 10.0, 0) / 100 AS energy_total,
+       round_even(coalesce(sum(round_even(co2_impact_lb * 1000, 0)::BIGINT), 0) / 10.0, 0) / 100 AS co2_total_lb,
+       count(*) FILTER (WHERE energy_impact IS NULL OR co2_impact_lb IS NULL) AS unmatched
+FROM fpi, {_PERIODS} WHERE mode_confirm = 'e-bike' GROUP BY ALL"""
+
+# Daily series, written over the dense user x date (x mode) grid.
+
+_DAILY = f""",
+lab AS (SELECT *, make_date(year, month, day) AS date FROM fpi),
+labp AS (SELECT lab.*, pp.period FROM lab, {_PERIODS}),
+g_users AS (SELECT DISTINCT period, user_id FROM labp),
+g_dates AS (SELECT DISTINCT period, date FROM labp)"""
+
+TS_USERS_SQL = _VIEWS + _FOOTPRINTS + _DAILY + """
+SELECT period, date, count(DISTINCT user_id) AS active_users FROM labp GROUP BY ALL"""
+
+TS_EMISSIONS_USER_SQL = _VIEWS + _FOOTPRINTS + _DAILY + """
+SELECT period, date, sum(coalesce(actual_co2_lb, 0)) AS co2_lb, count(DISTINCT user_id) AS active_users,
+       sum(coalesce(actual_co2_lb, 0)) / count(DISTINCT user_id) AS value
+FROM labp GROUP BY ALL"""
+
+TS_ENERGY_USER_SQL = _VIEWS + _FOOTPRINTS + _DAILY + """
+SELECT period, date, sum(coalesce(actual_kwh, 0)) AS kwh, count(DISTINCT user_id) AS active_users,
+       sum(coalesce(actual_kwh, 0)) / count(DISTINCT user_id) AS value
+FROM labp GROUP BY ALL"""
+
+SERIES_EXTREMES_SQL = _VIEWS + _FOOTPRINTS + _DAILY + """,
+s AS (SELECT period, date, sum(coalesce(actual_co2_lb, 0)) / count(DISTINCT user_id) AS value FROM labp GROUP BY ALL)
+SELECT period, min(value) AS min_value, arg_min(date, (value, date)) AS min_date,
+       max(value) AS max_value, arg_min(date, (-value, date)) AS max_date
+FROM s GROUP BY period"""
+
+TS_EMISSIONS_VMT_SQL = _VIEWS + _FOOTPRINTS + _DAILY + """,
+ud AS (SELECT period, user_id, date, sum(coalesce(actual_co2_lb, 0)) AS co2 FROM labp GROUP BY ALL),
+grid AS (
+  SELECT u.period, u.user_id, d.date, coalesce(ud.co2, 0) AS co2
+  FROM g_users u JOIN g_dates d USING (period) LEFT JOIN ud USING (period, user_id, date)
+),
+sm AS (
+  SELECT *, avg(co2) OVER (PARTITION BY period, user_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS smooth
+  FROM grid
+)
+SELECT period, date, avg(CASE WHEN smooth = 0 THEN 0 ELSE co2 / smooth END) AS co2_over_smoothed_co2
+FROM sm GROUP BY ALL"""
+
+TS_ALL_MODES_SQL = _VIEWS + _FOOTPRINTS + _DAILY + """,
+g_modes AS (SELECT DISTINCT period, mode_confirm_w_other AS label FROM labp),
+c AS (SELECT period, user_id, date, mode_confirm_w_other AS label, count(*) AS trips FROM labp GROUP BY ALL),
+grid AS (
+  SELECT u.period, u.user_id, d.date, m.label, coalesce(c.trips, 0) AS trips
+  FROM g_users u JOIN g_dates d USING (period) JOIN g_modes m USING (period)
+  LEFT JOIN c USING (period, user_id, date, label)
+),
+sm AS (
+  SELECT *, avg(trips) OVER (PARTITION BY period, user_id, label ORDER BY date
+                             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS smooth
+  FROM grid
+),
+per AS (SELECT period, date, label, sum(smooth) AS smoothed_trips FROM sm GROUP BY ALL)
+SELECT period, date, label, smoothed_trips,
+       smoothed_trips / sum(smoothed_trips) OVER (PARTITION BY period, date) AS share
+FROM per QUALIFY label NOT IN ('other', 'not_a_trip')"""
+
+TS_TOTALVLABELED_SQL = _VIEWS + f""",
+d AS (
+  SELECT period, 'labeled' AS view, make_date(year, month, day) AS date, count(*) AS trips
+  FROM labeled, {_PERIODS} GROUP BY ALL
+  UNION ALL
+  SELECT period, 'sensed', make_date(year, month, day), count(*) FROM sensed, {_PERIODS} GROUP BY ALL
+)
+SELECT period, view, date, trips,
+       avg(trips) OVER (PARTITION BY period, view ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         AS trips_smoothed
+FROM d"""
+
+USER_DAY_TOTALS_SQL = _VIEWS + _FOOTPRINTS + """
+SELECT user_id, make_date(year, month, day) AS date, mode_confirm_w_other AS mode, count(*) AS trips,
+       coalesce(sum(miles), 0) AS miles, coalesce(sum(actual_kwh), 0) AS kwh,
+       coalesce(sum(actual_co2_lb), 0) AS co2_lb
+FROM fpi GROUP BY ALL"""
+
+# Studied-mode series on the dense users x dates x known-raw-modes grid.
+_MODE_GRID = _VIEWS + _FOOTPRINTS + _DAILY + """,
+g_modes AS (SELECT DISTINCT period, mode_confirm AS mode FROM labp WHERE mode_confirm IS NOT NULL),
+c AS (SELECT period, user_id, date, mode_confirm AS mode, count(*) AS trips,
+             coalesce(sum(miles), 0) AS miles
+      FROM labp WHERE mode_confirm IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT u.period, u.user_id, d.date, m.mode, coalesce(c.trips, 0) AS trips, coalesce(c.miles, 0) AS miles
+  FROM g_users u JOIN g_dates d USING (period) JOIN g_modes m USING (period)
+  LEFT JOIN c USING (period, user_id, date, mode)
+),
+sm AS (
+  SELECT *,
+    avg(trips) OVER w AS trips_smooth, avg(miles) OVER w AS miles_smooth
+  FROM grid
+  WINDOW w AS (PARTITION BY period, user_id, mode ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+),
+has_mode AS (SELECT DISTINCT period FROM labp WHERE mode_confirm = 'e-bike'),
+active AS (SELECT period, date, count(DISTINCT user_id) AS active_users FROM labp GROUP BY ALL)"""
+
+TS_MODE_SHARE_SQL = _MODE_GRID + """
+SELECT period, date, sum(trips_smooth) AS value
+FROM sm WHERE mode = 'e-bike' AND period IN (SELECT period FROM has_mode) GROUP BY ALL"""
+
+TS_MODE_MILES_SQL = _MODE_GRID + """
+SELECT period, date, sum(miles) AS miles
+FROM sm WHERE mode = 'e-bike' AND period IN (SELECT period FROM has_mode) GROUP BY ALL"""
+
+TS_MODE_MILES_USER_SQL = _MODE_GRID + """
+SELECT s.period, s.date, sum(miles) AS miles, any_value(a.active_users) AS active_users,
+       sum(miles) / any_value(a.active_users) AS value
+FROM sm s JOIN active a USING (period, date)
+WHERE mode = 'e-bike' AND s.period IN (SELECT period FROM has_mode) GROUP BY ALL"""
+
+
+def _proportion_sql(col: str) -> str:
+    return _MODE_GRID + f"""
+SELECT period, date,
+       CASE WHEN sum({col}) = 0 THEN NULL ELSE sum({col}) FILTER (WHERE mode = 'e-bike') / sum({col}) END
+         AS proportion
+FROM sm WHERE period IN (SELECT period FROM has_mode) GROUP BY ALL"""
+
+
+TS_MODE_TRIPS_PROPORTION_SQL = _proportion_sql("trips_smooth")
+TS_MODE_MILES_PROPORTION_SQL = _proportion_sql("miles_smooth")
+
+
+def _variation_sql(col: str) -> str:
+    return _MODE_GRID + f""",
+per_user AS (
+  SELECT period, date, user_id, sum({col}) FILTER (WHERE mode = 'e-bike') AS num, sum({col}) AS den
+  FROM sm WHERE period IN (SELECT period FROM has_mode) GROUP BY ALL
+),
+shares AS (SELECT period, date, num / den AS share FROM per_user WHERE den <> 0)
+SELECT period, date, count(*) AS users, avg(share) AS mean_share,
+       CASE WHEN count(*) >= 2 THEN avg(share) - 1.96 * stddev_samp(share) / sqrt(count(*)) END AS lower,
+       CASE WHEN count(*) >= 2 THEN avg(share) + 1.96 * stddev_samp(share) / sqrt(count(*)) END AS upper
+FROM shares GROUP BY ALL"""
+
+
+TS_MODE_TRIP_INDIVIDUAL_VARIATION_SQL = _variation_sql("trips_smooth")
+TS_MODE_MILE_INDIVIDUAL_VARIATION_SQL = _variation_sql("miles_smooth")
