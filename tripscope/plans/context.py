@@ -20,16 +20,23 @@ class Inputs:
     the labeled view three times plans it once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, deployment: Deployment | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, deployment: Deployment | None = None,
+                 materialize: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.deployment = deployment or Deployment()
         self.tables = Tables(spark, data_dir)
+        self.materialize = materialize
 
     @cached_property
     def participant_rows(self) -> DataFrame:
-        return P.participant_trip_rows(self.tables.trips, self.tables.participants,
+        """Participant trips, each once.  With ``materialize`` (used by jobs
+        that compute many reports) they are written once to the shared
+        checkpoint folder, so every report reads that table instead of
+        scanning, joining and de-duplicating the trips again."""
+        rows = P.participant_trip_rows(self.tables.trips, self.tables.participants,
                                        self.deployment.include_testers)
+        return rows.checkpoint(eager=True) if self.materialize else rows
 
     @cached_property
     def label_options(self) -> DataFrame:

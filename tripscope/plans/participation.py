@@ -16,41 +16,46 @@ COHORT_INCOME = ">150k"
 
 
 def labeling_rate_by_program(spark: SparkSession, data_dir: str,
-                             excluded_programs: tuple[str, ...] = ()) -> DataFrame:
+                             excluded_programs: tuple[str, ...] = (),
+        inputs: Inputs | None = None) -> DataFrame:
     """Trips, labeled trips and percent labeled per program."""
-    rows = Inputs(spark, data_dir).participant_rows
+    rows = (inputs or Inputs(spark, data_dir)).participant_rows
     return PA.labeling_rates(rows, ["program"], zero_fill=True, excluded_programs=excluded_programs).select(
         "program", "total_trips", "labeled_trips", "label_pct")
 
 
 def labeling_rate_by_user(spark: SparkSession, data_dir: str, zero_fill: bool = False,
-                          excluded_programs: tuple[str, ...] = ()) -> DataFrame:
+                          excluded_programs: tuple[str, ...] = (),
+        inputs: Inputs | None = None) -> DataFrame:
     """Trips, labeled trips and percent labeled per program and user."""
-    rows = Inputs(spark, data_dir).participant_rows
+    rows = (inputs or Inputs(spark, data_dir)).participant_rows
     return PA.labeling_rates(rows, ["program", "user_id"], zero_fill, excluded_programs).select(
         "program", "user_id", "total_trips", "labeled_trips", "label_pct")
 
 
-def labeling_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeling_rate_spread(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Box-plot statistics of users' labeling rates per program."""
-    return PA.box_stats(labeling_rate_by_user(spark, data_dir), "program", "label_pct").select(
+    return PA.box_stats(labeling_rate_by_user(spark, data_dir, inputs=inputs), "program", "label_pct").select(
         "program", "users", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def label_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_availability(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Labeled and unlabeled trips and users per program and overall."""
-    return PA.label_availability(Inputs(spark, data_dir).participant_rows)
+    return PA.label_availability((inputs or Inputs(spark, data_dir)).participant_rows)
 
 
-def os_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def os_versions(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Participants per phone platform and OS version."""
-    t = Inputs(spark, data_dir).tables
+    t = (inputs or Inputs(spark, data_dir)).tables
     return PA.os_versions(t.profiles, t.participants)
 
 
-def entry_survey_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_survey_users(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Enrolment survey responses with a canonical user id."""
-    t = Inputs(spark, data_dir).tables
+    t = (inputs or Inputs(spark, data_dir)).tables
     return PA.entry_survey_users(t.entry_survey, t.participants).select(
         "response_id", "user_ref", "user_id", "is_participant")
 
@@ -60,28 +65,32 @@ def _income_cohort(inp: Inputs) -> DataFrame:
                             F.col("income_band") == F.lit(COHORT_INCOME))
 
 
-def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_span(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """First and last trip start of each user in the high-income survey cohort."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return PA.activity_span(inp.participant_rows, _income_cohort(inp)).select(
         "user_id", "trips", "first_start_ts", "last_start_ts")
 
 
 def user_mode_adoption(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-                       zero_fill: bool = False) -> DataFrame:
+                       zero_fill: bool = False,
+        inputs: Inputs | None = None) -> DataFrame:
     """Per user: all, labeled and studied-mode trips with percents."""
-    return PA.user_mode_adoption(Inputs(spark, data_dir).participant_rows, studied_mode, zero_fill)
+    return PA.user_mode_adoption((inputs or Inputs(spark, data_dir)).participant_rows, studied_mode, zero_fill)
 
 
-def sample_trips(spark: SparkSession, data_dir: str, n: int = 50, seed: int = 123) -> DataFrame:
+def sample_trips(spark: SparkSession, data_dir: str, n: int = 50, seed: int = 123,
+        inputs: Inputs | None = None) -> DataFrame:
     """A repeatable random sample of participant trips."""
-    return PA.sample_trips(Inputs(spark, data_dir).participant_rows, n, seed).select(
+    return PA.sample_trips((inputs or Inputs(spark, data_dir)).participant_rows, n, seed).select(
         "trip_id", "program", "user_id", "start_fmt_time", "end_fmt_time")
 
 
-def prefix_tokens(spark: SparkSession, data_dir: str, program: str = "harbor") -> DataFrame:
+def prefix_tokens(spark: SparkSession, data_dir: str, program: str = "harbor",
+        inputs: Inputs | None = None) -> DataFrame:
     """Program prefix for enrolment-survey participants whose token lacks it."""
-    t = Inputs(spark, data_dir).tables
+    t = (inputs or Inputs(spark, data_dir)).tables
     cohort = PA.entry_survey_users(t.entry_survey, t.participants).filter(
         F.col("user_id").isNotNull()).select("user_id").distinct()
     return PA.prefix_tokens(t.participants, cohort, program)
@@ -99,10 +108,11 @@ def individual_variation_summary(adoption: DataFrame) -> DataFrame:
                     F.col("_q")[2].alias("q3")))
 
 
-def user_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_month_summary(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Per user and month: trips, labeled trips, miles, active days, and the
     energy and CO2 of the labeled trips (one pass over participant trips)."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     factors = bounded_broadcast(inp.tables.intensities.dropDuplicates(["mode"]).select(
         F.col("mode").alias("_mode"), "kwh_per_km", "kg_co2_per_km"))
     lab = PA.cleaned_labeled_flag()
@@ -119,10 +129,11 @@ def user_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum(km * F.col("kg_co2_per_km") * F.lit(2.20462)), z).alias("co2_lb")))
 
 
-def view_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_coverage(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Per period and view: trips and users before and after the view's
     filter, percent kept and percent of all sensed trips."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     before = (explode_periods(inp.participant_rows.select("year", "month", "user_id"))
               .groupBy("period").agg(F.count("*").alias("trips_before"),
                                      F.count_distinct("user_id").alias("users_before")))
@@ -144,9 +155,10 @@ def view_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     pct("trips_after", "trips_before").alias("pct_of_sensed")))
 
 
-def view_diagnostics(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def view_diagnostics(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Per period: the data-quality funnel as (counter, value) rows."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     rows = inp.participant_rows
     lab = PA.labeled_flag()
     clean = PA.cleaned_labeled_flag()

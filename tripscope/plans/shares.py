@@ -44,31 +44,35 @@ def _three(inp: Inputs) -> dict[str, tuple[DataFrame, str]]:
             "sensed": (inp.sensed, "primary_mode")}
 
 
-def ntrips_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def ntrips_total(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Mode share of trips per period for the labeled, inferred and sensed views."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return view_shares(_three(inp), S.trip_count())
 
 
-def ntrips_commute_mode_confirm(spark: SparkSession, data_dir: str) -> DataFrame:
+def ntrips_commute_mode_confirm(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Mode share of commute trips (raw purpose exactly 'work')."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     work = F.col("purpose_confirm") == F.lit("work")
     return view_shares({"labeled": (inp.labeled.filter(work), "mode_confirm_w_other"),
                         "inferred": (inp.inferred.filter(work), "mode_confirm_w_other")},
                        S.trip_count())
 
 
-def ntrips_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
+def ntrips_purpose(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Purpose share of trips per period for the labeled and inferred views."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return view_shares({"labeled": (inp.labeled, "purpose_confirm_w_other"),
                         "inferred": (inp.inferred, "purpose_confirm_w_other")}, S.trip_count())
 
 
-def total_trip_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_trip_length(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Share of miles by mode per period for the three views."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return view_shares(_three(inp), S.miles_sum())
 
 
@@ -79,17 +83,19 @@ def _land(inp: Inputs) -> dict[str, tuple[DataFrame, str]]:
             "sensed": (inp.sensed.filter(~F.col("primary_mode").eqNullSafe("AIR_OR_HSR")), "primary_mode")}
 
 
-def total_trip_length_land(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_trip_length_land(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Share of miles by mode per period without air travel."""
-    return view_shares(_land(Inputs(spark, data_dir)), S.miles_sum())
+    return view_shares(_land((inputs or Inputs(spark, data_dir))), S.miles_sum())
 
 
-def ntrips_under80(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
+def ntrips_under80(spark: SparkSession, data_dir: str, q: float = 0.8,
+        inputs: Inputs | None = None) -> DataFrame:
     """Mode share of trips no longer than the period's q-quantile sensed distance.
 
     One cutoff per period, from all sensed trips, serves the three views.
     """
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     cutoffs = Q.period_quantile(inp.sensed, q).select("period", "cutoff_m")
     return _under_cutoff_shares(stack_views(_three(inp)), cutoffs, ["view"], _other_for_view()).select(
         *SHARE_COLUMNS, "cutoff_m", Q.cutoff_miles("cutoff_m").alias("cutoff_miles"))
@@ -127,34 +133,40 @@ def per_weekday(df: DataFrame) -> DataFrame:
             .select("period", "weekday_index", weekday_name("weekday_index").alias("weekday"), "trips"))
 
 
-def average_miles_mode_confirm(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_miles_mode_confirm(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Mean trip length in miles per labeled mode (at least three trips)."""
-    return mean_length(Inputs(spark, data_dir).labeled, "mode_confirm_w_other")
+    return mean_length((inputs or Inputs(spark, data_dir)).labeled, "mode_confirm_w_other")
 
 
-def ntrips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def ntrips_per_day(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Labeled trips per local day of month."""
-    return per_day(Inputs(spark, data_dir).labeled)
+    return per_day((inputs or Inputs(spark, data_dir)).labeled)
 
 
-def ntrips_per_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def ntrips_per_weekday(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Labeled trips per local weekday."""
-    return per_weekday(Inputs(spark, data_dir).labeled)
+    return per_weekday((inputs or Inputs(spark, data_dir)).labeled)
 
 
-def average_miles_sensed_mode(spark: SparkSession, data_dir: str, beacon_only: bool = False) -> DataFrame:
+def average_miles_sensed_mode(spark: SparkSession, data_dir: str, beacon_only: bool = False,
+        inputs: Inputs | None = None) -> DataFrame:
     """Mean trip length in miles per sensed (or beacon) mode."""
-    return mean_length(Inputs(spark, data_dir).sensed_or_beacon(beacon_only), "primary_mode")
+    return mean_length((inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only), "primary_mode")
 
 
-def ntrips_sensed_per_day(spark: SparkSession, data_dir: str, beacon_only: bool = False) -> DataFrame:
+def ntrips_sensed_per_day(spark: SparkSession, data_dir: str, beacon_only: bool = False,
+        inputs: Inputs | None = None) -> DataFrame:
     """Sensed (or beacon) trips per local day of month."""
-    return per_day(Inputs(spark, data_dir).sensed_or_beacon(beacon_only))
+    return per_day((inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only))
 
 
-def ntrips_sensed_per_weekday(spark: SparkSession, data_dir: str, beacon_only: bool = False) -> DataFrame:
+def ntrips_sensed_per_weekday(spark: SparkSession, data_dir: str, beacon_only: bool = False,
+        inputs: Inputs | None = None) -> DataFrame:
     """Sensed (or beacon) trips per local weekday."""
-    return per_weekday(Inputs(spark, data_dir).sensed_or_beacon(beacon_only))
+    return per_weekday((inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only))
 
 
 # Studied-mode reports: the labeled and inferred views restricted to trips
@@ -165,38 +177,44 @@ def _studied_views(inp: Inputs, label: str, mode: str) -> dict[str, tuple[DataFr
             "inferred": (inp.studied(inp.inferred, mode), label)}
 
 
-def ntrips_mode_purpose(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def ntrips_mode_purpose(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Purpose share of studied-mode trips."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return view_shares(_studied_views(inp, "purpose_confirm_w_other", studied_mode), S.trip_count())
 
 
 def total_trip_length_mode_replaced_mode(spark: SparkSession, data_dir: str,
-                                         studied_mode: str = "e-bike") -> DataFrame:
+                                         studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Share of studied-mode miles by the mode each trip replaced."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return view_shares(_studied_views(inp, "replaced_mode_w_other", studied_mode), S.miles_sum())
 
 
-def ntrips_mode_total(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def ntrips_mode_total(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Share of studied-mode trips by the mode each replaced."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return view_shares(_studied_views(inp, "replaced_mode_w_other", studied_mode), S.trip_count())
 
 
-def average_miles_replaced_mode(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def average_miles_replaced_mode(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Mean studied-mode trip length per replaced mode (at least three trips)."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return mean_length(inp.studied(inp.labeled, studied_mode), "replaced_mode_w_other")
 
 
-def ntrips_mode_per_day(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
-    inp = Inputs(spark, data_dir)
+def ntrips_mode_per_day(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
+    inp = inputs or Inputs(spark, data_dir)
     return per_day(inp.studied(inp.labeled, studied_mode))
 
 
-def ntrips_mode_per_weekday(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
-    inp = Inputs(spark, data_dir)
+def ntrips_mode_per_weekday(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
+    inp = inputs or Inputs(spark, data_dir)
     return per_weekday(inp.studied(inp.labeled, studied_mode))
 
 
@@ -207,18 +225,20 @@ def _sensed_share(df: DataFrame, value: Column) -> DataFrame:
     return S.share_rows(totals, ["period"], F.lit("OTHER"))
 
 
-def ntrips_total_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False) -> DataFrame:
+def ntrips_total_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False,
+        inputs: Inputs | None = None) -> DataFrame:
     """Sensed shares of trips and of miles per period."""
-    df = Inputs(spark, data_dir).sensed_or_beacon(beacon_only)
+    df = (inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only)
     trips = _sensed_share(df, S.trip_count().cast("double")).withColumn("measure", F.lit("trips"))
     miles = _sensed_share(df, S.miles_sum()).withColumn("measure", F.lit("miles"))
     return trips.unionByName(miles).select("period", "measure", "folded", "label", "value", "percent")
 
 
 def ntrips_under80_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False,
-                          q: float = 0.8) -> DataFrame:
+                          q: float = 0.8,
+        inputs: Inputs | None = None) -> DataFrame:
     """Sensed share of trips at or below the period's q-quantile distance."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     cutoffs = Q.period_quantile(inp.sensed, q).select("period", "cutoff_m")
     df = inp.sensed_or_beacon(beacon_only)
     stacked = df.select(F.col("primary_mode").alias("label"), "year", "month", "distance", "miles")
@@ -226,9 +246,10 @@ def ntrips_under80_survey(spark: SparkSession, data_dir: str, beacon_only: bool
         "period", "folded", "label", "value", "percent", "cutoff_m")
 
 
-def total_trip_length_land_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False) -> DataFrame:
+def total_trip_length_land_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False,
+        inputs: Inputs | None = None) -> DataFrame:
     """Sensed share of miles without air and high-speed rail."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     if beacon_only:
         df = inp.beacon
     else:
@@ -236,9 +257,10 @@ def total_trip_length_land_survey(spark: SparkSession, data_dir: str, beacon_onl
     return _sensed_share(df, S.miles_sum()).select("period", "folded", "label", "value", "percent")
 
 
-def mode_share_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+def mode_share_by_program(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Labeled mode share per program and period, all programs in one pass."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     df = inp.labeled.withColumn("label", F.col("mode_confirm_w_other"))
     totals = period_sums(df, ["program", "label"], {"value": S.trip_count()})
     return S.share_rows(totals, ["program", "period"], F.lit("other")).select(

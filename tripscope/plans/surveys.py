@@ -19,16 +19,18 @@ def survey_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.survey_options(Tables(spark, data_dir).survey_forms)
 
 
-def survey_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_answers(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """One translated answer per survey response and question."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return SV.survey_answers(inp.participant_rows, inp.tables.survey_forms).select(
         "trip_id", "user_id", "survey_name", "question", "answer", "answer_text")
 
 
-def survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_responses(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Per period, survey and question: the distribution of answers."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     forms = inp.tables.survey_forms
     answers = SV.survey_answers(inp.participant_rows, forms)
     responses = SV.survey_responses_raw(inp.participant_rows)

@@ -15,37 +15,39 @@ def footprinted(inp: Inputs) -> DataFrame:
     return FP.trip_footprints(inp.labeled, inp.tables.intensities)
 
 
-def ts_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_users(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Distinct users with a labeled trip per local date."""
-    daily = T.daily_totals(Inputs(spark, data_dir).labeled, {})
+    daily = T.daily_totals((inputs or Inputs(spark, data_dir)).labeled, {})
     return daily.select("period", "date", "active_users")
 
 
-def _per_user(spark, data_dir, measure: str, name: str) -> DataFrame:
-    fp = footprinted(Inputs(spark, data_dir))
+def _per_user(inp: Inputs, measure: str, name: str) -> DataFrame:
+    fp = footprinted(inp)
     daily = T.daily_totals(fp, {name: F.sum(F.coalesce(F.col(measure), F.lit(0.0)))})
     return daily.select("period", "date", name, "active_users",
                         (F.col(name) / F.col("active_users")).alias("value"))
 
 
-def ts_emissions_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_emissions_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Net daily CO2 (pounds) of labeled trips per active user."""
-    return _per_user(spark, data_dir, "actual_co2_lb", "co2_lb")
+    return _per_user(inputs or Inputs(spark, data_dir), "actual_co2_lb", "co2_lb")
 
 
-def ts_energy_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_energy_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Net daily energy (kWh) of labeled trips per active user."""
-    return _per_user(spark, data_dir, "actual_kwh", "kwh")
+    return _per_user(inputs or Inputs(spark, data_dir), "actual_kwh", "kwh")
 
 
-def ts_emissions_vmt(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_emissions_vmt(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Mean over the period's users of each user's daily CO2 divided by its
     7-grid-date trailing mean (0 where that mean is 0).
 
     Only days with trips have a non-zero ratio, so the trailing sums are taken
     over each user's trip days with a range window on the grid index.
     """
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     fp = footprinted(inp)
     dates = T.grid_dates(inp.labeled)
     user_days = (T.with_date(fp).groupBy("year", "month", "user_id", "date")
@@ -62,12 +64,13 @@ def ts_emissions_vmt(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.coalesce("_sum", F.lit(0.0)) / F.col("users")).alias("co2_over_smoothed_co2")))
 
 
-def ts_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_all_modes(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Smoothed daily share of labeled trips by bucketed mode.
 
     'other' and 'not_a_trip' stay in the denominator but get no rows.
     """
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     filled = T.daily_by_category(inp.labeled, "mode_confirm_w_other", {"trips": F.count("*")})
     sm = T.smoothed(filled, ["mode_confirm_w_other"], "trips", "smoothed_trips")
     total = F.sum("smoothed_trips").over(Window.partitionBy("period", "date"))
@@ -76,10 +79,11 @@ def ts_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("period", "date", F.col("mode_confirm_w_other").alias("label"), "smoothed_trips", "share"))
 
 
-def ts_totalvlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
+def ts_totalvlabeled(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Smoothed daily trip counts of the sensed and labeled views, each on
     the dates on which that view has trips."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     parts = []
     for view, df in (("labeled", inp.labeled), ("sensed", inp.sensed)):
         daily = T.daily_totals(df, {"trips": F.count("*")}).withColumn("view", F.lit(view))
@@ -89,10 +93,10 @@ def ts_totalvlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
         "period", "view", "date", "trips", "trips_smoothed")
 
 
-def series_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_extremes(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Lowest and highest daily value of the per-user CO2 series, with the
     earliest date holding each, per period."""
-    s = ts_emissions_user(spark, data_dir)
+    s = ts_emissions_user(spark, data_dir, inputs)
     return (s.groupBy("period")
             .agg(F.min("value").alias("min_value"),
                  F.min_by("date", F.struct("value", "date")).alias("min_date"),
@@ -125,21 +129,24 @@ def _studied_daily(inp: Inputs, mode: str) -> DataFrame:
             .na.fill(0.0, ["m_miles", "k_miles"]))
 
 
-def ts_mode_share(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def ts_mode_share(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Daily sum over users of smoothed studied-mode trip counts."""
-    d = _studied_daily(Inputs(spark, data_dir), studied_mode)
+    d = _studied_daily((inputs or Inputs(spark, data_dir)), studied_mode)
     return T.smoothed(d, [], "m_trips", "value").select("period", "date", "value")
 
 
-def ts_mode_miles(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def ts_mode_miles(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Daily studied-mode miles, unsmoothed."""
-    d = _studied_daily(Inputs(spark, data_dir), studied_mode)
+    d = _studied_daily((inputs or Inputs(spark, data_dir)), studied_mode)
     return d.select("period", "date", F.col("m_miles").alias("miles"))
 
 
-def ts_mode_miles_user(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def ts_mode_miles_user(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Daily studied-mode miles per active user of any mode."""
-    d = _studied_daily(Inputs(spark, data_dir), studied_mode)
+    d = _studied_daily((inputs or Inputs(spark, data_dir)), studied_mode)
     return d.select("period", "date", F.col("m_miles").alias("miles"), "active_users",
                     (F.col("m_miles") / F.col("active_users")).alias("value"))
 
@@ -149,14 +156,16 @@ def _proportion(d: DataFrame, num: str, den: str) -> DataFrame:
     return sm.select("period", "date", F.try_divide(F.col("_n"), F.col("_d")).alias("proportion"))
 
 
-def ts_mode_miles_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def ts_mode_miles_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Daily smoothed studied-mode miles over smoothed miles of all known modes."""
-    return _proportion(_studied_daily(Inputs(spark, data_dir), studied_mode), "m_miles", "k_miles")
+    return _proportion(_studied_daily((inputs or Inputs(spark, data_dir)), studied_mode), "m_miles", "k_miles")
 
 
-def ts_mode_trips_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike") -> DataFrame:
+def ts_mode_trips_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
     """Daily smoothed studied-mode trips over smoothed trips of all known modes."""
-    return _proportion(_studied_daily(Inputs(spark, data_dir), studied_mode), "m_trips", "k_trips")
+    return _proportion(_studied_daily((inputs or Inputs(spark, data_dir)), studied_mode), "m_trips", "k_trips")
 
 
 def _individual_variation(inp: Inputs, mode: str, value: str) -> DataFrame:
@@ -185,18 +194,21 @@ def _individual_variation(inp: Inputs, mode: str, value: str) -> DataFrame:
 
 
 def ts_mode_trip_individual_variation(spark: SparkSession, data_dir: str,
-                                      studied_mode: str = "e-bike") -> DataFrame:
-    return _individual_variation(Inputs(spark, data_dir), studied_mode, "trips")
+                                      studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
+    return _individual_variation((inputs or Inputs(spark, data_dir)), studied_mode, "trips")
 
 
 def ts_mode_mile_individual_variation(spark: SparkSession, data_dir: str,
-                                      studied_mode: str = "e-bike") -> DataFrame:
-    return _individual_variation(Inputs(spark, data_dir), studied_mode, "miles")
+                                      studied_mode: str = "e-bike",
+        inputs: Inputs | None = None) -> DataFrame:
+    return _individual_variation((inputs or Inputs(spark, data_dir)), studied_mode, "miles")
 
 
-def user_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_day_totals(spark: SparkSession, data_dir: str,
+        inputs: Inputs | None = None) -> DataFrame:
     """Per user, local date and bucketed mode: trips, miles, kWh and CO2."""
-    fp = footprinted(Inputs(spark, data_dir))
+    fp = footprinted((inputs or Inputs(spark, data_dir)))
     z = F.lit(0.0)
     return (T.with_date(fp).groupBy("user_id", "date", F.col("mode_confirm_w_other").alias("mode"))
             .agg(F.count("*").alias("trips"),
@@ -205,10 +217,11 @@ def user_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.coalesce(F.sum("actual_co2_lb"), z).alias("co2_lb")))
 
 
-def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+        inputs: Inputs | None = None) -> DataFrame:
     """Approximate distinct labeling users per local date (HyperLogLog++),
     within about ``rsd`` relative error, for deployments too large for exact
     distinct counts."""
-    lab = Inputs(spark, data_dir).labeled
+    lab = (inputs or Inputs(spark, data_dir)).labeled
     return (T.with_date(lab).groupBy("date")
             .agg(F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint").alias("active_users")))
