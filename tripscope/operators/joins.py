@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most
     ``max_rows`` rows; otherwise leave the choice to the planner (sort-merge,
     or adaptive execution's runtime broadcast when it turns out small).
 
-    The check reads at most ``max_rows + 1`` rows of the small side.
+    The check reads at most ``max_rows + 1`` rows of the small side; its
+    outcome is remembered per plan for the life of the process.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

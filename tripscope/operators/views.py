@@ -72,32 +72,20 @@ def bucket_labels(df: DataFrame, label_options: DataFrame, base_mode: Column | N
             .drop("_m_v", "_m_base", "_p_v", "_r_v"))
 
 
-def _user_labels(df: DataFrame) -> DataFrame:
-    return (df.withColumn("mode_confirm", map_value("user_input", "mode_confirm"))
-              .withColumn("purpose_confirm", map_value("user_input", "purpose_confirm"))
-              .withColumn("replaced_mode", map_value("user_input", "replaced_mode")))
-
-
 def clean_labels(df: DataFrame) -> DataFrame:
     """Drop pilot e-bike trips that replaced a pilot e-bike or 'same_mode';
     elsewhere a replaced 'same_mode' becomes the trip's own mode.  Rows with a
     missing mode or replaced mode are kept (NULL-safe comparisons)."""
-    mode, rep = F.col("mode_confirm"), F.col("replaced_mode")
-    drop = mode.eqNullSafe("pilot_ebike") & (rep.eqNullSafe("pilot_ebike") | rep.eqNullSafe("same_mode"))
-    return (df.filter(~drop)
-              .withColumn("replaced_mode", F.when(rep.eqNullSafe("same_mode"), mode).otherwise(rep)))
+    return df.filter(_kept_by_cleaning(F.col("mode_confirm"), F.col("replaced_mode"))).withColumn(
+        "replaced_mode", _replaced_after_cleaning(F.col("mode_confirm"), F.col("replaced_mode")))
 
 
-def labeled_rows(participant_rows: DataFrame, label_options: DataFrame, clean: bool = True) -> DataFrame:
-    """The labeled view with every input column kept (for further joins)."""
-    df = _user_labels(participant_rows.filter(non_empty("user_input")))
-    if clean:
-        df = clean_labels(df)
-    return bucket_labels(df, label_options).withColumn("miles", to_miles("distance"))
+def _kept_by_cleaning(mode: Column, rep: Column) -> Column:
+    return ~(mode.eqNullSafe("pilot_ebike") & (rep.eqNullSafe("pilot_ebike") | rep.eqNullSafe("same_mode")))
 
 
-def labeled_trips(participant_rows: DataFrame, label_options: DataFrame) -> DataFrame:
-    return labeled_rows(participant_rows, label_options).select(*LABELED_COLUMNS)
+def _replaced_after_cleaning(mode: Column, rep: Column) -> Column:
+    return F.when(rep.eqNullSafe("same_mode"), mode).otherwise(rep)
 
 
 def _best_prediction(predictions: str) -> Column:
@@ -107,25 +95,84 @@ def _best_prediction(predictions: str) -> Column:
     return F.try_element_at(F.filter(arr, lambda x: x["p"] == top), F.lit(1))
 
 
-def inferred_rows(participant_rows: DataFrame, label_options: DataFrame) -> DataFrame:
-    """User labels where given, else the most likely prediction above the
-    trip's confidence threshold (strictly).  Labels are never mixed across the
-    two sources; a resolved mode of 'uncertain' is dropped."""
+def _entry(view: str, labels: Column | None, keep: Column, from_user: Column, clean: bool) -> Column:
+    """One view's reading of a trip: its labels and whether the trip is in it."""
+    if labels is None:
+        mode = purpose = rep = F.lit(None).cast("string")
+    else:
+        mode = map_value(labels, "mode_confirm")
+        purpose = map_value(labels, "purpose_confirm")
+        rep = map_value(labels, "replaced_mode")
+        if clean:
+            keep = keep & _kept_by_cleaning(mode, rep)
+            rep = _replaced_after_cleaning(mode, rep)
+    return F.struct(F.lit(view).alias("view"), mode.alias("mode_confirm"), purpose.alias("purpose_confirm"),
+                    rep.alias("replaced_mode"), from_user.alias("_user"), keep.alias("_keep"))
+
+
+def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
+                  views: tuple[str, ...] = ("labeled", "inferred", "sensed"),
+                  clean_labeled: bool = True, summary: str = "sensed_distances") -> DataFrame:
+    """The requested views of every participant trip in one pass.
+
+    Each trip yields one row per view it belongs to, tagged ``view``:
+
+    * labeled: trips with user input (survey-only input counts), cleaned;
+    * inferred: user labels where given, else the first most likely
+      prediction if its p is strictly above the trip's threshold (labels are
+      never mixed across the two sources), without a resolved mode of
+      'uncertain';
+    * sensed: every trip, with its primary sensed mode.
+
+    Reading the trips once for all views keeps a stacked report to one scan
+    and one shuffle instead of one per view.  All trip columns are kept.
+    """
     has_input = non_empty("user_input")
-    df = (participant_rows
-          .filter(has_input | non_empty("inferred_labels"))
-          .withColumn("_user", has_input)
-          .withColumn("_best", F.when(~F.col("_user"), _best_prediction("inferred_labels"))))
-    df = df.filter(F.col("_user") | (F.col("_best.p") > F.col("confidence_threshold")))
-    labels = F.when(F.col("_user"), F.col("user_input")).otherwise(F.col("_best.labels"))
-    df = (df.withColumn("_labels", labels)
-            .withColumn("mode_confirm", map_value("_labels", "mode_confirm"))
-            .withColumn("purpose_confirm", map_value("_labels", "purpose_confirm"))
-            .withColumn("replaced_mode", map_value("_labels", "replaced_mode"))
-            .filter(~F.col("mode_confirm").eqNullSafe("uncertain"))
-            .withColumn("source", F.when(F.col("_user"), F.lit("user")).otherwise(F.lit("prediction"))))
-    df = bucket_labels(df, label_options, base_mode=F.col("_user"))
-    return df.withColumn("miles", to_miles("distance")).drop("_user", "_best", "_labels")
+    entries = []
+    if "labeled" in views:
+        entries.append(_entry("labeled", F.col("user_input"), has_input, F.lit(True), clean_labeled))
+    if "inferred" in views:
+        best = _best_prediction("inferred_labels")
+        labels = F.when(has_input, F.col("user_input")).otherwise(best["labels"])
+        keep = has_input | (non_empty("inferred_labels") & F.coalesce(best["p"] > F.col("confidence_threshold"),
+                                                                      F.lit(False)))
+        keep = keep & ~map_value(labels, "mode_confirm").eqNullSafe("uncertain")
+        entries.append(_entry("inferred", labels, keep, has_input, False))
+    if "sensed" in views:
+        entries.append(_entry("sensed", None, F.lit(True), F.lit(False), False))
+    rows = (participant_rows.withColumn("_e", F.explode(F.array(*entries)))
+            .filter(F.col("_e._keep"))
+            .withColumn("view", F.col("_e.view"))
+            .withColumn("mode_confirm", F.col("_e.mode_confirm"))
+            .withColumn("purpose_confirm", F.col("_e.purpose_confirm"))
+            .withColumn("replaced_mode", F.col("_e.replaced_mode"))
+            .withColumn("source", F.when(F.col("_e._user"), F.lit("user")).otherwise(F.lit("prediction")))
+            .withColumn("_user", F.col("_e._user"))
+            .drop("_e"))
+    if "labeled" in views or "inferred" in views:
+        rows = bucket_labels(rows, label_options, base_mode=F.col("_user"))
+    if "sensed" in views:
+        raw = longest_mode(summary)
+        renamed = F.when(raw == "ON_FOOT", F.lit("WALKING")).otherwise(raw)
+        is_sensed = F.col("view") == "sensed"
+        rows = (rows.withColumn("raw_mode", F.when(is_sensed, raw))
+                .withColumn("primary_mode", F.when(is_sensed, F.when(renamed.isin(*SENSED_MODES), renamed)
+                                                   .otherwise(F.lit("OTHER")))))
+    return rows.withColumn("miles", to_miles("distance")).drop("_user")
+
+
+def labeled_rows(participant_rows: DataFrame, label_options: DataFrame, clean: bool = True) -> DataFrame:
+    """The labeled view with every input column kept (for further joins)."""
+    return resolve_views(participant_rows, label_options, ("labeled",), clean_labeled=clean)
+
+
+def labeled_trips(participant_rows: DataFrame, label_options: DataFrame) -> DataFrame:
+    return labeled_rows(participant_rows, label_options).select(*LABELED_COLUMNS)
+
+
+def inferred_rows(participant_rows: DataFrame, label_options: DataFrame) -> DataFrame:
+    """The inferred view with every input column kept."""
+    return resolve_views(participant_rows, label_options, ("inferred",))
 
 
 def inferred_trips(participant_rows: DataFrame, label_options: DataFrame) -> DataFrame:

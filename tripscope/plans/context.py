@@ -42,6 +42,10 @@ class Inputs:
     def label_options(self) -> DataFrame:
         return self.tables.label_options
 
+    def stacked(self, views: tuple[str, ...] = ("labeled", "inferred", "sensed")) -> DataFrame:
+        """Several views of the participant trips from one pass (``view`` column)."""
+        return V.resolve_views(self.participant_rows, self.label_options, views)
+
     @cached_property
     def labeled(self) -> DataFrame:
         return V.labeled_rows(self.participant_rows, self.label_options)

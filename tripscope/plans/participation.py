@@ -137,10 +137,7 @@ def view_coverage(spark: SparkSession, data_dir: str,
     before = (explode_periods(inp.participant_rows.select("year", "month", "user_id"))
               .groupBy("period").agg(F.count("*").alias("trips_before"),
                                      F.count_distinct("user_id").alias("users_before")))
-    parts = []
-    for view, df in (("labeled", inp.labeled), ("inferred", inp.inferred), ("sensed", inp.sensed)):
-        parts.append(explode_periods(df.select("year", "month", "user_id")).withColumn("view", F.lit(view)))
-    after_rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    after_rows = explode_periods(inp.stacked().select("year", "month", "user_id", "view"))
     after = after_rows.groupBy("period", "view").agg(F.count("*").alias("trips_after"),
                                                      F.count_distinct("user_id").alias("users_after"))
     def pct(num: str, den: str):

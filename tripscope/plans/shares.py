@@ -21,72 +21,56 @@ def _other_for_view() -> Column:
     return F.when(F.col("view") == "sensed", F.lit("OTHER")).otherwise(F.lit("other"))
 
 
-def stack_views(views: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Union of views, each tagged with its name and its category as ``label``."""
-    parts = [df.select(F.lit(name).alias("view"), F.col(label).alias("label"),
-                       "year", "month", "distance", "miles")
-             for name, (df, label) in views.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def view_shares(views: dict[str, tuple[DataFrame, str]], value: Column) -> DataFrame:
-    stacked = stack_views(views)
-    totals = period_sums(stacked, ["view", "label"], {"value": value})
+def view_shares(stacked: DataFrame, label: str, value: Column) -> DataFrame:
+    """Shares per period and view of a stacked frame (see ``Inputs.stacked``):
+    the sensed view is grouped by primary mode, the others by ``label``."""
+    lbl = F.col(label)
+    if "primary_mode" in stacked.columns:
+        lbl = F.when(F.col("view") == "sensed", F.col("primary_mode")).otherwise(lbl)
+    totals = period_sums(stacked.withColumn("label", lbl), ["view", "label"], {"value": value})
     return S.share_rows(totals, ["period", "view"], _other_for_view()).select(*SHARE_COLUMNS)
 
 
-def _three(inp: Inputs) -> dict[str, tuple[DataFrame, str]]:
-    return {"labeled": (inp.labeled, "mode_confirm_w_other"),
-            "inferred": (inp.inferred, "mode_confirm_w_other"),
-            "sensed": (inp.sensed, "primary_mode")}
-
-
-def ntrips_total(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ntrips_total(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Mode share of trips per period for the labeled, inferred and sensed views."""
     inp = inputs or Inputs(spark, data_dir)
-    return view_shares(_three(inp), S.trip_count())
+    return view_shares(inp.stacked(), "mode_confirm_w_other", S.trip_count())
 
 
 def ntrips_commute_mode_confirm(spark: SparkSession, data_dir: str,
         inputs: Inputs | None = None) -> DataFrame:
     """Mode share of commute trips (raw purpose exactly 'work')."""
     inp = inputs or Inputs(spark, data_dir)
-    work = F.col("purpose_confirm") == F.lit("work")
-    return view_shares({"labeled": (inp.labeled.filter(work), "mode_confirm_w_other"),
-                        "inferred": (inp.inferred.filter(work), "mode_confirm_w_other")},
-                       S.trip_count())
+    work = inp.stacked(("labeled", "inferred")).filter(F.col("purpose_confirm") == F.lit("work"))
+    return view_shares(work, "mode_confirm_w_other", S.trip_count())
 
 
 def ntrips_purpose(spark: SparkSession, data_dir: str,
         inputs: Inputs | None = None) -> DataFrame:
     """Purpose share of trips per period for the labeled and inferred views."""
     inp = inputs or Inputs(spark, data_dir)
-    return view_shares({"labeled": (inp.labeled, "purpose_confirm_w_other"),
-                        "inferred": (inp.inferred, "purpose_confirm_w_other")}, S.trip_count())
+    return view_shares(inp.stacked(("labeled", "inferred")), "purpose_confirm_w_other", S.trip_count())
 
 
 def total_trip_length(spark: SparkSession, data_dir: str,
         inputs: Inputs | None = None) -> DataFrame:
     """Share of miles by mode per period for the three views."""
     inp = inputs or Inputs(spark, data_dir)
-    return view_shares(_three(inp), S.miles_sum())
+    return view_shares(inp.stacked(), "mode_confirm_w_other", S.miles_sum())
 
 
-def _land(inp: Inputs) -> dict[str, tuple[DataFrame, str]]:
-    not_air = ~F.col("base_mode").eqNullSafe("AIR")
-    return {"labeled": (inp.labeled.filter(not_air), "mode_confirm_w_other"),
-            "inferred": (inp.inferred.filter(not_air), "mode_confirm_w_other"),
-            "sensed": (inp.sensed.filter(~F.col("primary_mode").eqNullSafe("AIR_OR_HSR")), "primary_mode")}
+def _land(inp: Inputs) -> DataFrame:
+    """The three views without air travel: base mode AIR for labels (NULL
+    base modes, as on predicted trips, stay), AIR_OR_HSR for sensed trips."""
+    air = F.when(F.col("view") == "sensed", F.col("primary_mode").eqNullSafe("AIR_OR_HSR")).otherwise(
+        F.col("base_mode").eqNullSafe("AIR"))
+    return inp.stacked().filter(~air)
 
 
 def total_trip_length_land(spark: SparkSession, data_dir: str,
         inputs: Inputs | None = None) -> DataFrame:
     """Share of miles by mode per period without air travel."""
-    return view_shares(_land((inputs or Inputs(spark, data_dir))), S.miles_sum())
+    return view_shares(_land(inputs or Inputs(spark, data_dir)), "mode_confirm_w_other", S.miles_sum())
 
 
 def ntrips_under80(spark: SparkSession, data_dir: str, q: float = 0.8,
@@ -97,7 +81,9 @@ def ntrips_under80(spark: SparkSession, data_dir: str, q: float = 0.8,
     """
     inp = inputs or Inputs(spark, data_dir)
     cutoffs = Q.period_quantile(inp.sensed, q).select("period", "cutoff_m")
-    return _under_cutoff_shares(stack_views(_three(inp)), cutoffs, ["view"], _other_for_view()).select(
+    stacked = inp.stacked()
+    lbl = F.when(F.col("view") == "sensed", F.col("primary_mode")).otherwise(F.col("mode_confirm_w_other"))
+    return _under_cutoff_shares(stacked.withColumn("label", lbl), cutoffs, ["view"], _other_for_view()).select(
         *SHARE_COLUMNS, "cutoff_m", Q.cutoff_miles("cutoff_m").alias("cutoff_miles"))
 
 
@@ -172,16 +158,15 @@ def ntrips_sensed_per_weekday(spark: SparkSession, data_dir: str, beacon_only: b
 # Studied-mode reports: the labeled and inferred views restricted to trips
 # whose raw mode is the studied mode.
 
-def _studied_views(inp: Inputs, label: str, mode: str) -> dict[str, tuple[DataFrame, str]]:
-    return {"labeled": (inp.studied(inp.labeled, mode), label),
-            "inferred": (inp.studied(inp.inferred, mode), label)}
+def _studied_views(inp: Inputs, mode: str) -> DataFrame:
+    return inp.studied(inp.stacked(("labeled", "inferred")), mode)
 
 
 def ntrips_mode_purpose(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
         inputs: Inputs | None = None) -> DataFrame:
     """Purpose share of studied-mode trips."""
     inp = inputs or Inputs(spark, data_dir)
-    return view_shares(_studied_views(inp, "purpose_confirm_w_other", studied_mode), S.trip_count())
+    return view_shares(_studied_views(inp, studied_mode), "purpose_confirm_w_other", S.trip_count())
 
 
 def total_trip_length_mode_replaced_mode(spark: SparkSession, data_dir: str,
@@ -189,14 +174,14 @@ def total_trip_length_mode_replaced_mode(spark: SparkSession, data_dir: str,
         inputs: Inputs | None = None) -> DataFrame:
     """Share of studied-mode miles by the mode each trip replaced."""
     inp = inputs or Inputs(spark, data_dir)
-    return view_shares(_studied_views(inp, "replaced_mode_w_other", studied_mode), S.miles_sum())
+    return view_shares(_studied_views(inp, studied_mode), "replaced_mode_w_other", S.miles_sum())
 
 
 def ntrips_mode_total(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
         inputs: Inputs | None = None) -> DataFrame:
     """Share of studied-mode trips by the mode each replaced."""
     inp = inputs or Inputs(spark, data_dir)
-    return view_shares(_studied_views(inp, "replaced_mode_w_other", studied_mode), S.trip_count())
+    return view_shares(_studied_views(inp, studied_mode), "replaced_mode_w_other", S.trip_count())
 
 
 def average_miles_replaced_mode(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
