@@ -1,10 +1,8 @@
 """Report periods: every calendar month, and all time, in one pass.
 
-Instead of re-running a report once per month, each trip carries its month
-('YYYY-MM') and additive measures are summed per month first; the all-time
-rows are then summed from the small monthly table.  Measures that are not
-additive (distinct users, quantiles, rolling windows) use ``explode_periods``,
-which gives each trip one row per period it belongs to.
+Instead of re-running a report once per month, each trip is given one row
+per period it belongs to (its month 'YYYY-MM' and 'all') right before the
+aggregate, so one grouped aggregation computes every period.
 """
 
 from __future__ import annotations
@@ -31,17 +29,13 @@ def explode_periods(df: DataFrame) -> DataFrame:
 def period_sums(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
     """Additive measures per (period, *keys) for every month and for 'all'.
 
-    ``measures`` maps an output name to a count or sum expression.  Monthly
-    sums are computed from the rows; the all-time rows sum the monthly rows, so
-    the trips are scanned and shuffled once.
+    ``measures`` maps an output name to a count or sum expression.  Each row
+    is counted in its month and in 'all' by one aggregate (the doubling
+    happens before the map-side partial aggregation, so the shuffle carries
+    only partial sums), and the trips are scanned and shuffled once.
     """
-    keys = list(keys)
-    monthly = (with_month(df).groupBy("period", *keys)
-               .agg(*[expr.alias(name) for name, expr in measures.items()]))
-    overall = (monthly.groupBy(*keys)
-               .agg(*[F.sum(name).alias(name) for name in measures])
-               .withColumn("period", F.lit(ALL)))
-    return monthly.unionByName(overall)
+    return (explode_periods(df).groupBy("period", *keys)
+            .agg(*[expr.alias(name) for name, expr in measures.items()]))
 
 
 def month_list(spark: SparkSession, start: tuple[int, int], end: tuple[int, int]) -> DataFrame:

@@ -23,51 +23,51 @@ def miles_sum() -> Column:
     return F.coalesce(F.sum("miles"), F.lit(0.0))
 
 
-def with_percent(totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """percent = 100 * value / group total, rounded half-to-even to 1 place.
-
-    The totals table is small (periods x views x categories), so the window
-    over the group is cheap.
-    """
-    total = F.sum("value").over(Window.partitionBy(*group_cols))
-    return totals.withColumn("percent", round_even(F.try_divide(F.col("value") * F.lit(100.0), total), 1))
-
-
-def fold_small(shares: DataFrame, group_cols: Sequence[str], other: Column) -> DataFrame:
-    """Merge categories of at most 2.0 percent into the other category.
-
-    Their values and rounded percents are summed.  An other category above the
-    threshold adds the sums to its own; one at or below it takes exactly the
-    sums; a missing one is added only when the summed value is above 0.
-    ``other`` gives the name of the other category per group.
+def share_rows(totals: DataFrame, group_cols: Sequence[str], other: Column) -> DataFrame:
+    """Unfolded (folded=false) and folded (folded=true) share rows of a totals
+    table with columns ``group_cols``, ``label`` and ``value``.
+
+    percent = 100 * value / group total, rounded half-to-even to 1 place.
+    Folding merges categories of at most 2.0 percent into the other category
+    (``other`` names it per group): their values and rounded percents are
+    summed; an other category above the threshold adds the sums to its own,
+    one at or below it takes exactly the sums, and a missing one is added only
+    when the summed value is above 0.
+
+    The totals table is small (periods x views x categories).  Everything is
+    window aggregates over each group and one explode: each row yields its
+    unfolded row and, when kept, its folded row, and the group's first row
+    also yields the merged other row.
     """
     group_cols = list(group_cols)
+    w = Window.partitionBy(*group_cols)
+    pct = round_even(F.try_divide(F.col("value") * F.lit(100.0), F.sum("value").over(w)), 1)
+    p = totals.withColumn("percent", pct).withColumn("_other", other)
     small = F.col("percent") <= F.lit(FOLD_PERCENT)
     is_other = F.col("label") == F.col("_other")
-    tagged = shares.withColumn("_other", other)
-    kept = tagged.filter(~small & ~is_other).select(*group_cols, "label", "value", "percent")
-    zero = F.lit(0).cast(shares.schema["value"].dataType)
-    merged = (tagged.groupBy(*group_cols, "_other")
-              .agg(F.sum(F.when(small, F.col("value"))).alias("_sv"),
-                   F.sum(F.when(small, F.col("percent"))).alias("_sp"),
-                   F.max(F.when(is_other & ~small, F.col("value"))).alias("_ov"),
-                   F.max(F.when(is_other & ~small, F.col("percent"))).alias("_op"),
-                   F.max(is_other).alias("_has_other"))
-              .withColumn("value", F.coalesce("_ov", zero) + F.coalesce("_sv", zero))
-              .withColumn("percent", round_even(F.coalesce("_op", F.lit(0.0)) + F.coalesce("_sp", F.lit(0.0)), 1))
-              .filter(F.col("_has_other") | (F.col("value") > 0))
-              .select(*group_cols, F.col("_other").alias("label"), "value", "percent"))
-    return kept.unionByName(merged)
-
-
-def share_rows(totals: DataFrame, group_cols: Sequence[str], other: Column) -> DataFrame:
-    """Unfolded (folded=false) and folded (folded=true) share rows of a totals
-    table with columns ``group_cols``, ``label`` and ``value``."""
-    unfolded = with_percent(totals, group_cols)
-    folded = fold_small(unfolded, group_cols, other)
-    return (unfolded.withColumn("folded", F.lit(False))
-            .unionByName(folded.withColumn("folded", F.lit(True)))
-            .select(*group_cols, "folded", "label", "value", "percent"))
+    vtype = totals.schema["value"].dataType
+    zero = F.lit(0).cast(vtype)
+    t = p.select("*",
+                 F.sum(F.when(small, F.col("value"))).over(w).alias("_sv"),
+                 F.sum(F.when(small, F.col("percent"))).over(w).alias("_sp"),
+                 F.max(F.when(is_other & ~small, F.col("value"))).over(w).alias("_ov"),
+                 F.max(F.when(is_other & ~small, F.col("percent"))).over(w).alias("_op"),
+                 F.max(is_other).over(w).alias("_has"),
+                 (F.row_number().over(w.orderBy("label")) == 1).alias("_first"))
+    merged_value = (F.coalesce("_ov", zero) + F.coalesce("_sv", zero)).cast(vtype)
+    merged_pct = round_even(F.coalesce("_op", F.lit(0.0)) + F.coalesce("_sp", F.lit(0.0)), 1)
+
+    def out(folded: bool, label: Column, value: Column, percent: Column) -> Column:
+        return F.struct(F.lit(folded).alias("folded"), label.alias("label"), value.alias("value"),
+                        percent.alias("percent"))
+
+    rows = F.array(
+        out(False, F.col("label"), F.col("value"), F.col("percent")),
+        F.when(~small & ~is_other, out(True, F.col("label"), F.col("value"), F.col("percent"))),
+        F.when(F.col("_first") & (F.col("_has") | (merged_value > 0)),
+               out(True, F.col("_other"), merged_value, merged_pct)))
+    return (t.select(*group_cols, F.explode(F.filter(rows, lambda x: x.isNotNull())).alias("_r"))
+            .select(*group_cols, "_r.folded", "_r.label", "_r.value", "_r.percent"))
 
 
 def category_shares(df: DataFrame, label: Column, value: Column, other: Column,

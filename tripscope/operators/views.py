@@ -61,15 +61,15 @@ def bucket_labels(df: DataFrame, label_options: DataFrame, base_mode: Column | N
     base = F.when(F.col("mode_confirm").isNotNull(), F.coalesce("_m_base", F.lit("UNKNOWN")))
     if base_mode is not None:
         base = F.when(base_mode, base)
-    return (out
-            .withColumn("mode_confirm_w_other",
-                        F.when(F.col("_m_v").isNotNull(), F.col("mode_confirm")).otherwise(F.lit("other")))
-            .withColumn("purpose_confirm_w_other",
-                        F.when(F.col("_p_v").isNotNull(), F.col("purpose_confirm")).otherwise(F.lit("other")))
-            .withColumn("replaced_mode_w_other",
-                        F.when(F.col("_r_v").isNotNull(), F.col("replaced_mode")).otherwise(F.lit("other")))
-            .withColumn("base_mode", base)
-            .drop("_m_v", "_m_base", "_p_v", "_r_v"))
+    other = F.lit("other")
+    keep = [c for c in df.columns if c not in ("mode_confirm_w_other", "purpose_confirm_w_other",
+                                               "replaced_mode_w_other", "base_mode")]
+    return out.select(
+        *keep,
+        F.when(F.col("_m_v").isNotNull(), F.col("mode_confirm")).otherwise(other).alias("mode_confirm_w_other"),
+        F.when(F.col("_p_v").isNotNull(), F.col("purpose_confirm")).otherwise(other).alias("purpose_confirm_w_other"),
+        F.when(F.col("_r_v").isNotNull(), F.col("replaced_mode")).otherwise(other).alias("replaced_mode_w_other"),
+        base.alias("base_mode"))
 
 
 def clean_labels(df: DataFrame) -> DataFrame:
@@ -140,25 +140,26 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
         entries.append(_entry("inferred", labels, keep, has_input, False))
     if "sensed" in views:
         entries.append(_entry("sensed", None, F.lit(True), F.lit(False), False))
-    rows = (participant_rows.withColumn("_e", F.explode(F.array(*entries)))
-            .filter(F.col("_e._keep"))
-            .withColumn("view", F.col("_e.view"))
-            .withColumn("mode_confirm", F.col("_e.mode_confirm"))
-            .withColumn("purpose_confirm", F.col("_e.purpose_confirm"))
-            .withColumn("replaced_mode", F.col("_e.replaced_mode"))
-            .withColumn("source", F.when(F.col("_e._user"), F.lit("user")).otherwise(F.lit("prediction")))
-            .withColumn("_user", F.col("_e._user"))
-            .drop("_e"))
+    base = [c for c in participant_rows.columns
+            if c not in ("view", "mode_confirm", "purpose_confirm", "replaced_mode", "source")]
+    e = F.col("_e")
+    rows = (participant_rows.select(*base, F.explode(F.array(*entries)).alias("_e"))
+            .filter(e["_keep"])
+            .select(*base, e["view"].alias("view"), e["mode_confirm"].alias("mode_confirm"),
+                    e["purpose_confirm"].alias("purpose_confirm"), e["replaced_mode"].alias("replaced_mode"),
+                    F.when(e["_user"], F.lit("user")).otherwise(F.lit("prediction")).alias("source"),
+                    e["_user"].alias("_user")))
     if "labeled" in views or "inferred" in views:
         rows = bucket_labels(rows, label_options, base_mode=F.col("_user"))
+    extra = [to_miles("distance").alias("miles")]
     if "sensed" in views:
         raw = longest_mode(summary)
         renamed = F.when(raw == "ON_FOOT", F.lit("WALKING")).otherwise(raw)
         is_sensed = F.col("view") == "sensed"
-        rows = (rows.withColumn("raw_mode", F.when(is_sensed, raw))
-                .withColumn("primary_mode", F.when(is_sensed, F.when(renamed.isin(*SENSED_MODES), renamed)
-                                                   .otherwise(F.lit("OTHER")))))
-    return rows.withColumn("miles", to_miles("distance")).drop("_user")
+        extra += [F.when(is_sensed, raw).alias("raw_mode"),
+                  F.when(is_sensed, F.when(renamed.isin(*SENSED_MODES), renamed)
+                         .otherwise(F.lit("OTHER"))).alias("primary_mode")]
+    return rows.select(*[c for c in rows.columns if c != "_user"], *extra)
 
 
 def labeled_rows(participant_rows: DataFrame, label_options: DataFrame, clean: bool = True) -> DataFrame:
