@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import round_even, to_miles
-from tripscope.operators.joins import bounded_broadcast
+from tripscope.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from tripscope.operators.periods import explode_periods
 
 BUCKETS = 1 << 14
@@ -38,6 +38,13 @@ def period_values(df: DataFrame, value: str = "distance") -> DataFrame:
             .select("period", F.col(value).alias("x")))
 
 
+def _small_table(spark, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of per-period selection state (at most two rows per period),
+    broadcast when its known size is within the broadcast bound."""
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= BROADCAST_MAX_ROWS else df
+
+
 def _select_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
     """Exact value at 0-based rank ``k`` per (period, k) of ``targets``.
 
@@ -60,15 +67,15 @@ def _select_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
                 open_rows.append(r)
         if not open_rows:
             break
-        cur = bounded_broadcast(spark.createDataFrame(open_rows, schema))
+        cur = _small_table(spark, open_rows, schema)
         within = (values.join(cur, "period")
                   .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))))
         small = [r for r in open_rows if r[5] <= EXACT_SORT_ROWS]
         large = [r for r in open_rows if r[5] > EXACT_SORT_ROWS]
         if small:
             # few rows left in range: sort them in one bounded task per target
-            keys = spark.createDataFrame([(r[0], r[1]) for r in small], "period string, k bigint")
-            picked = (within.join(F.broadcast(keys), ["period", "k"])
+            keys = _small_table(spark, [(r[0], r[1]) for r in small], "period string, k bigint")
+            picked = (within.join(keys, ["period", "k"])
                       .groupBy("period", "k", "r")
                       .agg(F.sort_array(F.collect_list("x")).alias("xs"))
                       .select("period", "k", F.element_at("xs", (F.col("r") + 1).cast("int")).alias("v")))
@@ -76,10 +83,10 @@ def _select_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
         if not large:
             rows = []
             break
-        keys = spark.createDataFrame([(r[0], r[1]) for r in large], "period string, k bigint")
+        keys = _small_table(spark, [(r[0], r[1]) for r in large], "period string, k bigint")
         frac = (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))
         bucket = F.least(F.floor(frac * F.lit(BUCKETS)), F.lit(BUCKETS - 1))
-        hist = (within.join(F.broadcast(keys), ["period", "k"])
+        hist = (within.join(keys, ["period", "k"])
                 .groupBy("period", "k", "r", bucket.alias("b"))
                 .agg(F.count("*").alias("n"), F.min("x").alias("blo"), F.max("x").alias("bhi")))
         w = Window.partitionBy("period", "k").orderBy("b")
