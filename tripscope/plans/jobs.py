@@ -156,6 +156,11 @@ def beacon_coverage(inp: Inputs) -> DataFrame:
                  F.count_distinct(F.when(F.col("_b"), F.col("user_id"))).alias("users_after")))
 
 
+def sensed_beacon_coverage(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Per period: participant trips and users, and those with a beacon summary."""
+    return beacon_coverage(inputs or Inputs(spark, data_dir))
+
+
 def refresh_timeseries_metrics(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
                                start=None, end=None) -> DataFrame:
     """Publish the daily trend series of labeled trips."""

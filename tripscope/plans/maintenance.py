@@ -189,6 +189,7 @@ def reset_snapshot_to_ts(spark: SparkSession, data_dir: str, cutoff: str | None
     return spark.read.parquet(f"{dest}/trips").select("trip_id", "user_id", "write_ts", "start_ts", "user_input")
 
 
-def stream_free_latest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label in force per user, trip start and key (batch form)."""
+def labels_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label in force per user, trip start and key, computed in one batch
+    (the streaming job keeps the same table current)."""
     return MT.latest_labels(Tables(spark, data_dir).manual_inputs)
