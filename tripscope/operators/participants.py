@@ -25,16 +25,17 @@ def registered_participants(participants: DataFrame, include_testers: bool = Fal
 
 
 def participant_trip_rows(trips: DataFrame, participants: DataFrame,
-                          include_testers: bool = False) -> DataFrame:
+                          include_testers: bool = False, dedup: bool = True) -> DataFrame:
     """All trip columns plus ``program`` for trips of registered participants.
 
-    Each trip_id appears once (repeated export rows are exact copies).  The
-    participant table is joined on user_id; adaptive execution broadcasts it
-    when it is small and otherwise splits the hot traveller's partition.
+    Each trip_id appears once (repeated export rows are exact copies) unless
+    ``dedup`` is off, for callers that de-duplicate a narrower projection.
+    The participant table is joined on user_id; adaptive execution broadcasts
+    it when it is small and otherwise splits the hot traveller's partition.
     """
     users = registered_participants(participants, include_testers).select("user_id", "program")
-    return (trips.join(users, "user_id", "inner")
-            .dropDuplicates(["trip_id"]))
+    rows = trips.join(users, "user_id", "inner")
+    return rows.dropDuplicates(["trip_id"]) if dedup else rows
 
 
 PARTICIPANT_TRIP_COLUMNS = ["trip_id", "user_id", "program", "write_ts", "start_ts",

@@ -12,23 +12,27 @@ refinement (a distributed selection):
    bucket's own min and max, and repeat until the range holds one distinct
    value or few enough rows to sort exactly.
 
-Each pass is one scan of a narrow (period, distance) table that is written to
-the shared checkpoint folder once; the per-pass state is one row per period
-and target rank.  The answer is exact: interpolation uses the same
+Each pass is one scan of a narrow (period, distance) table persisted for the
+passes (recomputed from its lineage if an executor is lost); the per-pass
+state is one row per period and target rank, and a range of at most
+``EXACT_SORT_ROWS`` values is sorted in one task.  The answer is exact: interpolation uses the same
 lower + (upper - lower) * fraction form as DuckDB's ``quantile_cont``.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import round_even, to_miles
-from tripscope.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from tripscope.operators.joins import BROADCAST_MAX_ROWS
 from tripscope.operators.periods import explode_periods
 
 BUCKETS = 1 << 14
-EXACT_SORT_ROWS = 50_000
+EXACT_SORT_ROWS = 1_000_000
 MAX_PASSES = 80
 
 
@@ -45,44 +49,38 @@ def _small_table(spark, rows: list[tuple], schema: str) -> DataFrame:
     return F.broadcast(df) if len(rows) <= BROADCAST_MAX_ROWS else df
 
 
-def _select_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
-    """Exact value at 0-based rank ``k`` per (period, k) of ``targets``.
-
-    ``targets`` columns: period, k.  Returns period, k, v.
-    """
+def _select_ranks(values: DataFrame, state: list[tuple]) -> dict[tuple[str, int], float]:
+    """Exact value at 0-based rank ``k`` for each (period, k, r, lo, hi, c)
+    of ``state`` (``r`` is the rank inside [lo, hi], which holds ``c``
+    values).  ``values`` has columns period and x (non-null)."""
     spark = values.sparkSession
-    bounds = values.groupBy("period").agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
-                                          F.count("*").alias("c"))
-    state = targets.join(bounds, "period").select("period", "k", F.col("k").alias("r"), "lo", "hi", "c")
-    done = []
     schema = "period string, k bigint, r bigint, lo double, hi double, c bigint"
-    rows = [tuple(r) for r in state.collect()]
+    done: dict[tuple[str, int], float] = {}
+    rows = state
     for _ in range(MAX_PASSES):
         open_rows = []
-        for r in rows:
-            period, k, rank, lo, hi, c = r
+        for period, k, rank, lo, hi, c in rows:
             if lo == hi:
-                done.append((period, k, lo))
+                done[(period, k)] = lo
             else:
-                open_rows.append(r)
+                open_rows.append((period, k, rank, lo, hi, c))
         if not open_rows:
-            break
+            return done
         cur = _small_table(spark, open_rows, schema)
         within = (values.join(cur, "period")
                   .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))))
         small = [r for r in open_rows if r[5] <= EXACT_SORT_ROWS]
         large = [r for r in open_rows if r[5] > EXACT_SORT_ROWS]
         if small:
-            # few rows left in range: sort them in one bounded task per target
+            # few values left in range: sort them in one bounded task per target
             keys = _small_table(spark, [(r[0], r[1]) for r in small], "period string, k bigint")
             picked = (within.join(keys, ["period", "k"])
                       .groupBy("period", "k", "r")
                       .agg(F.sort_array(F.collect_list("x")).alias("xs"))
                       .select("period", "k", F.element_at("xs", (F.col("r") + 1).cast("int")).alias("v")))
-            done.extend(tuple(x) for x in picked.collect())
+            done.update({(r.period, r.k): r.v for r in picked.collect()})
         if not large:
-            rows = []
-            break
+            return done
         keys = _small_table(spark, [(r[0], r[1]) for r in large], "period string, k bigint")
         frac = (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))
         bucket = F.least(F.floor(frac * F.lit(BUCKETS)), F.lit(BUCKETS - 1))
@@ -96,39 +94,49 @@ def _select_ranks(values: DataFrame, targets: DataFrame) -> DataFrame:
                .select("period", "k", (F.col("r") - F.col("before")).alias("r"),
                        F.col("blo").alias("lo"), F.col("bhi").alias("hi"), F.col("n").alias("c")))
         rows = [tuple(r) for r in nxt.collect()]
-    else:
-        raise RuntimeError("quantile selection did not converge")
-    if not done:
-        return spark.createDataFrame([], "period string, k bigint, v double")
-    return spark.createDataFrame(done, "period string, k bigint, v double")
+    raise RuntimeError("quantile selection did not converge")
 
 
 def exact_quantile(values: DataFrame, q: float) -> DataFrame:
-    """Per period of ``values`` (period, x): n and the q quantile by linear
-    interpolation between closest ranks; 0 when the period has no values."""
-    counts = values.groupBy("period").agg(F.count("x").alias("n"))
-    nonnull = values.filter(F.col("x").isNotNull())
-    pos = F.lit(q) * (F.col("n") - 1)
-    need = (counts.filter(F.col("n") > 0)
-            .select("period", "n", F.floor(pos).cast("bigint").alias("k_lo"),
-                    F.ceil(pos).cast("bigint").alias("k_hi")))
-    targets = (need.select("period", F.explode(F.array_distinct(F.array("k_lo", "k_hi"))).alias("k")))
-    picked = _select_ranks(nonnull, targets)
-    lo = picked.select("period", F.col("k").alias("k_lo"), F.col("v").alias("v_lo"))
-    hi = picked.select("period", F.col("k").alias("k_hi"), F.col("v").alias("v_hi"))
-    interp = (need.join(lo, ["period", "k_lo"]).join(hi, ["period", "k_hi"])
-              .select("period", (F.col("v_lo") + (F.lit(q) * (F.col("n") - 1) - F.col("k_lo"))
-                                 * (F.col("v_hi") - F.col("v_lo"))).alias("q_value")))
-    return (counts.join(interp, "period", "left")
-            .select("period", F.col("n").cast("bigint").alias("trips"),
-                    F.coalesce("q_value", F.lit(0.0)).alias("quantile_m")))
+    """Per period of ``values`` (period, x): n (non-null values) and the q
+    quantile by linear interpolation between closest ranks (position
+    q * (n - 1)); 0 when the period has no values.
+
+    Only per-period summaries (at most two ranks per period) reach the
+    driver; the values are persisted for the passes and released after.
+    """
+    spark = values.sparkSession
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bounds = (values.groupBy("period")
+                  .agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
+        state, need = [], {}
+        for b in bounds:
+            if b.n == 0:
+                continue
+            pos = q * (b.n - 1)
+            k_lo, k_hi = math.floor(pos), math.ceil(pos)
+            need[b.period] = (pos, k_lo, k_hi)
+            for k in sorted({k_lo, k_hi}):
+                state.append((b.period, k, k, b.lo, b.hi, b.n))
+        picked = _select_ranks(values.filter(F.col("x").isNotNull()), state) if state else {}
+    finally:
+        values.unpersist()
+    out = []
+    for b in bounds:
+        if b.period not in need:
+            out.append((b.period, b.n, 0.0))
+            continue
+        pos, k_lo, k_hi = need[b.period]
+        v_lo, v_hi = picked[(b.period, k_lo)], picked[(b.period, k_hi)]
+        out.append((b.period, b.n, v_lo + (pos - k_lo) * (v_hi - v_lo)))
+    return spark.createDataFrame(out, "period string, trips bigint, quantile_m double")
 
 
 def period_quantile(sensed: DataFrame, q: float = 0.8) -> DataFrame:
     """Per period of ``sensed``: trips (known distances), the exact q quantile
     in metres (``quantile_m`` and ``cutoff_m``) and in display miles."""
-    values = period_values(sensed).checkpoint(eager=True)
-    out = exact_quantile(values, q)
+    out = exact_quantile(period_values(sensed), q)
     return out.select("period", "trips", "quantile_m", F.col("quantile_m").alias("cutoff_m"),
                       cutoff_miles("quantile_m").alias("quantile_miles"))
 
@@ -152,7 +160,8 @@ def approx_quantile(sensed: DataFrame, q: float = 0.8, accuracy: int = 10_000) -
 
 def filter_by_period_cutoff(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Keep rows (with a ``period`` column) whose distance is at most the
-    period's ``cutoff_m``; rows with no distance are dropped."""
-    cut = bounded_broadcast(cutoffs.select("period", "cutoff_m"))
+    period's ``cutoff_m``; rows with no distance are dropped.  The cutoff
+    table has one row per report period, so it is broadcast."""
+    cut = F.broadcast(cutoffs.select("period", "cutoff_m"))
     return (rows.join(cut, "period")
             .filter(F.col("distance") <= F.col("cutoff_m")).drop("cutoff_m"))

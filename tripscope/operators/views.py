@@ -110,9 +110,13 @@ def _entry(view: str, labels: Column | None, keep: Column, from_user: Column, cl
                     rep.alias("replaced_mode"), from_user.alias("_user"), keep.alias("_keep"))
 
 
+WIDE_COLUMNS = ("user_input", "inferred_labels", "sensed_distances", "beacon_distances")
+
+
 def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
                   views: tuple[str, ...] = ("labeled", "inferred", "sensed"),
-                  clean_labeled: bool = True, summary: str = "sensed_distances") -> DataFrame:
+                  clean_labeled: bool = True, summary: str = "sensed_distances",
+                  dedup: bool = False) -> DataFrame:
     """The requested views of every participant trip in one pass.
 
     Each trip yields one row per view it belongs to, tagged ``view``:
@@ -125,7 +129,11 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
     * sensed: every trip, with its primary sensed mode.
 
     Reading the trips once for all views keeps a stacked report to one scan
-    and one shuffle instead of one per view.  All trip columns are kept.
+    and one shuffle instead of one per view.  With ``dedup`` the input may
+    hold repeated trip rows (exact copies): each trip's views are first
+    resolved into a small array, the trips are de-duplicated on trip_id with
+    only that array and the scalar trip columns (the label maps and sensor
+    lists are not shuffled), and the array is exploded after.
     """
     has_input = non_empty("user_input")
     entries = []
@@ -140,12 +148,21 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
         entries.append(_entry("inferred", labels, keep, has_input, False))
     if "sensed" in views:
         entries.append(_entry("sensed", None, F.lit(True), F.lit(False), False))
-    base = [c for c in participant_rows.columns
-            if c not in ("view", "mode_confirm", "purpose_confirm", "replaced_mode", "source")]
+    derived = ("view", "mode_confirm", "purpose_confirm", "replaced_mode", "source", "raw_mode")
+    base = [c for c in participant_rows.columns if c not in derived]
+    kept = [c for c in base if c not in WIDE_COLUMNS] if dedup else list(base)
+    extra = [F.array(*entries).alias("_es")]
+    if "sensed" in views:
+        extra.append(longest_mode(summary).alias("raw_mode"))
+    resolved = participant_rows.select(*kept, *extra)
+    if "sensed" in views:
+        kept.append("raw_mode")
+    if dedup:
+        resolved = resolved.dropDuplicates(["trip_id"])
     e = F.col("_e")
-    rows = (participant_rows.select(*base, F.explode(F.array(*entries)).alias("_e"))
+    rows = (resolved.select(*kept, F.explode("_es").alias("_e"))
             .filter(e["_keep"])
-            .select(*base, e["view"].alias("view"), e["mode_confirm"].alias("mode_confirm"),
+            .select(*kept, e["view"].alias("view"), e["mode_confirm"].alias("mode_confirm"),
                     e["purpose_confirm"].alias("purpose_confirm"), e["replaced_mode"].alias("replaced_mode"),
                     F.when(e["_user"], F.lit("user")).otherwise(F.lit("prediction")).alias("source"),
                     e["_user"].alias("_user")))
@@ -153,12 +170,12 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
         rows = bucket_labels(rows, label_options, base_mode=F.col("_user"))
     extra = [to_miles("distance").alias("miles")]
     if "sensed" in views:
-        raw = longest_mode(summary)
+        raw = F.col("raw_mode")
         renamed = F.when(raw == "ON_FOOT", F.lit("WALKING")).otherwise(raw)
         is_sensed = F.col("view") == "sensed"
-        extra += [F.when(is_sensed, raw).alias("raw_mode"),
-                  F.when(is_sensed, F.when(renamed.isin(*SENSED_MODES), renamed)
-                         .otherwise(F.lit("OTHER"))).alias("primary_mode")]
+        extra.append(F.when(is_sensed, F.when(renamed.isin(*SENSED_MODES), renamed)
+                            .otherwise(F.lit("OTHER"))).alias("primary_mode"))
+        rows = rows.withColumn("raw_mode", F.when(is_sensed, raw))
     return rows.select(*[c for c in rows.columns if c != "_user"], *extra)
 
 

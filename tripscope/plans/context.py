@@ -38,33 +38,53 @@ class Inputs:
                                        self.deployment.include_testers)
         return rows.checkpoint(eager=True) if self.materialize else rows
 
+    @cached_property
+    def joined_rows(self) -> DataFrame:
+        """Participant trips as exported, repeated rows included (or the
+        materialised de-duplicated rows in a job)."""
+        if self.materialize:
+            return self.participant_rows
+        return P.participant_trip_rows(self.tables.trips, self.tables.participants,
+                                       self.deployment.include_testers, dedup=False)
+
+    def _view_rows(self, make, keys: list[str]) -> DataFrame:
+        """Apply ``make`` to the participant trips, each trip once.
+
+        Repeated trip rows are exact copies, so they give identical view rows;
+        de-duplicating after the view is resolved shuffles only the narrow
+        columns a report uses, not the label maps and sensor lists."""
+        if self.materialize:
+            return make(self.participant_rows)
+        return make(self.joined_rows).dropDuplicates(keys)
+
     @cached_property
     def label_options(self) -> DataFrame:
         return self.tables.label_options
 
     def stacked(self, views: tuple[str, ...] = ("labeled", "inferred", "sensed")) -> DataFrame:
         """Several views of the participant trips from one pass (``view`` column)."""
-        return V.resolve_views(self.participant_rows, self.label_options, views)
+        return V.resolve_views(self.joined_rows, self.label_options, views, dedup=not self.materialize)
 
     @cached_property
     def labeled(self) -> DataFrame:
-        return V.labeled_rows(self.participant_rows, self.label_options)
+        return self.stacked(("labeled",))
 
     @cached_property
     def labeled_uncleaned(self) -> DataFrame:
-        return V.labeled_rows(self.participant_rows, self.label_options, clean=False)
+        return V.resolve_views(self.joined_rows, self.label_options, ("labeled",), clean_labeled=False,
+                               dedup=not self.materialize)
 
     @cached_property
     def inferred(self) -> DataFrame:
-        return V.inferred_rows(self.participant_rows, self.label_options)
+        return self.stacked(("inferred",))
 
     @cached_property
     def sensed(self) -> DataFrame:
-        return V.sensed_rows(self.participant_rows)
+        return self.stacked(("sensed",))
 
     @cached_property
     def beacon(self) -> DataFrame:
-        return V.beacon_rows(self.participant_rows)
+        return self._view_rows(V.beacon_rows, ["trip_id"])
 
     def sensed_or_beacon(self, beacon_only: bool | None = None) -> DataFrame:
         use_beacon = self.deployment.beacon_only if beacon_only is None else beacon_only
