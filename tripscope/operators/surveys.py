@@ -109,12 +109,16 @@ def survey_options(survey_forms: DataFrame) -> DataFrame:
     return first.select("code", "text", (F.row_number().over(Window.orderBy("_first")) - 1).alias("position"))
 
 
-def survey_responses_raw(participant_rows: DataFrame) -> DataFrame:
+def survey_responses_raw(participant_rows: DataFrame, dedup: bool = False) -> DataFrame:
     """Participant trips whose survey input parses as JSON, with the survey
-    name and the text of the response (the first root under jsonDocResponse)."""
+    name and the text of the response (the first root under jsonDocResponse).
+    With ``dedup`` repeated trip rows are dropped here, after the survey text
+    is taken out of the trip, so the rest of the trip is not shuffled."""
     t = map_value("user_input", "trip_user_input")
     df = (participant_rows.select("trip_id", "user_id", "year", "month", t.alias("_t"))
           .filter(F.col("_t").isNotNull() & F.try_parse_json("_t").isNotNull()))
+    if dedup:
+        df = df.dropDuplicates(["trip_id"])
     roots = F.from_json(F.get_json_object("_t", "$.data.jsonDocResponse"), "map<string,string>")
     return df.select("trip_id", "user_id", "year", "month",
                      F.get_json_object("_t", "$.data.name").alias("survey_name"),
@@ -196,9 +200,11 @@ def translate_answers(answers: DataFrame, options: DataFrame) -> DataFrame:
             .drop("_missing", "_text"))
 
 
-def survey_answers(participant_rows: DataFrame, survey_forms: DataFrame) -> DataFrame:
-    """One translated answer per response and question (with year and month)."""
-    raw = survey_responses_raw(participant_rows)
+def survey_answers(participant_rows: DataFrame, survey_forms: DataFrame,
+                   responses: DataFrame | None = None) -> DataFrame:
+    """One translated answer per response and question (with year and month).
+    ``responses`` (from ``survey_responses_raw``) may be passed to share it."""
+    raw = responses if responses is not None else survey_responses_raw(participant_rows)
     answers = merge_answers(flatten_answers(raw))
     return translate_answers(answers, survey_options(survey_forms))
 
