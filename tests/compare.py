@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["trips", "participants", "profiles", "entry_survey", "manual_inputs", "processing_state",
@@ -35,6 +36,12 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, np.ndarray):
+        return [_norm(x) for x in v.tolist()]
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
     if hasattr(v, "item") and not isinstance(v, (list, dict, str, bytes)):
         try:
             return _norm(v.item())

@@ -3,8 +3,12 @@
 import pytest
 
 from tests.compare import compare
+from tripscope.plans import maintenance as MA
+from tripscope.plans import participation as PA
 from tripscope.plans import reference_sql as R
 from tripscope.plans import shares as M
+from tripscope.plans import timeseries as TS
+from tripscope.plans import views as VW
 
 CASES = [
     ("ntrips_total", M.ntrips_total, R.NTRIPS_TOTAL_SQL),
@@ -36,8 +40,6 @@ def test_matches_sql(spark, sf001, name, fn, sql):
     assert problem is None, f"{name}: {problem}"
 
 
-from tripscope.plans import timeseries as TS
-from tripscope.plans import views as VW
 
 MORE = [
     ("labeled_trips", VW.labeled_trips, R.LABELED_TRIPS_SQL),
@@ -77,3 +79,32 @@ MORE = [
 def test_more_matches_sql(spark, sf001, name, fn, sql):
     problem = compare(fn(spark, sf001), sql, sf001)
     assert problem is None, f"{name}: {problem}"
+
+
+PARTICIPATION = [
+    ("labeling_rate_by_program", PA.labeling_rate_by_program, R.LABELING_RATE_BY_PROGRAM_SQL),
+    ("labeling_rate_by_user", PA.labeling_rate_by_user, R.LABELING_RATE_BY_USER_SQL),
+    ("labeling_rate_spread", PA.labeling_rate_spread, R.LABELING_RATE_SPREAD_SQL),
+    ("label_availability", PA.label_availability, R.LABEL_AVAILABILITY_SQL),
+    ("os_versions", PA.os_versions, R.OS_VERSIONS_SQL),
+    ("entry_survey_users", PA.entry_survey_users, R.ENTRY_SURVEY_USERS_SQL),
+    ("activity_span", PA.activity_span, R.ACTIVITY_SPAN_SQL),
+    ("prefix_tokens", PA.prefix_tokens, R.PREFIX_TOKENS_SQL),
+    ("user_mode_adoption", PA.user_mode_adoption, R.USER_MODE_ADOPTION_SQL),
+    ("user_month_summary", PA.user_month_summary, R.USER_MONTH_SUMMARY_SQL),
+    ("view_coverage", PA.view_coverage, R.VIEW_COVERAGE_SQL),
+    ("view_diagnostics", PA.view_diagnostics, R.VIEW_DIAGNOSTICS_SQL),
+    ("match_inputs", MA.match_inputs, R.MATCH_INPUTS_SQL),
+    ("rollback_labels", MA.rollback_labels, R.ROLLBACK_LABELS_SQL),
+    ("rollback_plan", MA.rollback_plan, R.ROLLBACK_PLAN_SQL),
+    ("audit_late_inputs", MA.audit_late_inputs, R.AUDIT_LATE_INPUTS_SQL),
+    ("snapshot_as_of", MA.snapshot_as_of, R.SNAPSHOT_AS_OF_SQL),
+    ("rows_to_remove", MA.rows_to_remove, R.ROWS_TO_REMOVE_SQL),
+    ("labels_in_force", MA.labels_in_force, R.LABELS_IN_FORCE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", PARTICIPATION, ids=[c[0] for c in PARTICIPATION])
+def test_participation_matches_sql(spark, sf001, name, fn, sql):
+    problem = compare(fn(spark, sf001), sql, sf001)
+    assert problem is None, f"{name}: {problem}"

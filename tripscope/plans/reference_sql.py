@@ -465,3 +465,255 @@ FROM shares GROUP BY ALL"""
 
 TS_MODE_TRIP_INDIVIDUAL_VARIATION_SQL = _variation_sql("trips_smooth")
 TS_MODE_MILE_INDIVIDUAL_VARIATION_SQL = _variation_sql("miles_smooth")
+
+# Participation, coverage and diagnostics.
+
+_LABELED_FLAG = "coalesce(cardinality(user_input), 0) > 0"
+_CLEAN_FLAG = (f"({_LABELED_FLAG} AND NOT (user_input['mode_confirm'] IS NOT DISTINCT FROM 'pilot_ebike' AND "
+               "(user_input['replaced_mode'] IS NOT DISTINCT FROM 'pilot_ebike' OR "
+               "user_input['replaced_mode'] IS NOT DISTINCT FROM 'same_mode')))")
+
+LABELING_RATE_BY_PROGRAM_SQL = "WITH " + _PTRIPS + f"""
+SELECT program, count(*) AS total_trips, count(*) FILTER (WHERE {_LABELED_FLAG}) AS labeled_trips,
+       100.0::DOUBLE * count(*) FILTER (WHERE {_LABELED_FLAG}) / count(*) AS label_pct
+FROM ptrips GROUP BY program"""
+
+_BY_USER = "WITH " + _PTRIPS + f""",
+by_user AS (
+  SELECT program, user_id, count(*) AS total_trips,
+         nullif(count(*) FILTER (WHERE {_LABELED_FLAG}), 0) AS labeled_trips
+  FROM ptrips GROUP BY program, user_id
+),
+rates AS (SELECT *, 100.0::DOUBLE * labeled_trips / total_trips AS label_pct FROM by_user)"""
+
+LABELING_RATE_BY_USER_SQL = _BY_USER + "\nSELECT * FROM rates"
+
+LABELING_RATE_SPREAD_SQL = _BY_USER + """,
+q AS (
+  SELECT program, count(*) AS users, quantile_cont(label_pct, 0.25) AS q1, quantile_cont(label_pct, 0.5) AS median,
+         quantile_cont(label_pct, 0.75) AS q3
+  FROM rates WHERE label_pct IS NOT NULL GROUP BY program
+),
+w AS (
+  SELECT q.program, min(label_pct) FILTER (WHERE label_pct >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+         max(label_pct) FILTER (WHERE label_pct <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+  FROM rates r JOIN q USING (program) WHERE label_pct IS NOT NULL GROUP BY q.program
+)
+SELECT q.*, w.whisker_low, w.whisker_high,
+       (SELECT count(*) FROM rates r WHERE r.program = q.program AND r.label_pct IS NOT NULL
+          AND (r.label_pct < w.whisker_low OR r.label_pct > w.whisker_high)) AS outliers
+FROM q JOIN w USING (program)"""
+
+LABEL_AVAILABILITY_SQL = "WITH " + _PTRIPS + f""",
+g AS (
+  SELECT grp, user_id, {_LABELED_FLAG} AS lab, coalesce(len(inferred_labels), 0) > 0 AS pred
+  FROM ptrips, UNNEST([program, 'all', CASE WHEN program <> 'stage' THEN 'real_programs' END]) AS u(grp)
+  WHERE grp IS NOT NULL
+)
+SELECT grp, count(*) AS trips, count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE lab) AS labeled_trips, count(DISTINCT user_id) FILTER (WHERE lab) AS labeled_users,
+       count(*) FILTER (WHERE NOT lab) AS unlabeled_trips,
+       count(DISTINCT user_id) FILTER (WHERE NOT lab) AS unlabeled_users,
+       count(*) FILTER (WHERE NOT lab AND pred) AS unlabeled_with_prediction,
+       count(*) FILTER (WHERE NOT lab AND NOT pred) AS unlabeled_without_prediction
+FROM g GROUP BY grp"""
+
+OS_VERSIONS_SQL = """
+WITH p AS (SELECT user_id, split_part(token, '_', 1) AS program FROM participants WHERE NOT contains(token, '_test_')),
+f AS (
+  SELECT pr.curr_platform AS platform, pr.client_os_version AS os_version, p.program
+  FROM profiles pr JOIN p USING (user_id)
+  WHERE pr.curr_platform IS NOT NULL AND pr.client_os_version IS NOT NULL
+)
+SELECT 'all' AS scope, platform, os_version, count(*) AS users FROM f GROUP BY ALL
+UNION ALL
+SELECT 'non_stage', platform, os_version, count(*) FROM f WHERE program <> 'stage' GROUP BY ALL"""
+
+_ENTRY_USERS = """
+esu AS (
+  SELECT e.*, CASE WHEN regexp_full_match(c, '[0-9a-fA-F]{32}')
+                   THEN lower(c[1:8] || '-' || c[9:12] || '-' || c[13:16] || '-' || c[17:20] || '-' || c[21:32])
+              END AS user_id
+  FROM (SELECT *, replace(trim(replace(replace(user_ref, 'urn:', ''), 'uuid:', ''), '{}'), '-', '') AS c
+        FROM entry_survey) e
+)"""
+
+ENTRY_SURVEY_USERS_SQL = "WITH " + _ENTRY_USERS + """
+SELECT response_id, user_ref, user_id, coalesce(user_id IN (SELECT user_id FROM participants), false) AS is_participant
+FROM esu"""
+
+ACTIVITY_SPAN_SQL = "WITH " + _PTRIPS + "," + _ENTRY_USERS + """
+SELECT user_id, count(*) AS trips, min(start_ts) AS first_start_ts, max(start_ts) AS last_start_ts
+FROM ptrips WHERE user_id IN (SELECT user_id FROM esu WHERE income_band = '>150k' AND user_id IS NOT NULL)
+GROUP BY user_id"""
+
+PREFIX_TOKENS_SQL = "WITH " + _ENTRY_USERS + """
+SELECT user_id, token,
+       CASE WHEN user_id IN (SELECT user_id FROM esu WHERE user_id IS NOT NULL) AND NOT starts_with(token, 'harbor_')
+            THEN 'harbor_' || token ELSE token END AS new_token,
+       CASE WHEN user_id IN (SELECT user_id FROM esu WHERE user_id IS NOT NULL) AND NOT starts_with(token, 'harbor_')
+            THEN true ELSE false END AS changed
+FROM participants"""
+
+USER_MODE_ADOPTION_SQL = "WITH " + _PTRIPS + f""",
+u AS (
+  SELECT user_id, count(*) AS all_trips, count(*) FILTER (WHERE {_CLEAN_FLAG}) AS labeled_trips,
+         count(*) FILTER (WHERE {_CLEAN_FLAG} AND user_input['mode_confirm'] = 'e-bike') AS mode_trips
+  FROM ptrips GROUP BY user_id
+)
+SELECT *, 100.0::DOUBLE * labeled_trips / all_trips AS pct_labeled,
+       CASE WHEN labeled_trips > 0 THEN 100.0::DOUBLE * mode_trips / labeled_trips END AS pct_mode
+FROM u"""
+
+USER_MONTH_SUMMARY_SQL = _VIEWS + _FOOTPRINTS + f""",
+base AS (
+  SELECT user_id, printf('%04d-%02d', year, month) AS period, count(*) AS trips,
+         count(*) FILTER (WHERE {_CLEAN_FLAG}) AS labeled,
+         coalesce(sum(distance * 0.00062), 0) AS miles, count(DISTINCT make_date(year, month, day)) AS active_days
+  FROM ptrips GROUP BY ALL
+),
+fp_sum AS (
+  SELECT user_id, printf('%04d-%02d', year, month) AS period, sum(actual_kwh) AS kwh, sum(actual_co2_lb) AS co2_lb
+  FROM fpi GROUP BY ALL
+)
+SELECT b.*, coalesce(f.kwh, 0) AS kwh, coalesce(f.co2_lb, 0) AS co2_lb
+FROM base b LEFT JOIN fp_sum f USING (user_id, period)"""
+
+VIEW_COVERAGE_SQL = _VIEWS + f""",
+before AS (SELECT period, count(*) AS trips_before, count(DISTINCT user_id) AS users_before
+           FROM ptrips, {_PERIODS} GROUP BY period),
+after_rows AS (
+  SELECT 'labeled' AS view, user_id, year, month FROM labeled
+  UNION ALL SELECT 'inferred', user_id, year, month FROM inferred
+  UNION ALL SELECT 'sensed', user_id, year, month FROM sensed
+),
+after AS (SELECT period, view, count(*) AS trips_after, count(DISTINCT user_id) AS users_after
+          FROM after_rows, {_PERIODS} GROUP BY ALL),
+grid AS (SELECT b.*, v.view FROM before b, (VALUES ('labeled'), ('inferred'), ('sensed')) v(view))
+SELECT g.period, g.view, g.trips_before, g.users_before, coalesce(a.trips_after, 0) AS trips_after,
+       coalesce(a.users_after, 0) AS users_after,
+       round_even(coalesce(a.trips_after, 0) * 100.0::DOUBLE / g.trips_before * 10, 0) / 10 AS pct_trips,
+       round_even(coalesce(a.trips_after, 0) * 100.0::DOUBLE / g.trips_before * 10, 0) / 10 AS pct_of_sensed
+FROM grid g LEFT JOIN after a USING (period, view)"""
+
+VIEW_DIAGNOSTICS_SQL = "WITH " + _PTRIPS + f""",
+t AS (SELECT DISTINCT trip_id, year, month FROM trips),
+m AS (SELECT DISTINCT year, month FROM t),
+b AS (SELECT min(make_date(year, month, 1)) AS lo, max(make_date(year, month, 1)) AS hi FROM m),
+periods AS (SELECT printf('%04d-%02d', year(d), month(d)) AS period
+            FROM b, UNNEST(generate_series(lo, hi, INTERVAL 1 MONTH)) AS g(d)
+            UNION ALL SELECT 'all'),
+f AS (
+  SELECT pp.period, user_id, {_LABELED_FLAG} AS lab, {_CLEAN_FLAG} AS clean,
+         user_input['mode_confirm'] AS mode, user_input['purpose_confirm'] AS purpose,
+         CASE WHEN user_input['replaced_mode'] IS NOT DISTINCT FROM 'same_mode' THEN user_input['mode_confirm']
+              ELSE user_input['replaced_mode'] END AS rep,
+         {_LABELED_FLAG} OR coalesce(len(inferred_labels), 0) > 0 AS inferable
+  FROM ptrips, {_PERIODS}
+),
+agg AS (
+  SELECT period,
+    count(DISTINCT user_id) AS participants_with_trip,
+    count(DISTINCT user_id) FILTER (WHERE lab) AS participants_with_labeled_trip,
+    count(*) FILTER (WHERE lab) AS trips_with_label,
+    count(*) FILTER (WHERE clean AND mode IS NOT NULL) AS trips_with_mode_label,
+    count(*) FILTER (WHERE clean AND purpose IS NOT NULL) AS trips_with_purpose_label,
+    count(*) FILTER (WHERE clean AND rep IS NOT NULL) AS trips_with_replaced_mode_label,
+    count(*) FILTER (WHERE inferable) AS inferred_trips_before_threshold,
+    count(DISTINCT user_id) FILTER (WHERE inferable) AS inferred_users_before_threshold,
+    count(*) FILTER (WHERE clean AND mode = 'e-bike') AS studied_mode_trips
+  FROM f GROUP BY period
+),
+wide AS (
+  SELECT p.period,
+    (SELECT count(*) FROM participants WHERE NOT contains(token, '_test_')) AS registered_participants,
+    coalesce(participants_with_trip, 0) AS participants_with_trip,
+    coalesce(participants_with_labeled_trip, 0) AS participants_with_labeled_trip,
+    coalesce(trips_with_label, 0) AS trips_with_label,
+    coalesce(trips_with_mode_label, 0) AS trips_with_mode_label,
+    coalesce(trips_with_purpose_label, 0) AS trips_with_purpose_label,
+    coalesce(trips_with_replaced_mode_label, 0) AS trips_with_replaced_mode_label,
+    coalesce(inferred_trips_before_threshold, 0) AS inferred_trips_before_threshold,
+    coalesce(inferred_users_before_threshold, 0) AS inferred_users_before_threshold,
+    coalesce(studied_mode_trips, 0) AS studied_mode_trips
+  FROM periods p LEFT JOIN agg USING (period)
+)
+UNPIVOT wide ON COLUMNS(* EXCLUDE (period)) INTO NAME counter VALUE value"""
+
+# Maintenance, with the default cutoff: the latest label edit less 30 days.
+
+_CUTOFF = "(SELECT max(write_ts) - 30 * 86400.0 FROM manual_inputs)"
+_EDITS = f"""
+edits AS (SELECT * FROM manual_inputs QUALIFY row_number() OVER (PARTITION BY input_id) = 1),
+dtrips AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id) = 1),
+late AS (SELECT * FROM edits
+         WHERE key IN ('manual/mode_confirm', 'manual/purpose_confirm', 'manual/replaced_mode')
+           AND write_ts > {_CUTOFF}),
+late_matched AS (
+  SELECT l.*, t.trip_id, t.write_ts AS trip_write_ts, t.user_input,
+         regexp_replace(l.key, '^manual/', '') AS label_key
+  FROM late l LEFT JOIN dtrips t ON t.user_id = l.user_id AND t.start_ts = l.start_ts
+)"""
+
+MATCH_INPUTS_SQL = "WITH " + _EDITS + """
+SELECT e.input_id, e.user_id, regexp_replace(e.key, '^manual/', '') AS label_key, e.write_ts, t.trip_id
+FROM edits e LEFT JOIN dtrips t ON t.user_id = e.user_id AND t.start_ts = e.start_ts"""
+
+ROLLBACK_LABELS_SQL = "WITH " + _EDITS + f""",
+keys AS (SELECT trip_id, list_distinct(list(label_key)) AS ks FROM late_matched
+         WHERE trip_id IS NOT NULL GROUP BY trip_id),
+r AS (
+  SELECT t.trip_id, t.user_input,
+         list_sort(list_filter(k.ks, lambda x: list_contains(map_keys(t.user_input), x))) AS removed_keys
+  FROM dtrips t JOIN keys k USING (trip_id) WHERE t.write_ts <= {_CUTOFF}
+)
+SELECT trip_id, removed_keys,
+       map_from_entries(list_filter(map_entries(user_input), lambda e: NOT list_contains(removed_keys, e.key)))
+         AS user_input,
+       coalesce(len(list_filter(map_entries(user_input), lambda e: NOT list_contains(removed_keys, e.key))), 0) = 0
+         AS fully_reset
+FROM r WHERE len(removed_keys) > 0"""
+
+_STAGES = """
+match_state AS (SELECT user_id, any_value(last_ts_run) AS match_last_run, any_value(last_processed_ts) AS match_processed
+                FROM processing_state WHERE stage = 'USER_INPUT_MATCH_INCOMING' GROUP BY user_id),
+confirm_state AS (SELECT user_id, any_value(last_ts_run) AS confirm_last_run,
+                         any_value(last_processed_ts) AS confirm_processed
+                  FROM processing_state WHERE stage = 'CREATE_CONFIRMED_OBJECTS' GROUP BY user_id)"""
+
+ROLLBACK_PLAN_SQL = "WITH " + _EDITS + "," + _STAGES + """
+SELECT p.user_id, (SELECT count(DISTINCT input_id) FROM late l WHERE l.user_id = p.user_id) AS label_edits_after,
+       m.match_last_run, m.user_id IS NULL AS match_never_ran,
+       c.confirm_last_run, c.user_id IS NULL AS confirm_never_ran
+FROM (SELECT DISTINCT user_id FROM participants) p
+LEFT JOIN match_state m USING (user_id) LEFT JOIN confirm_state c USING (user_id)"""
+
+AUDIT_LATE_INPUTS_SQL = "WITH " + _EDITS + "," + _STAGES + """
+SELECT l.input_id, l.user_id, l.key, l.trip_id,
+  CASE WHEN l.trip_id IS NULL THEN
+         CASE WHEN c.confirm_processed < l.start_ts THEN 'draft' ELSE 'violation_unmatched' END
+       WHEN coalesce(cardinality(l.user_input), 0) = 0 THEN
+         CASE WHEN l.trip_write_ts > m.match_processed AND l.trip_write_ts < l.write_ts THEN 'unfilled'
+              ELSE 'violation_unfilled' END
+       ELSE 'reset' END AS outcome
+FROM late_matched l LEFT JOIN match_state m USING (user_id) LEFT JOIN confirm_state c USING (user_id)"""
+
+SNAPSHOT_AS_OF_SQL = f"""
+SELECT DISTINCT 'device_entries' AS source_table, _id AS id, metadata.write_ts AS write_ts FROM device_entries
+  WHERE metadata.write_ts IS NULL OR metadata.write_ts <= {_CUTOFF}
+UNION ALL
+SELECT DISTINCT 'trips', trip_id, write_ts FROM trips WHERE write_ts IS NULL OR write_ts <= {_CUTOFF}
+UNION ALL
+SELECT DISTINCT 'manual_inputs', input_id, write_ts FROM manual_inputs WHERE write_ts IS NULL OR write_ts <= {_CUTOFF}"""
+
+ROWS_TO_REMOVE_SQL = f"""
+SELECT 'device_entries' AS source_table, count(DISTINCT _id) FILTER (WHERE metadata.write_ts > {_CUTOFF}) AS rows
+FROM device_entries
+UNION ALL SELECT 'trips', count(DISTINCT trip_id) FILTER (WHERE write_ts > {_CUTOFF}) FROM trips
+UNION ALL SELECT 'manual_inputs', count(DISTINCT input_id) FILTER (WHERE write_ts > {_CUTOFF}) FROM manual_inputs"""
+
+LABELS_IN_FORCE_SQL = """
+WITH e AS (SELECT * FROM manual_inputs QUALIFY row_number() OVER (PARTITION BY input_id) = 1)
+SELECT user_id, start_ts, key, arg_max(label, (write_ts, input_id)) AS label, max(write_ts) AS write_ts,
+       count(*) AS edits
+FROM e GROUP BY user_id, start_ts, key"""
