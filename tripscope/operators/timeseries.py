@@ -35,10 +35,11 @@ def with_date(df: DataFrame) -> DataFrame:
 
 
 def grid_dates(rows: DataFrame) -> DataFrame:
-    """Per period: the dates on which some row starts, with their 0-based
-    index on the period's date axis and the period's number of dates."""
-    dates = explode_periods(rows.select("year", "month", "day")).select(
-        "period", local_date().alias("date")).distinct()
+    """Per period: the dates of ``rows`` (with period and date columns, e.g.
+    an exploded per-day aggregate), their 0-based index on the period's date
+    axis and the period's number of dates.  One row per period and date, so
+    the window over a period holds at most the calendar days it spans."""
+    dates = rows.select("period", "date").distinct()
     w = Window.partitionBy("period").orderBy("date")
     return (dates.withColumn("idx", F.row_number().over(w) - 1)
             .withColumn("n_dates", F.count("*").over(Window.partitionBy("period"))))
@@ -54,18 +55,16 @@ def smoothed(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
 def daily_by_category(rows: DataFrame, category: str, measures: dict[str, Column]) -> DataFrame:
     """Zero-filled (period, date, category) totals on the period's grid of
     dates and categories seen in the period.  ``rows`` need year, month, day
-    and the category; ``measures`` are additive."""
-    dates = grid_dates(rows)
-    cats = explode_periods(rows.select("year", "month", category)).select("period", category).distinct()
+    and the category; ``measures`` are additive.  The rows are aggregated per
+    day once; the grid's dates and categories come from that aggregate."""
     per_day = with_date(rows).groupBy("year", "month", "date", category).agg(
         *[e.alias(n) for n, e in measures.items()])
     per_period = explode_periods(per_day).groupBy("period", "date", category).agg(
         *[F.sum(n).alias(n) for n in measures])
-    grid = dates.join(cats, "period")
-    filled = grid.join(per_period, ["period", "date", category], "left")
-    for n in measures:
-        filled = filled.withColumn(n, F.coalesce(F.col(n), F.lit(0)))
-    return filled
+    dates = grid_dates(per_period)
+    cats = per_period.select("period", category).distinct()
+    filled = dates.join(cats, "period").join(per_period, ["period", "date", category], "left")
+    return filled.na.fill(0, list(measures))
 
 
 def daily_totals(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
@@ -96,9 +95,7 @@ def window_length(idx: Column) -> Column:
     return F.least(idx + 1, F.lit(WINDOW_ROWS)).cast("double")
 
 
-def period_users(rows: DataFrame) -> DataFrame:
-    """Per period: the number of distinct users with a row in it."""
-    return (explode_periods(rows.select("year", "month", "user_id").distinct())
-            .groupBy("period").agg(F.count_distinct("user_id").alias("users")))
-
-
+def period_users(user_days: DataFrame) -> DataFrame:
+    """Per period: the number of distinct users of an exploded per-user,
+    per-day table."""
+    return user_days.groupBy("period").agg(F.count_distinct("user_id").alias("users"))

@@ -39,26 +39,27 @@ def ts_energy_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = N
     return _per_user(inputs or Inputs(spark, data_dir), "actual_kwh", "kwh")
 
 
-def ts_emissions_vmt(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Mean over the period's users of each user's daily CO2 divided by its
     7-grid-date trailing mean (0 where that mean is 0).
 
     Only days with trips have a non-zero ratio, so the trailing sums are taken
-    over each user's trip days with a range window on the grid index.
+    over each user's trip days with a range window on the grid index.  The
+    grid's dates and users come from the same per-user, per-day aggregate.
     """
     inp = inputs or Inputs(spark, data_dir)
     fp = footprinted(inp)
-    dates = T.grid_dates(inp.labeled)
     user_days = (T.with_date(fp).groupBy("year", "month", "user_id", "date")
                  .agg(F.sum(F.coalesce("actual_co2_lb", F.lit(0.0))).alias("co2")))
-    ud = explode_periods(user_days).join(dates, ["period", "date"])
+    ud_all = explode_periods(user_days)
+    dates = T.grid_dates(ud_all)
+    ud = ud_all.join(dates, ["period", "date"])
     w = Window.partitionBy("period", "user_id").orderBy("idx").rangeBetween(-(T.WINDOW_ROWS - 1), 0)
     smooth = F.sum("co2").over(w) / T.window_length(F.col("idx"))
     ratio = F.when(F.col("_smooth") == 0, F.lit(0.0)).otherwise(F.col("co2") / F.col("_smooth"))
     per_date = (ud.withColumn("_smooth", smooth).withColumn("ratio", ratio)
                 .groupBy("period", "date").agg(F.sum("ratio").alias("_sum")))
-    users = T.period_users(inp.labeled)
+    users = T.period_users(ud_all)
     return (dates.join(users, "period").join(per_date, ["period", "date"], "left")
             .select("period", "date",
                     (F.coalesce("_sum", F.lit(0.0)) / F.col("users")).alias("co2_over_smoothed_co2")))
@@ -111,7 +112,6 @@ def _studied_daily(inp: Inputs, mode: str) -> DataFrame:
     """Per period and grid date: studied-mode trips and miles, and trips and
     miles of all trips with a known raw mode (zero-filled)."""
     lab = inp.labeled
-    dates = T.grid_dates(lab)
     is_mode = F.col("mode_confirm") == F.lit(mode)
     known = F.col("mode_confirm").isNotNull()
     miles = F.coalesce(F.col("miles"), F.lit(0.0))
@@ -123,10 +123,7 @@ def _studied_daily(inp: Inputs, mode: str) -> DataFrame:
                     F.count_distinct("user_id").alias("active_users")))
     daily = explode_periods(per_day).drop("year", "month")
     has_mode = daily.groupBy("period").agg(F.sum("m_trips").alias("_n")).filter(F.col("_n") > 0)
-    return (dates.join(has_mode.select("period"), "period")
-            .join(daily, ["period", "date"], "left")
-            .na.fill(0, ["m_trips", "k_trips", "active_users"])
-            .na.fill(0.0, ["m_miles", "k_miles"]))
+    return daily.join(has_mode.select("period"), "period", "left_semi")
 
 
 def ts_mode_share(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
@@ -171,23 +168,24 @@ def ts_mode_trips_proportion(spark: SparkSession, data_dir: str, studied_mode: s
 def _individual_variation(inp: Inputs, mode: str, value: str) -> DataFrame:
     """Per period and grid date: mean over users of each user's smoothed
     studied-mode share, with a normal 95% band."""
-    lab = inp.labeled.filter(F.col("mode_confirm").isNotNull())
-    dates = T.grid_dates(inp.labeled)
     is_mode = F.col("mode_confirm") == F.lit(mode)
+    known = F.col("mode_confirm").isNotNull()
     v = F.lit(1.0) if value == "trips" else F.coalesce(F.col("miles"), F.lit(0.0))
-    user_days = (T.with_date(lab).groupBy("year", "month", "user_id", "date")
-                 .agg(F.sum(F.when(is_mode, v).otherwise(F.lit(0.0))).alias("num"),
-                      F.sum(v).alias("den"),
+    zero = F.lit(0.0)
+    user_days = (T.with_date(inp.labeled).groupBy("year", "month", "user_id", "date")
+                 .agg(F.sum(F.when(is_mode, v).otherwise(zero)).alias("num"),
+                      F.sum(F.when(known, v).otherwise(zero)).alias("den"),
                       F.max(is_mode).alias("_has_mode")))
     ud = explode_periods(user_days)
+    dates = T.grid_dates(ud)
     has_mode = ud.filter("_has_mode").select("period").distinct()
-    win = T.spread_to_windows(ud.drop("_has_mode"), dates, ["num", "den"])
+    win = T.spread_to_windows(ud.filter(F.col("den") != 0).drop("_has_mode"), dates, ["num", "den"])
     shares = win.filter(F.col("den") != 0).withColumn("share", F.col("num") / F.col("den"))
     stats = (shares.groupBy("period", "date")
              .agg(F.count("share").alias("users"), F.avg("share").alias("mean_share"),
                   F.stddev_samp("share").alias("_sd")))
     half = F.lit(1.96) * F.col("_sd") / F.sqrt(F.col("users"))
-    return (stats.join(has_mode, "period")
+    return (stats.join(has_mode, "period", "left_semi")
             .select("period", "date", "users", "mean_share",
                     F.when(F.col("users") >= 2, F.col("mean_share") - half).alias("lower"),
                     F.when(F.col("users") >= 2, F.col("mean_share") + half).alias("upper")))
