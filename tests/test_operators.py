@@ -242,3 +242,42 @@ def test_upsert_counts_and_second_run(spark):
     new2, counts2 = MT.upsert_daily_metrics(new, fresh)
     c2 = counts2.first()
     assert (c2.inserted, c2.modified, c2.skipped) == (0, 0, 2)
+
+
+def test_filter_period(spark):
+    from tripscope.operators.periods import filter_period
+    df = spark.createDataFrame([(2023, 12), (2024, 1), (2024, 2)], "year int, month int")
+    assert filter_period(df).count() == 3
+    assert filter_period(df, 2024).count() == 2
+    assert filter_period(df, 2024, 2).count() == 1
+    with pytest.raises(ValueError):
+        filter_period(df, month=2)
+
+
+def test_label_info_and_consolidation(spark):
+    from tripscope.operators.labels import attach_label_info, consolidate_modes, label_dimension
+    dim = label_dimension(B.label_options(spark))
+    df = spark.createDataFrame([("car",), ("bus",), ("zzz",)], "replaced_mode string")
+    got = {r.replaced_mode: (r.replaced_mode_base_mode, r.replaced_mode_display)
+           for r in attach_label_info(df, dim, "replaced_mode", "REPLACED_MODE").collect()}
+    assert got == {"car": ("CAR", "Car"), "bus": ("BUS", "Bus"), "zzz": (None, None)}
+    merged = consolidate_modes(df, "replaced_mode", {"bus": "transit"})
+    assert sorted(r.replaced_mode for r in merged.collect()) == ["car", "transit", "zzz"]
+
+
+def test_rank_and_merge_diagnostics(spark):
+    df = spark.createDataFrame([("p", "a", 5), ("p", "b", 9), ("p", "c", 5)], "period string, label string, value int")
+    got = {r.label: r.rank for r in S.rank_rows(df, ["period"]).collect()}
+    assert got == {"b": 1, "a": 2, "c": 3}
+    one = spark.createDataFrame([("p", "x", 1), ("p", "y", None)], "period string, counter string, value bigint")
+    two = spark.createDataFrame([("p", "y", 2), ("p", "z", 3)], "period string, counter string, value bigint")
+    assert {r.counter: r.value for r in S.merge_diagnostics(one, two).collect()} == {"x": 1, "y": 2, "z": 3}
+
+
+def test_csv_reader_keeps_text(spark, tmp_path):
+    from tripscope.sources.tables import read_csv_table
+    path = tmp_path / "survey.csv"
+    # made-up enrolment answers for the test
+    path.write_text('user,comment\n"ABC","two\nlines"\n"00x","plain"\n')
+    rows = read_csv_table(spark, str(path)).collect()
+    assert [r.user for r in rows] == ["ABC", "00x"] and rows[0].comment == "two\nlines"

@@ -50,3 +50,26 @@ def mode_base_modes(label_options: DataFrame) -> DataFrame:
             .groupBy(F.col("value").alias("_bm_value"))
             .agg(F.first(F.coalesce("base_mode", "baseMode", F.lit("UNKNOWN"))).alias("_bm_base")))
 
+
+
+def attach_label_info(df: DataFrame, dimension: DataFrame, column: str, kind: str) -> DataFrame:
+    """Add ``<column>_base_mode`` and ``<column>_display`` from the label
+    dimension (see ``label_dimension``) for values of ``kind``.  Replaced
+    modes take their base mode from the MODE rows.  The dimension is a label
+    menu, broadcast after a size check."""
+    from tripscope.operators.joins import bounded_broadcast
+    base = "replaced_base_mode" if kind == "REPLACED_MODE" else "base_mode"
+    dim = bounded_broadcast(dimension.filter(F.col("kind") == kind).select(
+        F.col("value").alias("_lv"), F.col(base).alias(f"{column}_base_mode"),
+        F.col("display").alias(f"{column}_display")))
+    return df.join(dim, F.col(column) == F.col("_lv"), "left").drop("_lv")
+
+
+def consolidate_modes(df: DataFrame, column: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Regroup values of ``column`` into classes (e.g. several transit modes
+    into 'transit') by a caller-supplied mapping; unmapped values are kept.
+    The default is no regrouping."""
+    if not mapping:
+        return df
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return df.withColumn(column, F.coalesce(F.try_element_at(lookup, F.col(column)), F.col(column)))

@@ -21,6 +21,19 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("period", period_of("year", "month"))
 
 
+def filter_period(df: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Trips of one month, one year, or all time, by local start date.  A
+    month without a year is an error.  On a table partitioned by year and
+    month the filter prunes partitions."""
+    if month is not None and year is None:
+        raise ValueError("a month needs a year")
+    if year is not None:
+        df = df.filter(F.col("year") == year)
+    if month is not None:
+        df = df.filter(F.col("month") == month)
+    return df
+
+
 def explode_periods(df: DataFrame) -> DataFrame:
     """One row per trip and period: its month and 'all'."""
     return df.withColumn("period", F.explode(F.array(period_of("year", "month"), F.lit(ALL))))

@@ -76,3 +76,21 @@ def category_shares(df: DataFrame, label: Column, value: Column, other: Column,
     frame, grouped by the ``label`` expression."""
     totals = period_sums(df.withColumn("label", label), [*keys, "label"], {"value": value})
     return share_rows(totals, ["period", *keys], other)
+
+
+def rank_rows(df: DataFrame, group_cols: Sequence[str], value: str = "value", key: str = "label",
+              descending: bool = True) -> DataFrame:
+    """Add ``rank`` (1 = largest ``value`` unless ``descending`` is off) within
+    each group; ties are broken by ``key`` so the order is repeatable."""
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    w = Window.partitionBy(*group_cols).orderBy(order, F.col(key))
+    return df.withColumn("rank", F.row_number().over(w))
+
+
+def merge_diagnostics(first: DataFrame, second: DataFrame, keys: Sequence[str] = ("period", "counter")) -> DataFrame:
+    """Union of two (keys, value) counter tables; where both hold a counter the
+    first non-null value wins."""
+    keys = list(keys)
+    a = first.select(*keys, F.col("value").alias("_a"))
+    b = second.select(*keys, F.col("value").alias("_b"))
+    return a.join(b, keys, "full").select(*keys, F.coalesce("_a", "_b").alias("value"))

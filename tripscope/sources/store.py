@@ -87,12 +87,15 @@ class VersionedTable:
         return path
 
 
-def publish(df: DataFrame, dest: str, partition_by: list[str]) -> None:
+def publish(df: DataFrame, dest: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Replace the partitions of ``dest`` that ``df`` holds, leaving the
     others alone (dynamic partition overwrite).  Each partition is replaced
     as a whole by the job commit, so a rerun after a stop converges to the
-    same table without duplicates."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by)
-     .parquet(dest))
+    same table without duplicates.  ``fmt`` is parquet, csv or json."""
+    writer = (df.write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic")
+              .partitionBy(*partition_by)
+              .format(fmt))
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(dest)

@@ -80,3 +80,13 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Read an exported CSV file with a header row (quoted fields may span
+    lines).  With ``name`` the table's declared schema is applied; otherwise
+    every column is read as text, never inferred."""
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    if name in SCHEMAS:
+        return reader.schema(SCHEMAS[name]).csv(path)
+    return reader.option("inferSchema", False).csv(path)
