@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,7 @@ SURVEY_METRICS: dict[str, Report] = {
 }
 
 MANIFEST_SCHEMA = "metric string, period string, rows bigint"
+PARALLELISM_CONF = "spark.tripscope.job.parallelism"
 
 
 def published_root(spark: SparkSession, data_dir: str) -> str:
@@ -106,21 +108,38 @@ def _periods(inp: Inputs, start, end) -> DataFrame:
     return report_months(inp.tables.trips, start, end).select("period")
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return int(spark.conf.get(PARALLELISM_CONF, "4"))
+
+
 def publish_reports(spark: SparkSession, data_dir: str, reports: dict[str, Report], inp: Inputs,
                     start=None, end=None, **params) -> DataFrame:
     """Compute each report over the listed periods, publish it partitioned by
-    period and return the manifest (metric, period, rows)."""
+    period and return the manifest (metric, period, rows).
+
+    The reports are independent, so up to ``spark.tripscope.job.parallelism``
+    of them (default 4) are submitted at once; their small stages then
+    overlap on the cluster instead of running one after another.
+    """
     root = published_root(spark, data_dir)
     periods = _periods(inp, start, end)
-    manifest = None
-    for metric, fn in reports.items():
+    inp.participant_rows  # materialise the shared input once, before the threads start
+
+    def one(item: tuple[str, Report]) -> DataFrame:
+        metric, fn = item
         df = fn(spark, data_dir, inputs=inp, **params).join(periods, "period", "left_semi")
         dest = f"{root}/{metric}"
         publish(df, dest, ["period"])
         counts = (spark.read.parquet(dest).join(periods, "period", "left_semi")
                   .groupBy("period").agg(F.count("*").alias("rows"))
                   .select(F.lit(metric).alias("metric"), "period", "rows"))
-        manifest = counts if manifest is None else manifest.unionByName(counts)
+        return spark.createDataFrame(counts.collect(), MANIFEST_SCHEMA)
+
+    with ThreadPoolExecutor(max_workers=max(1, _parallelism(spark))) as pool:
+        parts = list(pool.map(one, reports.items()))
+    manifest = None
+    for part in parts:
+        manifest = part if manifest is None else manifest.unionByName(part)
     return manifest if manifest is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
