@@ -55,7 +55,9 @@ def _inferred(spark, rows):
 
 
 def test_prediction_at_threshold_is_dropped_and_ties_go_first(spark):
-    pred = lambda m, p: {"labels": {"mode_confirm": m}, "p": p}
+    def pred(m, p):
+        return {"labels": {"mode_confirm": m}, "p": p}
+
     got = _inferred(spark, [
         {"trip_id": "eq", "inferred_labels": [pred("bus", 0.5)], "confidence_threshold": 0.5},
         {"trip_id": "tie", "inferred_labels": [pred("bus", 0.6), pred("walk", 0.6)]},
@@ -71,7 +73,9 @@ def test_prediction_at_threshold_is_dropped_and_ties_go_first(spark):
 
 
 def test_cleaning_of_pilot_and_same_mode(spark):
-    ui = lambda m, r: {k: v for k, v in (("mode_confirm", m), ("replaced_mode", r)) if v}
+    def ui(m, r):
+        return {k: v for k, v in (("mode_confirm", m), ("replaced_mode", r)) if v}
+
     t = P.participant_trip_rows(B.trips(spark, [
         {"trip_id": "a", "user_input": ui("pilot_ebike", "same_mode")},
         {"trip_id": "b", "user_input": ui("bus", "same_mode")},
@@ -97,7 +101,9 @@ def test_bucketing_is_exact(spark):
 
 
 def test_sensed_mode(spark):
-    d = lambda *pairs: [{"mode": m, "metres": x} for m, x in pairs]
+    def d(*pairs):
+        return [{"mode": m, "metres": x} for m, x in pairs]
+
     t = P.participant_trip_rows(B.trips(spark, [
         {"trip_id": "null", "sensed_distances": None},
         {"trip_id": "empty", "sensed_distances": []},

@@ -5,7 +5,7 @@ import pytest
 from tests.compare import compare
 from tripscope.plans import maintenance as MA
 from tripscope.plans import participation as PA
-from tripscope.plans import reference_sql as R
+from tripscope.plans import expected_sql as R
 from tripscope.plans import shares as M
 from tripscope.plans import timeseries as TS
 from tripscope.plans import views as VW
