@@ -9,6 +9,8 @@ from tripscope.plans import expected_sql as R
 from tripscope.plans import shares as M
 from tripscope.plans import timeseries as TS
 from tripscope.plans import views as VW
+from tripscope.sources import loaders as LD
+from tripscope.streaming import reports as ST
 
 CASES = [
     ("ntrips_total", M.ntrips_total, R.NTRIPS_TOTAL_SQL),
@@ -101,6 +103,12 @@ PARTICIPATION = [
     ("snapshot_as_of", MA.snapshot_as_of, R.SNAPSHOT_AS_OF_SQL),
     ("rows_to_remove", MA.rows_to_remove, R.ROWS_TO_REMOVE_SQL),
     ("labels_in_force", MA.labels_in_force, R.LABELS_IN_FORCE_SQL),
+    ("ntrips_total_survey", M.ntrips_total_survey, R.NTRIPS_TOTAL_SURVEY_SQL),
+    ("total_trip_length_land_survey", M.total_trip_length_land_survey, R.TOTAL_TRIP_LENGTH_LAND_SURVEY_SQL),
+    ("ntrips_under80_survey", M.ntrips_under80_survey, R.NTRIPS_UNDER80_SURVEY_SQL),
+    ("load_trips", LD.load_trips, R.LOAD_TRIPS_SQL),
+    ("stream_daily_mode_counts", ST.stream_daily_mode_counts, R.STREAM_DAILY_MODE_COUNTS_SQL),
+    ("stream_latest_labels", ST.stream_latest_labels, R.STREAM_LATEST_LABELS_SQL),
 ]
 
 

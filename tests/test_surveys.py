@@ -49,6 +49,7 @@ def test_answers_are_flattened_and_translated(spark):
         {"trip_id": "a", "user_input": {"trip_user_input": _response(
             "TripSurvey", {"start": "2024-01-05T08:00:00", "ride": {"comfort": "5.0", "reasons": "cost time"},
                            "note": "windy", "empty": ""})}},
+        # deliberately truncated survey text, made up for the test
         {"trip_id": "b", "user_input": {"trip_user_input": '{"data": {"name": "TripSurvey", "jsonDoc'}},
         {"trip_id": "c", "user_input": {"trip_user_input": _response(
             "TripSurvey", {"ride": {"comfort": "3", "reasons": "time"}, "g": {"comfort": None}})}},

@@ -717,3 +717,42 @@ WITH e AS (SELECT * FROM manual_inputs QUALIFY row_number() OVER (PARTITION BY i
 SELECT user_id, start_ts, key, arg_max(label, (write_ts, input_id)) AS label, max(write_ts) AS write_ts,
        count(*) AS edits
 FROM e GROUP BY user_id, start_ts, key"""
+
+# Survey deployments: sensed shares only.
+
+_SENSED_ONLY = "SELECT primary_mode AS label, distance, miles, year, month FROM sensed"
+
+NTRIPS_TOTAL_SURVEY_SQL = _VIEWS + _shares(
+    f"SELECT m.measure, s.* FROM ({_SENSED_ONLY}) s, (VALUES ('trips'), ('miles')) m(measure)",
+    "count(distance) FILTER (WHERE measure = 'trips')::DOUBLE"
+    " + coalesce(sum(miles) FILTER (WHERE measure = 'miles'), 0.0)",
+    keys="measure", other="'OTHER'")
+
+TOTAL_TRIP_LENGTH_LAND_SURVEY_SQL = _VIEWS + _shares(
+    f"SELECT 'x' AS k, * FROM ({_SENSED_ONLY}) WHERE label IS DISTINCT FROM 'AIR_OR_HSR'",
+    "coalesce(sum(miles), 0.0)", keys="k", other="'OTHER'",
+    tail="SELECT period, folded, label, value, percent FROM shares_out")
+
+NTRIPS_UNDER80_SURVEY_SQL = _VIEWS + _CUTOFFS + _shares(
+    f"""SELECT 'x' AS k, s.*, pp.period FROM ({_SENSED_ONLY}) s, {_PERIODS}
+        JOIN cutoffs c ON c.period = pp.period WHERE s.distance <= c.cutoff_m""",
+    "count(distance)", keys="k", other="'OTHER'", per_period=True,
+    tail="""SELECT o.period, folded, label, value, percent, c.cutoff_m
+            FROM shares_out o JOIN cutoffs c ON c.period = o.period""")
+
+# Loading and streaming.
+
+LOAD_TRIPS_SQL = """
+SELECT DISTINCT ON (trip_id) trip_id, user_id, write_ts, start_ts, end_ts, year, month, day, weekday, distance,
+       duration, user_input
+FROM trips
+WHERE trip_id IS NOT NULL AND user_id IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL
+  AND end_ts >= start_ts AND try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d') IS NOT NULL
+  AND weekday BETWEEN 0 AND 6 AND (distance IS NULL OR distance >= 0) AND (duration IS NULL OR duration >= 0)"""
+
+STREAM_DAILY_MODE_COUNTS_SQL = """
+SELECT make_date(year, month, day) AS date, coalesce(user_input['mode_confirm'], 'unlabeled') AS mode,
+       count(DISTINCT trip_id) AS trips
+FROM trips GROUP BY ALL"""
+
+STREAM_LATEST_LABELS_SQL = LABELS_IN_FORCE_SQL
