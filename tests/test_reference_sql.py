@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import compare
+from tripscope.plans import jobs as JB
 from tripscope.plans import maintenance as MA
 from tripscope.plans import participation as PA
 from tripscope.plans import expected_sql as R
@@ -109,6 +110,7 @@ PARTICIPATION = [
     ("load_trips", LD.load_trips, R.LOAD_TRIPS_SQL),
     ("stream_daily_mode_counts", ST.stream_daily_mode_counts, R.STREAM_DAILY_MODE_COUNTS_SQL),
     ("stream_latest_labels", ST.stream_latest_labels, R.STREAM_LATEST_LABELS_SQL),
+    ("individual_variation_report", JB.individual_variation_report, R.INDIVIDUAL_VARIATION_REPORT_SQL),
 ]
 
 

@@ -47,14 +47,28 @@ def labeling_rates(participant_rows: DataFrame, keys: list[str], zero_fill: bool
     return agg.withColumn("label_pct", F.col("labeled_trips") * F.lit(100.0) / F.col("total_trips"))
 
 
+def group_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
+    """Count and quartiles (linear interpolation) of the non-null ``value``
+    per ``group``, by distributed selection, so no group's values are held in
+    one task however many users a group has.  Groups whose values are all
+    NULL have no row."""
+    from tripscope.operators.quantiles import exact_quantiles
+    v = values.filter(F.col(value).isNotNull()).select(F.col(group).cast("string").alias("period"),
+                                                       F.col(value).alias("x"))
+    q = exact_quantiles(v, [0.25, 0.5, 0.75])
+    return (q.filter(F.col("trips") > 0).groupBy("period")
+            .agg(F.first("trips").alias("users"),
+                 F.max(F.when(F.col("q") == 0.25, F.col("quantile"))).alias("q1"),
+                 F.max(F.when(F.col("q") == 0.5, F.col("quantile"))).alias("median"),
+                 F.max(F.when(F.col("q") == 0.75, F.col("quantile"))).alias("q3"))
+            .withColumnRenamed("period", group))
+
+
 def box_stats(rates: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier count
-    of ``value`` per ``group``.  The groups hold one row per user."""
+    of ``value`` per ``group``."""
     v = rates.filter(F.col(value).isNotNull())
-    q = (v.groupBy(group).agg(F.count("*").alias("users"),
-                              F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
-         .select(group, "users", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3")))
+    q = F.broadcast(group_quartiles(v, group, value))  # one row per group
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
     x = F.col(value)

@@ -97,12 +97,13 @@ def _select_ranks(values: DataFrame, state: list[tuple]) -> dict[tuple[str, int]
     raise RuntimeError("quantile selection did not converge")
 
 
-def exact_quantile(values: DataFrame, q: float) -> DataFrame:
-    """Per period of ``values`` (period, x): n (non-null values) and the q
-    quantile by linear interpolation between closest ranks (position
-    q * (n - 1)); 0 when the period has no values.
+def exact_quantiles(values: DataFrame, qs: list[float]) -> DataFrame:
+    """Per group of ``values`` (columns period, x; ``period`` may name any
+    group): n (non-null values) and, for each q of ``qs``, the q quantile by
+    linear interpolation between closest ranks (position q * (n - 1)); 0
+    when the group has no values.  Long output: period, trips, q, quantile.
 
-    Only per-period summaries (at most two ranks per period) reach the
+    Only per-group summaries (at most two ranks per group and q) reach the
     driver; the values are persisted for the passes and released after.
     """
     spark = values.sparkSession
@@ -110,27 +111,36 @@ def exact_quantile(values: DataFrame, q: float) -> DataFrame:
     try:
         bounds = (values.groupBy("period")
                   .agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
-        state, need = [], {}
+        state, seen = [], set()
         for b in bounds:
-            if b.n == 0:
-                continue
-            pos = q * (b.n - 1)
-            k_lo, k_hi = math.floor(pos), math.ceil(pos)
-            need[b.period] = (pos, k_lo, k_hi)
-            for k in sorted({k_lo, k_hi}):
-                state.append((b.period, k, k, b.lo, b.hi, b.n))
+            for q in qs:
+                if b.n == 0:
+                    continue
+                pos = q * (b.n - 1)
+                for k in (math.floor(pos), math.ceil(pos)):
+                    if (b.period, k) not in seen:
+                        seen.add((b.period, k))
+                        state.append((b.period, k, k, b.lo, b.hi, b.n))
         picked = _select_ranks(values.filter(F.col("x").isNotNull()), state) if state else {}
     finally:
         values.unpersist()
     out = []
     for b in bounds:
-        if b.period not in need:
-            out.append((b.period, b.n, 0.0))
-            continue
-        pos, k_lo, k_hi = need[b.period]
-        v_lo, v_hi = picked[(b.period, k_lo)], picked[(b.period, k_hi)]
-        out.append((b.period, b.n, v_lo + (pos - k_lo) * (v_hi - v_lo)))
-    return spark.createDataFrame(out, "period string, trips bigint, quantile_m double")
+        for q in qs:
+            if b.n == 0:
+                out.append((b.period, b.n, float(q), 0.0))
+                continue
+            pos = q * (b.n - 1)
+            k_lo, k_hi = math.floor(pos), math.ceil(pos)
+            v_lo, v_hi = picked[(b.period, k_lo)], picked[(b.period, k_hi)]
+            out.append((b.period, b.n, float(q), v_lo + (pos - k_lo) * (v_hi - v_lo)))
+    return spark.createDataFrame(out, "period string, trips bigint, q double, quantile double")
+
+
+def exact_quantile(values: DataFrame, q: float) -> DataFrame:
+    """Per period of ``values`` (period, x): n and the exact q quantile
+    (``quantile_m``), 0 when the period has no values."""
+    return exact_quantiles(values, [q]).select("period", "trips", F.col("quantile").alias("quantile_m"))
 
 
 def period_quantile(sensed: DataFrame, q: float = 0.8) -> DataFrame:

@@ -756,3 +756,14 @@ SELECT make_date(year, month, day) AS date, coalesce(user_input['mode_confirm'],
 FROM trips GROUP BY ALL"""
 
 STREAM_LATEST_LABELS_SQL = LABELS_IN_FORCE_SQL
+
+INDIVIDUAL_VARIATION_REPORT_SQL = f"""
+WITH adoption AS (SELECT * FROM ({USER_MODE_ADOPTION_SQL}))
+SELECT 'pct_labeled' AS measure, count(pct_labeled) AS users, avg(pct_labeled) AS mean,
+       quantile_cont(pct_labeled, 0.25) AS q1, quantile_cont(pct_labeled, 0.5) AS median,
+       quantile_cont(pct_labeled, 0.75) AS q3
+FROM adoption
+UNION ALL
+SELECT 'pct_mode', count(pct_mode), avg(pct_mode), quantile_cont(pct_mode, 0.25), quantile_cont(pct_mode, 0.5),
+       quantile_cont(pct_mode, 0.75)
+FROM adoption"""

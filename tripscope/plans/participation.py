@@ -101,11 +101,9 @@ def individual_variation_summary(adoption: DataFrame) -> DataFrame:
     long = adoption.select(F.explode(F.array(
         F.struct(F.lit("pct_labeled").alias("measure"), F.col("pct_labeled").alias("v")),
         F.struct(F.lit("pct_mode").alias("measure"), F.col("pct_mode").alias("v")))).alias("m")).select("m.*")
-    return (long.filter(F.col("v").isNotNull()).groupBy("measure")
-            .agg(F.count("*").alias("users"), F.avg("v").alias("mean"),
-                 F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"))
-            .select("measure", "users", "mean", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q3")))
+    means = long.filter(F.col("v").isNotNull()).groupBy("measure").agg(F.avg("v").alias("mean"))
+    quart = PA.group_quartiles(long, "measure", "v")
+    return quart.join(means, "measure").select("measure", "users", "mean", "q1", "median", "q3")
 
 
 def user_month_summary(spark: SparkSession, data_dir: str,
