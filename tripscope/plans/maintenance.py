@@ -106,21 +106,23 @@ def rollback_plan(spark: SparkSession, data_dir: str, cutoff: float | None = Non
     return MT.rollback_plan(t.participants, t.manual_inputs, t.processing_state, _cutoff(t, cutoff))
 
 
-def rows_to_remove(spark: SparkSession, data_dir: str, cutoff: float | None = None) -> DataFrame:
-    """Entries a snapshot at the cutoff removes, per table."""
-    t = Tables(spark, data_dir)
-    c = _cutoff(t, cutoff)
-    parts = [(name, df, ts) for name, df, ts in (
-        ("device_entries", t.device_entries.dropDuplicates(["_id"]), F.col("metadata.write_ts")),
-        ("trips", t.trips.dropDuplicates(["trip_id"]), F.col("write_ts")),
-        ("manual_inputs", t.manual_inputs.dropDuplicates(["input_id"]), F.col("write_ts")))]
+def _rows_to_remove(t: Tables, c: Column) -> DataFrame:
     out = None
-    for name, df, ts in parts:
+    for name, df, ts in (
+            ("device_entries", t.device_entries.dropDuplicates(["_id"]), F.col("metadata.write_ts")),
+            ("trips", t.trips.dropDuplicates(["trip_id"]), F.col("write_ts")),
+            ("manual_inputs", t.manual_inputs.dropDuplicates(["input_id"]), F.col("write_ts"))):
         n = df.agg(F.count_if(ts > c).alias("rows")).select(F.lit(name).alias("source_table"), "rows")
         out = n if out is None else out.unionByName(n)
     return out
 
 
+def rows_to_remove(spark: SparkSession, data_dir: str, cutoff: float | None = None) -> DataFrame:
+    """Entries a snapshot at the cutoff removes, per table."""
+    t = Tables(spark, data_dir)
+    return _rows_to_remove(t, _cutoff(t, cutoff))
+
+
 def audit_late_inputs(spark: SparkSession, data_dir: str, cutoff: float | None = None) -> DataFrame:
     """Classify every label edit made after the cutoff."""
     t = Tables(spark, data_dir)
@@ -160,27 +162,31 @@ def reset_snapshot_to_ts(spark: SparkSession, data_dir: str, cutoff: str | None
     """Roll the data set back to ``cutoff`` (ISO time with offset; default:
     30 days before the latest trip write).
 
-    Reports the plan and the rows to remove, audits late label edits (raising
-    ``LateInputViolation`` on unexplained edits unless ``proceed``), strips
-    late labels from trips and writes the cut-back trips, device entries and
-    label edits to a new folder.  Returns the rolled-back trips.  Rerunning
+    Writes the plan, the rows each table loses and the audit of late label
+    edits to ``<dest>/report`` first (raising ``LateInputViolation`` on
+    unexplained edits unless ``proceed``), then strips late labels from trips
+    and writes the cut-back trips, device entries and label edits to a new
+    folder.  Returns the rolled-back trips.  Rerunning
     with the same cutoff gives the same tables.
     """
     t = Tables(spark, data_dir)
     c = F.lit(iso_to_epoch(cutoff)) if cutoff else default_cutoff(t.manual_inputs)
+    dest = dest or f"{output_root(spark)}/snapshots/{data_key(data_dir)}/{new_run_id()}"
+    # report first: the plan, the rows each table loses, and the audit of late edits
     plan = MT.rollback_plan(t.participants, t.manual_inputs, t.processing_state, c)
-    log.info("rollback plan: %d users with late edits",
-             plan.filter(F.col("label_edits_after") > 0).count())
+    plan.write.mode("errorifexists").parquet(f"{dest}/report/rollback_plan")
+    _rows_to_remove(t, c).write.mode("errorifexists").parquet(f"{dest}/report/rows_to_remove")
     audit = MT.audit_late_inputs(t.manual_inputs, t.trips, t.processing_state, c)
-    bad = audit.filter(F.col("outcome").startswith("violation")).count()
+    audit.write.mode("errorifexists").parquet(f"{dest}/report/audit_late_inputs")
+    bad = (spark.read.parquet(f"{dest}/report/audit_late_inputs")
+           .filter(F.col("outcome").startswith("violation")).count())
     if bad and not proceed:
-        raise LateInputViolation(f"{bad} label edits after the cutoff are not explained")
+        raise LateInputViolation(f"{bad} label edits after the cutoff are not explained; see {dest}/report")
     if bad:
         log.warning("%d unexplained late label edits; proceeding", bad)
     trips = t.trips.dropDuplicates(["trip_id"])
     rolled = MT.rollback_labels(trips, t.manual_inputs, c)
     kept = MT.written_by(MT.apply_rollback(trips, rolled), F.col("write_ts"), c)
-    dest = dest or f"{output_root(spark)}/snapshots/{data_key(data_dir)}/{new_run_id()}"
     kept.write.mode("errorifexists").parquet(f"{dest}/trips")
     MT.written_by(t.device_entries, F.col("metadata.write_ts"), c).dropDuplicates(["_id"]) \
         .write.mode("errorifexists").parquet(f"{dest}/device_entries")
