@@ -287,3 +287,18 @@ def test_csv_reader_keeps_text(spark, tmp_path):
     path.write_text('user,comment\n"ABC","two\nlines"\n"00x","plain"\n')
     rows = read_csv_table(spark, str(path)).collect()
     assert [r.user for r in rows] == ["ABC", "00x"] and rows[0].comment == "two\nlines"
+
+
+def test_switches_change_only_what_they_name(spark, sf001):
+    from tripscope.plans import shares as SH
+    from tripscope.plans import timeseries as TSR
+    base = SH.total_trip_length_land(spark, sf001).filter("view = 'labeled'").collect()
+    inferred = SH.total_trip_length_land(spark, sf001, infer_base_mode=True).filter("view = 'labeled'").collect()
+    assert sorted(map(tuple, base)) == sorted(map(tuple, inferred))
+    rate = TSR.ts_emissions_vmt(spark, sf001, denominator="distance")
+    assert rate.columns == ["period", "date", "co2_per_smoothed_mile"] and rate.count() > 0
+    with pytest.raises(ValueError):
+        TSR.ts_emissions_vmt(spark, sf001, denominator="trips")
+    all_co2 = TSR.ts_emissions_user(spark, sf001).agg(F.sum("co2_lb")).first()[0]
+    land_co2 = TSR.ts_emissions_user(spark, sf001, exclude_air=True).agg(F.sum("co2_lb")).first()[0]
+    assert land_co2 <= all_co2

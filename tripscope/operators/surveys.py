@@ -210,15 +210,22 @@ def survey_answers(participant_rows: DataFrame, survey_forms: DataFrame,
 
 
 def answer_distribution(answers: DataFrame, responses: DataFrame, questions: DataFrame,
-                        options: DataFrame) -> DataFrame:
+                        options: DataFrame, keep_combinations: bool = False) -> DataFrame:
     """Per period, survey and question: counts of answers equal to an option
-    text, percents and folded rows, with response and user counts."""
+    text, percents and folded rows, with response and user counts.
+
+    Multi-answer combinations and untranslated answers are dropped unless
+    ``keep_combinations``, which keeps every answer (position NULL when it is
+    not an option)."""
     from tripscope.operators.periods import period_sums
     from tripscope.operators.shares import share_rows
     texts = options.groupBy(F.col("text").alias("label")).agg(F.min("position").alias("position"))
     qs = questions.select("survey_name", "question")
-    a = (answers.join(qs, ["survey_name", "question"])
-         .join(bounded_broadcast(texts), F.col("answer_text") == F.col("label")))
+    a = answers.join(qs, ["survey_name", "question"])
+    if keep_combinations:
+        a = a.withColumn("label", F.col("answer_text"))
+    else:
+        a = a.join(bounded_broadcast(texts), F.col("answer_text") == F.col("label"))
     totals = period_sums(a, ["survey_name", "question", "label"], {"value": F.count("*")})
     shares = share_rows(totals, ["period", "survey_name", "question"], F.lit("other"))
     counts = (responses.withColumn("_p", F.explode(F.array(period_of("year", "month"), F.lit("all"))))

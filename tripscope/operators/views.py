@@ -116,9 +116,13 @@ WIDE_COLUMNS = ("user_input", "inferred_labels", "sensed_distances", "beacon_dis
 def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
                   views: tuple[str, ...] = ("labeled", "inferred", "sensed"),
                   clean_labeled: bool = True, summary: str = "sensed_distances",
-                  dedup: bool = False) -> DataFrame:
+                  dedup: bool = False, infer_base_mode: bool = False) -> DataFrame:
     """The requested views of every participant trip in one pass.
 
+    ``infer_base_mode`` also gives predicted trips the base mode of their
+    predicted mode; by default only user labels carry one, so a predicted
+    flight is not recognised as air travel.
+
     Each trip yields one row per view it belongs to, tagged ``view``:
 
     * labeled: trips with user input (survey-only input counts), cleaned;
@@ -167,7 +171,7 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
                     F.when(e["_user"], F.lit("user")).otherwise(F.lit("prediction")).alias("source"),
                     e["_user"].alias("_user")))
     if "labeled" in views or "inferred" in views:
-        rows = bucket_labels(rows, label_options, base_mode=F.col("_user"))
+        rows = bucket_labels(rows, label_options, base_mode=None if infer_base_mode else F.col("_user"))
     extra = [to_miles("distance").alias("miles")]
     if "sensed" in views:
         raw = F.col("raw_mode")

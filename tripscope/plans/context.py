@@ -61,9 +61,11 @@ class Inputs:
     def label_options(self) -> DataFrame:
         return self.tables.label_options
 
-    def stacked(self, views: tuple[str, ...] = ("labeled", "inferred", "sensed")) -> DataFrame:
+    def stacked(self, views: tuple[str, ...] = ("labeled", "inferred", "sensed"),
+                infer_base_mode: bool = False) -> DataFrame:
         """Several views of the participant trips from one pass (``view`` column)."""
-        return V.resolve_views(self.joined_rows, self.label_options, views, dedup=not self.materialize)
+        return V.resolve_views(self.joined_rows, self.label_options, views, dedup=not self.materialize,
+                               infer_base_mode=infer_base_mode)
 
     @cached_property
     def labeled(self) -> DataFrame:

@@ -59,18 +59,21 @@ def total_trip_length(spark: SparkSession, data_dir: str,
     return view_shares(inp.stacked(), "mode_confirm_w_other", S.miles_sum())
 
 
-def _land(inp: Inputs) -> DataFrame:
+def _land(inp: Inputs, infer_base_mode: bool = False) -> DataFrame:
     """The three views without air travel: base mode AIR for labels (NULL
-    base modes, as on predicted trips, stay), AIR_OR_HSR for sensed trips."""
+    base modes, as on predicted trips, stay unless ``infer_base_mode``),
+    AIR_OR_HSR for sensed trips."""
     air = F.when(F.col("view") == "sensed", F.col("primary_mode").eqNullSafe("AIR_OR_HSR")).otherwise(
         F.col("base_mode").eqNullSafe("AIR"))
-    return inp.stacked().filter(~air)
+    return inp.stacked(infer_base_mode=infer_base_mode).filter(~air)
 
 
-def total_trip_length_land(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
-    """Share of miles by mode per period without air travel."""
-    return view_shares(_land(inputs or Inputs(spark, data_dir)), "mode_confirm_w_other", S.miles_sum())
+def total_trip_length_land(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
+                           infer_base_mode: bool = False) -> DataFrame:
+    """Share of miles by mode per period without air travel.  With
+    ``infer_base_mode`` predicted flights are removed too."""
+    return view_shares(_land(inputs or Inputs(spark, data_dir), infer_base_mode), "mode_confirm_w_other",
+                       S.miles_sum())
 
 
 def ntrips_under80(spark: SparkSession, data_dir: str, q: float = 0.8,

@@ -28,11 +28,12 @@ def survey_answers(spark: SparkSession, data_dir: str,
         "trip_id", "user_id", "survey_name", "question", "answer", "answer_text")
 
 
-def survey_responses(spark: SparkSession, data_dir: str,
+def survey_responses(spark: SparkSession, data_dir: str, keep_combinations: bool = False,
         inputs: Inputs | None = None) -> DataFrame:
     """Per period, survey and question: the distribution of answers."""
     inp = inputs or Inputs(spark, data_dir)
     forms = inp.tables.survey_forms
     responses = SV.survey_responses_raw(inp.joined_rows, dedup=not inp.materialize)
     answers = SV.survey_answers(inp.joined_rows, forms, responses)
-    return SV.answer_distribution(answers, responses, SV.survey_questions(forms), SV.survey_options(forms))
+    return SV.answer_distribution(answers, responses, SV.survey_questions(forms), SV.survey_options(forms),
+                                  keep_combinations)

@@ -11,8 +11,10 @@ from tripscope.operators.periods import explode_periods
 from tripscope.plans.context import Inputs
 
 
-def footprinted(inp: Inputs) -> DataFrame:
-    return FP.trip_footprints(inp.labeled, inp.tables.intensities)
+def footprinted(inp: Inputs, exclude_air: bool = False) -> DataFrame:
+    """Labeled trips with footprints; ``exclude_air`` drops base mode AIR."""
+    lab = inp.labeled.filter(~F.col("base_mode").eqNullSafe("AIR")) if exclude_air else inp.labeled
+    return FP.trip_footprints(lab, inp.tables.intensities)
 
 
 def ts_users(spark: SparkSession, data_dir: str,
@@ -22,26 +24,34 @@ def ts_users(spark: SparkSession, data_dir: str,
     return daily.select("period", "date", "active_users")
 
 
-def _per_user(inp: Inputs, measure: str, name: str) -> DataFrame:
-    fp = footprinted(inp)
+def _per_user(inp: Inputs, measure: str, name: str, exclude_air: bool = False) -> DataFrame:
+    fp = footprinted(inp, exclude_air)
     daily = T.daily_totals(fp, {name: F.sum(F.coalesce(F.col(measure), F.lit(0.0)))})
     return daily.select("period", "date", name, "active_users",
                         (F.col(name) / F.col("active_users")).alias("value"))
 
 
-def ts_emissions_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
-    """Net daily CO2 (pounds) of labeled trips per active user."""
-    return _per_user(inputs or Inputs(spark, data_dir), "actual_co2_lb", "co2_lb")
+def ts_emissions_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
+                      exclude_air: bool = False) -> DataFrame:
+    """Net daily CO2 (pounds) of labeled trips per active user.  Air trips
+    count unless ``exclude_air``."""
+    return _per_user(inputs or Inputs(spark, data_dir), "actual_co2_lb", "co2_lb", exclude_air)
 
 
-def ts_energy_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
-    """Net daily energy (kWh) of labeled trips per active user."""
-    return _per_user(inputs or Inputs(spark, data_dir), "actual_kwh", "kwh")
+def ts_energy_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
+                   exclude_air: bool = False) -> DataFrame:
+    """Net daily energy (kWh) of labeled trips per active user.  Air trips
+    count unless ``exclude_air``."""
+    return _per_user(inputs or Inputs(spark, data_dir), "actual_kwh", "kwh", exclude_air)
 
 
-def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
+                     denominator: str = "co2") -> DataFrame:
     """Mean over the period's users of each user's daily CO2 divided by its
-    7-grid-date trailing mean (0 where that mean is 0).
+    7-grid-date trailing mean (0 where that mean is 0).  With
+    ``denominator="distance"`` the divisor is the trailing mean of the user's
+    daily miles instead (CO2 per mile); the result column is then
+    ``co2_per_smoothed_mile``.
 
     Only days with trips have a non-zero ratio, so the trailing sums are taken
     over each user's trip days with a range window on the grid index.  The
@@ -49,20 +59,23 @@ def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None =
     """
     inp = inputs or Inputs(spark, data_dir)
     fp = footprinted(inp)
+    if denominator not in ("co2", "distance"):
+        raise ValueError("denominator is 'co2' or 'distance'")
     user_days = (T.with_date(fp).groupBy("year", "month", "user_id", "date")
-                 .agg(F.sum(F.coalesce("actual_co2_lb", F.lit(0.0))).alias("co2")))
+                 .agg(F.sum(F.coalesce("actual_co2_lb", F.lit(0.0))).alias("co2"),
+                      F.sum(F.coalesce("miles", F.lit(0.0))).alias("miles")))
     ud_all = explode_periods(user_days)
     dates = T.grid_dates(ud_all)
     ud = ud_all.join(dates, ["period", "date"])
     w = Window.partitionBy("period", "user_id").orderBy("idx").rangeBetween(-(T.WINDOW_ROWS - 1), 0)
-    smooth = F.sum("co2").over(w) / T.window_length(F.col("idx"))
+    smooth = F.sum("co2" if denominator == "co2" else "miles").over(w) / T.window_length(F.col("idx"))
     ratio = F.when(F.col("_smooth") == 0, F.lit(0.0)).otherwise(F.col("co2") / F.col("_smooth"))
     per_date = (ud.withColumn("_smooth", smooth).withColumn("ratio", ratio)
                 .groupBy("period", "date").agg(F.sum("ratio").alias("_sum")))
     users = T.period_users(ud_all)
+    name = "co2_over_smoothed_co2" if denominator == "co2" else "co2_per_smoothed_mile"
     return (dates.join(users, "period").join(per_date, ["period", "date"], "left")
-            .select("period", "date",
-                    (F.coalesce("_sum", F.lit(0.0)) / F.col("users")).alias("co2_over_smoothed_co2")))
+            .select("period", "date", (F.coalesce("_sum", F.lit(0.0)) / F.col("users")).alias(name)))
 
 
 def ts_all_modes(spark: SparkSession, data_dir: str,
