@@ -1,9 +1,10 @@
 """Participation reports: labeling rates, label availability, device
 versions, enrolment-survey cohorts and per-user adoption of the studied mode.
 
-Most of them need only flags that can be computed on each participant trip
-(labelled or not, dropped by cleaning or not, studied mode or not), so they
-are one grouped aggregate over the trips, without joining views back.
+Most of them need only facts about each participant trip (``labeled``,
+``labeled_clean``, ``has_prediction``, ``raw_mode``; see
+``Inputs.trip_facts``), so they are one grouped aggregate over the trips,
+without joining views back.
 """
 
 from __future__ import annotations
@@ -30,18 +31,18 @@ def cleaned_labeled_flag() -> Column:
     return labeled_flag() & kept_by_cleaning()
 
 
-def labeling_rates(participant_rows: DataFrame, keys: list[str], zero_fill: bool = False,
+def labeling_rates(facts: DataFrame, keys: list[str], zero_fill: bool = False,
                    excluded_programs: tuple[str, ...] = ()) -> DataFrame:
     """Total trips, labeled trips and percent labeled per ``keys``.
 
     Without ``zero_fill`` a group with no labeled trips has NULL labeled
     trips and percent, so it drops out of later means and spreads.
     """
-    df = participant_rows
+    df = facts
     if excluded_programs:
         df = df.filter(~F.col("program").isin(*excluded_programs))
     agg = df.groupBy(*keys).agg(F.count("*").alias("total_trips"),
-                                F.count_if(labeled_flag()).alias("labeled_trips"))
+                                F.count_if("labeled").alias("labeled_trips"))
     if not zero_fill:
         agg = agg.withColumn("labeled_trips", F.when(F.col("labeled_trips") > 0, F.col("labeled_trips")))
     return agg.withColumn("label_pct", F.col("labeled_trips") * F.lit(100.0) / F.col("total_trips"))
@@ -81,17 +82,15 @@ def box_stats(rates: DataFrame, group: str, value: str) -> DataFrame:
             .agg(F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).alias("outliers")))
 
 
-def label_availability(participant_rows: DataFrame) -> DataFrame:
+def label_availability(facts: DataFrame) -> DataFrame:
     """Labeled and unlabeled trips and users, and unlabeled trips with and
     without predictions, per program, for 'all' and for 'real_programs'
     (every program but 'stage')."""
     groups = F.filter(F.array(F.col("program"), F.lit("all"),
                               F.when(F.col("program") != "stage", F.lit("real_programs"))),
                       lambda g: g.isNotNull())
-    lab = labeled_flag()
-    has_pred = non_empty("inferred_labels")
-    df = participant_rows.select("user_id", lab.alias("_lab"), has_pred.alias("_pred"),
-                                 F.explode(groups).alias("grp"))
+    df = facts.select("user_id", F.col("labeled").alias("_lab"), F.col("has_prediction").alias("_pred"),
+                      F.explode(groups).alias("grp"))
     return df.groupBy("grp").agg(
         F.count("*").alias("trips"), F.count_distinct("user_id").alias("users"),
         F.count_if("_lab").alias("labeled_trips"),
@@ -140,12 +139,12 @@ def activity_span(participant_rows: DataFrame, cohort: DataFrame) -> DataFrame:
                                     F.max("start_ts").alias("last_start_ts")))
 
 
-def user_mode_adoption(participant_rows: DataFrame, mode: str, zero_fill: bool = False) -> DataFrame:
+def user_mode_adoption(facts: DataFrame, mode: str, zero_fill: bool = False) -> DataFrame:
     """Per participant user: all trips, cleaned labeled trips, studied-mode
     trips, percent labeled and studied-mode percent of labeled trips."""
-    lab = cleaned_labeled_flag()
-    is_mode = lab & map_value("user_input", "mode_confirm").eqNullSafe(mode)
-    agg = participant_rows.groupBy("user_id").agg(
+    lab = F.col("labeled_clean")
+    is_mode = lab & F.col("raw_mode").eqNullSafe(mode)
+    agg = facts.groupBy("user_id").agg(
         F.count("*").alias("all_trips"), F.count_if(lab).alias("labeled_trips"),
         F.count_if(is_mode).alias("mode_trips"))
     pct_mode = F.try_divide(F.col("mode_trips") * F.lit(100.0), F.col("labeled_trips"))

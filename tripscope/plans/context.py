@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import Deployment
+from tripscope.functions.scalars import map_value, non_empty
 from tripscope.operators import participants as P
 from tripscope.operators import views as V
 from tripscope.sources.tables import Tables
@@ -30,20 +31,35 @@ class Inputs:
 
     @cached_property
     def participant_rows(self) -> DataFrame:
-        """Participant trips, each once.  With ``materialize`` (used by jobs
-        that compute many reports) they are written once to the shared
-        checkpoint folder, so every report reads that table instead of
-        scanning, joining and de-duplicating the trips again."""
-        rows = P.participant_trip_rows(self.tables.trips, self.tables.participants,
+        """Participant trips with every column, each trip once."""
+        return P.participant_trip_rows(self.tables.trips, self.tables.participants,
                                        self.deployment.include_testers)
-        return rows.checkpoint(eager=True) if self.materialize else rows
+
+    @cached_property
+    def trip_facts(self) -> DataFrame:
+        """One row per participant trip with its scalar columns and the label
+        facts the participation reports count: labelled or not, kept by
+        cleaning or not, with predictions or not, raw label values.  The
+        facts are derived before de-duplication, so no label map, prediction
+        list or survey text is shuffled."""
+        mode = map_value("user_input", "mode_confirm")
+        rep = map_value("user_input", "replaced_mode")
+        labeled = non_empty("user_input")
+        kept = ~(mode.eqNullSafe("pilot_ebike") & (rep.eqNullSafe("pilot_ebike") | rep.eqNullSafe("same_mode")))
+        return (self.joined_rows.select(
+            "trip_id", "user_id", "program", "year", "month", "day", "weekday", "distance", "duration",
+            "start_ts", "write_ts",
+            labeled.alias("labeled"), (labeled & kept).alias("labeled_clean"),
+            non_empty("inferred_labels").alias("has_prediction"),
+            F.col("beacon_distances").isNotNull().alias("has_beacon"),
+            mode.alias("raw_mode"), map_value("user_input", "purpose_confirm").alias("raw_purpose"),
+            F.when(rep.eqNullSafe("same_mode"), mode).otherwise(rep).alias("raw_replaced"))
+            .dropDuplicates(["trip_id"]))
 
     @cached_property
     def joined_rows(self) -> DataFrame:
-        """Participant trips as exported, repeated rows included (or the
-        materialised de-duplicated rows in a job)."""
-        if self.materialize:
-            return self.participant_rows
+        """Participant trips as exported, repeated rows included; views
+        de-duplicate after they have narrowed the rows."""
         return P.participant_trip_rows(self.tables.trips, self.tables.participants,
                                        self.deployment.include_testers, dedup=False)
 
@@ -53,18 +69,31 @@ class Inputs:
         Repeated trip rows are exact copies, so they give identical view rows;
         de-duplicating after the view is resolved shuffles only the narrow
         columns a report uses, not the label maps and sensor lists."""
-        if self.materialize:
-            return make(self.participant_rows)
         return make(self.joined_rows).dropDuplicates(keys)
 
     @cached_property
     def label_options(self) -> DataFrame:
         return self.tables.label_options
 
-    def stacked(self, views: tuple[str, ...] = ("labeled", "inferred", "sensed"),
-                infer_base_mode: bool = False) -> DataFrame:
+    ALL_VIEWS = ("labeled", "inferred", "sensed")
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """All three views of every participant trip, narrow (no label maps
+        or sensor lists).  With ``materialize`` (jobs that compute many
+        reports) it is written once to the shared checkpoint folder, so every
+        report reads that table instead of scanning, joining and
+        de-duplicating the trips again; the copy is a few scalar columns per
+        trip and view, not the trip table."""
+        rows = V.resolve_views(self.joined_rows, self.label_options, self.ALL_VIEWS, dedup=True)
+        return rows.checkpoint(eager=True) if self.materialize else rows
+
+    def stacked(self, views: tuple[str, ...] = ALL_VIEWS, infer_base_mode: bool = False) -> DataFrame:
         """Several views of the participant trips from one pass (``view`` column)."""
-        return V.resolve_views(self.joined_rows, self.label_options, views, dedup=not self.materialize,
+        if self.materialize and not infer_base_mode:
+            rows = self.resolved
+            return rows if tuple(views) == self.ALL_VIEWS else rows.filter(F.col("view").isin(*views))
+        return V.resolve_views(self.joined_rows, self.label_options, views, dedup=True,
                                infer_base_mode=infer_base_mode)
 
     @cached_property
@@ -74,7 +103,7 @@ class Inputs:
     @cached_property
     def labeled_uncleaned(self) -> DataFrame:
         return V.resolve_views(self.joined_rows, self.label_options, ("labeled",), clean_labeled=False,
-                               dedup=not self.materialize)
+                               dedup=True)
 
     @cached_property
     def inferred(self) -> DataFrame:

@@ -123,7 +123,8 @@ def publish_reports(spark: SparkSession, data_dir: str, reports: dict[str, Repor
     """
     root = published_root(spark, data_dir)
     periods = _periods(inp, start, end)
-    inp.participant_rows  # materialise the shared input once, before the threads start
+    if inp.materialize:
+        inp.resolved  # materialise the shared views once, before the threads start
 
     def one(item: tuple[str, Report]) -> DataFrame:
         metric, fn = item
@@ -167,8 +168,7 @@ def refresh_sensed_metrics(spark: SparkSession, data_dir: str, inputs: Inputs |
 
 def beacon_coverage(inp: Inputs) -> DataFrame:
     """Per period: sensed trips and users, and those with a beacon summary."""
-    rows = inp.participant_rows.select("year", "month", "user_id",
-                                       F.col("beacon_distances").isNotNull().alias("_b"))
+    rows = inp.trip_facts.select("year", "month", "user_id", F.col("has_beacon").alias("_b"))
     return (explode_periods(rows).groupBy("period")
             .agg(F.count("*").alias("trips_before"), F.count_distinct("user_id").alias("users_before"),
                  F.count_if("_b").alias("trips_after"),

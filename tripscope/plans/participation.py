@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.functions.scalars import local_date, map_value, non_empty, round_even, to_miles
+from tripscope.functions.scalars import local_date, round_even, to_miles
 from tripscope.operators import participation as PA
 from tripscope.operators.joins import bounded_broadcast
 from tripscope.operators.participants import registered_participants as _registered
@@ -19,7 +19,7 @@ def labeling_rate_by_program(spark: SparkSession, data_dir: str,
                              excluded_programs: tuple[str, ...] = (),
         inputs: Inputs | None = None) -> DataFrame:
     """Trips, labeled trips and percent labeled per program."""
-    rows = (inputs or Inputs(spark, data_dir)).participant_rows
+    rows = (inputs or Inputs(spark, data_dir)).trip_facts
     return PA.labeling_rates(rows, ["program"], zero_fill=True, excluded_programs=excluded_programs).select(
         "program", "total_trips", "labeled_trips", "label_pct")
 
@@ -28,7 +28,7 @@ def labeling_rate_by_user(spark: SparkSession, data_dir: str, zero_fill: bool =
                           excluded_programs: tuple[str, ...] = (),
         inputs: Inputs | None = None) -> DataFrame:
     """Trips, labeled trips and percent labeled per program and user."""
-    rows = (inputs or Inputs(spark, data_dir)).participant_rows
+    rows = (inputs or Inputs(spark, data_dir)).trip_facts
     return PA.labeling_rates(rows, ["program", "user_id"], zero_fill, excluded_programs).select(
         "program", "user_id", "total_trips", "labeled_trips", "label_pct")
 
@@ -42,7 +42,7 @@ def labeling_rate_spread(spark: SparkSession, data_dir: str, inputs: Inputs | No
 def label_availability(spark: SparkSession, data_dir: str,
         inputs: Inputs | None = None) -> DataFrame:
     """Labeled and unlabeled trips and users per program and overall."""
-    return PA.label_availability((inputs or Inputs(spark, data_dir)).participant_rows)
+    return PA.label_availability((inputs or Inputs(spark, data_dir)).trip_facts)
 
 
 def os_versions(spark: SparkSession, data_dir: str,
@@ -77,7 +77,7 @@ def user_mode_adoption(spark: SparkSession, data_dir: str, studied_mode: str = "
                        zero_fill: bool = False,
         inputs: Inputs | None = None) -> DataFrame:
     """Per user: all, labeled and studied-mode trips with percents."""
-    return PA.user_mode_adoption((inputs or Inputs(spark, data_dir)).participant_rows, studied_mode, zero_fill)
+    return PA.user_mode_adoption((inputs or Inputs(spark, data_dir)).trip_facts, studied_mode, zero_fill)
 
 
 def sample_trips(spark: SparkSession, data_dir: str, n: int = 50, seed: int = 123,
@@ -113,14 +113,12 @@ def user_month_summary(spark: SparkSession, data_dir: str,
     inp = inputs or Inputs(spark, data_dir)
     factors = bounded_broadcast(inp.tables.intensities.dropDuplicates(["mode"]).select(
         F.col("mode").alias("_mode"), "kwh_per_km", "kg_co2_per_km"))
-    lab = PA.cleaned_labeled_flag()
-    rows = (inp.participant_rows.withColumn("_lab", lab)
-            .withColumn("_mode", F.when(F.col("_lab"), map_value("user_input", "mode_confirm")))
+    rows = (inp.trip_facts.withColumn("_mode", F.when(F.col("labeled_clean"), F.col("raw_mode")))
             .join(factors, "_mode", "left"))
     km = F.col("distance") / F.lit(1000.0)
     z = F.lit(0.0)
     return (with_month(rows).groupBy("user_id", "period")
-            .agg(F.count("*").alias("trips"), F.count_if("_lab").alias("labeled"),
+            .agg(F.count("*").alias("trips"), F.count_if("labeled_clean").alias("labeled"),
                  F.coalesce(F.sum(to_miles("distance")), z).alias("miles"),
                  F.count_distinct(local_date()).alias("active_days"),
                  F.coalesce(F.sum(km * F.col("kwh_per_km")), z).alias("kwh"),
@@ -132,10 +130,12 @@ def view_coverage(spark: SparkSession, data_dir: str,
     """Per period and view: trips and users before and after the view's
     filter, percent kept and percent of all sensed trips."""
     inp = inputs or Inputs(spark, data_dir)
-    before = (explode_periods(inp.participant_rows.select("year", "month", "user_id"))
+    # the sensed view holds every participant trip, so it gives the counts
+    # before filtering too, from the same single pass over the trips
+    after_rows = explode_periods(inp.stacked().select("year", "month", "user_id", "view"))
+    before = (after_rows.filter(F.col("view") == "sensed")
               .groupBy("period").agg(F.count("*").alias("trips_before"),
                                      F.count_distinct("user_id").alias("users_before")))
-    after_rows = explode_periods(inp.stacked().select("year", "month", "user_id", "view"))
     after = after_rows.groupBy("period", "view").agg(F.count("*").alias("trips_after"),
                                                      F.count_distinct("user_id").alias("users_after"))
     def pct(num: str, den: str):
@@ -154,20 +154,14 @@ def view_diagnostics(spark: SparkSession, data_dir: str, studied_mode: str = "e-
         inputs: Inputs | None = None) -> DataFrame:
     """Per period: the data-quality funnel as (counter, value) rows."""
     inp = inputs or Inputs(spark, data_dir)
-    rows = inp.participant_rows
-    lab = PA.labeled_flag()
-    clean = PA.cleaned_labeled_flag()
-    mode = map_value("user_input", "mode_confirm")
-    purpose = map_value("user_input", "purpose_confirm")
-    rep = map_value("user_input", "replaced_mode")
-    rep_clean = F.when(rep.eqNullSafe("same_mode"), mode).otherwise(rep)
-    inferable = lab | non_empty("inferred_labels")
-    flags = rows.select("year", "month", "user_id", lab.alias("lab"), clean.alias("clean"),
-                        (clean & mode.isNotNull()).alias("has_mode"),
-                        (clean & purpose.isNotNull()).alias("has_purpose"),
-                        (clean & rep_clean.isNotNull()).alias("has_rep"),
-                        inferable.alias("inferable"),
-                        (clean & mode.eqNullSafe(studied_mode)).alias("studied"))
+    facts = inp.trip_facts
+    clean = F.col("labeled_clean")
+    flags = facts.select("year", "month", "user_id", F.col("labeled").alias("lab"), clean.alias("clean"),
+                         (clean & F.col("raw_mode").isNotNull()).alias("has_mode"),
+                         (clean & F.col("raw_purpose").isNotNull()).alias("has_purpose"),
+                         (clean & F.col("raw_replaced").isNotNull()).alias("has_rep"),
+                         (F.col("labeled") | F.col("has_prediction")).alias("inferable"),
+                         (clean & F.col("raw_mode").eqNullSafe(studied_mode)).alias("studied"))
     agg = explode_periods(flags).groupBy("period").agg(
         F.count_distinct("user_id").alias("participants_with_trip"),
         F.count_distinct(F.when(F.col("lab"), F.col("user_id"))).alias("participants_with_labeled_trip"),

@@ -23,7 +23,7 @@ def survey_answers(spark: SparkSession, data_dir: str,
         inputs: Inputs | None = None) -> DataFrame:
     """One translated answer per survey response and question."""
     inp = inputs or Inputs(spark, data_dir)
-    responses = SV.survey_responses_raw(inp.joined_rows, dedup=not inp.materialize)
+    responses = SV.survey_responses_raw(inp.joined_rows, dedup=True)
     return SV.survey_answers(inp.joined_rows, inp.tables.survey_forms, responses).select(
         "trip_id", "user_id", "survey_name", "question", "answer", "answer_text")
 
@@ -33,7 +33,7 @@ def survey_responses(spark: SparkSession, data_dir: str, keep_combinations: bool
     """Per period, survey and question: the distribution of answers."""
     inp = inputs or Inputs(spark, data_dir)
     forms = inp.tables.survey_forms
-    responses = SV.survey_responses_raw(inp.joined_rows, dedup=not inp.materialize)
+    responses = SV.survey_responses_raw(inp.joined_rows, dedup=True)
     answers = SV.survey_answers(inp.joined_rows, forms, responses)
     return SV.answer_distribution(answers, responses, SV.survey_questions(forms), SV.survey_options(forms),
                                   keep_combinations)
