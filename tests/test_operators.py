@@ -302,3 +302,20 @@ def test_switches_change_only_what_they_name(spark, sf001):
     all_co2 = TSR.ts_emissions_user(spark, sf001).agg(F.sum("co2_lb")).first()[0]
     land_co2 = TSR.ts_emissions_user(spark, sf001, exclude_air=True).agg(F.sum("co2_lb")).first()[0]
     assert land_co2 <= all_co2
+
+
+def test_calendar_grid_counts_days(spark):
+    rows = [("p", dt.date(2024, 1, d)) for d in (1, 5, 9)]
+    df = spark.createDataFrame(rows, "period string, date date")
+    sparse = T.grid_dates(df).collect()
+    dense = T.grid_dates(df, calendar=True).collect()
+    assert len(sparse) == 3 and sparse[0].n_dates == 3
+    assert len(dense) == 9 and {r.n_dates for r in dense} == {9}
+
+
+def test_calendar_switch_keeps_trip_days(spark, sf001):
+    from tripscope.plans import timeseries as TSR
+    sparse = {(r.period, r.date): r.value for r in TSR.ts_mode_share(spark, sf001).collect()}
+    dense = {(r.period, r.date): r.value for r in TSR.ts_mode_share(spark, sf001, calendar=True).collect()}
+    assert set(sparse) <= set(dense)
+    assert TSR.ts_all_modes(spark, sf001, calendar=True).count() >= TSR.ts_all_modes(spark, sf001).count()

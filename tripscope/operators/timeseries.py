@@ -34,12 +34,17 @@ def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", local_date())
 
 
-def grid_dates(rows: DataFrame) -> DataFrame:
+def grid_dates(rows: DataFrame, calendar: bool = False) -> DataFrame:
     """Per period: the dates of ``rows`` (with period and date columns, e.g.
     an exploded per-day aggregate), their 0-based index on the period's date
-    axis and the period's number of dates.  One row per period and date, so
-    the window over a period holds at most the calendar days it spans."""
+    axis and the period's number of dates.  With ``calendar`` the axis is
+    every calendar day from the period's first to its last date, so seven
+    rows are seven days.  One row per period and date, so the window over a
+    period holds at most the calendar days it spans."""
     dates = rows.select("period", "date").distinct()
+    if calendar:
+        dates = (dates.groupBy("period").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+                 .select("period", F.explode(F.sequence("_lo", "_hi")).alias("date")))
     w = Window.partitionBy("period").orderBy("date")
     return (dates.withColumn("idx", F.row_number().over(w) - 1)
             .withColumn("n_dates", F.count("*").over(Window.partitionBy("period"))))
@@ -52,7 +57,8 @@ def smoothed(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     return df.withColumn(out, F.avg(value).over(w))
 
 
-def daily_by_category(rows: DataFrame, category: str, measures: dict[str, Column]) -> DataFrame:
+def daily_by_category(rows: DataFrame, category: str, measures: dict[str, Column],
+                      calendar: bool = False) -> DataFrame:
     """Zero-filled (period, date, category) totals on the period's grid of
     dates and categories seen in the period.  ``rows`` need year, month, day
     and the category; ``measures`` are additive.  The rows are aggregated per
@@ -61,7 +67,7 @@ def daily_by_category(rows: DataFrame, category: str, measures: dict[str, Column
         *[e.alias(n) for n, e in measures.items()])
     per_period = explode_periods(per_day).groupBy("period", "date", category).agg(
         *[F.sum(n).alias(n) for n in measures])
-    dates = grid_dates(per_period)
+    dates = grid_dates(per_period, calendar)
     cats = per_period.select("period", category).distinct()
     filled = dates.join(cats, "period").join(per_period, ["period", "date", category], "left")
     return filled.na.fill(0, list(measures))

@@ -46,7 +46,7 @@ def ts_energy_user(spark: SparkSession, data_dir: str, inputs: Inputs | None = N
 
 
 def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
-                     denominator: str = "co2") -> DataFrame:
+                     denominator: str = "co2", calendar: bool = False) -> DataFrame:
     """Mean over the period's users of each user's daily CO2 divided by its
     7-grid-date trailing mean (0 where that mean is 0).  With
     ``denominator="distance"`` the divisor is the trailing mean of the user's
@@ -65,7 +65,7 @@ def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None =
                  .agg(F.sum(F.coalesce("actual_co2_lb", F.lit(0.0))).alias("co2"),
                       F.sum(F.coalesce("miles", F.lit(0.0))).alias("miles")))
     ud_all = explode_periods(user_days)
-    dates = T.grid_dates(ud_all)
+    dates = T.grid_dates(ud_all, calendar)
     ud = ud_all.join(dates, ["period", "date"])
     w = Window.partitionBy("period", "user_id").orderBy("idx").rangeBetween(-(T.WINDOW_ROWS - 1), 0)
     smooth = F.sum("co2" if denominator == "co2" else "miles").over(w) / T.window_length(F.col("idx"))
@@ -78,14 +78,14 @@ def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None =
             .select("period", "date", (F.coalesce("_sum", F.lit(0.0)) / F.col("users")).alias(name)))
 
 
-def ts_all_modes(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ts_all_modes(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
+                 calendar: bool = False) -> DataFrame:
     """Smoothed daily share of labeled trips by bucketed mode.
 
     'other' and 'not_a_trip' stay in the denominator but get no rows.
     """
     inp = inputs or Inputs(spark, data_dir)
-    filled = T.daily_by_category(inp.labeled, "mode_confirm_w_other", {"trips": F.count("*")})
+    filled = T.daily_by_category(inp.labeled, "mode_confirm_w_other", {"trips": F.count("*")}, calendar)
     sm = T.smoothed(filled, ["mode_confirm_w_other"], "trips", "smoothed_trips")
     total = F.sum("smoothed_trips").over(Window.partitionBy("period", "date"))
     return (sm.withColumn("share", F.col("smoothed_trips") / total)
@@ -121,7 +121,7 @@ def series_extremes(spark: SparkSession, data_dir: str, inputs: Inputs | None =
 # Studied-mode series.  Grid dates and users come from all labeled trips; the
 # mode dimension from trips with a known raw mode.
 
-def _studied_daily(inp: Inputs, mode: str) -> DataFrame:
+def _studied_daily(inp: Inputs, mode: str, calendar: bool = False) -> DataFrame:
     """Per period and grid date: studied-mode trips and miles, and trips and
     miles of all trips with a known raw mode (zero-filled)."""
     lab = inp.labeled
@@ -136,27 +136,32 @@ def _studied_daily(inp: Inputs, mode: str) -> DataFrame:
                     F.count_distinct("user_id").alias("active_users")))
     daily = explode_periods(per_day).drop("year", "month")
     has_mode = daily.groupBy("period").agg(F.sum("m_trips").alias("_n")).filter(F.col("_n") > 0)
-    return daily.join(has_mode.select("period"), "period", "left_semi")
+    daily = daily.join(has_mode.select("period"), "period", "left_semi")
+    if calendar:
+        dates = T.grid_dates(daily, calendar=True).select("period", "date")
+        daily = (dates.join(daily, ["period", "date"], "left")
+                 .na.fill(0, ["m_trips", "k_trips", "active_users"]).na.fill(0.0, ["m_miles", "k_miles"]))
+    return daily
 
 
 def ts_mode_share(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily sum over users of smoothed studied-mode trip counts."""
-    d = _studied_daily((inputs or Inputs(spark, data_dir)), studied_mode)
+    d = _studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar)
     return T.smoothed(d, [], "m_trips", "value").select("period", "date", "value")
 
 
 def ts_mode_miles(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily studied-mode miles, unsmoothed."""
-    d = _studied_daily((inputs or Inputs(spark, data_dir)), studied_mode)
+    d = _studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar)
     return d.select("period", "date", F.col("m_miles").alias("miles"))
 
 
 def ts_mode_miles_user(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily studied-mode miles per active user of any mode."""
-    d = _studied_daily((inputs or Inputs(spark, data_dir)), studied_mode)
+    d = _studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar)
     return d.select("period", "date", F.col("m_miles").alias("miles"), "active_users",
                     (F.col("m_miles") / F.col("active_users")).alias("value"))
 
@@ -167,18 +172,18 @@ def _proportion(d: DataFrame, num: str, den: str) -> DataFrame:
 
 
 def ts_mode_miles_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily smoothed studied-mode miles over smoothed miles of all known modes."""
-    return _proportion(_studied_daily((inputs or Inputs(spark, data_dir)), studied_mode), "m_miles", "k_miles")
+    return _proportion(_studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar), "m_miles", "k_miles")
 
 
 def ts_mode_trips_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily smoothed studied-mode trips over smoothed trips of all known modes."""
-    return _proportion(_studied_daily((inputs or Inputs(spark, data_dir)), studied_mode), "m_trips", "k_trips")
+    return _proportion(_studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar), "m_trips", "k_trips")
 
 
-def _individual_variation(inp: Inputs, mode: str, value: str) -> DataFrame:
+def _individual_variation(inp: Inputs, mode: str, value: str, calendar: bool = False) -> DataFrame:
     """Per period and grid date: mean over users of each user's smoothed
     studied-mode share, with a normal 95% band."""
     is_mode = F.col("mode_confirm") == F.lit(mode)
@@ -190,7 +195,7 @@ def _individual_variation(inp: Inputs, mode: str, value: str) -> DataFrame:
                       F.sum(F.when(known, v).otherwise(zero)).alias("den"),
                       F.max(is_mode).alias("_has_mode")))
     ud = explode_periods(user_days)
-    dates = T.grid_dates(ud)
+    dates = T.grid_dates(ud, calendar)
     has_mode = ud.filter("_has_mode").select("period").distinct()
     win = T.spread_to_windows(ud.filter(F.col("den") != 0).drop("_has_mode"), dates, ["num", "den"])
     shares = win.filter(F.col("den") != 0).withColumn("share", F.col("num") / F.col("den"))
@@ -204,16 +209,14 @@ def _individual_variation(inp: Inputs, mode: str, value: str) -> DataFrame:
                     F.when(F.col("users") >= 2, F.col("mean_share") + half).alias("upper")))
 
 
-def ts_mode_trip_individual_variation(spark: SparkSession, data_dir: str,
-                                      studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
-    return _individual_variation((inputs or Inputs(spark, data_dir)), studied_mode, "trips")
+def ts_mode_trip_individual_variation(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+    return _individual_variation(inputs or Inputs(spark, data_dir), studied_mode, "trips", calendar)
 
 
-def ts_mode_mile_individual_variation(spark: SparkSession, data_dir: str,
-                                      studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
-    return _individual_variation((inputs or Inputs(spark, data_dir)), studied_mode, "miles")
+def ts_mode_mile_individual_variation(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+    return _individual_variation(inputs or Inputs(spark, data_dir), studied_mode, "miles", calendar)
 
 
 def user_day_totals(spark: SparkSession, data_dir: str,
