@@ -78,3 +78,18 @@ def test_repeated_names_join_in_document_order(spark):
         "trip_id string, user_id string, year int, month int, survey_name string, path array<int>, "
         "name string, value string")
     assert SV.merge_answers(leaves).first().answer == "a;b"
+
+
+def test_per_survey_options(spark):
+    # made-up second form that reuses the code 'cost' with its own text
+    other = FORM.replace("Cheaper", "Lower price").replace("/root/", "/other/")
+    forms = B.table(spark, "survey_forms", [("TripSurvey", 0, FORM), ("OtherSurvey", 1, other)])
+    shared = {r.code: r.text for r in SV.survey_options(forms).collect()}
+    own = {(r.survey_name, r.code): r.text for r in SV.survey_options(forms, per_survey=True).collect()}
+    assert shared["cost"] == "Cheaper"
+    assert own[("TripSurvey", "cost")] == "Cheaper" and own[("OtherSurvey", "cost")] == "Lower price"
+    trips = B.trips(spark, [{"trip_id": "a", "user_input": {"trip_user_input": _response(
+        "OtherSurvey", {"ride": {"reasons": "cost"}})}}])
+    rows = P.participant_trip_rows(trips, B.participants(spark))
+    got = [r.answer_text for r in SV.survey_answers(rows, forms, per_survey_options=True).collect()]
+    assert got == ["Lower price"]

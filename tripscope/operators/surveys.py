@@ -98,15 +98,20 @@ def survey_questions(survey_forms: DataFrame) -> DataFrame:
     return per.select("survey_name", "question", "text", (F.row_number().over(w) - 1).alias("position"))
 
 
-def survey_options(survey_forms: DataFrame) -> DataFrame:
+def survey_options(survey_forms: DataFrame, per_survey: bool = False) -> DataFrame:
     """Option code -> display text over all forms; the first definition (form
-    ordinal, then document order) wins.  ``position`` is its 0-based rank."""
+    ordinal, then document order) wins.  ``position`` is its 0-based rank.
+
+    Codes are shared across surveys unless ``per_survey``, which keeps each
+    survey's own definitions (an extra ``survey_name`` column)."""
     o = form_nodes(survey_forms).filter(F.col("node_kind") == "option")
-    first = (o.groupBy(F.col("name").alias("code"))
+    keys = ["survey_name"] if per_survey else []
+    first = (o.groupBy(*keys, F.col("name").alias("code"))
              .agg(F.min_by("text", F.struct("ordinal", "idx")).alias("text"),
                   F.min(F.struct("ordinal", "idx")).alias("_first")))
     # the option dictionary is bounded by the forms, so one ordered window is fine
-    return first.select("code", "text", (F.row_number().over(Window.orderBy("_first")) - 1).alias("position"))
+    w = Window.partitionBy(*keys).orderBy("_first")
+    return first.select(*keys, "code", "text", (F.row_number().over(w) - 1).alias("position"))
 
 
 def survey_responses_raw(participant_rows: DataFrame, dedup: bool = False) -> DataFrame:
@@ -182,14 +187,24 @@ def translate_answers(answers: DataFrame, options: DataFrame) -> DataFrame:
     """answer_text: each space-separated token through the option dictionary,
     first by its integer form ('5.0' -> '5'), else as written, joined with
     newlines; the raw answer when any token has no option."""
-    toks = answers.select("trip_id", "question", F.posexplode(F.split("answer", " ", -1)).alias("i", "tok"))
+    per_survey = "survey_name" in options.columns
+    keys = ["survey_name"] if per_survey else []
+    toks = answers.select("trip_id", "question", *keys,
+                          F.posexplode(F.split("answer", " ", -1)).alias("i", "tok"))
     as_int = F.col("tok").try_cast("double").try_cast("bigint").cast("string")
-    opts = options.select("code", "text")
-    by_int = bounded_broadcast(opts.select(F.col("code").alias("_ic"), F.col("text").alias("_it")))
-    by_raw = bounded_broadcast(opts.select(F.col("code").alias("_rc"), F.col("text").alias("_rt")))
+    opts = options.select(*keys, "code", "text")
+    by_int = bounded_broadcast(opts.select(*[F.col(k).alias("_is") for k in keys],
+                                           F.col("code").alias("_ic"), F.col("text").alias("_it")))
+    by_raw = bounded_broadcast(opts.select(*[F.col(k).alias("_rs") for k in keys],
+                                           F.col("code").alias("_rc"), F.col("text").alias("_rt")))
+    on_int = F.col("_int") == F.col("_ic")
+    on_raw = F.col("tok") == F.col("_rc")
+    if per_survey:
+        on_int = on_int & (F.col("survey_name") == F.col("_is"))
+        on_raw = on_raw & (F.col("survey_name") == F.col("_rs"))
     looked = (toks.withColumn("_int", as_int)
-              .join(by_int, F.col("_int") == F.col("_ic"), "left")
-              .join(by_raw, F.col("tok") == F.col("_rc"), "left")
+              .join(by_int, on_int, "left")
+              .join(by_raw, on_raw, "left")
               .withColumn("_txt", F.coalesce("_it", "_rt")))
     joined = (looked.groupBy("trip_id", "question")
               .agg(F.count_if(F.col("_txt").isNull()).alias("_missing"),
@@ -201,12 +216,13 @@ def translate_answers(answers: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def survey_answers(participant_rows: DataFrame, survey_forms: DataFrame,
-                   responses: DataFrame | None = None) -> DataFrame:
+                   responses: DataFrame | None = None, per_survey_options: bool = False) -> DataFrame:
     """One translated answer per response and question (with year and month).
-    ``responses`` (from ``survey_responses_raw``) may be passed to share it."""
+    ``responses`` (from ``survey_responses_raw``) may be passed to share it;
+    ``per_survey_options`` translates with each survey's own options."""
     raw = responses if responses is not None else survey_responses_raw(participant_rows)
     answers = merge_answers(flatten_answers(raw))
-    return translate_answers(answers, survey_options(survey_forms))
+    return translate_answers(answers, survey_options(survey_forms, per_survey_options))
 
 
 def answer_distribution(answers: DataFrame, responses: DataFrame, questions: DataFrame,
@@ -219,18 +235,21 @@ def answer_distribution(answers: DataFrame, responses: DataFrame, questions: Dat
     not an option)."""
     from tripscope.operators.periods import period_sums
     from tripscope.operators.shares import share_rows
-    texts = options.groupBy(F.col("text").alias("label")).agg(F.min("position").alias("position"))
+    per_survey = "survey_name" in options.columns
+    keys = ["survey_name"] if per_survey else []
+    texts = options.groupBy(*keys, F.col("text").alias("label")).agg(F.min("position").alias("position"))
     qs = questions.select("survey_name", "question")
     a = answers.join(qs, ["survey_name", "question"])
     if keep_combinations:
         a = a.withColumn("label", F.col("answer_text"))
     else:
-        a = a.join(bounded_broadcast(texts), F.col("answer_text") == F.col("label"))
+        known = bounded_broadcast(texts.select(*keys, F.col("label").alias("answer_text")))
+        a = a.join(known, [*keys, "answer_text"], "left_semi").withColumn("label", F.col("answer_text"))
     totals = period_sums(a, ["survey_name", "question", "label"], {"value": F.count("*")})
     shares = share_rows(totals, ["period", "survey_name", "question"], F.lit("other"))
     counts = (responses.withColumn("_p", F.explode(F.array(period_of("year", "month"), F.lit("all"))))
               .groupBy(F.col("_p").alias("period"), "survey_name")
               .agg(F.count_distinct("trip_id").alias("responses"), F.count_distinct("user_id").alias("users")))
-    return (shares.join(texts, "label", "left").join(counts, ["period", "survey_name"], "left")
+    return (shares.join(texts, [*keys, "label"], "left").join(counts, ["period", "survey_name"], "left")
             .select("period", "survey_name", "question", "folded", "label", "position", "value", "percent",
                     "responses", "users"))

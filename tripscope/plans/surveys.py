@@ -19,21 +19,23 @@ def survey_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.survey_options(Tables(spark, data_dir).survey_forms)
 
 
-def survey_answers(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def survey_answers(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
+                   per_survey_options: bool = False) -> DataFrame:
     """One translated answer per survey response and question."""
     inp = inputs or Inputs(spark, data_dir)
     responses = SV.survey_responses_raw(inp.joined_rows, dedup=True)
-    return SV.survey_answers(inp.joined_rows, inp.tables.survey_forms, responses).select(
+    return SV.survey_answers(inp.joined_rows, inp.tables.survey_forms, responses, per_survey_options).select(
         "trip_id", "user_id", "survey_name", "question", "answer", "answer_text")
 
 
 def survey_responses(spark: SparkSession, data_dir: str, keep_combinations: bool = False,
-        inputs: Inputs | None = None) -> DataFrame:
-    """Per period, survey and question: the distribution of answers."""
+                     inputs: Inputs | None = None, per_survey_options: bool = False) -> DataFrame:
+    """Per period, survey and question: the distribution of answers.  With
+    ``per_survey_options`` each survey's answers are translated and ordered by
+    its own options; ``keep_combinations`` keeps multi-answer combinations."""
     inp = inputs or Inputs(spark, data_dir)
     forms = inp.tables.survey_forms
     responses = SV.survey_responses_raw(inp.joined_rows, dedup=True)
-    answers = SV.survey_answers(inp.joined_rows, forms, responses)
-    return SV.answer_distribution(answers, responses, SV.survey_questions(forms), SV.survey_options(forms),
-                                  keep_combinations)
+    answers = SV.survey_answers(inp.joined_rows, forms, responses, per_survey_options)
+    return SV.answer_distribution(answers, responses, SV.survey_questions(forms),
+                                  SV.survey_options(forms, per_survey_options), keep_combinations)
