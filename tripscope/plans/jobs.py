@@ -229,10 +229,11 @@ def refresh_survey_responses(spark: SparkSession, data_dir: str, inputs: Inputs
     inp = _inputs(spark, data_dir, inputs)
     root = published_root(spark, data_dir)
     forms = inp.tables.survey_forms
-    rows = inp.participant_rows
-    answers = SV.survey_answers(rows, forms)
-    responses = SV.survey_responses_raw(rows)
-    with_survey = rows.filter(map_value("user_input", "trip_user_input").isNotNull())
+    rows = inp.joined_rows
+    responses = SV.survey_responses_raw(rows, dedup=True)
+    answers = SV.survey_answers(rows, forms, responses)
+    with_survey = (rows.filter(map_value("user_input", "trip_user_input").isNotNull())
+                   .select("trip_id").distinct())
     skipped = (with_survey.join(responses.select("trip_id"), "trip_id", "left_anti")
                .agg(F.count("*").alias("skipped_invalid")))
     publish(answers.withColumn("period", F.format_string("%04d-%02d", "year", "month")),
