@@ -1,12 +1,13 @@
 """Scheduled jobs: recompute the reports for every month and all time and
 publish them, one table per report partitioned by period.
 
-Each job materialises the participant trips once (a checkpoint in the shared
-folder), so all of its reports and all periods come from one scan of the
-trip table.  Publishing replaces exactly the (report, period) partitions a
-run produces, so a rerun after a stop converges to the same tables, and a
-reader sees either the old or the new partition, never a mix.  Each job
-returns a manifest of rows per report and period.
+Each job materialises the narrow resolved views once (a checkpoint in the
+shared folder), so all of its reports and all periods come from one scan of
+the trip table.  Each report is published as a new committed version of its
+table (partitioned by period) that supersedes the previous run's; a run
+stopped midway leaves only an uncommitted folder, so a rerun converges to the
+same tables and a reader sees one run's table, never a mix.  Each job returns
+a manifest of rows per report and period.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tripscope.plans import timeseries as TS
 from tripscope.plans import views as VW
 from tripscope.plans.context import Inputs
 from tripscope.session import output_root
-from tripscope.sources.store import data_key, exists, publish
+from tripscope.sources.store import VersionedTable, data_key, publish
 
 log = logging.getLogger(__name__)
 
@@ -129,9 +130,8 @@ def publish_reports(spark: SparkSession, data_dir: str, reports: dict[str, Repor
     def one(item: tuple[str, Report]) -> DataFrame:
         metric, fn = item
         df = fn(spark, data_dir, inputs=inp, **params).join(periods, "period", "left_semi")
-        dest = f"{root}/{metric}"
-        publish(df, dest, ["period"])
-        counts = (spark.read.parquet(dest).join(periods, "period", "left_semi")
+        path = publish(df, f"{root}/{metric}", ["period"])
+        counts = (spark.read.parquet(path)
                   .groupBy("period").agg(F.count("*").alias("rows"))
                   .select(F.lit(metric).alias("metric"), "period", "rows"))
         return spark.createDataFrame(counts.collect(), MANIFEST_SCHEMA)
@@ -238,13 +238,11 @@ def refresh_survey_responses(spark: SparkSession, data_dir: str, inputs: Inputs
                .agg(F.count("*").alias("skipped_invalid")))
     publish(answers.withColumn("period", F.format_string("%04d-%02d", "year", "month")),
             f"{root}/survey_answers", ["period"])
-    skipped.write.mode("overwrite").parquet(f"{root}/survey_skipped_responses")
+    publish(skipped, f"{root}/survey_skipped_responses", [])
     dist = SV.answer_distribution(answers, responses, SV.survey_questions(forms), SV.survey_options(forms))
     periods = _periods(inp, start, end)
     dist = dist.join(periods, "period", "left_semi")
-    dest = f"{root}/survey_responses"
-    publish(dist, dest, ["survey_name", "period"])
-    written = spark.read.parquet(dest).join(periods, "period", "left_semi")
+    written = spark.read.parquet(publish(dist, f"{root}/survey_responses", ["survey_name", "period"]))
     return (written.groupBy("survey_name", "period")
             .agg(F.count("*").alias("rows"), F.max("responses").alias("responses")))
 
@@ -288,15 +286,15 @@ def daily_refresh(spark: SparkSession, data_dir: str, deployment: Deployment | N
     progress = f"{published_root(spark, data_dir)}/_runs/{day}"
     out = None
     for job, fn in jobs.items():
-        done = f"{progress}/{job}"
-        if not exists(spark, f"{done}/_SUCCESS"):
+        done = VersionedTable(spark, f"{progress}/{job}")
+        if done.current_path() is None:
             manifest = fn(spark, data_dir, inputs=inp, start=start, end=end)
             if job == "refresh_survey_responses":
                 manifest = manifest.select(F.col("survey_name").alias("metric"), "period", "rows")
-            manifest.select("metric", "period", "rows").write.mode("overwrite").parquet(done)
+            done.write(manifest.select("metric", "period", "rows"))
         else:
             log.info("%s already finished for %s", job, day)
-        part = spark.read.parquet(done).select(F.lit(job).alias("job"), "metric", "period", "rows")
+        part = done.read().select(F.lit(job).alias("job"), "metric", "period", "rows")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -318,8 +316,7 @@ def program_participation_report(spark: SparkSession, data_dir: str) -> DataFram
     root = f"{published_root(spark, data_dir)}/participation"
     out = None
     for part, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{root}/{part}")
-        n = spark.read.parquet(f"{root}/{part}").agg(F.count("*").alias("rows")).select(
+        n = spark.read.parquet(publish(df, f"{root}/{part}", [])).agg(F.count("*").alias("rows")).select(
             F.lit(part).alias("part"), "rows")
         out = n if out is None else out.unionByName(n)
     return out
@@ -329,6 +326,5 @@ def individual_variation_report(spark: SparkSession, data_dir: str, studied_mode
     """Write the per-user adoption table and return summary statistics over
     users of the labeling and studied-mode percents."""
     adoption = PP.user_mode_adoption(spark, data_dir, studied_mode)
-    dest = f"{published_root(spark, data_dir)}/user_mode_adoption"
-    adoption.write.mode("overwrite").parquet(dest)
-    return PP.individual_variation_summary(spark.read.parquet(dest))
+    path = publish(adoption, f"{published_root(spark, data_dir)}/user_mode_adoption", [])
+    return PP.individual_variation_summary(spark.read.parquet(path))

@@ -3,8 +3,8 @@
 A table lives in a folder of numbered versions (``v000001``, ...).  A version
 is visible once Spark's job commit has written its ``_SUCCESS`` marker, so a
 reader never sees a half-written version, and a run stopped midway leaves
-only an invisible folder that the next run replaces.  Nothing is overwritten
-in place: every write goes to a new version and readers pick the newest
+only an invisible folder that later runs skip.  Nothing is overwritten or
+deleted: every write goes to a new version and readers pick the newest
 committed one.
 
 The file system calls go through Hadoop's ``FileSystem`` API, so the same code
@@ -70,32 +70,41 @@ class VersionedTable:
         versions = self.committed()
         return f"{self.root}/{versions[-1]}" if versions else None
 
-    def read(self) -> DataFrame | None:
+    def read(self, fmt: str = "parquet") -> DataFrame | None:
         path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+        if not path:
+            return None
+        return self.spark.read.format(fmt).option("header", True).load(path) if fmt != "parquet" \
+            else self.spark.read.parquet(path)
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
         """Write ``df`` as the next version and return its path.  A folder left
-        by a stopped run (no marker) gets the next number and is ignored."""
+        by a stopped run (no marker) gets the next number and is ignored.
+        Nothing is deleted: superseded versions stay until a retention job
+        outside this library removes them."""
         names = [d for d in list_dirs(self.spark, self.root) if d.startswith("v")]
         nxt = max((int(d[1:]) for d in names if d[1:].isdigit()), default=0) + 1
         path = f"{self.root}/v{nxt:06d}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if fmt == "csv":
+            writer = writer.option("header", True)
+        writer.save(path)
         return path
 
 
-def publish(df: DataFrame, dest: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace the partitions of ``dest`` that ``df`` holds, leaving the
-    others alone (dynamic partition overwrite).  Each partition is replaced
-    as a whole by the job commit, so a rerun after a stop converges to the
-    same table without duplicates.  ``fmt`` is parquet, csv or json."""
-    writer = (df.write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by)
-              .format(fmt))
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(dest)
+def publish(df: DataFrame, dest: str, partition_by: list[str], fmt: str = "parquet") -> str:
+    """Publish ``df`` as the next committed version of the table at ``dest``
+    (partitioned by ``partition_by``) and return the version's path.
+
+    The new version replaces the previous run's table for readers, who take
+    the latest committed version; a reader never sees a mix of two runs, and
+    a run stopped midway leaves only an uncommitted folder that is ignored.
+    ``fmt`` is parquet, csv or json."""
+    return VersionedTable(df.sparkSession, dest).write(df, partition_by, fmt)
+
+
+def read_published(spark: SparkSession, dest: str) -> DataFrame | None:
+    """The latest committed version of a published table, or None."""
+    return VersionedTable(spark, dest).read()
