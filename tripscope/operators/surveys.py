@@ -114,14 +114,18 @@ def survey_options(survey_forms: DataFrame, per_survey: bool = False) -> DataFra
     return first.select(*keys, "code", "text", (F.row_number().over(w) - 1).alias("position"))
 
 
-def survey_responses_raw(participant_rows: DataFrame, dedup: bool = False) -> DataFrame:
+def survey_responses_raw(participant_rows: DataFrame, dedup: bool = False,
+                         users: DataFrame | None = None) -> DataFrame:
     """Participant trips whose survey input parses as JSON, with the survey
     name and the text of the response (the first root under jsonDocResponse).
     With ``dedup`` repeated trip rows are dropped here, after the survey text
-    is taken out of the trip, so the rest of the trip is not shuffled."""
+    is taken out of the trip, so the rest of the trip is not shuffled; with
+    ``users`` the trips are restricted to those users at that point too."""
     t = map_value("user_input", "trip_user_input")
     df = (participant_rows.select("trip_id", "user_id", "year", "month", t.alias("_t"))
           .filter(F.col("_t").isNotNull() & F.try_parse_json("_t").isNotNull()))
+    if users is not None:
+        df = df.join(users.select("user_id"), "user_id")
     if dedup:
         df = df.dropDuplicates(["trip_id"])
     roots = F.from_json(F.get_json_object("_t", "$.data.jsonDocResponse"), "map<string,string>")

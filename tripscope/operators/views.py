@@ -116,9 +116,15 @@ WIDE_COLUMNS = ("user_input", "inferred_labels", "sensed_distances", "beacon_dis
 def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
                   views: tuple[str, ...] = ("labeled", "inferred", "sensed"),
                   clean_labeled: bool = True, summary: str = "sensed_distances",
-                  dedup: bool = False, infer_base_mode: bool = False) -> DataFrame:
+                  dedup: bool = False, infer_base_mode: bool = False,
+                  users: DataFrame | None = None) -> DataFrame:
     """The requested views of every participant trip in one pass.
 
+    ``users`` (user_id, program), when given, restricts the trips to those
+    users after each trip has been narrowed to its resolved views, so the
+    join, like the de-duplication, moves only narrow rows even when it has to
+    shuffle.
+
     ``infer_base_mode`` also gives predicted trips the base mode of their
     predicted mode; by default only user labels carry one, so a predicted
     flight is not recognised as air travel.
@@ -161,6 +167,9 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
     resolved = participant_rows.select(*kept, *extra)
     if "sensed" in views:
         kept.append("raw_mode")
+    if users is not None:
+        resolved = resolved.join(users, "user_id")
+        kept = kept + [c for c in users.columns if c not in kept]
     if dedup:
         resolved = resolved.dropDuplicates(["trip_id"])
     e = F.col("_e")

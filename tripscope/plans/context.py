@@ -46,16 +46,23 @@ class Inputs:
         rep = map_value("user_input", "replaced_mode")
         labeled = non_empty("user_input")
         kept = ~(mode.eqNullSafe("pilot_ebike") & (rep.eqNullSafe("pilot_ebike") | rep.eqNullSafe("same_mode")))
-        return (self.joined_rows.select(
-            "trip_id", "user_id", "program", "year", "month", "day", "weekday", "distance", "duration",
+        return (self.tables.trips.select(
+            "trip_id", "user_id", "year", "month", "day", "weekday", "distance", "duration",
             "start_ts", "write_ts",
             labeled.alias("labeled"), (labeled & kept).alias("labeled_clean"),
             non_empty("inferred_labels").alias("has_prediction"),
             F.col("beacon_distances").isNotNull().alias("has_beacon"),
             mode.alias("raw_mode"), map_value("user_input", "purpose_confirm").alias("raw_purpose"),
             F.when(rep.eqNullSafe("same_mode"), mode).otherwise(rep).alias("raw_replaced"))
+            .join(self.users, "user_id")
             .dropDuplicates(["trip_id"]))
 
+    @cached_property
+    def users(self) -> DataFrame:
+        """Registered participants kept by the deployment: user_id, program."""
+        return P.registered_participants(self.tables.participants,
+                                         self.deployment.include_testers).select("user_id", "program")
+
     @cached_property
     def joined_rows(self) -> DataFrame:
         """Participant trips as exported, repeated rows included; views
@@ -64,12 +71,12 @@ class Inputs:
                                        self.deployment.include_testers, dedup=False)
 
     def _view_rows(self, make, keys: list[str]) -> DataFrame:
-        """Apply ``make`` to the participant trips, each trip once.
-
-        Repeated trip rows are exact copies, so they give identical view rows;
-        de-duplicating after the view is resolved shuffles only the narrow
-        columns a report uses, not the label maps and sensor lists."""
-        return make(self.joined_rows).dropDuplicates(keys)
+        """Apply ``make`` to the trips, then keep participants' trips, each
+        once.  Repeated trip rows are exact copies, so they give identical
+        view rows; joining and de-duplicating after the view is computed moves
+        only the narrow columns a report uses, not the label maps and sensor
+        lists."""
+        return make(self.tables.trips).join(self.users, "user_id").dropDuplicates(keys)
 
     @cached_property
     def label_options(self) -> DataFrame:
@@ -85,7 +92,8 @@ class Inputs:
         report reads that table instead of scanning, joining and
         de-duplicating the trips again; the copy is a few scalar columns per
         trip and view, not the trip table."""
-        rows = V.resolve_views(self.joined_rows, self.label_options, self.ALL_VIEWS, dedup=True)
+        rows = V.resolve_views(self.tables.trips, self.label_options, self.ALL_VIEWS, dedup=True,
+                               users=self.users)
         return rows.checkpoint(eager=True) if self.materialize else rows
 
     def stacked(self, views: tuple[str, ...] = ALL_VIEWS, infer_base_mode: bool = False) -> DataFrame:
@@ -93,8 +101,8 @@ class Inputs:
         if self.materialize and not infer_base_mode:
             rows = self.resolved
             return rows if tuple(views) == self.ALL_VIEWS else rows.filter(F.col("view").isin(*views))
-        return V.resolve_views(self.joined_rows, self.label_options, views, dedup=True,
-                               infer_base_mode=infer_base_mode)
+        return V.resolve_views(self.tables.trips, self.label_options, views, dedup=True,
+                               infer_base_mode=infer_base_mode, users=self.users)
 
     @cached_property
     def labeled(self) -> DataFrame:
@@ -102,8 +110,8 @@ class Inputs:
 
     @cached_property
     def labeled_uncleaned(self) -> DataFrame:
-        return V.resolve_views(self.joined_rows, self.label_options, ("labeled",), clean_labeled=False,
-                               dedup=True)
+        return V.resolve_views(self.tables.trips, self.label_options, ("labeled",), clean_labeled=False,
+                               dedup=True, users=self.users)
 
     @cached_property
     def inferred(self) -> DataFrame:

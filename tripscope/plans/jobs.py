@@ -230,7 +230,7 @@ def refresh_survey_responses(spark: SparkSession, data_dir: str, inputs: Inputs
     root = published_root(spark, data_dir)
     forms = inp.tables.survey_forms
     rows = inp.joined_rows
-    responses = SV.survey_responses_raw(rows, dedup=True)
+    responses = SV.survey_responses_raw(inp.tables.trips, dedup=True, users=inp.users)
     answers = SV.survey_answers(rows, forms, responses)
     with_survey = (rows.filter(map_value("user_input", "trip_user_input").isNotNull())
                    .select("trip_id").distinct())
