@@ -161,7 +161,8 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
     derived = ("view", "mode_confirm", "purpose_confirm", "replaced_mode", "source", "raw_mode")
     base = [c for c in participant_rows.columns if c not in derived]
     kept = [c for c in base if c not in WIDE_COLUMNS] if dedup else list(base)
-    extra = [F.array(*entries).alias("_es")]
+    # only the views a trip belongs to travel on
+    extra = [F.filter(F.array(*entries), lambda x: x["_keep"]).alias("_es")]
     if "sensed" in views:
         extra.append(longest_mode(summary).alias("raw_mode"))
     resolved = participant_rows.select(*kept, *extra)
