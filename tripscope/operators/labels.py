@@ -38,18 +38,8 @@ def label_dimension(label_options: DataFrame) -> DataFrame:
                     "display"))
 
 
-def kind_values(label_options: DataFrame, kind: str, alias: str) -> DataFrame:
-    """Distinct option values of one kind, as a single column ``alias``."""
-    return (label_options.filter(F.col("kind") == kind)
-            .select(F.col("value").alias(alias)).distinct())
 
 
-def mode_base_modes(label_options: DataFrame) -> DataFrame:
-    """MODE value -> base mode (with the baseMode fallback)."""
-    return (label_options.filter(F.col("kind") == "MODE")
-            .groupBy(F.col("value").alias("_bm_value"))
-            .agg(F.first(F.coalesce("base_mode", "baseMode", F.lit("UNKNOWN"))).alias("_bm_base")))
-
 
 
 def attach_label_info(df: DataFrame, dimension: DataFrame, column: str, kind: str) -> DataFrame:

@@ -12,23 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions.scalars import canonical_uuid, map_value, non_empty
+from tripscope.functions.scalars import canonical_uuid
 from tripscope.operators.participants import registered_participants
 
 
-def labeled_flag() -> Column:
-    return non_empty("user_input")
-
-
-def kept_by_cleaning() -> Column:
-    """False for the pilot e-bike trips that cleaning drops."""
-    mode = map_value("user_input", "mode_confirm")
-    rep = map_value("user_input", "replaced_mode")
-    return ~(mode.eqNullSafe("pilot_ebike") & (rep.eqNullSafe("pilot_ebike") | rep.eqNullSafe("same_mode")))
-
-
-def cleaned_labeled_flag() -> Column:
-    return labeled_flag() & kept_by_cleaning()
 
 
 def labeling_rates(facts: DataFrame, keys: list[str], zero_fill: bool = False,

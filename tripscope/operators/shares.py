@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripscope.config import FOLD_PERCENT
 from tripscope.functions.scalars import round_even
-from tripscope.operators.periods import period_sums
 
 
 def trip_count() -> Column:
@@ -70,12 +69,6 @@ def share_rows(totals: DataFrame, group_cols: Sequence[str], other: Column) -> D
             .select(*group_cols, "_r.folded", "_r.label", "_r.value", "_r.percent"))
 
 
-def category_shares(df: DataFrame, label: Column, value: Column, other: Column,
-                    keys: Sequence[str] = ()) -> DataFrame:
-    """Shares per period (each month and 'all') and ``keys`` of a trip-level
-    frame, grouped by the ``label`` expression."""
-    totals = period_sums(df.withColumn("label", label), [*keys, "label"], {"value": value})
-    return share_rows(totals, ["period", *keys], other)
 
 
 def rank_rows(df: DataFrame, group_cols: Sequence[str], value: str = "value", key: str = "label",

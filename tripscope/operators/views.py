@@ -72,12 +72,6 @@ def bucket_labels(df: DataFrame, label_options: DataFrame, base_mode: Column | N
         base.alias("base_mode"))
 
 
-def clean_labels(df: DataFrame) -> DataFrame:
-    """Drop pilot e-bike trips that replaced a pilot e-bike or 'same_mode';
-    elsewhere a replaced 'same_mode' becomes the trip's own mode.  Rows with a
-    missing mode or replaced mode are kept (NULL-safe comparisons)."""
-    return df.filter(_kept_by_cleaning(F.col("mode_confirm"), F.col("replaced_mode"))).withColumn(
-        "replaced_mode", _replaced_after_cleaning(F.col("mode_confirm"), F.col("replaced_mode")))
 
 
 def _kept_by_cleaning(mode: Column, rep: Column) -> Column:
