@@ -193,8 +193,8 @@ def translate_answers(answers: DataFrame, options: DataFrame) -> DataFrame:
     newlines; the raw answer when any token has no option."""
     per_survey = "survey_name" in options.columns
     keys = ["survey_name"] if per_survey else []
-    toks = answers.select("trip_id", "question", *keys,
-                          F.posexplode(F.split("answer", " ", -1)).alias("i", "tok"))
+    cols = answers.columns
+    toks = answers.select(*cols, F.posexplode(F.split("answer", " ", -1)).alias("i", "tok"))
     as_int = F.col("tok").try_cast("double").try_cast("bigint").cast("string")
     opts = options.select(*keys, "code", "text")
     by_int = bounded_broadcast(opts.select(*[F.col(k).alias("_is") for k in keys],
@@ -210,11 +210,13 @@ def translate_answers(answers: DataFrame, options: DataFrame) -> DataFrame:
               .join(by_int, on_int, "left")
               .join(by_raw, on_raw, "left")
               .withColumn("_txt", F.coalesce("_it", "_rt")))
-    joined = (looked.groupBy("trip_id", "question")
+    # regroup the tokens of each answer (the answer's own columns ride along,
+    # so no join back is needed)
+    joined = (looked.groupBy(*cols)
               .agg(F.count_if(F.col("_txt").isNull()).alias("_missing"),
                    F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "_txt"))),
                                             lambda s: s["_txt"]), "\n").alias("_text")))
-    return (answers.join(joined, ["trip_id", "question"], "left")
+    return (joined
             .withColumn("answer_text", F.when(F.col("_missing") == 0, F.col("_text")).otherwise(F.col("answer")))
             .drop("_missing", "_text"))
 

@@ -98,11 +98,9 @@ def ts_totalvlabeled(spark: SparkSession, data_dir: str,
     """Smoothed daily trip counts of the sensed and labeled views, each on
     the dates on which that view has trips."""
     inp = inputs or Inputs(spark, data_dir)
-    parts = []
-    for view, df in (("labeled", inp.labeled), ("sensed", inp.sensed)):
-        daily = T.daily_totals(df, {"trips": F.count("*")}).withColumn("view", F.lit(view))
-        parts.append(daily.select("period", "view", "date", "trips"))
-    both = parts[0].unionByName(parts[1])
+    rows = T.with_date(inp.stacked(("labeled", "sensed")))
+    per_day = rows.groupBy("view", "year", "month", "date").agg(F.count("*").alias("trips"))
+    both = explode_periods(per_day).select("period", "view", "date", "trips")
     return T.smoothed(both, ["view"], "trips", "trips_smoothed").select(
         "period", "view", "date", "trips", "trips_smoothed")
 
