@@ -25,12 +25,13 @@ class Deployment:
     studied_mode: the mode whose adoption a program studies (e.g. an e-bike).
     include_testers: keep users whose token marks them as testers.
     beacon_only: a Bluetooth fleet whose trips are moded by beacon distances.
-    survey_labels: trips are labelled through a per-trip survey.
+    survey_labels: trips are labelled through a per-trip survey (None: detect
+        it from the trips).
     is_program: a program (as opposed to a study); studied-mode reports need one.
     """
 
     studied_mode: str = "e-bike"
     include_testers: bool = False
     beacon_only: bool = False
-    survey_labels: bool = False
+    survey_labels: bool | None = None
     is_program: bool = True

@@ -264,6 +264,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, deployment: Deployment | N
     """
     dep = deployment or Deployment()
     inp = Inputs(spark, data_dir, dep, materialize=True)
+    if survey_labels is None:
+        survey_labels = dep.survey_labels
     if survey_labels is None:
         survey_labels = _labels_by_survey(inp)
     jobs: dict[str, Callable[..., DataFrame]] = {
