@@ -17,7 +17,7 @@ COHORT_INCOME = ">150k"
 
 def labeling_rate_by_program(spark: SparkSession, data_dir: str,
                              excluded_programs: tuple[str, ...] = (),
-        inputs: Inputs | None = None) -> DataFrame:
+                             inputs: Inputs | None = None) -> DataFrame:
     """Trips, labeled trips and percent labeled per program."""
     rows = (inputs or Inputs(spark, data_dir)).trip_facts
     return PA.labeling_rates(rows, ["program"], zero_fill=True, excluded_programs=excluded_programs).select(
@@ -26,7 +26,7 @@ def labeling_rate_by_program(spark: SparkSession, data_dir: str,
 
 def labeling_rate_by_user(spark: SparkSession, data_dir: str, zero_fill: bool = False,
                           excluded_programs: tuple[str, ...] = (),
-        inputs: Inputs | None = None) -> DataFrame:
+                          inputs: Inputs | None = None) -> DataFrame:
     """Trips, labeled trips and percent labeled per program and user."""
     rows = (inputs or Inputs(spark, data_dir)).trip_facts
     return PA.labeling_rates(rows, ["program", "user_id"], zero_fill, excluded_programs).select(
@@ -39,21 +39,18 @@ def labeling_rate_spread(spark: SparkSession, data_dir: str, inputs: Inputs | No
         "program", "users", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def label_availability(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def label_availability(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Labeled and unlabeled trips and users per program and overall."""
     return PA.label_availability((inputs or Inputs(spark, data_dir)).trip_facts)
 
 
-def os_versions(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def os_versions(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Participants per phone platform and OS version."""
     t = (inputs or Inputs(spark, data_dir)).tables
     return PA.os_versions(t.profiles, t.participants)
 
 
-def entry_survey_users(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def entry_survey_users(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Enrolment survey responses with a canonical user id."""
     t = (inputs or Inputs(spark, data_dir)).tables
     return PA.entry_survey_users(t.entry_survey, t.participants).select(
@@ -65,8 +62,7 @@ def _income_cohort(inp: Inputs) -> DataFrame:
                             F.col("income_band") == F.lit(COHORT_INCOME))
 
 
-def activity_span(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def activity_span(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """First and last trip start of each user in the high-income survey cohort."""
     inp = inputs or Inputs(spark, data_dir)
     return PA.activity_span(inp.participant_rows, _income_cohort(inp)).select(
@@ -75,20 +71,20 @@ def activity_span(spark: SparkSession, data_dir: str,
 
 def user_mode_adoption(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
                        zero_fill: bool = False,
-        inputs: Inputs | None = None) -> DataFrame:
+                       inputs: Inputs | None = None) -> DataFrame:
     """Per user: all, labeled and studied-mode trips with percents."""
     return PA.user_mode_adoption((inputs or Inputs(spark, data_dir)).trip_facts, studied_mode, zero_fill)
 
 
 def sample_trips(spark: SparkSession, data_dir: str, n: int = 50, seed: int = 123,
-        inputs: Inputs | None = None) -> DataFrame:
+                 inputs: Inputs | None = None) -> DataFrame:
     """A repeatable random sample of participant trips."""
     return PA.sample_trips((inputs or Inputs(spark, data_dir)).participant_rows, n, seed).select(
         "trip_id", "program", "user_id", "start_fmt_time", "end_fmt_time")
 
 
 def prefix_tokens(spark: SparkSession, data_dir: str, program: str = "harbor",
-        inputs: Inputs | None = None) -> DataFrame:
+                  inputs: Inputs | None = None) -> DataFrame:
     """Program prefix for enrolment-survey participants whose token lacks it."""
     t = (inputs or Inputs(spark, data_dir)).tables
     cohort = PA.entry_survey_users(t.entry_survey, t.participants).filter(
@@ -106,8 +102,7 @@ def individual_variation_summary(adoption: DataFrame) -> DataFrame:
     return quart.join(means, "measure").select("measure", "users", "mean", "q1", "median", "q3")
 
 
-def user_month_summary(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def user_month_summary(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Per user and month: trips, labeled trips, miles, active days, and the
     energy and CO2 of the labeled trips (one pass over participant trips)."""
     inp = inputs or Inputs(spark, data_dir)
@@ -125,8 +120,7 @@ def user_month_summary(spark: SparkSession, data_dir: str,
                  F.coalesce(F.sum(km * F.col("kg_co2_per_km") * F.lit(2.20462)), z).alias("co2_lb")))
 
 
-def view_coverage(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def view_coverage(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Per period and view: trips and users before and after the view's
     filter, percent kept and percent of all sensed trips."""
     inp = inputs or Inputs(spark, data_dir)
@@ -151,7 +145,7 @@ def view_coverage(spark: SparkSession, data_dir: str,
 
 
 def view_diagnostics(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+                     inputs: Inputs | None = None) -> DataFrame:
     """Per period: the data-quality funnel as (counter, value) rows."""
     inp = inputs or Inputs(spark, data_dir)
     facts = inp.trip_facts

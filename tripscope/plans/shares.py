@@ -38,22 +38,20 @@ def ntrips_total(spark: SparkSession, data_dir: str, inputs: Inputs | None = Non
 
 
 def ntrips_commute_mode_confirm(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+                                inputs: Inputs | None = None) -> DataFrame:
     """Mode share of commute trips (raw purpose exactly 'work')."""
     inp = inputs or Inputs(spark, data_dir)
     work = inp.stacked(("labeled", "inferred")).filter(F.col("purpose_confirm") == F.lit("work"))
     return view_shares(work, "mode_confirm_w_other", S.trip_count())
 
 
-def ntrips_purpose(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ntrips_purpose(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Purpose share of trips per period for the labeled and inferred views."""
     inp = inputs or Inputs(spark, data_dir)
     return view_shares(inp.stacked(("labeled", "inferred")), "purpose_confirm_w_other", S.trip_count())
 
 
-def total_trip_length(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def total_trip_length(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Share of miles by mode per period for the three views."""
     inp = inputs or Inputs(spark, data_dir)
     return view_shares(inp.stacked(), "mode_confirm_w_other", S.miles_sum())
@@ -77,7 +75,7 @@ def total_trip_length_land(spark: SparkSession, data_dir: str, inputs: Inputs |
 
 
 def ntrips_under80(spark: SparkSession, data_dir: str, q: float = 0.8,
-        inputs: Inputs | None = None) -> DataFrame:
+                   inputs: Inputs | None = None) -> DataFrame:
     """Mode share of trips no longer than the period's q-quantile sensed distance.
 
     One cutoff per period, from all sensed trips, serves the three views.
@@ -122,38 +120,35 @@ def per_weekday(df: DataFrame) -> DataFrame:
             .select("period", "weekday_index", weekday_name("weekday_index").alias("weekday"), "trips"))
 
 
-def average_miles_mode_confirm(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def average_miles_mode_confirm(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Mean trip length in miles per labeled mode (at least three trips)."""
     return mean_length((inputs or Inputs(spark, data_dir)).labeled, "mode_confirm_w_other")
 
 
-def ntrips_per_day(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ntrips_per_day(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Labeled trips per local day of month."""
     return per_day((inputs or Inputs(spark, data_dir)).labeled)
 
 
-def ntrips_per_weekday(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ntrips_per_weekday(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Labeled trips per local weekday."""
     return per_weekday((inputs or Inputs(spark, data_dir)).labeled)
 
 
 def average_miles_sensed_mode(spark: SparkSession, data_dir: str, beacon_only: bool = False,
-        inputs: Inputs | None = None) -> DataFrame:
+                              inputs: Inputs | None = None) -> DataFrame:
     """Mean trip length in miles per sensed (or beacon) mode."""
     return mean_length((inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only), "primary_mode")
 
 
 def ntrips_sensed_per_day(spark: SparkSession, data_dir: str, beacon_only: bool = False,
-        inputs: Inputs | None = None) -> DataFrame:
+                          inputs: Inputs | None = None) -> DataFrame:
     """Sensed (or beacon) trips per local day of month."""
     return per_day((inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only))
 
 
 def ntrips_sensed_per_weekday(spark: SparkSession, data_dir: str, beacon_only: bool = False,
-        inputs: Inputs | None = None) -> DataFrame:
+                              inputs: Inputs | None = None) -> DataFrame:
     """Sensed (or beacon) trips per local weekday."""
     return per_weekday((inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only))
 
@@ -166,7 +161,7 @@ def _studied_views(inp: Inputs, mode: str) -> DataFrame:
 
 
 def ntrips_mode_purpose(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+                        inputs: Inputs | None = None) -> DataFrame:
     """Purpose share of studied-mode trips."""
     inp = inputs or Inputs(spark, data_dir)
     return view_shares(_studied_views(inp, studied_mode), "purpose_confirm_w_other", S.trip_count())
@@ -174,34 +169,34 @@ def ntrips_mode_purpose(spark: SparkSession, data_dir: str, studied_mode: str =
 
 def total_trip_length_mode_replaced_mode(spark: SparkSession, data_dir: str,
                                          studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+                                         inputs: Inputs | None = None) -> DataFrame:
     """Share of studied-mode miles by the mode each trip replaced."""
     inp = inputs or Inputs(spark, data_dir)
     return view_shares(_studied_views(inp, studied_mode), "replaced_mode_w_other", S.miles_sum())
 
 
 def ntrips_mode_total(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+                      inputs: Inputs | None = None) -> DataFrame:
     """Share of studied-mode trips by the mode each replaced."""
     inp = inputs or Inputs(spark, data_dir)
     return view_shares(_studied_views(inp, studied_mode), "replaced_mode_w_other", S.trip_count())
 
 
 def average_miles_replaced_mode(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+                                inputs: Inputs | None = None) -> DataFrame:
     """Mean studied-mode trip length per replaced mode (at least three trips)."""
     inp = inputs or Inputs(spark, data_dir)
     return mean_length(inp.studied(inp.labeled, studied_mode), "replaced_mode_w_other")
 
 
 def ntrips_mode_per_day(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+                        inputs: Inputs | None = None) -> DataFrame:
     inp = inputs or Inputs(spark, data_dir)
     return per_day(inp.studied(inp.labeled, studied_mode))
 
 
 def ntrips_mode_per_weekday(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None) -> DataFrame:
+                            inputs: Inputs | None = None) -> DataFrame:
     inp = inputs or Inputs(spark, data_dir)
     return per_weekday(inp.studied(inp.labeled, studied_mode))
 
@@ -214,7 +209,7 @@ def _sensed_share(df: DataFrame, value: Column) -> DataFrame:
 
 
 def ntrips_total_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False,
-        inputs: Inputs | None = None) -> DataFrame:
+                        inputs: Inputs | None = None) -> DataFrame:
     """Sensed shares of trips and of miles per period."""
     df = (inputs or Inputs(spark, data_dir)).sensed_or_beacon(beacon_only)
     trips = _sensed_share(df, S.trip_count().cast("double")).withColumn("measure", F.lit("trips"))
@@ -224,7 +219,7 @@ def ntrips_total_survey(spark: SparkSession, data_dir: str, beacon_only: bool =
 
 def ntrips_under80_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False,
                           q: float = 0.8,
-        inputs: Inputs | None = None) -> DataFrame:
+                          inputs: Inputs | None = None) -> DataFrame:
     """Sensed share of trips at or below the period's q-quantile distance."""
     inp = inputs or Inputs(spark, data_dir)
     cutoffs = Q.period_quantile(inp.sensed, q).select("period", "cutoff_m")
@@ -235,7 +230,7 @@ def ntrips_under80_survey(spark: SparkSession, data_dir: str, beacon_only: bool
 
 
 def total_trip_length_land_survey(spark: SparkSession, data_dir: str, beacon_only: bool = False,
-        inputs: Inputs | None = None) -> DataFrame:
+                                  inputs: Inputs | None = None) -> DataFrame:
     """Sensed share of miles without air and high-speed rail."""
     inp = inputs or Inputs(spark, data_dir)
     if beacon_only:
@@ -245,8 +240,7 @@ def total_trip_length_land_survey(spark: SparkSession, data_dir: str, beacon_onl
     return _sensed_share(df, S.miles_sum()).select("period", "folded", "label", "value", "percent")
 
 
-def mode_share_by_program(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def mode_share_by_program(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Labeled mode share per program and period, all programs in one pass."""
     inp = inputs or Inputs(spark, data_dir)
     df = inp.labeled.withColumn("label", F.col("mode_confirm_w_other"))

@@ -17,8 +17,7 @@ def footprinted(inp: Inputs, exclude_air: bool = False) -> DataFrame:
     return FP.trip_footprints(lab, inp.tables.intensities)
 
 
-def ts_users(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ts_users(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Distinct users with a labeled trip per local date."""
     daily = T.daily_totals((inputs or Inputs(spark, data_dir)).labeled, {})
     return daily.select("period", "date", "active_users")
@@ -93,8 +92,7 @@ def ts_all_modes(spark: SparkSession, data_dir: str, inputs: Inputs | None = Non
             .select("period", "date", F.col("mode_confirm_w_other").alias("label"), "smoothed_trips", "share"))
 
 
-def ts_totalvlabeled(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def ts_totalvlabeled(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Smoothed daily trip counts of the sensed and labeled views, each on
     the dates on which that view has trips."""
     inp = inputs or Inputs(spark, data_dir)
@@ -143,21 +141,21 @@ def _studied_daily(inp: Inputs, mode: str, calendar: bool = False) -> DataFrame:
 
 
 def ts_mode_share(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+                  inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily sum over users of smoothed studied-mode trip counts."""
     d = _studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar)
     return T.smoothed(d, [], "m_trips", "value").select("period", "date", "value")
 
 
 def ts_mode_miles(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+                  inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily studied-mode miles, unsmoothed."""
     d = _studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar)
     return d.select("period", "date", F.col("m_miles").alias("miles"))
 
 
 def ts_mode_miles_user(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+                       inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily studied-mode miles per active user of any mode."""
     d = _studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar)
     return d.select("period", "date", F.col("m_miles").alias("miles"), "active_users",
@@ -170,13 +168,13 @@ def _proportion(d: DataFrame, num: str, den: str) -> DataFrame:
 
 
 def ts_mode_miles_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+                             inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily smoothed studied-mode miles over smoothed miles of all known modes."""
     return _proportion(_studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar), "m_miles", "k_miles")
 
 
 def ts_mode_trips_proportion(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+                             inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     """Daily smoothed studied-mode trips over smoothed trips of all known modes."""
     return _proportion(_studied_daily(inputs or Inputs(spark, data_dir), studied_mode, calendar), "m_trips", "k_trips")
 
@@ -208,17 +206,16 @@ def _individual_variation(inp: Inputs, mode: str, value: str, calendar: bool = F
 
 
 def ts_mode_trip_individual_variation(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+                                      inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     return _individual_variation(inputs or Inputs(spark, data_dir), studied_mode, "trips", calendar)
 
 
 def ts_mode_mile_individual_variation(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
-        inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
+                                      inputs: Inputs | None = None, calendar: bool = False) -> DataFrame:
     return _individual_variation(inputs or Inputs(spark, data_dir), studied_mode, "miles", calendar)
 
 
-def user_day_totals(spark: SparkSession, data_dir: str,
-        inputs: Inputs | None = None) -> DataFrame:
+def user_day_totals(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Per user, local date and bucketed mode: trips, miles, kWh and CO2."""
     fp = footprinted((inputs or Inputs(spark, data_dir)))
     z = F.lit(0.0)
@@ -230,7 +227,7 @@ def user_day_totals(spark: SparkSession, data_dir: str,
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-        inputs: Inputs | None = None) -> DataFrame:
+                              inputs: Inputs | None = None) -> DataFrame:
     """Approximate distinct labeling users per local date (HyperLogLog++),
     within about ``rsd`` relative error, for deployments too large for exact
     distinct counts."""
