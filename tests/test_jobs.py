@@ -50,3 +50,15 @@ def test_stream_resumes_and_counts_each_trip_once(spark, sf0001):
     total = streaming.stream_daily_mode_counts(spark, data).agg(F.sum("trips")).first()[0]
     assert part == first.select("trip_id").distinct().count()
     assert total == trips.select("trip_id").distinct().count()
+
+
+def test_daily_refresh_resumes_finished_jobs(spark, sf0001):
+    from tripscope.config import Deployment
+    _scratch_session(spark)
+    dep = Deployment(is_program=False, survey_labels=False)
+    first = sorted(tuple(r) for r in jobs.daily_refresh(spark, sf0001, dep, run_day="2030-01-01").collect())
+    # a rerun on the same day finds every job finished and returns the same manifest
+    again = sorted(tuple(r) for r in jobs.daily_refresh(spark, sf0001, dep, run_day="2030-01-01").collect())
+    assert first == again
+    assert {r[0] for r in first} == {"refresh_generic_metrics", "refresh_sensed_metrics",
+                                     "refresh_timeseries_metrics"}
