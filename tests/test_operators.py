@@ -319,3 +319,40 @@ def test_calendar_switch_keeps_trip_days(spark, sf001):
     dense = {(r.period, r.date): r.value for r in TSR.ts_mode_share(spark, sf001, calendar=True).collect()}
     assert set(sparse) <= set(dense)
     assert TSR.ts_all_modes(spark, sf001, calendar=True).count() >= TSR.ts_all_modes(spark, sf001).count()
+
+
+def test_entry_validation_quarantines_with_reasons(spark):
+    from tripscope.sources.loaders import validate_entries
+    def meta(ts):
+        return {"key": "background/location", "write_ts": ts, "platform": "android", "time_zone": "UTC"}
+
+    rows = [  # made-up phone entries, some deliberately malformed for the test
+        ("a", "u1", meta(10.0), '{"ts": 5.5, "x": 1}'),
+        ("a", "u1", meta(10.0), '{"ts": 5.5, "x": 1}'),
+        ("b", "u1", meta(None), '{"ts": 1}'),
+        ("c", "u1", meta(11.0), '{"ts": 1, "x": '),
+        ("d", "u1", meta(12.0), '{"ts": "soon"}'),
+        ("e", "u1", meta(13.0), '[1, 2]'),
+    ]
+    df = B.table(spark, "device_entries", rows)
+    valid, bad = validate_entries(df)
+    assert [(r["_id"], r.data_ts) for r in valid.collect()] == [("a", 5.5)]
+    reasons = {r["_id"]: r.reason for r in bad.collect()}
+    assert reasons == {"b": "missing write time", "c": "data is not a JSON object",
+                       "d": "data has no numeric ts", "e": "data is not a JSON object"}
+
+
+def test_trip_validation_reasons(spark):
+    from tripscope.sources.loaders import validate_trips
+    t = B.trips(spark, [  # made-up trips, some deliberately invalid for the test
+        {"trip_id": "ok"}, {"trip_id": "ok"},
+        {"trip_id": "back", "start_ts": 20.0, "end_ts": 10.0},
+        {"trip_id": "feb30", "month": 2, "day": 30},
+        {"trip_id": "neg", "distance": -1.0},
+        {"trip_id": "wd", "weekday": 7},
+    ])
+    valid, bad = validate_trips(t)
+    assert [r.trip_id for r in valid.collect()] == ["ok"]
+    assert {r.trip_id: r.reason for r in bad.collect()} == {
+        "back": "ends before it starts", "feb30": "not a calendar date", "neg": "negative distance",
+        "wd": "weekday out of range"}
