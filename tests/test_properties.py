@@ -35,3 +35,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     for x, y in zip(a, b):
         assert x[:3] == y[:3]
         assert abs(x[3] - y[3]) < 1e-9 and abs(x[4] - y[4]) < 1e-9
+
+
+def test_sample_is_repeatable_across_partitioning(spark, sf001):
+    from tripscope.operators import participation as PA
+    from tripscope.plans.context import Inputs
+    rows = Inputs(spark, sf001).participant_rows
+    a = {r.trip_id for r in PA.sample_trips(rows, 25, 7).collect()}
+    b = {r.trip_id for r in PA.sample_trips(rows.repartition(13).orderBy(F.rand(3)), 25, 7).collect()}
+    c = {r.trip_id for r in PA.sample_trips(rows, 25, 8).collect()}
+    assert a == b and len(a) == 25 and a != c
