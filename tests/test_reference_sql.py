@@ -111,6 +111,14 @@ PARTICIPATION = [
     ("stream_daily_mode_counts", ST.stream_daily_mode_counts, R.STREAM_DAILY_MODE_COUNTS_SQL),
     ("stream_latest_labels", ST.stream_latest_labels, R.STREAM_LATEST_LABELS_SQL),
     ("individual_variation_report", JB.individual_variation_report, R.INDIVIDUAL_VARIATION_REPORT_SQL),
+    ("refresh_generic_metrics", JB.refresh_generic_metrics, R.REFRESH_GENERIC_METRICS_SQL),
+    ("refresh_sensed_metrics", JB.refresh_sensed_metrics, R.REFRESH_SENSED_METRICS_SQL),
+    ("refresh_timeseries_metrics", JB.refresh_timeseries_metrics, R.REFRESH_TIMESERIES_METRICS_SQL),
+    ("refresh_mode_specific_metrics", JB.refresh_mode_specific_metrics, R.REFRESH_MODE_SPECIFIC_METRICS_SQL),
+    ("refresh_mode_specific_timeseries", JB.refresh_mode_specific_timeseries,
+     R.REFRESH_MODE_SPECIFIC_TIMESERIES_SQL),
+    ("refresh_survey_metrics", JB.refresh_survey_metrics, R.REFRESH_SURVEY_METRICS_SQL),
+    ("refresh_energy_impact", JB.refresh_energy_impact, R.REFRESH_ENERGY_IMPACT_SQL),
 ]
 
 

@@ -767,3 +767,56 @@ UNION ALL
 SELECT 'pct_mode', count(pct_mode), avg(pct_mode), quantile_cont(pct_mode, 0.25), quantile_cont(pct_mode, 0.5),
        quantile_cont(pct_mode, 0.75)
 FROM adoption"""
+
+# Job manifests: rows per report and period of the reports each job publishes.
+
+
+def _manifest(reports: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS metric, period, count(*) AS rows FROM ({sql}) GROUP BY period"
+        for name, sql in reports.items())
+
+
+REFRESH_GENERIC_METRICS_SQL = _manifest({
+    "ntrips_total": NTRIPS_TOTAL_SQL, "ntrips_commute_mode_confirm": NTRIPS_COMMUTE_MODE_CONFIRM_SQL,
+    "ntrips_purpose": NTRIPS_PURPOSE_SQL, "ntrips_under80": NTRIPS_UNDER80_SQL,
+    "total_trip_length": TOTAL_TRIP_LENGTH_SQL, "total_trip_length_land": TOTAL_TRIP_LENGTH_LAND_SQL,
+    "average_miles_mode_confirm": AVERAGE_MILES_MODE_CONFIRM_SQL, "ntrips_per_day": NTRIPS_PER_DAY_SQL,
+    "ntrips_per_weekday": NTRIPS_PER_WEEKDAY_SQL, "view_diagnostics": VIEW_DIAGNOSTICS_SQL,
+    "view_coverage": VIEW_COVERAGE_SQL})
+
+REFRESH_SENSED_METRICS_SQL = _manifest({
+    "average_miles_sensed_mode": AVERAGE_MILES_SENSED_MODE_SQL,
+    "ntrips_sensed_per_day": NTRIPS_SENSED_PER_DAY_SQL,
+    "ntrips_sensed_per_weekday": NTRIPS_SENSED_PER_WEEKDAY_SQL})
+
+REFRESH_TIMESERIES_METRICS_SQL = _manifest({
+    "ts_emissions_user": TS_EMISSIONS_USER_SQL, "ts_energy_user": TS_ENERGY_USER_SQL,
+    "ts_emissions_vmt": TS_EMISSIONS_VMT_SQL, "ts_users": TS_USERS_SQL, "ts_all_modes": TS_ALL_MODES_SQL,
+    "ts_totalvlabeled": TS_TOTALVLABELED_SQL, "series_extremes": SERIES_EXTREMES_SQL})
+
+REFRESH_MODE_SPECIFIC_METRICS_SQL = _manifest({
+    "ntrips_mode_purpose": NTRIPS_MODE_PURPOSE_SQL,
+    "total_trip_length_mode_replaced_mode": TOTAL_TRIP_LENGTH_MODE_REPLACED_MODE_SQL,
+    "ntrips_mode_total": NTRIPS_MODE_TOTAL_SQL, "average_miles_replaced_mode": AVERAGE_MILES_REPLACED_MODE_SQL,
+    "ntrips_mode_per_day": NTRIPS_MODE_PER_DAY_SQL, "ntrips_mode_per_weekday": NTRIPS_MODE_PER_WEEKDAY_SQL})
+
+REFRESH_MODE_SPECIFIC_TIMESERIES_SQL = _manifest({
+    "ts_mode_share": TS_MODE_SHARE_SQL, "ts_mode_miles": TS_MODE_MILES_SQL,
+    "ts_mode_miles_user": TS_MODE_MILES_USER_SQL, "ts_mode_miles_proportion": TS_MODE_MILES_PROPORTION_SQL,
+    "ts_mode_trips_proportion": TS_MODE_TRIPS_PROPORTION_SQL,
+    "ts_mode_trip_individual_variation": TS_MODE_TRIP_INDIVIDUAL_VARIATION_SQL,
+    "ts_mode_mile_individual_variation": TS_MODE_MILE_INDIVIDUAL_VARIATION_SQL})
+
+REFRESH_SURVEY_METRICS_SQL = _manifest({
+    "ntrips_total_survey": NTRIPS_TOTAL_SURVEY_SQL, "ntrips_under80_survey": NTRIPS_UNDER80_SURVEY_SQL,
+    "total_trip_length_land_survey": TOTAL_TRIP_LENGTH_LAND_SURVEY_SQL})
+
+REFRESH_ENERGY_IMPACT_SQL = f"""
+WITH m AS ({_manifest({"sketch_energy_impact_mode": SKETCH_ENERGY_IMPACT_MODE_SQL,
+                       "sketch_co2impact_mode": SKETCH_CO2IMPACT_MODE_SQL})}),
+u AS ({_VIEWS}{_FOOTPRINTS}
+  SELECT period, count(*) FILTER (WHERE actual_kwh IS NULL OR replaced_kwh IS NULL) AS unmatched_trips
+  FROM fpi, {_PERIODS} GROUP BY period)
+SELECT m.metric, m.period, m.rows, coalesce(u.unmatched_trips, 0) AS unmatched_trips
+FROM m LEFT JOIN u USING (period)"""
