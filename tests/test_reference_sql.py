@@ -119,6 +119,7 @@ PARTICIPATION = [
      R.REFRESH_MODE_SPECIFIC_TIMESERIES_SQL),
     ("refresh_survey_metrics", JB.refresh_survey_metrics, R.REFRESH_SURVEY_METRICS_SQL),
     ("refresh_energy_impact", JB.refresh_energy_impact, R.REFRESH_ENERGY_IMPACT_SQL),
+    ("program_participation_report", JB.program_participation_report, R.PROGRAM_PARTICIPATION_REPORT_SQL),
 ]
 
 

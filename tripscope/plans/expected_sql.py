@@ -820,3 +820,15 @@ u AS ({_VIEWS}{_FOOTPRINTS}
   FROM fpi, {_PERIODS} GROUP BY period)
 SELECT m.metric, m.period, m.rows, coalesce(u.unmatched_trips, 0) AS unmatched_trips
 FROM m LEFT JOIN u USING (period)"""
+
+PROGRAM_PARTICIPATION_REPORT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS part, count(*) AS rows FROM ({sql})" for name, sql in {
+        "labeling_rate_by_program": LABELING_RATE_BY_PROGRAM_SQL,
+        "labeling_rate_by_user": LABELING_RATE_BY_USER_SQL,
+        "labeling_rate_spread": LABELING_RATE_SPREAD_SQL,
+        "label_availability": LABEL_AVAILABILITY_SQL,
+        "os_versions": OS_VERSIONS_SQL,
+        "entry_survey_users": ENTRY_SURVEY_USERS_SQL,
+        "activity_span": ACTIVITY_SPAN_SQL}.items()]
+    # the sample holds 50 trips, or every participant trip when there are fewer
+    + ["SELECT 'sample_trips', least(50, count(*)) FROM (WITH " + _PTRIPS + "\nSELECT * FROM ptrips)"])
