@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripscope.plans import jobs, maintenance
@@ -26,7 +27,6 @@ def test_summary_store_second_run_changes_nothing(spark, sf0001):
 
 
 def test_month_arguments_come_together(spark, sf0001):
-    import pytest
     with pytest.raises(ValueError):
         maintenance.daily_summaries(spark, sf0001, year=2024)
 
@@ -52,13 +52,48 @@ def test_stream_resumes_and_counts_each_trip_once(spark, sf0001):
     assert total == trips.select("trip_id").distinct().count()
 
 
-def test_daily_refresh_resumes_finished_jobs(spark, sf0001):
+def test_daily_refresh_completes_a_stopped_run_and_else_starts_anew(spark, monkeypatch):
     from tripscope.config import Deployment
     _scratch_session(spark)
-    dep = Deployment(is_program=False, survey_labels=False)
-    first = sorted(tuple(r) for r in jobs.daily_refresh(spark, sf0001, dep, run_day="2030-01-01").collect())
-    # a rerun on the same day finds every job finished and returns the same manifest
-    again = sorted(tuple(r) for r in jobs.daily_refresh(spark, sf0001, dep, run_day="2030-01-01").collect())
-    assert first == again
-    assert {r[0] for r in first} == {"refresh_generic_metrics", "refresh_sensed_metrics",
-                                     "refresh_timeseries_metrics"}
+    ran, broken = [], set()
+
+    def stand_in(name):
+        def job(spark, data_dir, inputs=None, start=None, end=None, **params):
+            if name in broken:
+                raise RuntimeError("stopped")
+            ran.append((name, params.get("studied_mode")))
+            return spark.createDataFrame([(name, "all", len(ran))], "metric string, period string, rows bigint")
+        return job
+
+    names = ["refresh_generic_metrics", "refresh_sensed_metrics", "refresh_timeseries_metrics",
+             "refresh_mode_specific_metrics", "refresh_mode_specific_timeseries", "refresh_energy_impact"]
+    for name in names:
+        monkeypatch.setattr(jobs, name, stand_in(name))
+    run = lambda mode="e-bike": jobs.daily_refresh(
+        spark, "/nowhere", Deployment(is_program=True, survey_labels=False, studied_mode=mode), run_day="2030-01-01")
+    broken.add(names[2])
+    with pytest.raises(RuntimeError):
+        run()
+    broken.clear()
+    run()
+    assert [n for n, _ in ran] == names  # the first two jobs were not repeated
+    run()
+    assert len(ran) == 2 * len(names)  # a second run of the day recomputes
+    run("pilot")
+    assert len(ran) == 3 * len(names) and ran[-1][1] == "pilot"
+
+
+def test_published_reports_do_not_read_the_trips_for_their_periods(spark, sf0001):
+    _scratch_session(spark)
+    all_months = jobs.refresh_sensed_metrics(spark, sf0001)
+    some = jobs.refresh_sensed_metrics(spark, sf0001, start=(2024, 2), end=(2024, 3))
+    assert {r.period for r in some.collect()} == {"all", "2024-02", "2024-03"}
+    assert {r.period for r in all_months.collect()} > {"all", "2024-02", "2024-03"}
+    condition = spark.range(0).selectExpr("'' AS period").filter(jobs._listed((2024, 2), None))
+    assert "trips" not in condition._jdf.queryExecution().toString()
+
+
+def test_a_reset_stops_at_unexplained_edits(spark, sf0001):
+    _scratch_session(spark)
+    with pytest.raises(maintenance.LateInputViolation):
+        maintenance.reset_snapshot_to_ts(spark, sf0001)

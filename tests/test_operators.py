@@ -169,7 +169,6 @@ def test_quantile_and_cutoff(spark):
 
 def test_quantile_refines_large_groups(spark, monkeypatch):
     import random
-    monkeypatch.setattr(Q, "EXACT_SORT_ROWS", 10)
     monkeypatch.setattr(Q, "BUCKETS", 4)
     rnd = random.Random(7)
     xs = [round(rnd.expovariate(1 / 5000), 3) for _ in range(3000)] + [42.0] * 1000

@@ -93,3 +93,25 @@ def test_per_survey_options(spark):
     rows = P.participant_trip_rows(trips, B.participants(spark))
     got = [r.answer_text for r in SV.survey_answers(rows, forms, per_survey_options=True).collect()]
     assert got == ["Lower price"]
+
+
+def test_answers_keep_their_type_at_any_depth(spark):
+    deep = {"depth": "found"}
+    for i in range(12):
+        deep = {f"g{i}": deep}
+    # made-up answers that look like JSON containers or numbers
+    trips = B.trips(spark, [{"trip_id": "a", "user_input": {"trip_user_input": _response("TripSurvey", {
+        "x": "[none]", "y": "{x} note", "z": "[1,2]", "list": [1, 2.5], "yes": True, "no": None, **deep})}}])
+    rows = P.participant_trip_rows(trips, B.participants(spark))
+    leaves = SV.flatten_answers(SV.survey_responses_raw(rows))
+    assert sorted((r.name, r.value) for r in leaves.collect()) == [
+        ("depth", "found"), ("list", "1"), ("list", "2.5"), ("x", "[none]"), ("y", "{x} note"), ("yes", "true"),
+        ("z", "[1,2]")]
+
+
+def test_only_numbers_have_an_integer_form(spark):
+    columns = "trip_id string, user_id string, year int, month int, survey_name string, question string, answer string"
+    answers = spark.createDataFrame([("t", "u", 2024, 1, "S", a, a) for a in ("4d", "4.0", "NaN", "5e0")], columns)
+    options = spark.createDataFrame([("4", "four", 0), ("5", "five", 1), ("0", "zero", 2)], "code string, text string, position int")
+    got = {r.answer: r.answer_text for r in SV.translate_answers(answers, options).collect()}
+    assert got == {"4d": "4d", "4.0": "four", "NaN": "NaN", "5e0": "five"}

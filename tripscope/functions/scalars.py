@@ -49,7 +49,8 @@ def period_of(year: str | Column = "year", month: str | Column = "month") -> Col
 
 
 def local_date(year="year", month="month", day="day") -> Column:
-    return F.make_date(col_(year), col_(month), col_(day))
+    """The calendar date, NULL for one that does not exist (30 February)."""
+    return F.format_string("%04d-%02d-%02d", col_(year), col_(month), col_(day)).try_cast("date")
 
 
 def weekday_name(index: str | Column) -> Column:
@@ -70,7 +71,7 @@ def canonical_uuid(text: str | Column) -> Column:
     hyphenated = F.concat_ws(
         "-", F.substring(t, 1, 8), F.substring(t, 9, 4), F.substring(t, 13, 4),
         F.substring(t, 17, 4), F.substring(t, 21, 12))
-    return F.when(t.rlike("^[0-9a-f]{32}$"), hyphenated)
+    return F.when(t.rlike("^[0-9a-f]{32}$") & (F.length(t) == 32), hyphenated)
 
 
 def map_value(m: str | Column, key: str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import kg_to_lb, round_even
-from tripscope.operators.joins import bounded_broadcast
 from tripscope.operators.periods import period_sums
 
 FOOTPRINT_COLUMNS = ["trip_id", "user_id", "mode_confirm", "replaced_mode", "actual_kwh", "replaced_kwh",
@@ -23,12 +22,12 @@ def trip_footprints(labeled: DataFrame, intensities: DataFrame) -> DataFrame:
     converted before subtracting.
     """
     factors = intensities.dropDuplicates(["mode"])
-    act = bounded_broadcast(factors.select(F.col("mode").alias("_a_mode"),
+    act = factors.select(F.col("mode").alias("_a_mode"),
                                            F.col("kwh_per_km").alias("_a_kwh"),
-                                           F.col("kg_co2_per_km").alias("_a_co2")))
-    rep = bounded_broadcast(factors.select(F.col("mode").alias("_r_mode"),
+                                           F.col("kg_co2_per_km").alias("_a_co2"))
+    rep = factors.select(F.col("mode").alias("_r_mode"),
                                            F.col("kwh_per_km").alias("_r_kwh"),
-                                           F.col("kg_co2_per_km").alias("_r_co2")))
+                                           F.col("kg_co2_per_km").alias("_r_co2"))
     km = F.col("distance") / F.lit(1000.0)
     out = (labeled.join(act, F.col("mode_confirm") == F.col("_a_mode"), "left")
            .join(rep, F.col("replaced_mode") == F.col("_r_mode"), "left")

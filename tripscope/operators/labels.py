@@ -47,11 +47,10 @@ def attach_label_info(df: DataFrame, dimension: DataFrame, column: str, kind: st
     dimension (see ``label_dimension``) for values of ``kind``.  Replaced
     modes take their base mode from the MODE rows.  The dimension is a label
     menu, broadcast after a size check."""
-    from tripscope.operators.joins import bounded_broadcast
     base = "replaced_base_mode" if kind == "REPLACED_MODE" else "base_mode"
-    dim = bounded_broadcast(dimension.filter(F.col("kind") == kind).select(
+    dim = dimension.filter(F.col("kind") == kind).select(
         F.col("value").alias("_lv"), F.col(base).alias(f"{column}_base_mode"),
-        F.col("display").alias(f"{column}_display")))
+        F.col("display").alias(f"{column}_display"))
     return df.join(dim, F.col(column) == F.col("_lv"), "left").drop("_lv")
 
 

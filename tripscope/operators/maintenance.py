@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tripscope.config import LABEL_KEYS
 from tripscope.functions.scalars import local_date, map_value, non_empty
-from tripscope.operators.joins import bounded_broadcast
 
 MANUAL_KEYS = tuple(f"manual/{k}" for k in LABEL_KEYS)
 MATCH_STAGE = "USER_INPUT_MATCH_INCOMING"
@@ -31,8 +30,8 @@ def daily_summaries(trips: DataFrame, intensities: DataFrame, year: Column | int
     of one month and value of ``field`` ('unlabeled' when missing), as long
     rows.  All trips count once each, testers and unregistered users
     included."""
-    factors = bounded_broadcast(intensities.dropDuplicates(["mode"]).select(
-        F.col("mode").alias("_fv"), "kg_co2_per_km"))
+    factors = intensities.dropDuplicates(["mode"]).select(
+        F.col("mode").alias("_fv"), "kg_co2_per_km")
     value = F.coalesce(map_value("user_input", field), F.lit("unlabeled"))
     rows = (trips.filter((F.col("year") == year) & (F.col("month") == month))
             .dropDuplicates(["trip_id"])

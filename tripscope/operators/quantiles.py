@@ -10,12 +10,11 @@ refinement (a distributed selection):
    buckets and count rows per bucket (a small aggregate, computed map-side);
 3. keep the bucket that holds the wanted rank, narrow the range to that
    bucket's own min and max, and repeat until the range holds one distinct
-   value or few enough rows to sort exactly.
+   value.
 
 Each pass is one scan of a narrow (period, distance) table persisted for the
 passes (recomputed from its lineage if an executor is lost); the per-pass
-state is one row per period and target rank, and a range of at most
-``EXACT_SORT_ROWS`` values is sorted in one task.  The answer is exact: interpolation uses the same
+state is one row per period and target rank.  The answer is exact: interpolation uses the same
 lower + (upper - lower) * fraction form as DuckDB's ``quantile_cont``.
 """
 
@@ -28,11 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import round_even, to_miles
-from tripscope.operators.joins import BROADCAST_MAX_ROWS
 from tripscope.operators.periods import explode_periods
 
 BUCKETS = 1 << 14
-EXACT_SORT_ROWS = 1_000_000
 MAX_PASSES = 80
 
 
@@ -42,13 +39,6 @@ def period_values(df: DataFrame, value: str = "distance") -> DataFrame:
             .select("period", F.col(value).alias("x")))
 
 
-def _small_table(spark, rows: list[tuple], schema: str) -> DataFrame:
-    """A table of per-period selection state (at most two rows per period),
-    broadcast when its known size is within the broadcast bound."""
-    df = spark.createDataFrame(rows, schema)
-    return F.broadcast(df) if len(rows) <= BROADCAST_MAX_ROWS else df
-
-
 def _select_ranks(values: DataFrame, state: list[tuple]) -> dict[tuple[str, int], float]:
     """Exact value at 0-based rank ``k`` for each (period, k, r, lo, hi, c)
     of ``state`` (``r`` is the rank inside [lo, hi], which holds ``c``
@@ -66,26 +56,12 @@ def _select_ranks(values: DataFrame, state: list[tuple]) -> dict[tuple[str, int]
                 open_rows.append((period, k, rank, lo, hi, c))
         if not open_rows:
             return done
-        cur = _small_table(spark, open_rows, schema)
+        cur = spark.createDataFrame(open_rows, schema)
         within = (values.join(cur, "period")
                   .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))))
-        small = [r for r in open_rows if r[5] <= EXACT_SORT_ROWS]
-        large = [r for r in open_rows if r[5] > EXACT_SORT_ROWS]
-        if small:
-            # few values left in range: sort them in one bounded task per target
-            keys = _small_table(spark, [(r[0], r[1]) for r in small], "period string, k bigint")
-            picked = (within.join(keys, ["period", "k"])
-                      .groupBy("period", "k", "r")
-                      .agg(F.sort_array(F.collect_list("x")).alias("xs"))
-                      .select("period", "k", F.element_at("xs", (F.col("r") + 1).cast("int")).alias("v")))
-            done.update({(r.period, r.k): r.v for r in picked.collect()})
-        if not large:
-            return done
-        keys = _small_table(spark, [(r[0], r[1]) for r in large], "period string, k bigint")
         frac = (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))
         bucket = F.least(F.floor(frac * F.lit(BUCKETS)), F.lit(BUCKETS - 1))
-        hist = (within.join(keys, ["period", "k"])
-                .groupBy("period", "k", "r", bucket.alias("b"))
+        hist = (within.groupBy("period", "k", "r", bucket.alias("b"))
                 .agg(F.count("*").alias("n"), F.min("x").alias("blo"), F.max("x").alias("bhi")))
         w = Window.partitionBy("period", "k").orderBy("b")
         before = F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -170,8 +146,6 @@ def approx_quantile(sensed: DataFrame, q: float = 0.8, accuracy: int = 10_000) -
 
 def filter_by_period_cutoff(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Keep rows (with a ``period`` column) whose distance is at most the
-    period's ``cutoff_m``; rows with no distance are dropped.  The cutoff
-    table has one row per report period, so it is broadcast."""
-    cut = F.broadcast(cutoffs.select("period", "cutoff_m"))
-    return (rows.join(cut, "period")
+    period's ``cutoff_m``; rows with no distance are dropped."""
+    return (rows.join(cutoffs.select("period", "cutoff_m"), "period")
             .filter(F.col("distance") <= F.col("cutoff_m")).drop("cutoff_m"))

@@ -42,7 +42,7 @@ def share_rows(totals: DataFrame, group_cols: Sequence[str], other: Column) -> D
     w = Window.partitionBy(*group_cols)
     pct = round_even(F.try_divide(F.col("value") * F.lit(100.0), F.sum("value").over(w)), 1)
     p = totals.withColumn("percent", pct).withColumn("_other", other)
-    small = F.col("percent") <= F.lit(FOLD_PERCENT)
+    small = F.coalesce(F.col("percent") <= F.lit(FOLD_PERCENT), F.lit(False))  # no percent of a total of 0
     is_other = F.col("label") == F.col("_other")
     vtype = totals.schema["value"].dataType
     zero = F.lit(0).cast(vtype)

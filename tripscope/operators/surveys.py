@@ -3,12 +3,13 @@ flattened answers, and answer distributions.
 
 The forms are a handful of XML documents; they are parsed inside Spark tasks
 with the standard library's ElementTree (``mapInPandas``), one form per row.
-The responses, which grow with the trips, are handled with built-in JSON
-functions only.
+The responses, which grow with the trips, are flattened by one Arrow batch
+function and otherwise handled with built-in functions.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
@@ -19,14 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import map_value, period_of
-from tripscope.operators.joins import bounded_broadcast
 
 # The form parser runs in Python tasks; ship this module's functions by value
 # so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROFILE_SURVEY = "UserProfileSurvey"
-MAX_DEPTH = 8
+# A decimal number; a cast alone would also read '4d' or 'NaN' as one.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 _NODES_SCHEMA = ("survey_name string, ordinal int, node_kind string, idx int, "
                  "name string, text string")
@@ -117,7 +118,7 @@ def survey_options(survey_forms: DataFrame, per_survey: bool = False) -> DataFra
 def survey_responses_raw(participant_rows: DataFrame, dedup: bool = False,
                          users: DataFrame | None = None) -> DataFrame:
     """Participant trips whose survey input parses as JSON, with the survey
-    name and the text of the response (the first root under jsonDocResponse).
+    name and the JSON text of the response.
     With ``dedup`` repeated trip rows are dropped here, after the survey text
     is taken out of the trip, so the rest of the trip is not shuffled; with
     ``users`` the trips are restricted to those users at that point too."""
@@ -128,54 +129,47 @@ def survey_responses_raw(participant_rows: DataFrame, dedup: bool = False,
         df = df.join(users.select("user_id"), "user_id")
     if dedup:
         df = df.dropDuplicates(["trip_id"])
-    roots = F.from_json(F.get_json_object("_t", "$.data.jsonDocResponse"), "map<string,string>")
     return df.select("trip_id", "user_id", "year", "month",
                      F.get_json_object("_t", "$.data.name").alias("survey_name"),
-                     F.try_element_at(F.map_values(roots), F.lit(1)).alias("_root"))
+                     F.get_json_object("_t", "$.data.jsonDocResponse").alias("_roots"))
 
 
-def _is_object(c: Column) -> Column:
-    return F.ltrim(c).startswith("{")
+def _leaves(documents: pd.Series) -> pd.Series:
+    """The non-null scalars below the first root of each response, at any depth."""
+    def text(v) -> str:
+        return ("true" if v else "false") if isinstance(v, bool) else v
 
+    def leaves(document: str | None) -> list[dict]:
+        roots = json.loads(document, parse_int=str, parse_float=str) if document else None
+        if not isinstance(roots, dict) or not roots:
+            return []
+        found, left = [], [([], None, next(iter(roots.values())))]
+        while left:
+            path, name, v = left.pop()
+            if isinstance(v, dict):
+                left += [(path + [i], k, x) for i, (k, x) in enumerate(v.items())]
+            elif isinstance(v, list):
+                left += [(path + [i], name, x) for i, x in enumerate(v)]
+            elif v is not None:
+                found.append({"path": path, "name": name, "value": text(v)})
+        return found
 
-def _is_array(c: Column) -> Column:
-    return F.ltrim(c).startswith("[")
+    return documents.map(leaves)
 
 
 def flatten_answers(responses: DataFrame) -> DataFrame:
     """One row per non-null scalar leaf of each response: its name (last path
     segment), its value and its position path (document order).
 
-    Each level replaces a container by its children in one ``explode``
-    (``from_json`` into a map keeps nested values as JSON text, in document
-    order); leaves pass through unchanged.  Arrays give their elements the
-    array's name.  Nesting deeper than ``MAX_DEPTH`` is not expanded.
+    What is a container is decided by the JSON, not by how a text looks: an answer
+    such as ``[none]`` stays one answer.  Arrays give their elements the array's
+    name.  Groups may nest to any depth, which built-in functions cannot follow;
+    one Arrow batch function walks them.
     """
     base = ["trip_id", "user_id", "year", "month", "survey_name"]
-    node = "struct<path: array<int>, name: string, v: string, done: boolean>"
-
-    def child(path, name, v, done) -> Column:
-        return F.struct(path.alias("path"), name.alias("name"), v.alias("v"), F.lit(done).alias("done"))
-
-    frontier = responses.select(*base, F.struct(
-        F.array().cast("array<int>").alias("path"), F.lit(None).cast("string").alias("name"),
-        F.col("_root").alias("v"), F.lit(False).alias("done")).alias("n"))
-    for _ in range(MAX_DEPTH):
-        n = F.col("n")
-        kids_obj = F.transform(
-            F.map_entries(F.from_json(n["v"], "map<string,string>")),
-            lambda e, i: child(F.concat(n["path"], F.array(i)), e["key"], e["value"], False))
-        kids_arr = F.transform(
-            F.from_json(n["v"], "array<string>"),
-            lambda e, i: child(F.concat(n["path"], F.array(i)), n["name"], e, False))
-        items = (F.when(n["done"], F.array(n))
-                 .when(n["v"].isNull(), F.array().cast(f"array<{node}>"))
-                 .when(_is_object(n["v"]), kids_obj)
-                 .when(_is_array(n["v"]), kids_arr)
-                 .otherwise(F.array(child(n["path"], n["name"], n["v"], True))))
-        frontier = frontier.select(*base, F.explode(items).alias("n"))
-    return (frontier.filter(F.col("n.done"))
-            .select(*base, "n.path", "n.name", F.col("n.v").alias("value")))
+    leaves = F.pandas_udf(_leaves, "array<struct<path: array<int>, name: string, value: string>>")
+    return (responses.select(*base, F.explode(leaves("_roots")).alias("n"))
+            .select(*base, "n.path", "n.name", "n.value"))
 
 
 def merge_answers(leaves: DataFrame) -> DataFrame:
@@ -195,12 +189,12 @@ def translate_answers(answers: DataFrame, options: DataFrame) -> DataFrame:
     keys = ["survey_name"] if per_survey else []
     cols = answers.columns
     toks = answers.select(*cols, F.posexplode(F.split("answer", " ", -1)).alias("i", "tok"))
-    as_int = F.col("tok").try_cast("double").try_cast("bigint").cast("string")
+    as_int = F.when(F.col("tok").rlike(NUMBER), F.col("tok").try_cast("double").try_cast("bigint").cast("string"))
     opts = options.select(*keys, "code", "text")
-    by_int = bounded_broadcast(opts.select(*[F.col(k).alias("_is") for k in keys],
-                                           F.col("code").alias("_ic"), F.col("text").alias("_it")))
-    by_raw = bounded_broadcast(opts.select(*[F.col(k).alias("_rs") for k in keys],
-                                           F.col("code").alias("_rc"), F.col("text").alias("_rt")))
+    by_int = opts.select(*[F.col(k).alias("_is") for k in keys],
+                                           F.col("code").alias("_ic"), F.col("text").alias("_it"))
+    by_raw = opts.select(*[F.col(k).alias("_rs") for k in keys],
+                                           F.col("code").alias("_rc"), F.col("text").alias("_rt"))
     on_int = F.col("_int") == F.col("_ic")
     on_raw = F.col("tok") == F.col("_rc")
     if per_survey:
@@ -249,7 +243,7 @@ def answer_distribution(answers: DataFrame, responses: DataFrame, questions: Dat
     if keep_combinations:
         a = a.withColumn("label", F.col("answer_text"))
     else:
-        known = bounded_broadcast(texts.select(*keys, F.col("label").alias("answer_text")))
+        known = texts.select(*keys, F.col("label").alias("answer_text"))
         a = a.join(known, [*keys, "answer_text"], "left_semi").withColumn("label", F.col("answer_text"))
     totals = period_sums(a, ["survey_name", "question", "label"], {"value": F.count("*")})
     shares = share_rows(totals, ["period", "survey_name", "question"], F.lit("other"))

@@ -31,7 +31,7 @@ WINDOW_ROWS = 7
 
 
 def with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("date", local_date())
+    return df.withColumn("date", local_date()).filter("date IS NOT NULL")  # no day for 30 February
 
 
 def grid_dates(rows: DataFrame, calendar: bool = False) -> DataFrame:

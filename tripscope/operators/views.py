@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripscope.config import SENSED_MODES
 from tripscope.functions.scalars import map_value, non_empty, to_miles
-from tripscope.operators.joins import bounded_broadcast
 
 BASE_COLUMNS = ["trip_id", "user_id", "program", "year", "month", "day", "weekday", "distance"]
 
@@ -52,9 +51,9 @@ def bucket_labels(df: DataFrame, label_options: DataFrame, base_mode: Column | N
     missing one.  ``base_mode`` (a boolean column) restricts it to some rows.
     The menus are tiny and broadcast after a size check.
     """
-    modes = bounded_broadcast(_menu(label_options, "MODE", "_m", True))
-    purposes = bounded_broadcast(_menu(label_options, "PURPOSE", "_p", False))
-    replaced = bounded_broadcast(_menu(label_options, "REPLACED_MODE", "_r", False))
+    modes = _menu(label_options, "MODE", "_m", True)
+    purposes = _menu(label_options, "PURPOSE", "_p", False)
+    replaced = _menu(label_options, "REPLACED_MODE", "_r", False)
     out = (df.join(modes, F.col("mode_confirm") == F.col("_m_v"), "left")
              .join(purposes, F.col("purpose_confirm") == F.col("_p_v"), "left")
              .join(replaced, F.col("replaced_mode") == F.col("_r_v"), "left"))

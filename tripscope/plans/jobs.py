@@ -17,21 +17,21 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import Deployment
 from tripscope.functions.scalars import map_value
 from tripscope.operators import footprint as FP
 from tripscope.operators import surveys as SV
-from tripscope.operators.periods import explode_periods, report_months
+from tripscope.operators.periods import ALL, explode_periods
 from tripscope.plans import participation as PP
 from tripscope.plans import shares as SH
 from tripscope.plans import timeseries as TS
 from tripscope.plans import views as VW
 from tripscope.plans.context import Inputs
 from tripscope.session import output_root
-from tripscope.sources.store import VersionedTable, data_key, publish
+from tripscope.sources.store import VersionedTable, data_key, list_dirs, publish
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,16 @@ def published_root(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark)}/published/{data_key(data_dir)}"
 
 
-def _periods(inp: Inputs, start, end) -> DataFrame:
-    return report_months(inp.tables.trips, start, end).select("period")
+def _listed(start, end) -> Column:
+    """Whether ``period`` is 'all' or a month from start to end, (year, month) each or
+    None.  Reports hold only months with trips, so no trip needs to be read for it."""
+    text = lambda ym: F.lit("%04d-%02d" % tuple(ym))
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (F.col("period") >= text(start))
+    if end is not None:
+        inside = inside & (F.col("period") <= text(end))
+    return (F.col("period") == ALL) | inside
 
 
 def _parallelism(spark: SparkSession) -> int:
@@ -123,13 +131,12 @@ def publish_reports(spark: SparkSession, data_dir: str, reports: dict[str, Repor
     overlap on the cluster instead of running one after another.
     """
     root = published_root(spark, data_dir)
-    periods = _periods(inp, start, end)
     if inp.materialize:
         inp.resolved  # materialise the shared views once, before the threads start
 
     def one(item: tuple[str, Report]) -> DataFrame:
         metric, fn = item
-        df = fn(spark, data_dir, inputs=inp, **params).join(periods, "period", "left_semi")
+        df = fn(spark, data_dir, inputs=inp, **params).filter(_listed(start, end))
         path = publish(df, f"{root}/{metric}", ["period"])
         counts = (spark.read.parquet(path)
                   .groupBy("period").agg(F.count("*").alias("rows"))
@@ -240,8 +247,7 @@ def refresh_survey_responses(spark: SparkSession, data_dir: str, inputs: Inputs
             f"{root}/survey_answers", ["period"])
     publish(skipped, f"{root}/survey_skipped_responses", [])
     dist = SV.answer_distribution(answers, responses, SV.survey_questions(forms), SV.survey_options(forms))
-    periods = _periods(inp, start, end)
-    dist = dist.join(periods, "period", "left_semi")
+    dist = dist.filter(_listed(start, end))
     written = spark.read.parquet(publish(dist, f"{root}/survey_responses", ["survey_name", "period"]))
     return (written.groupBy("survey_name", "period")
             .agg(F.count("*").alias("rows"), F.max("responses").alias("responses")))
@@ -252,6 +258,18 @@ def _labels_by_survey(inp: Inputs) -> bool:
     return inp.tables.trips.filter(map_value("user_input", "trip_user_input").isNotNull()).limit(1).count() > 0
 
 
+COMPLETE = "complete"
+
+
+def _open_run(spark: SparkSession, root: str) -> str:
+    """The folder of the last run under ``root`` if it has not completed, else a new one."""
+    runs = [d for d in list_dirs(spark, root) if d.startswith("run-")]
+    last = f"{root}/{runs[-1]}" if runs else None
+    if last and VersionedTable(spark, f"{last}/{COMPLETE}").current_path() is None:
+        return last
+    return f"{root}/run-{len(runs) + 1:06d}"
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, deployment: Deployment | None = None,
                   survey_labels: bool | None = None, start=None, end=None,
                   run_day: str | None = None) -> DataFrame:
@@ -259,8 +277,9 @@ def daily_refresh(spark: SparkSession, data_dir: str, deployment: Deployment | N
 
     Survey jobs run only for survey-labelled deployments (detected from the
     trips unless ``survey_labels`` is given) and studied-mode jobs only for
-    programs.  Each finished job's manifest is stored under the run's day, so
-    a rerun after a stop skips finished jobs and completes the rest.
+    programs.  Each finished job's manifest is stored with the run, so a rerun on the
+    same day and with the same settings completes a run that stopped.  After a
+    complete run, or with other settings, everything is computed anew.
     """
     dep = deployment or Deployment()
     inp = Inputs(spark, data_dir, dep, materialize=True)
@@ -285,7 +304,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, deployment: Deployment | N
             *a, beacon_only=dep.beacon_only, **k)
         jobs["refresh_survey_responses"] = refresh_survey_responses
     day = run_day or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
-    progress = f"{published_root(spark, data_dir)}/_runs/{day}"
+    settings = data_key(repr((dep, survey_labels, start, end)))
+    progress = _open_run(spark, f"{published_root(spark, data_dir)}/_runs/{day}/{settings}")
     out = None
     for job, fn in jobs.items():
         done = VersionedTable(spark, f"{progress}/{job}")
@@ -298,6 +318,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, deployment: Deployment | N
             log.info("%s already finished for %s", job, day)
         part = done.read().select(F.lit(job).alias("job"), "metric", "period", "rows")
         out = part if out is None else out.unionByName(part)
+    VersionedTable(spark, f"{progress}/{COMPLETE}").write(spark.range(1))
     return out
 
 

@@ -101,9 +101,13 @@ def rollback_labels(spark: SparkSession, data_dir: str, cutoff: float | None = N
 
 
 def rollback_plan(spark: SparkSession, data_dir: str, cutoff: float | None = None) -> DataFrame:
-    """Per user: label edits after the cutoff and the last pipeline runs."""
+    """Per user: label edits after the cutoff and the last pipeline runs.  The rows
+    that each table loses are logged."""
     t = Tables(spark, data_dir)
-    return MT.rollback_plan(t.participants, t.manual_inputs, t.processing_state, _cutoff(t, cutoff))
+    c = _cutoff(t, cutoff)
+    for r in _rows_to_remove(t, c).collect():
+        log.info("the rollback removes %d rows of %s", r["rows"], r["source_table"])
+    return MT.rollback_plan(t.participants, t.manual_inputs, t.processing_state, c)
 
 
 def _rows_to_remove(t: Tables, c: Column) -> DataFrame:
@@ -158,7 +162,7 @@ class LateInputViolation(RuntimeError):
 
 
 def reset_snapshot_to_ts(spark: SparkSession, data_dir: str, cutoff: str | None = None,
-                         proceed: bool = True, dest: str | None = None) -> DataFrame:
+                         proceed: bool = False, dest: str | None = None) -> DataFrame:
     """Roll the data set back to ``cutoff`` (ISO time with offset; default:
     30 days before the latest trip write).
 
@@ -195,6 +199,12 @@ def reset_snapshot_to_ts(spark: SparkSession, data_dir: str, cutoff: str | None
     return spark.read.parquet(f"{dest}/trips").select("trip_id", "user_id", "write_ts", "start_ts", "user_input")
 
 
+def reset_reviewed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reset for a data set whose late label edits have been reviewed: edits that
+    the processing state does not explain are logged and do not stop it."""
+    return reset_snapshot_to_ts(spark, data_dir, proceed=True)
+
+
 def labels_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label in force per user, trip start and key, computed in one batch
     (the streaming job keeps the same table current)."""

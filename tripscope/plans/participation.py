@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import local_date, round_even, to_miles
 from tripscope.operators import participation as PA
-from tripscope.operators.joins import bounded_broadcast
 from tripscope.operators.participants import registered_participants as _registered
 from tripscope.operators.periods import explode_periods, report_months, with_month
 from tripscope.plans.context import Inputs
@@ -106,8 +105,8 @@ def user_month_summary(spark: SparkSession, data_dir: str, inputs: Inputs | None
     """Per user and month: trips, labeled trips, miles, active days, and the
     energy and CO2 of the labeled trips (one pass over participant trips)."""
     inp = inputs or Inputs(spark, data_dir)
-    factors = bounded_broadcast(inp.tables.intensities.dropDuplicates(["mode"]).select(
-        F.col("mode").alias("_mode"), "kwh_per_km", "kg_co2_per_km"))
+    factors = inp.tables.intensities.dropDuplicates(["mode"]).select(
+        F.col("mode").alias("_mode"), "kwh_per_km", "kg_co2_per_km")
     rows = (inp.trip_facts.withColumn("_mode", F.when(F.col("labeled_clean"), F.col("raw_mode")))
             .join(factors, "_mode", "left"))
     km = F.col("distance") / F.lit(1000.0)

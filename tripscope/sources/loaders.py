@@ -73,8 +73,10 @@ def entry_checks() -> Column:
 
 def validate_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid entries once per _id with typed fields, invalid rows with ``reason``)."""
+    ts = F.try_variant_get(F.try_parse_json("data"), "$.ts", "variant")
+    numeric = F.schema_of_variant(ts).rlike("^(BIGINT|FLOAT|DOUBLE|DECIMAL)")
     typed = (entries
-             .withColumn("data_ts", F.from_json("data", "struct<ts: double>")["ts"])
+             .withColumn("data_ts", F.when(numeric, F.from_json("data", "struct<ts: double>")["ts"]))
              .withColumn("reason", entry_checks()))
     valid = (typed.filter(F.col("reason").isNull()).dropDuplicates(["_id"])
              .select("_id", "user_id", F.col("metadata.key").alias("key"),
