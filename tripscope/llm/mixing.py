@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm.columns import words
@@ -67,8 +67,8 @@ def schedule(plan: DataFrame, slots: int) -> DataFrame:
     ranked = _ranked(named)
     late = plan.join(counts, plan["source"].eqNullSafe(counts["source"]), "left") \
         .select(plan["source"], "blocks", F.coalesce("have", F.lit(0)).alias("have")).filter("have < blocks") \
-        .select("source", F.explode(F.sequence("have", F.col("blocks") - 1)).alias("rank")) \
-        .withColumn("slot", F.col("rank") + slots)
+        .select("source", "have", F.explode(F.sequence("have", F.col("blocks") - 1)).alias("rank")) \
+        .select("source", "rank", (F.col("rank") - F.col("have") + slots).alias("slot"))
     kept = ranked.join(F.broadcast(plan.select(F.struct("source").alias("s"), "blocks")),
                        F.struct("source") == F.col("s")).filter("rank < blocks").select("source", "rank", "slot")
     return kept.unionByName(late)
@@ -76,7 +76,6 @@ def schedule(plan: DataFrame, slots: int) -> DataFrame:
 
 def _ranked(named: DataFrame) -> DataFrame:
     """The rank of each slot among the slots of its source, chunk by chunk."""
-    from pyspark.sql import Window
     chunks = named.groupBy("source", "chunk").agg(F.count("slot").alias("n"))
     before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(F.struct("source", "chunk").alias("key"),
