@@ -169,7 +169,7 @@ def test_quantile_and_cutoff(spark):
 
 def test_quantile_refines_large_groups(spark, monkeypatch):
     import random
-    monkeypatch.setattr(Q, "BUCKETS", 4)
+    monkeypatch.setattr(Q, "ACCURACY", 100)
     rnd = random.Random(7)
     xs = [round(rnd.expovariate(1 / 5000), 3) for _ in range(3000)] + [42.0] * 1000
     df = spark.createDataFrame([(2024, 1 + i % 3, x) for i, x in enumerate(xs)],

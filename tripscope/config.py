@@ -28,6 +28,8 @@ class Deployment:
     survey_labels: trips are labelled through a per-trip survey (None: detect
         it from the trips).
     is_program: a program (as opposed to a study); studied-mode reports need one.
+    metric_units: report kilometres and kilograms in place of miles and pounds,
+        in the same columns.
     """
 
     studied_mode: str = "e-bike"
@@ -35,3 +37,4 @@ class Deployment:
     beacon_only: bool = False
     survey_labels: bool | None = None
     is_program: bool = True
+    metric_units: bool = False

@@ -12,11 +12,10 @@ FOOTPRINT_COLUMNS = ["trip_id", "user_id", "mode_confirm", "replaced_mode", "act
                      "actual_co2_lb", "replaced_co2_lb", "energy_impact", "co2_impact_lb"]
 
 
-def trip_footprints(labeled: DataFrame, intensities: DataFrame) -> DataFrame:
-    """Add kWh and CO2 (pounds) for the actual and the replaced mode.
+def trip_footprints(labeled: DataFrame, intensities: DataFrame, kilograms: bool = False) -> DataFrame:
+    """Add kWh and CO2 (pounds, or ``kilograms``) for the actual and the replaced mode.
 
-    The factor table is joined twice by exact mode value (a broadcast after a
-    size check).  Each side is NULL on its own when its mode is missing or has
+    The factor table is joined twice by exact mode value .  Each side is NULL on its own when its mode is missing or has
     no factor row, or the distance is unknown.  Impacts (replaced minus
     actual) are rounded half-to-even to 3 places per trip; pounds are
     converted before subtracting.
@@ -29,12 +28,13 @@ def trip_footprints(labeled: DataFrame, intensities: DataFrame) -> DataFrame:
                                            F.col("kwh_per_km").alias("_r_kwh"),
                                            F.col("kg_co2_per_km").alias("_r_co2"))
     km = F.col("distance") / F.lit(1000.0)
+    weight = (lambda kg: kg) if kilograms else kg_to_lb
     out = (labeled.join(act, F.col("mode_confirm") == F.col("_a_mode"), "left")
            .join(rep, F.col("replaced_mode") == F.col("_r_mode"), "left")
            .withColumn("actual_kwh", km * F.col("_a_kwh"))
            .withColumn("replaced_kwh", km * F.col("_r_kwh"))
-           .withColumn("actual_co2_lb", kg_to_lb(km * F.col("_a_co2")))
-           .withColumn("replaced_co2_lb", kg_to_lb(km * F.col("_r_co2")))
+           .withColumn("actual_co2_lb", weight(km * F.col("_a_co2")))
+           .withColumn("replaced_co2_lb", weight(km * F.col("_r_co2")))
            .withColumn("energy_impact", round_even(F.col("replaced_kwh") - F.col("actual_kwh"), 3))
            .withColumn("co2_impact_lb", round_even(F.col("replaced_co2_lb") - F.col("actual_co2_lb"), 3)))
     return out.drop("_a_mode", "_a_kwh", "_a_co2", "_r_mode", "_r_kwh", "_r_co2")

@@ -136,6 +136,32 @@ def apply_rollback(trips: DataFrame, rolled: DataFrame) -> DataFrame:
                         .otherwise(F.col("user_input"))).drop("_ui"))
 
 
+def restore_labels(trips: DataFrame, manual_inputs: DataFrame, as_of: Column | float) -> DataFrame:
+    """Trips written at or before ``as_of``, each once, with the labels that they had
+    then, and ``changed_keys``.
+
+    Per label key, the latest edit up to that time counts; a key with later edits only
+    is removed, and one without edits keeps its stored label.
+    """
+    known = F.when(F.col("write_ts") <= as_of, F.struct("write_ts", "input_id", "label"))
+    edits = manual_inputs.filter(F.col("key").isin(*MANUAL_KEYS)) \
+        .groupBy("user_id", "start_ts", F.regexp_replace("key", "^manual/", "").alias("key")) \
+        .agg(F.max(known).alias("last")) \
+        .groupBy("user_id", "start_ts") \
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "last"))).alias("_edits"))  # three keys at most
+    empty = F.create_map().cast("map<string,string>")
+    old, edited = F.coalesce("user_input", empty), F.coalesce("_edits", F.create_map().cast(
+        "map<string,struct<write_ts:double,input_id:string,label:string>>"))
+    kept = F.map_filter(old, lambda k, v: ~F.map_contains_key(edited, k))
+    found = F.transform_values(F.map_filter(edited, lambda k, v: v.isNotNull()), lambda k, v: v["label"])
+    changed = F.filter(F.map_keys(edited), lambda k: ~F.try_element_at(old, k).eqNullSafe(
+        F.try_element_at(edited, k)["label"]))
+    return trips.filter(F.col("write_ts") <= as_of).dropDuplicates(["trip_id"]) \
+        .join(edits, ["user_id", "start_ts"], "left") \
+        .withColumn("changed_keys", F.array_sort(changed)) \
+        .withColumn("user_input", F.map_concat(kept, found)).select(*trips.columns, "changed_keys")
+
+
 def _stage(state: DataFrame, stage: str, prefix: str) -> DataFrame:
     return (state.filter(F.col("stage") == stage).dropDuplicates(["user_id"])
             .select("user_id", F.col("last_ts_run").alias(f"{prefix}_last_run"),

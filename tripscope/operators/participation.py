@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import canonical_uuid
 from tripscope.operators.participants import registered_participants
+from tripscope.operators.quantiles import exact_quantiles
 
 
 
@@ -35,38 +36,25 @@ def labeling_rates(facts: DataFrame, keys: list[str], zero_fill: bool = False,
     return agg.withColumn("label_pct", F.col("labeled_trips") * F.lit(100.0) / F.col("total_trips"))
 
 
-def group_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Count and quartiles (linear interpolation) of the non-null ``value``
-    per ``group``, by distributed selection, so no group's values are held in
-    one task however many users a group has.  Groups whose values are all
-    NULL have no row."""
-    from tripscope.operators.quantiles import exact_quantiles
-    v = values.filter(F.col(value).isNotNull()).select(F.col(group).cast("string").alias("period"),
-                                                       F.col(value).alias("x"))
-    q = exact_quantiles(v, [0.25, 0.5, 0.75])
-    return (q.filter(F.col("trips") > 0).groupBy("period")
-            .agg(F.first("trips").alias("users"),
-                 F.max(F.when(F.col("q") == 0.25, F.col("quantile"))).alias("q1"),
-                 F.max(F.when(F.col("q") == 0.5, F.col("quantile"))).alias("median"),
-                 F.max(F.when(F.col("q") == 0.75, F.col("quantile"))).alias("q3"))
-            .withColumnRenamed("period", group))
-
-
-def box_stats(rates: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier count
-    of ``value`` per ``group``."""
-    v = rates.filter(F.col(value).isNotNull())
-    q = F.broadcast(group_quartiles(v, group, value))  # one row per group
-    iqr = F.col("q3") - F.col("q1")
-    lo_fence, hi_fence = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
-    x = F.col(value)
-    whiskers = (v.join(q, group)
-                .groupBy(group, "users", "q1", "median", "q3")
-                .agg(F.min(F.when(x >= lo_fence, x)).alias("whisker_low"),
-                     F.max(F.when(x <= hi_fence, x)).alias("whisker_high")))
-    return (v.join(whiskers, group)
-            .groupBy(group, "users", "q1", "median", "q3", "whisker_low", "whisker_high")
-            .agg(F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).alias("outliers")))
+def group_quartiles(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Count, sum and quartiles (linear interpolation) of the non-null ``value`` per
+    group of ``keys``.  Groups whose values are all NULL have no row."""
+    v = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("x"))
+    at = lambda q: F.max(F.when(F.col("q") == q, F.col("quantile")))
+    return exact_quantiles(v, [0.25, 0.5, 0.75], keys).groupBy(*keys).agg(
+        F.first("trips").alias("users"), at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"))
+
+
+def box_stats(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Quartiles (linear interpolation), 1.5 IQR whiskers, outlier count and ``total``
+    of ``value`` per group of ``keys``."""
+    v = values.filter(F.col(value).isNotNull())
+    quartiles = group_quartiles(v, keys, value)
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    low, high, x = F.col("q1") - reach, F.col("q3") + reach, F.col(value)
+    return v.join(quartiles, keys).groupBy(*keys, "users", "q1", "median", "q3").agg(
+        F.min(F.when(x >= low, x)).alias("whisker_low"), F.max(F.when(x <= high, x)).alias("whisker_high"),
+        F.count_if((x < low) | (x > high)).alias("outliers"), F.sum(x).alias("total"))
 
 
 def label_availability(facts: DataFrame) -> DataFrame:

@@ -1,116 +1,63 @@
-"""Distance quantiles per period.
-
-Spark's exact ``percentile`` keeps every value of a group in one task's
-memory, and the all-time group holds every trip.  ``period_quantile`` instead
-finds the two order statistics around q * (n - 1) by successive histogram
-refinement (a distributed selection):
-
-1. per period: n, min and max of the non-null distances;
-2. split each target's current value range into ``buckets`` equal-width
-   buckets and count rows per bucket (a small aggregate, computed map-side);
-3. keep the bucket that holds the wanted rank, narrow the range to that
-   bucket's own min and max, and repeat until the range holds one distinct
-   value.
-
-Each pass is one scan of a narrow (period, distance) table persisted for the
-passes (recomputed from its lineage if an executor is lost); the per-pass
-state is one row per period and target rank.  The answer is exact: interpolation uses the same
-lower + (upper - lower) * fraction form as DuckDB's ``quantile_cont``.
+"""Exact quantiles of large groups.
+
+Spark's exact ``percentile`` keeps every value of a group in one task's memory, and the
+all-time group holds every trip.  ``exact_quantiles`` works in two steps instead:
+
+1. a mergeable sketch of each group (``percentile_approx``, whose rank error is at most
+   n / ACCURACY) gives a narrow range of values around each wanted quantile;
+2. values below the range are only counted, the few inside it are ranked.
+
+The answer is exact, and all of it is one lazy plan: nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import round_even, to_miles
 from tripscope.operators.periods import explode_periods
 
-BUCKETS = 1 << 14
-MAX_PASSES = 80
+ACCURACY = 10_000
 
 
 def period_values(df: DataFrame, value: str = "distance") -> DataFrame:
-    """(period, x) for every non-null value, one row per trip and period."""
+    """(period, x) for every trip and period it belongs to."""
     return (explode_periods(df.select("year", "month", value))
             .select("period", F.col(value).alias("x")))
 
 
-def _select_ranks(values: DataFrame, state: list[tuple]) -> dict[tuple[str, int], float]:
-    """Exact value at 0-based rank ``k`` for each (period, k, r, lo, hi, c)
-    of ``state`` (``r`` is the rank inside [lo, hi], which holds ``c``
-    values).  ``values`` has columns period and x (non-null)."""
-    spark = values.sparkSession
-    schema = "period string, k bigint, r bigint, lo double, hi double, c bigint"
-    done: dict[tuple[str, int], float] = {}
-    rows = state
-    for _ in range(MAX_PASSES):
-        open_rows = []
-        for period, k, rank, lo, hi, c in rows:
-            if lo == hi:
-                done[(period, k)] = lo
-            else:
-                open_rows.append((period, k, rank, lo, hi, c))
-        if not open_rows:
-            return done
-        cur = spark.createDataFrame(open_rows, schema)
-        within = (values.join(cur, "period")
-                  .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))))
-        frac = (F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo"))
-        bucket = F.least(F.floor(frac * F.lit(BUCKETS)), F.lit(BUCKETS - 1))
-        hist = (within.groupBy("period", "k", "r", bucket.alias("b"))
-                .agg(F.count("*").alias("n"), F.min("x").alias("blo"), F.max("x").alias("bhi")))
-        w = Window.partitionBy("period", "k").orderBy("b")
-        before = F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        nxt = (hist.withColumn("before", before)
-               .filter((F.col("before") <= F.col("r")) & (F.col("r") < F.col("before") + F.col("n")))
-               .select("period", "k", (F.col("r") - F.col("before")).alias("r"),
-                       F.col("blo").alias("lo"), F.col("bhi").alias("hi"), F.col("n").alias("c")))
-        rows = [tuple(r) for r in nxt.collect()]
-    raise RuntimeError("quantile selection did not converge")
-
-
-def exact_quantiles(values: DataFrame, qs: list[float]) -> DataFrame:
-    """Per group of ``values`` (columns period, x; ``period`` may name any
-    group): n (non-null values) and, for each q of ``qs``, the q quantile by
-    linear interpolation between closest ranks (position q * (n - 1)); 0
-    when the group has no values.  Long output: period, trips, q, quantile.
-
-    Only per-group summaries (at most two ranks per group and q) reach the
-    driver; the values are persisted for the passes and released after.
-    """
-    spark = values.sparkSession
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bounds = (values.groupBy("period")
-                  .agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
-        state, seen = [], set()
-        for b in bounds:
-            for q in qs:
-                if b.n == 0:
-                    continue
-                pos = q * (b.n - 1)
-                for k in (math.floor(pos), math.ceil(pos)):
-                    if (b.period, k) not in seen:
-                        seen.add((b.period, k))
-                        state.append((b.period, k, k, b.lo, b.hi, b.n))
-        picked = _select_ranks(values.filter(F.col("x").isNotNull()), state) if state else {}
-    finally:
-        values.unpersist()
-    out = []
-    for b in bounds:
-        for q in qs:
-            if b.n == 0:
-                out.append((b.period, b.n, float(q), 0.0))
-                continue
-            pos = q * (b.n - 1)
-            k_lo, k_hi = math.floor(pos), math.ceil(pos)
-            v_lo, v_hi = picked[(b.period, k_lo)], picked[(b.period, k_hi)]
-            out.append((b.period, b.n, float(q), v_lo + (pos - k_lo) * (v_hi - v_lo)))
-    return spark.createDataFrame(out, "period string, trips bigint, q double, quantile double")
+def exact_quantiles(values: DataFrame, qs: Sequence[float], keys: Sequence[str] = ("period",)) -> DataFrame:
+    """Per group of ``values`` (columns ``keys`` and x) and each q of ``qs``: ``trips``
+    (non-null values) and ``quantile`` by linear interpolation between closest ranks
+    (position q * (n - 1)); 0 when the group has no values."""
+    keys = list(keys)
+    values = values.select(*keys, F.col("x").cast("double").alias("x"))
+    margin = 10 / ACCURACY  # to both sides, ten times the sketch's error
+    cuts = [c for q in qs for c in (max(q - margin, 0.0), min(q + margin, 1.0))]
+    sketch = values.groupBy(*keys).agg(
+        F.count("x").alias("trips"), F.min("x").alias("_min"), F.max("x").alias("_max"),
+        F.percentile_approx("x", F.array(*map(F.lit, cuts)), F.lit(ACCURACY)).alias("_cuts"))
+    # in a group this small, the margin may be less than one rank, so the range is the whole group
+    small = F.col("trips") <= ACCURACY
+    ranges = F.array(*[F.struct(F.lit(float(q)).alias("q"),
+                                F.when(small, F.col("_min")).otherwise(F.col("_cuts")[2 * i]).alias("lo"),
+                                F.when(small, F.col("_max")).otherwise(F.col("_cuts")[2 * i + 1]).alias("hi"))
+                       for i, q in enumerate(qs)])
+    targets = sketch.select(*keys, "trips", F.inline(ranges))
+    x = F.col("x")
+    counted = values.join(targets, keys).filter(x.isNull() | (x <= F.col("hi"))) \
+        .groupBy(*keys, "q", "trips", F.when(x >= F.col("lo"), x).alias("x")).agg(F.count(x).alias("_n"))
+    ordered = Window.partitionBy(*keys, "q").orderBy(F.col("x").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("q") * (F.col("trips") - 1)
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("x")))
+    found = counted.withColumn("_upto", F.sum("_n").over(ordered)).groupBy(*keys, "q", "trips") \
+        .agg(at(F.floor(position)).alias("_lower"), at(F.ceil(position)).alias("_upper"))
+    between = F.col("_lower") + (position - F.floor(position)) * (F.col("_upper") - F.col("_lower"))
+    return found.select(*keys, "trips", "q", F.coalesce(between, F.lit(0.0)).alias("quantile"))
 
 
 def exact_quantile(values: DataFrame, q: float) -> DataFrame:
@@ -131,7 +78,7 @@ def cutoff_miles(metres: str | Column) -> Column:
     return round_even(to_miles(metres), 1)
 
 
-def approx_quantile(sensed: DataFrame, q: float = 0.8, accuracy: int = 10_000) -> DataFrame:
+def approx_quantile(sensed: DataFrame, q: float = 0.8, accuracy: int = ACCURACY) -> DataFrame:
     """Per period: trips and an approximate q quantile of distance.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so memory stays

@@ -81,7 +81,7 @@ def _replaced_after_cleaning(mode: Column, rep: Column) -> Column:
     return F.when(rep.eqNullSafe("same_mode"), mode).otherwise(rep)
 
 
-def _best_prediction(predictions: str) -> Column:
+def best_prediction(predictions: str) -> Column:
     """The first candidate with the largest p (list order breaks ties)."""
     arr = F.col(predictions)
     top = F.array_max(F.transform(arr, lambda x: x["p"]))
@@ -143,7 +143,7 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
     if "labeled" in views:
         entries.append(_entry("labeled", F.col("user_input"), has_input, F.lit(True), clean_labeled))
     if "inferred" in views:
-        best = _best_prediction("inferred_labels")
+        best = best_prediction("inferred_labels")
         labels = F.when(has_input, F.col("user_input")).otherwise(best["labels"])
         keep = has_input | (non_empty("inferred_labels") & F.coalesce(best["p"] > F.col("confidence_threshold"),
                                                                       F.lit(False)))

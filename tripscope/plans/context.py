@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tripscope.config import Deployment
 from tripscope.functions.scalars import map_value, non_empty
+from tripscope.operators import footprint as FP
 from tripscope.operators import participants as P
 from tripscope.operators import views as V
+from tripscope.operators.periods import filter_period
 from tripscope.sources.tables import Tables
 
 
@@ -18,15 +20,18 @@ class Inputs:
     """The tables of one data folder and the views derived from them.
 
     Views are built lazily and memoised per instance, so a report that uses
-    the labeled view three times plans it once.
+    the labeled view three times plans it once.  With ``year`` (and ``month``)
+    only the trips of that time exist.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, deployment: Deployment | None = None,
-                 materialize: bool = False):
+                 materialize: bool = False, year: int | None = None, month: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.deployment = deployment or Deployment()
         self.tables = Tables(spark, data_dir)
+        if year is not None or month is not None:
+            self.tables.trips = filter_period(self.tables.trips, year, month)
         self.materialize = materialize
 
     @cached_property
@@ -94,6 +99,7 @@ class Inputs:
         trip and view, not the trip table."""
         rows = V.resolve_views(self.tables.trips, self.label_options, self.ALL_VIEWS, dedup=True,
                                users=self.users)
+        rows = self._in_units(rows)
         return rows.checkpoint(eager=True) if self.materialize else rows
 
     def stacked(self, views: tuple[str, ...] = ALL_VIEWS, infer_base_mode: bool = False) -> DataFrame:
@@ -101,17 +107,21 @@ class Inputs:
         if self.materialize and not infer_base_mode:
             rows = self.resolved
             return rows if tuple(views) == self.ALL_VIEWS else rows.filter(F.col("view").isin(*views))
-        return V.resolve_views(self.tables.trips, self.label_options, views, dedup=True,
-                               infer_base_mode=infer_base_mode, users=self.users)
+        return self._in_units(V.resolve_views(self.tables.trips, self.label_options, views, dedup=True,
+                                              infer_base_mode=infer_base_mode, users=self.users))
+
+    def _in_units(self, rows: DataFrame) -> DataFrame:
+        """``miles`` holds kilometres in deployments that display metric units."""
+        return rows.withColumn("miles", F.col("distance") / 1000.0) if self.deployment.metric_units else rows
 
     @cached_property
-    def labeled(self) -> DataFrame:
-        return self.stacked(("labeled",))
+    def footprints(self) -> DataFrame:
+        """The labeled view with the energy and CO2 of each trip."""
+        return FP.trip_footprints(self.labeled, self.tables.intensities, self.deployment.metric_units)
 
     @cached_property
-    def labeled_uncleaned(self) -> DataFrame:
-        return V.resolve_views(self.tables.trips, self.label_options, ("labeled",), clean_labeled=False,
-                               dedup=True, users=self.users)
+    def labeled(self) -> DataFrame:
+        return self.stacked(("labeled",))
 
     @cached_property
     def inferred(self) -> DataFrame:
@@ -123,7 +133,7 @@ class Inputs:
 
     @cached_property
     def beacon(self) -> DataFrame:
-        return self._view_rows(V.beacon_rows, ["trip_id"])
+        return self._in_units(self._view_rows(V.beacon_rows, ["trip_id"]))
 
     def sensed_or_beacon(self, beacon_only: bool | None = None) -> DataFrame:
         use_beacon = self.deployment.beacon_only if beacon_only is None else beacon_only

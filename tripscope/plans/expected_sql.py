@@ -832,3 +832,88 @@ PROGRAM_PARTICIPATION_REPORT_SQL = "\nUNION ALL\n".join(
         "activity_span": ACTIVITY_SPAN_SQL}.items()]
     # the sample holds 50 trips, or every participant trip when there are fewer
     + ["SELECT 'sample_trips', least(50, count(*)) FROM (WITH " + _PTRIPS + "\nSELECT * FROM ptrips)"])
+
+
+# People who travel.
+
+def _box(counts: str) -> str:
+    """Box-plot statistics of n per program and period of the relation ``counts``."""
+    return f""",
+quart AS (SELECT program, period, count(*) AS users, sum(n)::BIGINT AS trips, quantile_cont(n, 0.25) AS q1,
+                 quantile_cont(n, 0.5) AS median, quantile_cont(n, 0.75) AS q3 FROM {counts} GROUP BY ALL),
+whisk AS (SELECT program, period, min(n) FILTER (WHERE n >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+                 max(n) FILTER (WHERE n <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+          FROM {counts} JOIN quart USING (program, period) GROUP BY ALL)
+SELECT program, period, users, trips, q1, median, q3, whisker_low, whisker_high,
+       (SELECT count(*) FROM {counts} c WHERE c.program = quart.program AND c.period = quart.period
+        AND (n < whisker_low OR n > whisker_high)) AS outliers
+FROM quart JOIN whisk USING (program, period)"""
+
+
+TRIPS_PER_USER_DISTRIBUTION_SQL = "WITH " + _PTRIPS + f""",
+counts AS (SELECT program, period, user_id, count(*) AS n FROM ptrips, {_PERIODS} GROUP BY ALL)""" + _box("counts")
+
+PARTICIPANT_RETENTION_SQL = "WITH " + _PTRIPS + """,
+um AS (SELECT DISTINCT program, user_id, make_date(year, month, 1) AS m FROM ptrips),
+st AS (SELECT program, user_id, min(m) AS s FROM um GROUP BY ALL),
+grid AS (SELECT program, s, count(*) AS starters,
+                unnest(generate_series(s, (SELECT max(m) FROM um), INTERVAL 1 MONTH))::DATE AS g FROM st GROUP BY program, s),
+act AS (SELECT program, s, m AS g, count(*) AS active FROM um JOIN st USING (program, user_id) GROUP BY ALL)
+SELECT program, strftime(s, '%Y-%m') AS start_month, date_diff('month', s, g)::INT AS months_since, starters,
+       coalesce(active, 0) AS active, 100.0::DOUBLE * coalesce(active, 0) / starters AS pct_active
+FROM grid LEFT JOIN act USING (program, s, g)"""
+
+LABELING_DELAY_SQL = "WITH " + _PTRIPS + f""",
+d AS (SELECT program, trip_id, year, month, (min(m.write_ts) - any_value(p.end_ts)) / 3600 AS h
+      FROM ptrips p JOIN manual_inputs m USING (user_id, start_ts) GROUP BY ALL)
+SELECT program, period, count(*) AS trips, quantile_cont(h, 0.5) AS median_h, quantile_cont(h, 0.9) AS p90_h,
+       100.0::DOUBLE * count(*) FILTER (WHERE h <= 24) / count(*) AS pct_within_day
+FROM d, {_PERIODS} GROUP BY ALL"""
+
+SILENT_PARTICIPANTS_SQL = "WITH " + _PTRIPS + """
+SELECT p.user_id, split_part(p.token, '_', 1) AS program, e.ts AS last_entry_ts, t.ts AS last_trip_end_ts,
+       ((SELECT max(metadata.write_ts) FROM device_entries) - e.ts) / 86400 AS silent_days,
+       curr_platform AS platform, client_os_version AS os_version
+FROM participants p
+LEFT JOIN (SELECT user_id, max(metadata.write_ts) AS ts FROM device_entries GROUP BY ALL) e USING (user_id)
+LEFT JOIN (SELECT user_id, max(end_ts) AS ts FROM ptrips GROUP BY ALL) t USING (user_id)
+LEFT JOIN profiles USING (user_id)
+WHERE NOT contains(p.token, '_test_')"""
+
+# Modes compared.
+
+REPLACED_MODE_TRANSITIONS_SQL = _VIEWS + f""",
+pairs AS (SELECT period, replaced_mode_w_other AS replaced_mode, mode_confirm_w_other AS mode, count(distance) AS trips,
+                 count(DISTINCT user_id) FILTER (WHERE distance IS NOT NULL) AS users, coalesce(sum(miles), 0) AS miles
+          FROM labeled, {_PERIODS} GROUP BY ALL)
+SELECT *, 100.0::DOUBLE * trips / nullif(sum(trips) OVER (PARTITION BY period, mode), 0) AS pct_of_mode FROM pairs"""
+
+SENSED_BY_REPORTED_MODE_SQL = _VIEWS + """,
+pairs AS (SELECT l.base_mode, s.primary_mode, count(*) AS trips, coalesce(sum(s.miles), 0) AS miles
+          FROM labeled l JOIN sensed s USING (trip_id) WHERE l.mode_confirm IS NOT NULL GROUP BY ALL)
+SELECT *, 100.0::DOUBLE * trips / sum(trips) OVER (PARTITION BY base_mode) AS pct_of_base FROM pairs"""
+
+PREDICTION_THRESHOLDS_SQL = "WITH " + _PTRIPS + """,
+best AS (SELECT user_input, list_filter(inferred_labels, lambda x: x.p = top)[1] AS b
+         FROM (SELECT *, list_max(list_transform(inferred_labels, lambda x: x.p)) AS top FROM ptrips
+               WHERE len(inferred_labels) > 0)),
+grid AS (SELECT t::INT AS threshold_pct, label_key FROM range(0, 100, 10) r(t),
+         (VALUES ('mode_confirm'), ('purpose_confirm'), ('replaced_mode')) k(label_key)),
+counted AS (SELECT threshold_pct, label_key, b.labels[label_key] AS guess, user_input[label_key] AS own,
+                   coalesce(cardinality(user_input), 0) = 0 AS unlabeled
+            FROM grid, best WHERE b.p > threshold_pct / 100 AND b.labels[label_key] <> 'uncertain')
+SELECT threshold_pct, label_key, count(own) AS compared, count(*) FILTER (WHERE guess = own) AS agreeing,
+       100.0::DOUBLE * count(*) FILTER (WHERE guess = own) / nullif(count(own), 0) AS pct_agreeing,
+       count(*) FILTER (WHERE unlabeled) AS filled
+FROM grid LEFT JOIN counted USING (threshold_pct, label_key) GROUP BY ALL"""
+
+# Labels as they stood on 2024-10-01 (UTC); the changes as one text per trip.
+RESTORE_LABELS_AS_OF_SQL = """WITH t AS (
+  SELECT * FROM trips WHERE write_ts <= 1727740800 QUALIFY row_number() OVER (PARTITION BY trip_id) = 1),
+keys AS (SELECT * FROM (VALUES ('mode_confirm'), ('purpose_confirm'), ('replaced_mode')) k(k)),
+e AS (SELECT user_id, start_ts, replace(key, 'manual/', '') AS k, count(*) AS edits,
+             arg_max(label, (write_ts, input_id)) FILTER (WHERE write_ts <= 1727740800) AS label
+      FROM manual_inputs GROUP BY ALL)
+SELECT trip_id, k AS key, CASE WHEN edits > 0 THEN label ELSE user_input[k] END AS label,
+       user_input[k] IS DISTINCT FROM CASE WHEN edits > 0 THEN label ELSE user_input[k] END AS changed
+FROM t CROSS JOIN keys LEFT JOIN e USING (user_id, start_ts, k)"""

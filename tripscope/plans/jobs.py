@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tripscope.config import Deployment
 from tripscope.functions.scalars import map_value
-from tripscope.operators import footprint as FP
 from tripscope.operators import surveys as SV
 from tripscope.operators.periods import ALL, explode_periods
 from tripscope.plans import participation as PP
@@ -213,7 +212,7 @@ def refresh_energy_impact(spark: SparkSession, data_dir: str, inputs: Inputs | N
     labeled trips with a missing actual or replaced footprint."""
     inp = _inputs(spark, data_dir, inputs)
     manifest = publish_reports(spark, data_dir, ENERGY, inp, start, end, studied_mode=studied_mode)
-    fp = FP.trip_footprints(inp.labeled, inp.tables.intensities)
+    fp = inp.footprints
     missing = F.col("actual_kwh").isNull() | F.col("replaced_kwh").isNull()
     unmatched = (explode_periods(fp.select("year", "month", missing.alias("_m")))
                  .groupBy("period").agg(F.count_if("_m").alias("unmatched_trips")))

@@ -209,3 +209,12 @@ def labels_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label in force per user, trip start and key, computed in one batch
     (the streaming job keeps the same table current)."""
     return MT.latest_labels(Tables(spark, data_dir).manual_inputs)
+
+
+def restore_labels_as_of(spark: SparkSession, data_dir: str, as_of: float = 1727740800.0) -> DataFrame:
+    """Rebuild the trips with the labels of a past moment (epoch seconds) and write them
+    as a table with all columns, and the changed keys beside them."""
+    t = Tables(spark, data_dir)
+    path = VersionedTable.for_input(spark, "restored_trips", data_dir).write(
+        MT.restore_labels(t.trips, t.manual_inputs, as_of))
+    return spark.read.parquet(path).select("trip_id", "user_id", "user_input", "changed_keys")

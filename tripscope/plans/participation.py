@@ -34,7 +34,7 @@ def labeling_rate_by_user(spark: SparkSession, data_dir: str, zero_fill: bool =
 
 def labeling_rate_spread(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Box-plot statistics of users' labeling rates per program."""
-    return PA.box_stats(labeling_rate_by_user(spark, data_dir, inputs=inputs), "program", "label_pct").select(
+    return PA.box_stats(labeling_rate_by_user(spark, data_dir, inputs=inputs), ["program"], "label_pct").select(
         "program", "users", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
@@ -97,7 +97,7 @@ def individual_variation_summary(adoption: DataFrame) -> DataFrame:
         F.struct(F.lit("pct_labeled").alias("measure"), F.col("pct_labeled").alias("v")),
         F.struct(F.lit("pct_mode").alias("measure"), F.col("pct_mode").alias("v")))).alias("m")).select("m.*")
     means = long.filter(F.col("v").isNotNull()).groupBy("measure").agg(F.avg("v").alias("mean"))
-    quart = PA.group_quartiles(long, "measure", "v")
+    quart = PA.group_quartiles(long, ["measure"], "v")
     return quart.join(means, "measure").select("measure", "users", "mean", "q1", "median", "q3")
 
 

@@ -57,13 +57,17 @@ def total_trip_length(spark: SparkSession, data_dir: str, inputs: Inputs | None
     return view_shares(inp.stacked(), "mode_confirm_w_other", S.miles_sum())
 
 
+def is_air() -> Column:
+    """Trips by air in stacked views.  A label without a base mode is none."""
+    return F.when(F.col("view") == "sensed", F.col("primary_mode").eqNullSafe("AIR_OR_HSR")).otherwise(
+        F.col("base_mode").eqNullSafe("AIR"))
+
+
 def _land(inp: Inputs, infer_base_mode: bool = False) -> DataFrame:
     """The three views without air travel: base mode AIR for labels (NULL
     base modes, as on predicted trips, stay unless ``infer_base_mode``),
     AIR_OR_HSR for sensed trips."""
-    air = F.when(F.col("view") == "sensed", F.col("primary_mode").eqNullSafe("AIR_OR_HSR")).otherwise(
-        F.col("base_mode").eqNullSafe("AIR"))
-    return inp.stacked(infer_base_mode=infer_base_mode).filter(~air)
+    return inp.stacked(infer_base_mode=infer_base_mode).filter(~is_air())
 
 
 def total_trip_length_land(spark: SparkSession, data_dir: str, inputs: Inputs | None = None,
@@ -78,9 +82,10 @@ def ntrips_under80(spark: SparkSession, data_dir: str, q: float = 0.8,
                    inputs: Inputs | None = None) -> DataFrame:
     """Mode share of trips no longer than the period's q-quantile sensed distance.
 
-    One cutoff per period, from all sensed trips, serves the three views.
+    One cutoff per period, from all sensed trips, serves the three views.  Cutoffs and
+    shares read the same stored views.
     """
-    inp = inputs or Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir, materialize=True)
     cutoffs = Q.period_quantile(inp.sensed, q).select("period", "cutoff_m")
     stacked = inp.stacked()
     lbl = F.when(F.col("view") == "sensed", F.col("primary_mode")).otherwise(F.col("mode_confirm_w_other"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.operators import footprint as FP
 from tripscope.operators import timeseries as T
 from tripscope.operators.periods import explode_periods
 from tripscope.plans.context import Inputs
@@ -13,8 +12,7 @@ from tripscope.plans.context import Inputs
 
 def footprinted(inp: Inputs, exclude_air: bool = False) -> DataFrame:
     """Labeled trips with footprints; ``exclude_air`` drops base mode AIR."""
-    lab = inp.labeled.filter(~F.col("base_mode").eqNullSafe("AIR")) if exclude_air else inp.labeled
-    return FP.trip_footprints(lab, inp.tables.intensities)
+    return inp.footprints.filter(~F.col("base_mode").eqNullSafe("AIR")) if exclude_air else inp.footprints
 
 
 def ts_users(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:

@@ -52,8 +52,7 @@ def beacon_trips(spark: SparkSession, data_dir: str, inputs: Inputs | None = Non
 
 def trip_footprints(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Energy and CO2 of each labeled trip for its actual and replaced mode."""
-    inp = inputs or Inputs(spark, data_dir)
-    return FP.trip_footprints(inp.labeled, inp.tables.intensities).select(*FP.FOOTPRINT_COLUMNS)
+    return (inputs or Inputs(spark, data_dir)).footprints.select(*FP.FOOTPRINT_COLUMNS)
 
 
 def report_months(spark: SparkSession, data_dir: str, start: tuple[int, int] | None = None,
@@ -76,7 +75,7 @@ def approx_distance_quantile(spark: SparkSession, data_dir: str, q: float = 0.8,
 
 
 def _studied_footprints(inp: Inputs, mode: str) -> DataFrame:
-    return inp.studied(FP.trip_footprints(inp.labeled, inp.tables.intensities), mode)
+    return inp.studied(inp.footprints, mode)
 
 
 def sketch_energy_impact_mode(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",

@@ -103,8 +103,3 @@ def publish(df: DataFrame, dest: str, partition_by: list[str], fmt: str = "parqu
     a run stopped midway leaves only an uncommitted folder that is ignored.
     ``fmt`` is parquet, csv or json."""
     return VersionedTable(df.sparkSession, dest).write(df, partition_by, fmt)
-
-
-def read_published(spark: SparkSession, dest: str) -> DataFrame | None:
-    """The latest committed version of a published table, or None."""
-    return VersionedTable(spark, dest).read()
