@@ -30,6 +30,7 @@ FAMILIES = {
     "indo-aryan": "hi bn ur mr ne gu pa si".split(),
 }
 SAMPLE = 800  # documents of each language that the machines learn from, at most
+PARTS = 64  # a language's documents are ranked in so many parts first
 SNIPPET = 80  # each of them also trains by a passage of so many bytes
 FEATURES = 1 << 13
 STEPS = 150
@@ -99,12 +100,15 @@ def _train(keys: dict[str, tuple[list[str], list[str]]]):
 
 def fit(examples: DataFrame) -> dict:
     """Machines for the languages of ``examples`` (text, lang), from at most SAMPLE
-    documents a language.  Each machine is trained in a task of its own."""
+    different texts a language.  Each machine is trained in a task of its own."""
     spark = examples.sparkSession
     examples = examples.filter("text is not null and lang is not null")
-    narrow = examples.select("lang", F.xxhash64("text").alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = narrow.withColumn("rank", rank).filter(F.col("rank") <= SAMPLE).select("lang", "draw").distinct()
+    drawn = examples.select("lang", F.xxhash64("text").alias("draw")).distinct() \
+        .withColumn("part", F.pmod("draw", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):  # so that no task ranks a whole language
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        drawn = drawn.withColumn("rank", rank).filter(F.col("rank") <= SAMPLE)
+    drawn = drawn.select("lang", "draw")
     sample = stored(examples.withColumn("draw", F.xxhash64("text")).join(F.broadcast(drawn), ["lang", "draw"])
                     .dropDuplicates(["lang", "draw"]).select("lang", "text"), "language-sample")
     langs = sorted(r["lang"] for r in sample.select("lang").distinct().collect())

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm.components import components
@@ -217,9 +217,9 @@ def _confirm(size: int, threshold: int):
 def _met_in_blocks(rows: DataFrame, keys: list[str], block: int) -> DataFrame:
     """Rows of keys that occur more than once, with the number ``group`` of the task
     group.  A key with more than ``block`` rows is cut into blocks by a hash of the
-    id, and every two blocks form a group."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    rows = rows.withColumn("__n", n).filter("__n > 1")
+    id, and every two blocks form a group.  ``rows`` is read twice."""
+    many = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    rows = rows.join(many, keys)  # unlike a window, a join can deal a large key's rows to several tasks
     blocks = F.ceil(F.col("__n") / block).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     met = F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), blocks - 1))
