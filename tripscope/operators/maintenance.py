@@ -6,6 +6,10 @@ Every operator returns a new DataFrame; nothing is changed in place.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from tripscope.functions.scalars import local_date, map_value, non_empty
 MANUAL_KEYS = tuple(f"manual/{k}" for k in LABEL_KEYS)
 MATCH_STAGE = "USER_INPUT_MATCH_INCOMING"
 CONFIRM_STAGE = "CREATE_CONFIRMED_OBJECTS"
-SUMMARY_METRICS = ("count", "distance", "duration", "footprint")
+SUMMARY_FIELDS = {metric: ("mode_confirm",) for metric in ("count", "distance", "duration", "footprint")}
 
 
 def _exact_sum(c: Column) -> Column:
@@ -24,28 +28,35 @@ def _exact_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c.cast("decimal(38,9)")), F.lit(0).cast("decimal(38,9)")).cast("double")
 
 
-def daily_summaries(trips: DataFrame, intensities: DataFrame, year: Column | int, month: Column | int,
-                    field: str = "mode_confirm") -> DataFrame:
-    """Count, distance (m), duration (s) and CO2 footprint (kg) per local date
-    of one month and value of ``field`` ('unlabeled' when missing), as long
-    rows.  All trips count once each, testers and unregistered users
-    included."""
-    factors = intensities.dropDuplicates(["mode"]).select(
-        F.col("mode").alias("_fv"), "kg_co2_per_km")
-    value = F.coalesce(map_value("user_input", field), F.lit("unlabeled"))
-    rows = (trips.filter((F.col("year") == year) & (F.col("month") == month))
-            .dropDuplicates(["trip_id"])
-            .select(local_date().alias("date"), value.alias("field_value"), "distance", "duration")
-            .join(factors, F.col("field_value") == F.col("_fv"), "left"))
+def daily_summaries(trips: DataFrame, intensities: DataFrame,
+                    fields: Mapping[str, Sequence[str]] = SUMMARY_FIELDS) -> DataFrame:
+    """Count, distance (m), duration (s) and CO2 footprint (kg) per local date, as long rows.
+
+    ``fields`` names the labels by which each metric is split; trips without one
+    count as 'unlabeled'.  The footprint always takes the factor of the trip's
+    mode.  All trips count once each, testers and unregistered users included;
+    trips without a real date are left out.
+    """
+    factors = intensities.dropDuplicates(["mode"]).select(F.col("mode").alias("_factor_of"), "kg_co2_per_km")
+    value = lambda field: F.coalesce(map_value("user_input", field), F.lit("unlabeled"))
+    split = sorted({field for names in fields.values() for field in names})
+    rows = (trips.select("trip_id", local_date().alias("date"), "distance", "duration",
+                         value("mode_confirm").alias("_mode"),
+                         F.array(*[F.struct(F.lit(f).alias("field"), value(f).alias("field_value")) for f in split])
+                         .alias("_labels"))
+            .filter("date is not null").dropDuplicates(["trip_id"])
+            .join(factors, F.col("_mode") == F.col("_factor_of"), "left")
+            .select("date", "distance", "duration", "kg_co2_per_km", F.explode("_labels").alias("_label"))
+            .select("date", "distance", "duration", "kg_co2_per_km", "_label.*"))
     footprint = F.col("distance") / F.lit(1000.0) * F.col("kg_co2_per_km")
-    wide = rows.groupBy("date", "field_value").agg(
+    wide = rows.groupBy("date", "field", "field_value").agg(
         F.count("*").cast("double").alias("count"),
         _exact_sum(F.col("distance")).alias("distance"),
         _exact_sum(F.col("duration")).alias("duration"),
         _exact_sum(footprint).alias("footprint"))
-    return (wide.unpivot(["date", "field_value"], list(SUMMARY_METRICS), "metric", "value")
-            .select("date", "metric", F.lit(field).alias("field"), "field_value", "value",
-                    F.current_timestamp().alias("last_updated")))
+    wanted = reduce(or_, [(F.col("metric") == metric) & F.col("field").isin(*names) for metric, names in fields.items()])
+    return (wide.unpivot(["date", "field", "field_value"], list(fields), "metric", "value").filter(wanted)
+            .select("date", "metric", "field", "field_value", "value", F.current_timestamp().alias("last_updated")))
 
 
 def _signatures(df: DataFrame, alias: str) -> DataFrame:

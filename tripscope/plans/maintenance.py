@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.config import LABEL_KEYS
 from tripscope.operators import maintenance as MT
 from tripscope.session import new_run_id, output_root
 from tripscope.sources.store import VersionedTable, data_key
@@ -17,6 +19,7 @@ from tripscope.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 DEFAULT_ROLLBACK_DAYS = 30
+METRIC_LIST = {metric: LABEL_KEYS for metric in MT.SUMMARY_FIELDS}
 
 
 def _month(trips: DataFrame, year: int | None, month: int | None) -> tuple[Column, Column]:
@@ -36,23 +39,17 @@ def daily_summaries(spark: SparkSession, data_dir: str, year: int | None = None,
     footprint by confirmed mode, as long rows."""
     t = Tables(spark, data_dir)
     y, m = _month(t.trips, year, month)
-    return MT.daily_summaries(t.trips, t.intensities, y, m)
+    return MT.daily_summaries(t.trips.filter((F.col("year") == y) & (F.col("month") == m)), t.intensities)
 
 
-def _summary_store(spark: SparkSession, data_dir: str) -> VersionedTable:
-    return VersionedTable.for_input(spark, "daily_metrics", data_dir)
-
-
-def _refresh_summary_store(spark: SparkSession, data_dir: str, year: int | None = None,
-                          month: int | None = None) -> tuple[str, DataFrame]:
-    """Merge one month's summaries into the store and commit the result as a
-    new version.  The first run starts from the input folder's
-    ``daily_metrics`` table.  Returns the new version's path and the counts."""
-    store = _summary_store(spark, data_dir)
+def _merge_summaries(spark: SparkSession, data_dir: str, store_name: str, fresh: DataFrame) -> tuple[str, DataFrame]:
+    """Merge fresh summaries into a store and commit the result as a new version.
+    The first run starts from the input folder's ``daily_metrics`` table.
+    Returns the new version's path and the counts."""
+    store = VersionedTable.for_input(spark, store_name, data_dir)
     current = store.read()
     if current is None:
         current = Tables(spark, data_dir).daily_metrics
-    fresh = daily_summaries(spark, data_dir, year, month)
     new_store, counts = MT.upsert_daily_metrics(current, fresh)
     counts = counts.collect()[0]
     path = store.write(new_store)
@@ -60,6 +57,26 @@ def _refresh_summary_store(spark: SparkSession, data_dir: str, year: int | None
     return path, spark.createDataFrame([counts], "inserted bigint, modified bigint, skipped bigint")
 
 
+def _refresh_summary_store(spark: SparkSession, data_dir: str, year: int | None = None,
+                          month: int | None = None) -> tuple[str, DataFrame]:
+    return _merge_summaries(spark, data_dir, "daily_metrics", daily_summaries(spark, data_dir, year, month))
+
+
+def refresh_daily_metrics(spark: SparkSession, data_dir: str,
+                          metric_list: Mapping[str, Sequence[str]] = METRIC_LIST) -> DataFrame:
+    """Summarise every day with trips by each label of ``metric_list`` (metric to labels)
+    and merge the result into a store of its own; returns the whole new store.
+
+    Days whose summaries did not change keep their rows, so a second run over the
+    same trips inserts and modifies nothing.
+    """
+    t = Tables(spark, data_dir)
+    # the merge reads the summaries twice; the trips are read once
+    fresh = MT.daily_summaries(t.trips, t.intensities, metric_list).checkpoint()
+    path, _ = _merge_summaries(spark, data_dir, "daily_metrics_by_label", fresh)
+    return spark.read.parquet(path)
+
+
 def upsert_daily_metrics(spark: SparkSession, data_dir: str, year: int | None = None,
                          month: int | None = None) -> DataFrame:
     """Merge fresh daily summaries into the summary store; returns the whole

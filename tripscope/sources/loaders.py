@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tripscope.functions.scalars import canonical_uuid
 from tripscope.sources.store import VersionedTable
-from tripscope.sources.tables import read_table
+from tripscope.sources.tables import SCHEMAS, read_table
 
 TRIP_COLUMNS = ["trip_id", "user_id", "write_ts", "start_ts", "end_ts", "year", "month", "day", "weekday",
                 "distance", "duration", "user_input"]
@@ -97,3 +99,35 @@ def ingest_device_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     path = VersionedTable.for_input(spark, "device_entries", data_dir).write(
         out, ["key", "write_year", "write_month"])
     return spark.read.parquet(path).select(*ENTRY_COLUMNS)
+
+
+def validate_survey_export(spark: SparkSession, export: str) -> tuple[DataFrame, DataFrame]:
+    """(typed responses with ``user_id``, lines that do not fit with ``reason``) of the
+    enrolment survey's CSV files.
+
+    The files have a header line and double quotes around fields with commas,
+    quotes or line breaks.  Every field is read as text, character for character,
+    and then converted, so a line with one bad field reaches the quarantine whole.
+    Empty text is NULL.
+    """
+    fields = StructType.fromDDL(SCHEMAS["entry_survey"]).fields
+    text = StructType([*(StructField(f.name, StringType()) for f in fields), StructField("line", StringType())])
+    rows = (spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("columnNameOfCorruptRecord", "line").csv(export))
+    rows = rows.select(*[F.nullif(f.name, F.lit("")).alias(f.name) for f in fields], "line")
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in fields}
+    checks = [(F.col("line").isNull(), "wrong number of fields"), (F.col("response_id").isNotNull(), "missing response_id")]
+    checks += [(F.col(f.name).isNull() | typed[f.name].isNotNull(), f"{f.name} is not of type {f.dataType.simpleString()}")
+               for f in fields if f.dataType != StringType()]
+    tagged = rows.withColumn("reason", first_failure(checks))
+    valid = tagged.filter("reason is null").select(*[c.alias(name) for name, c in typed.items()],
+                                                   canonical_uuid("user_ref").alias("user_id"))
+    return valid, tagged.filter("reason is not null")
+
+
+def load_entry_survey(spark: SparkSession, export: str) -> DataFrame:
+    """Load the enrolment survey's CSV export (a file or folder) into a typed table with a
+    canonical user id; lines that do not fit are quarantined with a reason."""
+    valid, bad = validate_survey_export(spark, export)
+    VersionedTable.for_input(spark, "entry_survey_quarantine", export).write(bad)
+    return spark.read.parquet(VersionedTable.for_input(spark, "entry_survey", export).write(valid))
