@@ -27,13 +27,25 @@ class Secret(NamedTuple):
     shortest: int = 1
 
 
+# A private key runs from its BEGIN line over header and base64 lines to its END line.  The
+# lines may be quoted, indented, commented out or joined by a written \n.  Without an END line the
+# key ends with its base64 lines: runs of 24 characters or more and a shorter last line.
+# Possessive repeats keep the matcher from recursing over long keys.
+_GAP = r"""(?:\\++[nrt]?|[\s"'+,>#*|;-])"""
+_HEADER = rf"""(?:{_GAP}*+(?:Proc-Type:\x20*+4,[A-Z-]++|DEK-Info:\x20*+[A-Za-z0-9-]++(?:,[0-9A-Fa-f]++)?""" \
+          r"""|[A-Z][A-Za-z0-9-]*+:\x20[^\r\n\\]*+(?=[\r\n\\])))*+"""
+_TO_END = r"""(?:[A-Za-z0-9+/=\s\\"',>#*|;]++|-(?!----)|\.{2,}+)*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"""
+_LINES = rf"""(?:{_GAP}*+[A-Za-z0-9+/]{{24,}}+={{0,2}}+)++""" \
+         rf"""(?:{_GAP}++[A-Za-z0-9+/]++(?:={{1,2}}+|(?=["',;\x20\t]*+(?:[\r\n\\]|\z))))?+"""
+PRIVATE_KEY = rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_HEADER}(?:{_TO_END}|{_LINES}))?+"
+
 SECRETS = [
     Secret("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
            2, 6),
     # The longest run decides in both, so the least length can stand in the pattern.
     Secret("access", r"AKIA[A-Z0-9]{16,}"),
     Secret("hex", r"[0-9a-f]{24,}"),
-    Secret("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Secret("private_key", PRIVATE_KEY),
     Secret("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Secret("service_token", r"(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})"),
 ]
