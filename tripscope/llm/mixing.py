@@ -46,9 +46,10 @@ def cycled_weights(sources: list[str | None]) -> dict[str | None, int]:
     return {s: WEIGHTS[i % len(WEIGHTS)] for i, s in enumerate(ordered)}
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """doc_id, source and size (words of the whole text; 0 for a null), stored."""
-    return stored(documents.select("doc_id", "source", F.size(words("text")).cast("long").alias("size")), "sizes")
+def measured(documents: DataFrame, *more: str) -> DataFrame:
+    """doc_id, source, size (words of the whole text; 0 for a null) and the columns
+    ``more``, stored."""
+    return stored(documents.select("doc_id", "source", F.size(words("text")).cast("long").alias("size"), *more), "sizes")
 
 
 def schedule(plan: DataFrame, slots: int) -> DataFrame:
@@ -94,8 +95,10 @@ def mix(sizes: DataFrame, share: float = 1.5, weights: dict[str | None, int] | N
     source, doc_id, size, epoch (how often the source was used up before), first
     and last (words first to last - 1 of the document).  Sources without words and
     empty documents give no piece; a null source is a source of its own.  The
-    pieces depend on the documents, weights, block and seed alone.
+    pieces depend on the documents, weights, block and seed alone.  Further columns
+    of ``sizes`` order documents of equal doc_id and size, and are kept.
     """
+    more = [c for c in sizes.columns if c not in ("doc_id", "source", "size")]
     spark = sizes.sparkSession
     total = {r["source"]: r["n"] for r in sizes.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     target = targets(total, weights or cycled_weights(list(total)), share)
@@ -110,7 +113,7 @@ def mix(sizes: DataFrame, share: float = 1.5, weights: dict[str | None, int] | N
     plan = spark.createDataFrame(rows, "source string, total long, taken long, low string, high string, blocks long") \
         .withColumn("low", F.col("low").cast("decimal(20,0)")).withColumn("high", F.col("high").cast("decimal(20,0)"))
     slots = schedule(plan, -(-everything // block))
-    placed = running_total(sizes.filter("size > 0"), ["source"], ["doc_id", "size"], "size", "start", seed)
+    placed = running_total(sizes.filter("size > 0"), ["source"], ["doc_id", "size"], "size", "start", seed, more)
     uses = placed.join(F.broadcast(plan.select(F.struct("source").alias("s"), "total", "taken")),
                        F.struct("source") == F.col("s")).drop("s") \
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("total")).cast("int")))) \
@@ -122,4 +125,4 @@ def mix(sizes: DataFrame, share: float = 1.5, weights: dict[str | None, int] | N
         .withColumn("last", F.least((F.col("rank") + 1) * block, "to") - F.col("from"))
     joined = pieces.withColumn("block", F.struct("source", "rank")) \
         .join(slots.select(F.struct("source", "rank").alias("block"), "slot"), "block")
-    return joined.select("slot", "source", "doc_id", "size", "epoch", "first", "last"), total, target
+    return joined.select("slot", "source", "doc_id", "size", "epoch", "first", "last", *more), total, target

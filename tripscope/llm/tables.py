@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,8 +32,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(table: DataFrame, out: str) -> DataFrame:
+    """Add ``out``, a number that no other row has and that stays the same however often
+    the table is read: the row's file and its place in it.
+
+    ``table`` is one Parquet table as read.  A table without files is stored first.
+    """
+    try:
+        files = table.select(F.col("_metadata.file_path").alias("__file"))
+    except AnalysisException:
+        table = stored(table, "rows")
+        files = table.select(F.col("_metadata.file_path").alias("__file"))
+    names = sorted(r[0] for r in files.distinct().collect())
+    numbers = table.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "__file string, __number long")
+    return table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__at")) \
+        .join(F.broadcast(numbers), "__file") \
+        .select(*table.columns, (F.col("__number") * 2 ** 40 + F.col("__at")).alias(out))
+
+
 def running_total(df: DataFrame, groups: list[str], keys: list[str], value: str, out: str,
-                  seed: int = 0) -> DataFrame:
+                  seed: int = 0, ties: list[str] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same group that come
     before this one, in a fixed pseudo-random order of ``keys``.
 
@@ -40,7 +59,7 @@ def running_total(df: DataFrame, groups: list[str], keys: list[str], value: str,
     in one task, and the totals of whole buckets (at most BUCKETS rows a group)
     are added up beforehand.  A group of any size thus spreads over all tasks.
     The order depends on the keys and the seed alone.  Rows that are equal in all
-    keys are interchangeable.  ``df`` is read twice: pass a stored table.
+    keys come in the order of ``ties``, or are interchangeable.  ``df`` is read twice: pass a stored table.
     """
     groups_in = [f"__group_{i}" for i in range(len(groups))]
     df = df.withColumn("__bucket", F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(BUCKETS)).cast("int"))
@@ -51,7 +70,7 @@ def running_total(df: DataFrame, groups: list[str], keys: list[str], value: str,
     before = Window.partitionBy(*(groups_in or [F.lit(0)])).orderBy("__bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*by, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__before"))
-    within = Window.partitionBy(*by).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*by).orderBy(*keys, *(ties or [])).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("__within", F.coalesce(F.sum(value).over(within), F.lit(0)))
     return df.join(totals, by).withColumn(out, F.col("__before") + F.col("__within")) \
         .drop(*by, "__before", "__within")
