@@ -61,16 +61,18 @@ def _remainder(parts: int) -> Column:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the sources takes, repeats counted.
-    The mix has one and a half times the words of the corpus."""
+    """How many words of each document a mix of the sources takes, repeats counted, and
+    the first slot of the mix that holds it (null if none does).  The mix has one and a
+    half times the words of the corpus."""
     sizes = mixing.measured(documents(spark, data_dir))
     pieces, total, target = mixing.mix(sizes)
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    taken = pieces.groupBy("doc_id") \
+        .agg(F.sum(F.col("last") - F.col("first")).alias("taken"), F.min("slot").alias("slot"))
     rows = [(s, total[s], target[s]) for s in total]
     of_source = spark.createDataFrame(rows, "name string, source_size long, target double")
     return sizes.join(taken, "doc_id", "left") \
         .join(of_source, F.struct("source") == F.struct("name"), "left") \
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "slot")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
