@@ -1,4 +1,5 @@
-"""Jobs over the ``documents`` table of a data folder, one row per document.
+"""Jobs over the ``documents`` table of a data folder, one row per document, and over its
+``embeddings`` table, one row per vector.
 
 Each is ``fn(spark, data_dir) -> DataFrame`` and runs an operator of this package with
 its production parameters over the whole table.
@@ -12,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import (byte_pairs, hidden_markov, languages, mixing, near_duplicates, perplexity,
-                           quality_rules, secrets, sharding)
+                           quality_rules, secrets, sharding, token_counts, vector_codes)
+from tripscope.llm.tables import stored
 from tripscope.session import output_root
 from tripscope.sources.store import data_key
 
 SHARDS = 24
 RANKS = "byte_bpe_multi_50k.tiktoken"
+VOCABULARY = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
 BASE_SECRETS = ["assign", "access", "hex"]
 
 
@@ -92,6 +96,15 @@ def token_ids(spark: SparkSession, data_dir: str, ranks_path: str | None = None)
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_totals(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of each text, and whether it has more tokens than TOKEN_LIMIT.  The
+    vocabulary file is ``vocabulary_path`` or the one in the folder TOKENIZER_DIR."""
+    vocabulary = token_counts.shared_vocabulary(spark, vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    docs = documents(spark, data_dir).select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return token_counts.count_tokens(docs, vocabulary, keep=["doc_id", "n_bytes"]) \
+        .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, learned from two thirds of them."""
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", (_remainder(3) == 1).alias("held_out"))
@@ -115,3 +128,14 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like trusted text of their language."""
     return perplexity.judge_documents(documents(spark, data_dir), trusted_documents(spark, data_dir))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each vector of the ``embeddings`` table (vec_id, embedding, label), its
+    error and that of all vectors with the same label (null being a label of its own)."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress(vectors)
+    coded = stored(coded, "vector-codes")
+    of_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
