@@ -4,11 +4,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tripscope.plans import jobs, maintenance
+from tests.compare import rows_of, same_rows
+from tripscope.plans import changes, jobs, maintenance
+from tripscope.sources import store
+from tripscope.sources.store import list_dirs
 from tripscope.sources.tables import SCHEMAS
 from tripscope.streaming import reports as streaming
+from tripscope.streaming import tables as stream_tables
 
 
 def _scratch_session(spark):
@@ -97,3 +102,65 @@ def test_a_reset_stops_at_unexplained_edits(spark, sf0001):
     _scratch_session(spark)
     with pytest.raises(maintenance.LateInputViolation):
         maintenance.reset_snapshot_to_ts(spark, sf0001)
+
+
+def _report_rows(spark, data_dir, name):
+    rows = jobs.published_report(spark, data_dir, name).toPandas()
+    return rows_of(rows, sorted(rows.columns))
+
+
+def test_changed_months_are_refreshed_as_by_a_full_run(spark, sf0001):
+    scratch = _scratch_session(spark)
+    data = os.path.join(scratch, "data")
+    for name in ("participants", "label_options", "manual_inputs"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    trips = spark.read.schema(SCHEMAS["trips"]).parquet(f"{sf0001}/trips.parquet")
+    since = 1733011200.0
+    trips.filter(F.col("write_ts") <= since).write.parquet(f"{data}/trips.parquet")
+    changes.refresh_changed_months(spark, data, since + 1e9)  # nothing is newer, but the first run computes all
+    reports = [*jobs.GENERIC, *jobs.SENSED, "sensed_beacon_coverage"]
+    root = jobs.published_root(spark, data)
+    trips.filter(F.col("write_ts") > since).write.mode("append").parquet(f"{data}/trips.parquet")
+    touched = {r.period for r in changes.refresh_changed_months(spark, data, since).collect()}
+    assert {"2024-12", "all"} <= touched < {r.period for r in jobs.published_report(spark, data, "ntrips_total").collect()}
+    for name in reports:
+        assert {d.split("=")[1] for d in list_dirs(spark, f"{root}/{name}/p000002")} == touched
+    partial = {name: _report_rows(spark, data, name) for name in reports}
+    jobs.refresh_generic_metrics(spark, data)
+    jobs.refresh_sensed_metrics(spark, data)
+    for name in reports:
+        assert same_rows(partial[name], _report_rows(spark, data, name)) is None, name
+    assert changes.refresh_changed_months(spark, data, since + 1e9).count() == 0
+
+
+def test_a_period_that_became_empty_hides_its_older_rows(spark):
+    scratch = _scratch_session(spark)
+    rows = spark.createDataFrame([("2024-01", 1), ("2024-02", 2), ("all", 3)], "period string, n int")
+    store.publish(rows, f"{scratch}/t", ["period"])
+    store.publish_periods(rows.filter("period = 'all'").withColumn("n", F.lit(9)), f"{scratch}/t", ["2024-01", "all"])
+    assert sorted((r.period, r.n) for r in store.read_published(spark, f"{scratch}/t").collect()) == [("2024-02", 2), ("all", 9)]
+    store.publish(rows, f"{scratch}/t", ["period"])
+    assert store.read_published(spark, f"{scratch}/t").count() == 3
+
+
+def test_stream_table_holds_one_row_a_key_after_every_batch(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(stream_tables, "FOLDERS", 2)
+    scratch = _scratch_session(spark)
+    data = os.path.join(scratch, "data")
+    edits = spark.read.schema(SCHEMAS["manual_inputs"]).parquet(f"{sf0001}/manual_inputs.parquet")
+    for part in range(5):
+        edits.filter(F.pmod(F.xxhash64("input_id"), F.lit(5)) == part).coalesce(1) \
+            .write.mode("append").parquet(os.path.join(data, "manual_inputs.parquet"))
+        found = streaming.stream_latest_labels(spark, data)
+        assert found.count() == found.select("user_id", "start_ts", "key").distinct().count()
+        # the files in force hold these rows and no others, but for one mark a period
+        assert spark.read.parquet(*found.inputFiles()).count() <= 2 * found.count() + 40
+    order = Window.partitionBy("user_id", "start_ts", "key").orderBy(F.desc("write_ts"), F.desc("input_id"))
+    want = edits.dropDuplicates(["input_id"]).withColumn("n", F.row_number().over(order)) \
+        .withColumn("edits", F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))) \
+        .filter("n = 1").select(*found.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+    # a batch that is folded in again changes nothing
+    stream_tables.fold(found.withColumn("period", stream_tables.month_of("start_ts")), f"{scratch}/again", ["user_id", "start_ts", "key"])
+    stream_tables.fold(found.withColumn("period", stream_tables.month_of("start_ts")), f"{scratch}/again", ["user_id", "start_ts", "key"])
+    assert store.read_published(spark, f"{scratch}/again").count() == found.count()

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,7 @@ from tripscope.plans import timeseries as TS
 from tripscope.plans import views as VW
 from tripscope.plans.context import Inputs
 from tripscope.session import output_root
-from tripscope.sources.store import VersionedTable, data_key, list_dirs, publish
+from tripscope.sources.store import VersionedTable, data_key, list_dirs, publish, publish_periods, read_published
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +104,11 @@ def published_root(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark)}/published/{data_key(data_dir)}"
 
 
+def published_report(spark: SparkSession, data_dir: str, metric: str) -> DataFrame | None:
+    """A published report as it stands now, or None if it was never published."""
+    return read_published(spark, f"{published_root(spark, data_dir)}/{metric}")
+
+
 def _listed(start, end) -> Column:
     """Whether ``period`` is 'all' or a month from start to end, (year, month) each or
     None.  Reports hold only months with trips, so no trip needs to be read for it."""
@@ -121,9 +126,10 @@ def _parallelism(spark: SparkSession) -> int:
 
 
 def publish_reports(spark: SparkSession, data_dir: str, reports: dict[str, Report], inp: Inputs,
-                    start=None, end=None, **params) -> DataFrame:
+                    start=None, end=None, periods: Sequence[str] | None = None, **params) -> DataFrame:
     """Compute each report over the listed periods, publish it partitioned by
-    period and return the manifest (metric, period, rows).
+    period and return the manifest (metric, period, rows).  With ``periods`` only
+    those are computed and published; the tables' other periods stay untouched.
 
     The reports are independent, so up to ``spark.tripscope.job.parallelism``
     of them (default 4) are submitted at once; their small stages then
@@ -135,9 +141,13 @@ def publish_reports(spark: SparkSession, data_dir: str, reports: dict[str, Repor
 
     def one(item: tuple[str, Report]) -> DataFrame:
         metric, fn = item
-        df = fn(spark, data_dir, inputs=inp, **params).filter(_listed(start, end))
-        path = publish(df, f"{root}/{metric}", ["period"])
-        counts = (spark.read.parquet(path)
+        df = fn(spark, data_dir, inputs=inp, **params)
+        if periods is None:
+            written = spark.read.parquet(publish(df.filter(_listed(start, end)), f"{root}/{metric}", ["period"]))
+        else:
+            path = publish_periods(df.filter(F.col("period").isin(*periods)), f"{root}/{metric}", periods)
+            written = spark.read.parquet(path).filter("is_row")
+        counts = (written
                   .groupBy("period").agg(F.count("*").alias("rows"))
                   .select(F.lit(metric).alias("metric"), "period", "rows"))
         return spark.createDataFrame(counts.collect(), MANIFEST_SCHEMA)

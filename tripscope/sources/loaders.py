@@ -58,7 +58,7 @@ def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     month (a new committed version per run).  Returns the written table."""
     valid, bad = validate_trips(read_table(spark, data_dir, "trips"))
     VersionedTable.for_input(spark, "trips_quarantine", data_dir).write(bad)
-    path = VersionedTable.for_input(spark, "trips", data_dir).write(valid, ["year", "month"])
+    path = VersionedTable.for_input(spark, "trips", data_dir).write(valid.hint("rebalance", "year", "month"), ["year", "month"])
     return spark.read.parquet(path).select(*TRIP_COLUMNS)
 
 
@@ -68,7 +68,7 @@ def entry_checks() -> Column:
     return first_failure([
         (c("metadata").isNotNull() & c("metadata.key").isNotNull(), "missing metadata key"),
         (c("metadata.write_ts").isNotNull(), "missing write time"),
-        (obj.isNotNull() & F.ltrim(c("data")).startswith("{"), "data is not a JSON object"),
+        (F.schema_of_variant(obj).startswith("OBJECT"), "data is not a JSON object"),
         (c("data_ts").isNotNull(), "data has no numeric ts"),
     ])
 
@@ -97,7 +97,7 @@ def ingest_device_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     when = F.timestamp_seconds("write_ts")
     out = valid.withColumn("write_year", F.year(when)).withColumn("write_month", F.month(when))
     path = VersionedTable.for_input(spark, "device_entries", data_dir).write(
-        out, ["key", "write_year", "write_month"])
+        out.hint("rebalance", "key", "write_year", "write_month"), ["key", "write_year", "write_month"])
     return spark.read.parquet(path).select(*ENTRY_COLUMNS)
 
 

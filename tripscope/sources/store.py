@@ -14,8 +14,12 @@ works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tripscope.session import output_root
 
@@ -51,6 +55,11 @@ def data_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
 
 
+def _next_number(spark: SparkSession, root: str) -> int:
+    """The number of the next folder of a table, whole (v) or of some periods (p)."""
+    return max((int(d[1:]) for d in list_dirs(spark, root) if d[:1] in "vp" and d[1:].isdigit()), default=0) + 1
+
+
 class VersionedTable:
     """A table stored as numbered, atomically committed versions."""
 
@@ -82,9 +91,7 @@ class VersionedTable:
         by a stopped run (no marker) gets the next number and is ignored.
         Nothing is deleted: superseded versions stay until a retention job
         outside this library removes them."""
-        names = [d for d in list_dirs(self.spark, self.root) if d.startswith("v")]
-        nxt = max((int(d[1:]) for d in names if d[1:].isdigit()), default=0) + 1
-        path = f"{self.root}/v{nxt:06d}"
+        path = f"{self.root}/v{_next_number(self.spark, self.root):06d}"
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -103,3 +110,34 @@ def publish(df: DataFrame, dest: str, partition_by: list[str], fmt: str = "parqu
     a run stopped midway leaves only an uncommitted folder that is ignored.
     ``fmt`` is parquet, csv or json."""
     return VersionedTable(df.sparkSession, dest).write(df, partition_by, fmt)
+
+
+def publish_periods(df: DataFrame, dest: str, periods: Sequence[str]) -> str:
+    """Publish new rows of some periods of the table at ``dest``; the files of all other
+    periods stay in force.  A period without rows in ``df`` becomes empty.  Read such a table
+    with ``read_published``."""
+    spark = df.sparkSession
+    # a period's mark makes its folder exist, so that no older rows show through
+    marks = spark.createDataFrame([(p,) for p in periods], "period string").withColumn("is_row", F.lit(False))
+    path = f"{dest.rstrip('/')}/p{_next_number(spark, dest):06d}"
+    df.withColumn("is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True) \
+        .hint("rebalance", "period").write.partitionBy("period").parquet(path)
+    return path
+
+
+def read_published(spark: SparkSession, dest: str) -> DataFrame | None:
+    """The table at ``dest``, each period from the newest committed run that wrote it; None
+    if no run wrote the whole table yet."""
+    base = VersionedTable(spark, dest).current_path()
+    if base is None:
+        return None
+    whole = spark.read.parquet(base)
+    schema = StructType([*whole.schema.fields, StructField("is_row", BooleanType())])
+    newer = [d for d in list_dirs(spark, dest) if d.startswith("p") and int(d[1:]) > int(base[-6:])]
+    parts, replaced = [], set()
+    for path in (f"{dest}/{d}" for d in reversed(newer) if exists(spark, f"{dest}/{d}/{MARKER}")):
+        fresh = {d.split("=", 1)[1] for d in list_dirs(spark, path) if "=" in d} - replaced
+        if fresh:
+            parts.append(spark.read.schema(schema).parquet(path).filter(F.col("is_row") & F.col("period").isin(*fresh)).drop("is_row"))
+            replaced |= fresh
+    return reduce(DataFrame.unionByName, parts, whole.filter(~F.col("period").isin(*replaced)) if replaced else whole)
