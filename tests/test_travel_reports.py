@@ -1,9 +1,13 @@
 """Reports on travellers, modes and the dashboard, against SQL or against each other."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import compare
+from tripscope.operators import quantiles
 from tripscope.operators.maintenance import restore_labels
 from tripscope.operators.quantiles import exact_quantiles
 from tripscope.plans import dashboard, maintenance, modes, shares, timeseries, travellers
@@ -101,3 +105,17 @@ def test_restored_labels_match_sql_and_stay_when_restored_again(spark, sf001):
     restored = VersionedTable.for_input(spark, "restored_trips", sf001).read().drop("changed_keys")
     again = restore_labels(restored, Tables(spark, sf001).manual_inputs, 1727740800.0)
     assert again.filter("size(changed_keys) > 0").count() == 0
+
+
+def test_no_more_values_are_ranked_than_the_limit(spark, monkeypatch):
+    draw = random.Random(7)
+    values = {"a": [draw.choice([draw.random(), 0.5, 3.0]) for _ in range(9000)], "b": [1.0] * 300, "c": [draw.random() for _ in range(700)]}
+    rows = spark.createDataFrame([(k, x) for k, xs in values.items() for x in xs], "period string, x double")
+    monkeypatch.setattr(quantiles, "MOST_RANKED", 6)
+    monkeypatch.setattr(quantiles, "CELLS", 10)
+    sizes, narrowed = [], quantiles._narrowed
+    monkeypatch.setattr(quantiles, "_narrowed", lambda df, keys: sizes.append(df.count()) or narrowed(df, keys))
+    qs = [0.0, 0.31, 0.5, 0.8, 1.0]
+    got = {(r.period, r.q): r["quantile"] for r in quantiles.exact_quantiles(rows, qs).collect()}
+    assert got == pytest.approx({(k, q): float(np.quantile(xs, q)) for k, xs in values.items() for q in qs})
+    assert len(sizes) >= 3 and sizes == sorted(sizes, reverse=True)  # several rounds, each over fewer values

@@ -1,13 +1,14 @@
 """Exact quantiles of large groups.
 
 Spark's exact ``percentile`` keeps every value of a group in one task's memory, and the
-all-time group holds every trip.  ``exact_quantiles`` works in two steps instead:
+all-time group holds every trip.  ``exact_quantiles`` selects by repeated narrowing instead:
 
 1. a mergeable sketch of each group (``percentile_approx``, whose rank error is at most
    n / ACCURACY) gives a narrow range of values around each wanted quantile;
-2. values below the range are only counted, the few inside it are ranked.
-
-The answer is exact, and all of it is one lazy plan: nothing passes through the driver.
+2. values below the range are only counted; those inside it are stored, each distinct one once;
+3. while a range holds more than MOST_RANKED distinct values, it is cut into CELLS cells of
+   about equal size, and only those cells stay that the quantile lies in;
+4. the values that are left, a bounded number for each quantile, are ranked.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tripscope.functions.scalars import round_even, to_miles
 from tripscope.operators.periods import explode_periods
 
 ACCURACY = 10_000
+MOST_RANKED = 1_000_000
+CELLS = 200
 
 
 def period_values(df: DataFrame, value: str = "distance") -> DataFrame:
@@ -29,6 +32,11 @@ def period_values(df: DataFrame, value: str = "distance") -> DataFrame:
             .select("period", F.col(value).alias("x")))
 
 
+def _position() -> Column:
+    """Where a quantile lies in its ordered group, from 0."""
+    return F.col("q") * (F.col("trips") - 1)
+
+
 def exact_quantiles(values: DataFrame, qs: Sequence[float], keys: Sequence[str] = ("period",)) -> DataFrame:
     """Per group of ``values`` (columns ``keys`` and x) and each q of ``qs``: ``trips``
     (non-null values) and ``quantile`` by linear interpolation between closest ranks
@@ -50,16 +58,36 @@ def exact_quantiles(values: DataFrame, qs: Sequence[float], keys: Sequence[str]
     x = F.col("x")
     counted = values.join(targets, keys).filter(x.isNull() | (x <= F.col("hi"))) \
         .groupBy(*keys, "q", "trips", F.when(x >= F.col("lo"), x).alias("x")).agg(F.count(x).alias("_n"))
+    counted = counted.checkpoint()
+    while (counted.groupBy(*keys, "q").agg(F.count("x").alias("_n")).agg(F.max("_n")).first()[0] or 0) > MOST_RANKED:
+        counted = _narrowed(counted, keys).checkpoint()
     ordered = Window.partitionBy(*keys, "q").orderBy(F.col("x").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("q") * (F.col("trips") - 1)
     at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("x")))
     found = counted.withColumn("_upto", F.sum("_n").over(ordered)).groupBy(*keys, "q", "trips") \
-        .agg(at(F.floor(position)).alias("_lower"), at(F.ceil(position)).alias("_upper"))
-    between = F.col("_lower") + (position - F.floor(position)) * (F.col("_upper") - F.col("_lower"))
+        .agg(at(F.floor(_position())).alias("_lower"), at(F.ceil(_position())).alias("_upper"))
+    between = F.col("_lower") + (_position() - F.floor(_position())) * (F.col("_upper") - F.col("_lower"))
     return found.select(*keys, "trips", "q", F.coalesce(between, F.lit(0.0)).alias("quantile"))
 
 
+def _narrowed(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct values x with their number _n (a null x: all values below them), cut down to
+    the cells that hold the ranks around each quantile."""
+    by = [*keys, "q", "trips"]
+    same = lambda other: [F.col(k).eqNullSafe(other[f"_{k}"]) for k in (*keys, "q")]
+    named = lambda df: df.withColumnsRenamed({k: f"_{k}" for k in (*keys, "q")})
+    grid = F.array(*[F.lit(i / CELLS) for i in range(1, CELLS)])
+    cuts = named(counted.groupBy(*keys, "q").agg(F.percentile_approx("x", grid, F.lit(ACCURACY)).alias("_cuts")))
+    cell = F.when(F.col("x").isNull(), F.lit(-1)).otherwise(F.size(F.filter("_cuts", lambda c: c < F.col("x"))))
+    celled = counted.join(cuts, same(cuts)).withColumn("_cell", cell).select(*by, "x", "_n", "_cell")
+    upto = F.sum("_n").over(Window.partitionBy(*keys, "q").orderBy("_cell"))  # CELLS + 1 rows each
+    around = named(celled.groupBy(*by, "_cell").agg(F.sum("_n").alias("_n")).withColumn("_upto", upto).groupBy(*keys, "q").agg(
+        F.min(F.when(F.col("_upto") > F.floor(_position()), F.col("_cell"))).alias("_first"),
+        F.min(F.when(F.col("_upto") > F.ceil(_position()), F.col("_cell"))).alias("_last")))
+    kept = celled.join(around, same(around)).filter(F.col("_last").isNull() | (F.col("_cell") <= F.col("_last")))
+    return kept.groupBy(*by, F.when(F.col("_cell") >= F.col("_first"), F.col("x")).alias("x")).agg(F.sum("_n").alias("_n"))
+
+
 def exact_quantile(values: DataFrame, q: float) -> DataFrame:
     """Per period of ``values`` (period, x): n and the exact q quantile
     (``quantile_m``), 0 when the period has no values."""
