@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import compare
+from tripscope.plans import activity, changes, modes
 from tripscope.plans import jobs as JB
 from tripscope.plans import maintenance as MA
 from tripscope.plans import participation as PA
@@ -127,3 +128,20 @@ PARTICIPATION = [
 def test_participation_matches_sql(spark, sf001, name, fn, sql):
     problem = compare(fn(spark, sf001), sql, sf001)
     assert problem is None, f"{name}: {problem}"
+
+
+CHANGES = [
+    ("refresh_changed_months", changes.refresh_months_since_december, R.REFRESH_CHANGED_MONTHS_SQL),
+    ("recover_missed_labels", MA.recover_missed_labels, R.RECOVER_MISSED_LABELS_SQL),
+    ("refresh_active_users", activity.refresh_active_users, R.REFRESH_ACTIVE_USERS_SQL),
+    ("users_by_labeling_rate", PA.users_by_labeling_rate, R.USERS_BY_LABELING_RATE_SQL),
+    ("merged_diagnostics", PA.merged_diagnostics, R.MERGED_DIAGNOSTICS_SQL),
+    ("travel_after_adoption", modes.travel_after_adoption, R.TRAVEL_AFTER_ADOPTION_SQL),
+    ("unlisted_labels", modes.unlisted_labels, R.UNLISTED_LABELS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", CHANGES, ids=[c[0] for c in CHANGES])
+def test_changes_and_users_match_sql(spark, sf001, name, fn, sql):
+    problem = compare(fn(spark, sf001), sql, sf001)
+    assert problem is None, f"{name}: {problem}"

@@ -118,6 +118,50 @@ def match_inputs(manual_inputs: DataFrame, trips: DataFrame) -> DataFrame:
             .withColumn("label_key", F.regexp_replace("key", "^manual/", "")))
 
 
+LEVELS = range(6, 48)  # trips of up to 2 ** 6 seconds share the lowest level
+
+
+def trips_around(edits: DataFrame, trips: DataFrame) -> DataFrame:
+    """Label edits (user_id, input_id, start_ts, ...) that start inside a trip of the same user,
+    with its ``trip_id``: the one that started last, of equals the largest trip_id.
+
+    Trips are dealt to slots of time as long as the next power of two of their duration, so a trip
+    touches two slots at most however long it takes; an edit looks into one slot of each length.
+    Thus a traveller's edits meet only trips of about the same time.
+    """
+    start, end = F.col("trip_start"), F.col("trip_end")
+    level = F.greatest(F.ceil(F.log2(end - start)), F.lit(LEVELS[0])).cast("int")
+    slot = lambda t: F.floor(t / F.pow(F.lit(2.0), F.col("level")))
+    slots = trips.filter(F.col("end_ts") > F.col("start_ts")) \
+        .select("user_id", "trip_id", F.col("start_ts").alias("trip_start"), F.col("end_ts").alias("trip_end")) \
+        .dropDuplicates(["trip_id"]).withColumn("level", level) \
+        .withColumn("slot", F.explode(F.array_distinct(F.array(slot(start), slot(end)))))
+    asked = edits.withColumn("level", F.explode(F.array(*map(F.lit, LEVELS)))).withColumn("slot", slot(F.col("start_ts")))
+    inside = (F.col("start_ts") > start) & (F.col("start_ts") < end)
+    return asked.join(slots, ["user_id", "level", "slot"]).filter(inside) \
+        .groupBy(*edits.columns).agg(F.max(F.struct("trip_start", "trip_id"))["trip_id"].alias("trip_id"))
+
+
+def missed_labels(trips: DataFrame, manual_inputs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(labels that trips gain from edits made in their midst, edits that belong to no trip).
+
+    Only edits that match no trip by start time are looked at.  Of several for a trip and key the
+    last written one counts, and only where the trip has no such label.  The first result has
+    trip_id, user_id, ``added`` and the whole ``user_input``.
+    """
+    edits = match_inputs(manual_inputs.filter(F.col("key").isin(*MANUAL_KEYS)), trips).filter(F.col("trip_id").isNull()) \
+        .select("user_id", "input_id", "start_ts", "label_key", "write_ts", "label")
+    found = trips_around(edits, trips)
+    labels = found.groupBy("trip_id", "label_key").agg(F.max(F.struct("write_ts", "input_id", "label"))["label"].alias("label")) \
+        .groupBy("trip_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("label_key", "label")))).alias("offered"))
+    stored = F.coalesce("user_input", F.create_map().cast("map<string,string>"))
+    added = F.map_filter("offered", lambda k, v: F.try_element_at(F.col("user_input"), k).isNull())
+    gained = trips.select("trip_id", "user_id", stored.alias("user_input")).join(labels, "trip_id").dropDuplicates(["trip_id"]) \
+        .withColumn("added", added).filter(F.size("added") > 0) \
+        .withColumn("user_input", F.map_concat(F.map_filter("user_input", lambda k, v: ~F.map_contains_key(F.col("added"), k)), "added"))
+    return gained.select("trip_id", "user_id", "added", "user_input"), edits.join(found.select("input_id"), "input_id", "left_anti")
+
+
 def late_edits(manual_inputs: DataFrame, cutoff: Column | float) -> DataFrame:
     """Label edits (mode, purpose, replaced mode) written after the cutoff."""
     return manual_inputs.filter(F.col("key").isin(*MANUAL_KEYS) & (F.col("write_ts") > cutoff))

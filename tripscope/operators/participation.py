@@ -9,12 +9,13 @@ without joining views back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import canonical_uuid
 from tripscope.operators.participants import registered_participants
 from tripscope.operators.quantiles import exact_quantiles
+from tripscope.operators.shares import rank_rows
 
 
 
@@ -57,6 +58,27 @@ def box_stats(values: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.count_if((x < low) | (x > high)).alias("outliers"), F.sum(x).alias("total"))
 
 
+def users_by_rate(rates: DataFrame) -> DataFrame:
+    """Users with a known ``label_pct`` and their ``position`` from 1, smallest rate first, ties by
+    user_id.
+
+    Users are dealt to buckets that are in the same order as the users themselves: by thousandths
+    of a percent and, at round rates such as 50 or 100, which many users share, by the first
+    characters of their id.  Only the buckets' sizes, some hundred thousand at most, are summed up in
+    one place.
+    """
+    scaled = F.col("label_pct") * 1000
+    round_rate = scaled == F.floor(scaled)
+    users = rates.filter(F.col("label_pct").isNotNull()).withColumns({
+        "_part": F.floor(scaled), "_between": ~round_rate, "_start": F.when(round_rate, F.substring("user_id", 1, 2)).otherwise("")})
+    bucket = ["_part", "_between", "_start"]
+    before = Window.partitionBy(F.lit(0)).orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = users.groupBy(*bucket).agg(F.count("*").alias("_n")) \
+        .select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return rank_rows(users, bucket, "label_pct", "user_id", descending=False).join(sizes, bucket) \
+        .withColumn("position", F.col("_before") + F.col("rank")).drop(*bucket, "_before", "rank")
+
+
 def label_availability(facts: DataFrame) -> DataFrame:
     """Labeled and unlabeled trips and users, and unlabeled trips with and
     without predictions, per program, for 'all' and for 'real_programs'

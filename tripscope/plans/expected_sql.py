@@ -917,3 +917,66 @@ e AS (SELECT user_id, start_ts, replace(key, 'manual/', '') AS k, count(*) AS ed
 SELECT trip_id, k AS key, CASE WHEN edits > 0 THEN label ELSE user_input[k] END AS label,
        user_input[k] IS DISTINCT FROM CASE WHEN edits > 0 THEN label ELSE user_input[k] END AS changed
 FROM t CROSS JOIN keys LEFT JOIN e USING (user_id, start_ts, k)"""
+
+# What the last runs changed, and labels that were missed.
+
+REFRESH_CHANGED_MONTHS_SQL = "WITH " + _PTRIPS + f""",
+t AS (SELECT *, write_ts > 1733011200 AS is_new FROM ptrips),
+touched AS (SELECT * FROM t WHERE is_new OR EXISTS (
+  SELECT 1 FROM manual_inputs m WHERE m.user_id = t.user_id AND m.start_ts = t.start_ts AND m.write_ts > 1733011200))
+SELECT period, count(*) FILTER (WHERE is_new) AS new_trips, count(*) FILTER (WHERE NOT is_new) AS relabeled_trips
+FROM touched, {_PERIODS} GROUP BY ALL"""
+
+RECOVER_MISSED_LABELS_SQL = """WITH t AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id) = 1),
+e AS (SELECT * FROM manual_inputs m WHERE key IN ('manual/mode_confirm', 'manual/purpose_confirm', 'manual/replaced_mode')
+      AND NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = m.user_id AND t.start_ts = m.start_ts)
+      QUALIFY row_number() OVER (PARTITION BY input_id) = 1),
+inside AS (SELECT e.*, arg_max(trip_id, (t.start_ts, trip_id)) AS trip_id
+           FROM e JOIN t ON t.user_id = e.user_id AND t.start_ts < e.start_ts AND e.start_ts < t.end_ts GROUP BY ALL),
+last AS (SELECT trip_id, replace(key, 'manual/', '') AS k, arg_max(label, (write_ts, input_id)) AS label FROM inside GROUP BY ALL),
+gained AS (SELECT trip_id, map_from_entries(list((k, label) ORDER BY k)) AS added
+           FROM last JOIN t USING (trip_id) WHERE user_input[k] IS NULL GROUP BY trip_id)
+SELECT trip_id, user_id, added, map_concat(coalesce(user_input, MAP {}), added) AS user_input FROM gained JOIN t USING (trip_id)"""
+
+# Users by week, month and year, by labeling rate, and around their first trip with the studied mode.
+
+REFRESH_ACTIVE_USERS_SQL = _VIEWS + """,
+days AS (SELECT DISTINCT view, user_id, d FROM (
+  SELECT 'labeled' AS view, user_id, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS d FROM labeled
+  UNION ALL SELECT 'inferred', user_id, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) FROM inferred
+  UNION ALL SELECT 'sensed', user_id, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) FROM sensed) WHERE d IS NOT NULL),
+spans AS (SELECT DISTINCT view, span, user_id, date_trunc(span, d)::DATE AS start_date
+          FROM days, (VALUES ('week'), ('month'), ('year')) s(span))
+SELECT a.view, a.span, a.start_date, count(*) AS users, count(b.user_id) AS returning
+FROM spans a LEFT JOIN spans b ON b.view = a.view AND b.span = a.span AND b.user_id = a.user_id
+  AND b.start_date = (a.start_date - CASE a.span WHEN 'week' THEN INTERVAL 7 DAY WHEN 'month' THEN INTERVAL 1 MONTH
+                                     ELSE INTERVAL 1 YEAR END)::DATE
+GROUP BY ALL"""
+
+USERS_BY_LABELING_RATE_SQL = _BY_USER + """
+SELECT row_number() OVER (ORDER BY label_pct, user_id) AS position, user_id, program, total_trips, label_pct
+FROM rates WHERE label_pct IS NOT NULL"""
+
+MERGED_DIAGNOSTICS_SQL = f"""SELECT period, counter, value FROM ({VIEW_DIAGNOSTICS_SQL})
+WHERE counter NOT IN ('inferred_trips_before_threshold', 'inferred_users_before_threshold', 'studied_mode_trips')
+UNION ALL
+SELECT r.period, 'trips', coalesce(n, 0) FROM ({REPORT_MONTHS_SQL}) r
+LEFT JOIN (WITH {_PTRIPS} SELECT period, count(*) AS n FROM ptrips, {_PERIODS} GROUP BY ALL) USING (period)"""
+
+TRAVEL_AFTER_ADOPTION_SQL = _VIEWS + """,
+since AS (SELECT user_id, min(year * 12 + month) AS m FROM labeled WHERE mode_confirm = 'e-bike' GROUP BY ALL),
+rows AS (SELECT program, (year * 12 + month - m)::INT AS months_since, mode_confirm_w_other AS mode, user_id, miles
+         FROM labeled JOIN since USING (user_id)),
+users AS (SELECT program, months_since, count(DISTINCT user_id) AS users, count(*) AS n FROM rows GROUP BY ALL)
+SELECT program, months_since, mode, users, count(*) AS trips, coalesce(sum(miles), 0) AS miles, 100.0::DOUBLE * count(*) / n AS pct_trips
+FROM rows JOIN users USING (program, months_since) GROUP BY program, months_since, mode, users, n"""
+
+UNLISTED_LABELS_SQL = _VIEWS + """,
+used AS (UNPIVOT (SELECT user_id, mode_confirm AS MODE, purpose_confirm AS PURPOSE, replaced_mode AS REPLACED_MODE FROM labeled)
+         ON MODE, PURPOSE, REPLACED_MODE INTO NAME kind VALUE label),
+plain AS (SELECT kind, ordinal, value, unnest([value, display]) AS text FROM label_options),
+same AS (SELECT kind, trim(replace(replace(lower(text), '_', ' '), '-', ' '), ' ') AS text, arg_min(value, (ordinal, value)) AS value
+         FROM plain GROUP BY ALL)
+SELECT u.kind, label, count(*) AS trips, count(DISTINCT user_id) AS users, any_value(s.value) AS suggestion
+FROM used u LEFT JOIN same s ON s.kind = u.kind AND s.text = trim(replace(replace(lower(label), '_', ' '), '-', ' '), ' ')
+WHERE NOT EXISTS (SELECT 1 FROM label_options o WHERE o.kind = u.kind AND o.value = label) GROUP BY u.kind, label"""

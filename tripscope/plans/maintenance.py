@@ -235,3 +235,16 @@ def restore_labels_as_of(spark: SparkSession, data_dir: str, as_of: float = 1727
     path = VersionedTable.for_input(spark, "restored_trips", data_dir).write(
         MT.restore_labels(t.trips, t.manual_inputs, as_of))
     return spark.read.parquet(path).select("trip_id", "user_id", "user_input", "changed_keys")
+
+
+def recover_missed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add labels whose edit starts inside a trip instead of at its start.  Writes the whole trip
+    table with them, and the edits that still belong to no trip; returns the trips that gained
+    labels.  Applied to the written table it adds nothing."""
+    t = Tables(spark, data_dir)
+    gained, lost = MT.missed_labels(t.trips, t.manual_inputs)
+    store = lambda name, df: spark.read.parquet(VersionedTable.for_input(spark, name, data_dir).write(df))
+    gained = store("recovered_labels", gained)
+    store("edits_without_trip", lost)
+    store("recovered_trips", MT.apply_rollback(t.trips, gained))
+    return gained

@@ -127,3 +127,39 @@ def subset_coverage(spark: SparkSession, data_dir: str, studied_mode: str = "e-b
     pct = lambda whole: F.try_divide(F.col("trips") * 100.0, F.col(whole))
     return out.select("period", "view", "subset", "trips", "users", "view_trips",
                       pct("view_trips").alias("pct_of_view"), pct("all_trips").alias("pct_of_all"))
+
+
+def unlisted_labels(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Labels as travellers wrote them that the menu lacks, with the trips and users behind each
+    and the menu option probably meant: the first one whose value or display text is the same but
+    for case, outer blanks, hyphens and underscores."""
+    inp = inputs or Inputs(spark, data_dir)
+    kinds = {"MODE": "mode_confirm", "PURPOSE": "purpose_confirm", "REPLACED_MODE": "replaced_mode"}
+    labels = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("label")) for kind, c in kinds.items()])
+    used = inp.labeled.select("user_id", F.inline(labels)).filter(F.col("label").isNotNull()) \
+        .groupBy("kind", "label").agg(F.count("*").alias("trips"), F.count_distinct("user_id").alias("users"))
+    plain = lambda text: F.trim(F.translate(F.lower(text), "_-", "  "))
+    menu = inp.label_options
+    meant = menu.select("kind", F.struct("ordinal", "value").alias("option"), F.explode(F.array("value", "display")).alias("text")) \
+        .groupBy("kind", plain(F.col("text")).alias("plain")).agg(F.min("option")["value"].alias("suggestion"))
+    return used.join(menu.select("kind", F.col("value").alias("label")), ["kind", "label"], "left_anti") \
+        .withColumn("plain", plain(F.col("label"))).join(meant, ["kind", "plain"], "left") \
+        .select("kind", "label", "trips", "users", "suggestion")
+
+
+def travel_after_adoption(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
+                          inputs: Inputs | None = None) -> DataFrame:
+    """How people who took up the studied mode travel, by months since their first trip with it
+    (negative before): trips, miles and share of trips per program and mode."""
+    inp = inputs or Inputs(spark, data_dir)
+    month = F.col("year") * 12 + F.col("month")
+    adopted = inp.studied(inp.labeled, studied_mode).groupBy("user_id").agg(F.min(month).alias("adopted"))
+    rows = inp.labeled.join(adopted, "user_id").withColumn("months_since", (month - F.col("adopted")).cast("int"))
+    stage = ["program", "months_since"]
+    # one row a user, stage and mode first: both results below are small sums of it
+    by_user = rows.groupBy(*stage, "user_id", F.col("mode_confirm_w_other").alias("mode")) \
+        .agg(F.count("*").alias("trips"), F.sum("miles").alias("miles"))
+    whole = by_user.groupBy(*stage).agg(F.count_distinct("user_id").alias("users"), F.sum("trips").alias("all_trips"))
+    return by_user.groupBy(*stage, "mode").agg(F.sum("trips").alias("trips"), F.coalesce(F.sum("miles"), F.lit(0.0)).alias("miles")) \
+        .join(whole, stage).select(*stage, "mode", "users", "trips", "miles",
+                                   (F.lit(100.0) * F.col("trips") / F.col("all_trips")).alias("pct_trips"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import local_date, round_even, to_miles
 from tripscope.operators import participation as PA
+from tripscope.operators.intervals import resampled_interval
 from tripscope.operators.participants import registered_participants as _registered
 from tripscope.operators.periods import explode_periods, report_months, with_month
+from tripscope.operators.shares import merge_diagnostics
 from tripscope.plans.context import Inputs
 
 COHORT_INCOME = ">150k"
@@ -38,6 +40,21 @@ def labeling_rate_spread(spark: SparkSession, data_dir: str, inputs: Inputs | No
         "program", "users", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
+def mean_labeling_rates(spark: SparkSession, data_dir: str, excluded_programs: tuple[str, ...] = (),
+                        inputs: Inputs | None = None) -> DataFrame:
+    """Mean labeling rate of each program's users, with its 95% interval by resampling the
+    users.  Users without labeled trips have no rate and do not count."""
+    rates = labeling_rate_by_user(spark, data_dir, excluded_programs=excluded_programs, inputs=inputs)
+    return resampled_interval(rates, ["program"], "label_pct").withColumnRenamed("mean", "mean_pct")
+
+
+def users_by_labeling_rate(spark: SparkSession, data_dir: str, excluded_programs: tuple[str, ...] = (),
+                           inputs: Inputs | None = None) -> DataFrame:
+    """All users with labeled trips, ranked by the share of their trips that they label."""
+    rates = labeling_rate_by_user(spark, data_dir, excluded_programs=excluded_programs, inputs=inputs)
+    return PA.users_by_rate(rates).select("position", "user_id", "program", "total_trips", "label_pct")
+
+
 def label_availability(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Labeled and unlabeled trips and users per program and overall."""
     return PA.label_availability((inputs or Inputs(spark, data_dir)).trip_facts)
@@ -175,3 +192,20 @@ def view_diagnostics(spark: SparkSession, data_dir: str, studied_mode: str = "e-
             .withColumn("registered_participants", registered)
             .na.fill(0, counters[1:]))
     return wide.unpivot("period", [F.col(c).cast("bigint") for c in counters], "counter", "value")
+
+
+SHOWN_COUNTERS = ("registered_participants", "participants_with_trip", "participants_with_labeled_trip", "trips_with_label",
+                  "trips_with_mode_label", "trips_with_purpose_label", "trips_with_replaced_mode_label")
+
+
+def merged_diagnostics(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Per period, the counters of the labeled view (see ``view_diagnostics``) merged with those
+    of the sensed view, which adds the number of ``trips``."""
+    inp = inputs or Inputs(spark, data_dir)
+    labeled = view_diagnostics(spark, data_dir, inputs=inp).filter(F.col("counter").isin(*SHOWN_COUNTERS))
+    counts = explode_periods(inp.trip_facts.select("year", "month", "user_id")).groupBy("period").agg(
+        F.count_distinct("user_id").alias("participants_with_trip"), F.count("*").alias("trips"))
+    sensed = report_months(inp.tables.trips).select("period").join(counts, "period", "left") \
+        .na.fill(0, ["participants_with_trip", "trips"]) \
+        .unpivot("period", ["participants_with_trip", "trips"], "counter", "value")
+    return merge_diagnostics(labeled, sensed)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.operators import timeseries as T
+from tripscope.operators.intervals import normal_interval
 from tripscope.operators.periods import explode_periods
 from tripscope.plans.context import Inputs
 
@@ -193,14 +194,8 @@ def _individual_variation(inp: Inputs, mode: str, value: str, calendar: bool = F
     has_mode = ud.filter("_has_mode").select("period").distinct()
     win = T.spread_to_windows(ud.filter(F.col("den") != 0).drop("_has_mode"), dates, ["num", "den"])
     shares = win.filter(F.col("den") != 0).withColumn("share", F.col("num") / F.col("den"))
-    stats = (shares.groupBy("period", "date")
-             .agg(F.count("share").alias("users"), F.avg("share").alias("mean_share"),
-                  F.stddev_samp("share").alias("_sd")))
-    half = F.lit(1.96) * F.col("_sd") / F.sqrt(F.col("users"))
-    return (stats.join(has_mode, "period", "left_semi")
-            .select("period", "date", "users", "mean_share",
-                    F.when(F.col("users") >= 2, F.col("mean_share") - half).alias("lower"),
-                    F.when(F.col("users") >= 2, F.col("mean_share") + half).alias("upper")))
+    return (normal_interval(shares, ["period", "date"], "share").join(has_mode, "period", "left_semi")
+            .select("period", "date", "users", F.col("mean").alias("mean_share"), "lower", "upper"))
 
 
 def ts_mode_trip_individual_variation(spark: SparkSession, data_dir: str, studied_mode: str = "e-bike",
