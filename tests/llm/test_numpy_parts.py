@@ -88,12 +88,24 @@ def test_expected_counts_raise_the_likelihood_and_keep_totals():
     chain = hidden_markov.Chain.from_counts(draw.uniform(0, 5, k + k * k + k * hidden_markov.SYMBOLS))
     counts = chain.expected(texts)
     assert counts[k + k * k:].sum() == pytest.approx(737)
-    assert counts[:k].sum() == pytest.approx(6)  # the long text is read in two segments
-    assert counts[k:k + k * k].sum() == pytest.approx(737 - 6)
+    assert counts[:k].sum() == pytest.approx(5)
+    assert counts[k:k + k * k].sum() == pytest.approx(737 - 5)
     better = hidden_markov.Chain.from_counts(counts)
     assert better.likelihoods(texts).sum() > chain.likelihoods(texts).sum()
 
 
+@pytest.mark.parametrize("segment", [1, 3, 50])
+def test_segments_change_no_expected_count(monkeypatch, segment):
+    draw = np.random.default_rng(4)
+    texts = [draw.integers(0, 6, n).astype(np.uint16) for n in (1, 40, 7, 151, 100, 3)]
+    k = hidden_markov.STATES
+    chain = hidden_markov.Chain.from_counts(draw.uniform(0, 5, k + k * k + k * hidden_markov.SYMBOLS))
+    whole = chain.sums(texts)
+    assert whole[-1] == pytest.approx(chain.likelihoods(texts).sum())
+    monkeypatch.setattr(hidden_markov, "SEGMENT", segment)
+    assert chain.sums(texts) == pytest.approx(whole)
+
+
 def test_sketches_estimate_high_similarities():
     draw = np.random.default_rng(2)
     whole = draw.integers(0, 1 << 63, 2000, dtype=np.uint64)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm.tables import stored
@@ -27,9 +27,10 @@ CLASSES = 1023
 END = OWN + CLASSES
 SYMBOLS = END + 1
 FREQUENT = 1 << 16  # words whose counts every task holds; all others are joined
-SEGMENT = 512  # in training, longer documents are read as segments of so many words
-FIRST_DOCUMENTS, FIRST_STEPS = 1500, 15  # the bounded first fit, in one task
-STEPS = 2  # steps over all training documents
+SEGMENT = 1024  # in training, longer documents are read as segments of so many words, side by side
+PARTS = 8  # of the training documents; the chain is renewed after each
+RISE = 0.01  # training ends when a pass raises the mean log10 probability of a token by less
+BINS = 64  # of word counts, for each doubling
 
 
 def _class(tails: np.ndarray) -> np.ndarray:
@@ -110,30 +111,69 @@ class Chain:
         result[order] = out
         return result
 
-    def expected(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Expected counts of starts, moves and emissions over segments of the texts."""
-        parts = sorted((t[i:i + SEGMENT] for t in texts for i in range(0, len(t), SEGMENT)), key=len, reverse=True)
+    def _messages(self, parts: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the segments of long texts know of each other: the state probabilities at the
+        end of the segment before, and the weight of each state at the end given all that follows.
+        ``first`` marks segments that begin a text; a text's segments lie in a row."""
+        n = len(parts)
+        before, after = np.zeros((n, STATES)), np.ones((n, STATES))
+        long = np.flatnonzero(~first | np.r_[~first[1:], False])
+        long = long[np.argsort([-len(parts[i]) for i in long], kind="stable")]
+        if not len(long):
+            return before, after
+        size = np.array([len(parts[i]) for i in long])
+        flat, begin = np.concatenate([parts[i] for i in long]), np.cumsum(size) - size
+        whole = np.where(first[long, None, None], np.eye(STATES), self.move)  # state before to state at the end
+        for t, m in enumerate(np.searchsorted(-size, -np.arange(size.max()), "left")):
+            now = whole[:m].copy() if t == 0 else (whole[:m].reshape(-1, STATES) @ self.move).reshape(m, STATES, STATES)
+            now *= self.emit[flat[begin[:m] + t]][:, None]
+            whole[:m] = now if t % 16 else now / now.max((1, 2), keepdims=True)  # before it gets too small for a double
+        at = np.empty(n, np.int64)
+        at[long] = np.arange(len(long))
+        long.sort()
+        for i in long:
+            if not first[i]:
+                now = (self.start if first[i - 1] else before[i - 1]) @ whole[at[i - 1]]
+                before[i] = now / now.sum()
+        for i in long[::-1]:
+            if not first[i]:
+                now = whole[at[i]] @ after[i]
+                after[i - 1] = now / now.sum()
+        return before, after
+
+    def sums(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Expected counts of starts, moves and emissions, and the log10 probability of all texts."""
+        parts = [t[i:i + SEGMENT] for t in texts for i in range(0, len(t), SEGMENT)]
+        first = np.concatenate([np.arange(0, len(t), SEGMENT) == 0 for t in texts])
+        before, after = self._messages(parts, first)
         size = np.array([len(p) for p in parts])
-        flat, begin = np.concatenate(parts), np.cumsum(size) - size
+        order = np.argsort(-size, kind="stable")
+        size, first, before, after = size[order], first[order, None], before[order], after[order]
+        flat, begin = np.concatenate([parts[i] for i in order]), np.cumsum(size) - size
         active = np.searchsorted(-size, -np.arange(size.max()), "left")
-        ahead, scales, seen, now = [], [], [], np.tile(self.start, (len(parts), 1))
+        ahead, scales, seen, now = [], [], [], np.where(first, self.start, before @ self.move)
         for t, m in enumerate(active):
             seen.append(flat[begin[:m] + t])
             now = (now[:m] @ self.move if t else now[:m]) * self.emit[seen[t]]
             scales.append(now.sum(1)[:, None])
             now = now / scales[t]
             ahead.append(now)
-        move, back = np.zeros((STATES, STATES)), np.ones((active[-1], STATES))
-        for t in range(len(active) - 1, 0, -1):
-            after = back * self.emit[seen[t]] / scales[t]
-            move += ahead[t - 1][:active[t]].T @ after
+        move, back = np.zeros((STATES, STATES)), np.empty((0, STATES))
+        for t in range(len(active) - 1, -1, -1):
+            ending = after[len(back):active[t]]
+            back = np.concatenate([back, ending / (ahead[t][len(back):] * ending).sum(1, keepdims=True)])
+            held = back * self.emit[seen[t]] / scales[t]
+            move += (ahead[t - 1][:active[t]] if t else before).T @ held
             ahead[t] *= back
-            back = np.ones((active[t - 1], STATES))
-            back[:active[t]] = after @ self.move.T
-        ahead[0] *= back
+            back = held @ self.move.T
         held, symbols = np.concatenate(ahead), np.concatenate(seen)
         emit = np.stack([np.bincount(symbols, held[:, k], SYMBOLS) for k in range(STATES)], 1)
-        return np.concatenate([ahead[0].sum(0), (move * self.move).ravel(), emit.ravel()])
+        return np.concatenate([(ahead[0] * first).sum(0), (move * self.move).ravel(), emit.ravel(),
+                               [np.log10(np.concatenate(scales)).sum()]])
+
+    def expected(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The expected counts alone."""
+        return self.sums(texts)[:-1]
 
 
 def _symbol_rows(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
@@ -149,50 +189,49 @@ def _symbol_rows(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
         yield some
 
 
-def _first_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = [t for b in batches for rows in _symbol_rows(b) for t in rows]
-    if not texts:
-        return
-    draw = np.random.default_rng(3)
-    total = np.bincount(np.concatenate(texts), minlength=SYMBOLS)[:, None]
-    counts = np.concatenate([np.ones(STATES), (np.eye(STATES) * 20 + 1).ravel(),
-                             (total * draw.uniform(0.5, 1.5, (SYMBOLS, STATES))).ravel()])
-    for _ in range(FIRST_STEPS):
-        counts = Chain.from_counts(counts).expected(texts)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["at", "n"])
-
-
 def _expect(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = None
+        sums = 0.0
         for batch in batches:
             for texts in _symbol_rows(batch):
-                more = shared.value.expected(texts)
-                counts = more if counts is None else counts + more
-        if counts is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["at", "n"])
+                sums = sums + shared.value.sums(texts)
+        if np.ndim(sums):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["at", "n"])
 
     return run
 
 
-def _collected(counts: DataFrame) -> Chain:
-    """The chain of summed expected counts: a fixed number of rows, whatever the corpus."""
-    out = np.zeros(STATES + STATES * STATES + SYMBOLS * STATES)
-    rows = counts.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    out[rows.column("at").to_numpy()] = rows.column("n").to_numpy()
-    return Chain.from_counts(out)
-
-
-def learn(read: DataFrame) -> Chain:
-    """Baum-Welch: a first fit on a bounded draw, then steps whose expected counts are
-    summed over the partitions of all training documents."""
-    spark = read.sparkSession
-    training = read.filter("not held_out").select("symbols", "doc_id")
-    first = training.orderBy(F.xxhash64("doc_id", F.lit(9)), "doc_id").limit(FIRST_DOCUMENTS).select("symbols").coalesce(1)
-    chain = _collected(first.mapInArrow(_first_fit, "at long, n double"))
-    for _ in range(STEPS):
-        chain = _collected(training.select("symbols").mapInArrow(_expect(spark.sparkContext.broadcast(chain)),
-                                                                 "at long, n double"))
+def learn(read: DataFrame, totals: np.ndarray) -> Chain:
+    """Baum-Welch over all training documents.
+
+    ``totals`` counts the symbols of all training texts; the chain starts from them, differing
+    at random between states.  The documents are read in PARTS parts, and expected counts are summed
+    over the tasks of a part.  After each part its counts replace those of the pass before, so every
+    document weighs the same and the chain improves several times a pass.  Passes go on until the
+    mean likelihood stops rising.
+    """
+    spark, context = read.sparkSession, read.sparkSession.sparkContext
+    files = sorted(read.inputFiles())
+    parts = [spark.read.schema(read.schema).parquet(*files[i::PARTS]).filter("not held_out").select("symbols")
+             for i in range(min(PARTS, len(files)))]
+    draw = np.random.default_rng(3).uniform(0.5, 1.5, (SYMBOLS, STATES))
+    chain = Chain.from_counts(np.concatenate([np.ones(STATES), (np.eye(STATES) * 20 + 1).ravel(), (totals[:, None] * draw).ravel()]))
+    sums, level, first_pass = {}, -np.inf, True
+    while totals.sum():
+        for i, part in enumerate(parts):
+            # a fixed number of rows, whatever the corpus
+            rows = part.mapInArrow(_expect(context.broadcast(chain)), "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+            sums.pop(i, None)
+            if rows.num_rows:
+                sums[i] = np.zeros(rows.num_rows)
+                sums[i][rows.column("at").to_numpy()] = rows.column("n").to_numpy()
+            recent = list(sums.values())[len(sums) // 2 if first_pass else 0:]  # the first parts met a chain that knew little
+            if recent:
+                chain = Chain.from_counts(sum(recent)[:-1] * len(sums) / len(recent))
+        risen, level = sum(s[-1] for s in sums.values()) / totals.sum() - level, sum(s[-1] for s in sums.values()) / totals.sum()
+        first_pass = False
+        if risen < RISE:
+            break
     return chain
 
 
@@ -206,6 +245,15 @@ def _likely(shared):
     return run
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, FREQUENT at most: those from the least count on that a
+    histogram of all counts allows."""
+    bins = counts.groupBy(F.floor(F.log2("n") * BINS).alias("bin")).agg(F.count("word").alias("words"))
+    upto = Window.partitionBy(F.lit(0)).orderBy(F.desc("bin"))  # some thousand rows
+    least = bins.withColumn("upto", F.sum("words").over(upto)).filter(F.col("upto") <= FREQUENT).agg(F.min("bin")).first()[0]
+    return counts.select("word", "class", "n").filter(F.floor(F.log2("n") * BINS) >= (least if least is not None else 1 << 30))
+
+
 def score_documents(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     """Score every text by a model of those that are not held out.
 
@@ -225,7 +273,7 @@ def score_documents(documents: DataFrame, held_out: str = "held_out") -> DataFra
     ends = training.count()
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     total, known = words + ends, kinds + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    top = _frequent(counts).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     frequent = {"words": top.column("word").to_numpy().view(np.uint64), "counts": top.column("n").to_numpy()}
     per_class = np.zeros((2, CLASSES))
     for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("word").alias("v")).collect():
@@ -235,7 +283,9 @@ def score_documents(documents: DataFrame, held_out: str = "held_out") -> DataFra
     np.subtract.at(per_class[1], own.column("class").to_numpy(), 1)
     frequent["class_log"] = np.log10(per_class[0] + 0.5 * (per_class[1] + 1))
     read = stored(documents.mapInArrow(_read(spark.sparkContext.broadcast(frequent)), READ), "symbols")
-    chain = spark.sparkContext.broadcast(learn(read))
+    totals = np.zeros(SYMBOLS)
+    totals[:own.num_rows], totals[OWN:END], totals[END] = own.column("n").to_numpy(), per_class[0], ends
+    chain = spark.sparkContext.broadcast(learn(read, totals))
     rare = read.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("word").alias("times")) \
         .join(counts.select("word", "n"), "word", "left") \
         .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"),
