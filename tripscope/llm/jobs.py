@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import (byte_pairs, hidden_markov, languages, mixing, near_duplicates, perplexity,
                            quality_rules, secrets, sharding, token_counts, vector_codes)
-from tripscope.llm.tables import stored
+from tripscope.llm.tables import numbered, stored
 from tripscope.session import output_root
 from tripscope.sources.store import data_key
 
@@ -68,13 +68,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, repeats counted, and
     the first slot of the mix that holds it (null if none does).  The mix has one and a
     half times the words of the corpus."""
-    sizes = mixing.measured(documents(spark, data_dir))
+    docs = numbered(documents(spark, data_dir), "row")  # a doc_id may be null or repeated
+    sizes = mixing.measured(docs.withColumn("content", F.xxhash64("text")), "content", "row")
     pieces, total, target = mixing.mix(sizes)
-    taken = pieces.groupBy("doc_id") \
+    taken = pieces.groupBy("row") \
         .agg(F.sum(F.col("last") - F.col("first")).alias("taken"), F.min("slot").alias("slot"))
     rows = [(s, total[s], target[s]) for s in total]
     of_source = spark.createDataFrame(rows, "name string, source_size long, target double")
-    return sizes.join(taken, "doc_id", "left") \
+    return sizes.join(taken, "row", "left") \
         .join(of_source, F.struct("source") == F.struct("name"), "left") \
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "slot")
 

@@ -27,18 +27,20 @@ WINDOW = 3
 
 
 class Rule(NamedTuple):
-    """A document passes if ``low <= part / whole <= high``."""
+    """A document passes if ``low <= part / whole <= high``.  With ``languages`` the rule
+    holds for documents of these languages, and of an unknown one (null), only."""
     name: str
     part: str
     whole: str
     low: float
     high: float
+    languages: tuple[str, ...] = ()
 
 
 RULES = [
     Rule("mean word length", "word_chars", "n_words", 2.0, 14.0),
     Rule("symbols per word", "n_symbols", "n_words", 0.0, 0.15),
-    Rule("stop words", "n_stop_words", "n_words", 0.08, 1.0),
+    Rule("stop words", "n_stop_words", "n_words", 0.08, 1.0, ("en", "de", "fr", "es")),
     Rule("repeated lines", "n_dup_lines", "n_lines", 0.0, 0.5),
 ]
 
@@ -83,7 +85,8 @@ def verdict(rules: list[Rule] = RULES) -> Column:
     """True where every rule of the table holds; a ratio with nothing below the line is 0."""
     def holds(r: Rule) -> Column:
         whole = F.col(r.whole)
-        return F.when(whole > 0, F.col(r.part) / whole).otherwise(F.lit(0.0)).between(r.low, r.high)
+        passed = F.when(whole > 0, F.col(r.part) / whole).otherwise(F.lit(0.0)).between(r.low, r.high)
+        return passed | ~F.coalesce(F.col("lang"), F.lit(r.languages[0])).isin(*r.languages) if r.languages else passed
 
     return reduce(lambda a, b: a & b, map(holds, rules), F.lit(True))
 
@@ -95,6 +98,6 @@ def judge_documents(documents: DataFrame, rules: list[Rule] = RULES) -> DataFram
     repeated three-word windows.  ``kept``: not base_failed, and all rules hold.
     Every row gives one row, whatever its nulls; other columns are ignored.
     """
-    counted = documents.select("doc_id", *measures("text")).select("doc_id", "__words.*", "__lines.*", "n_symbols")
+    counted = documents.select("doc_id", "lang", *measures("text")).select("doc_id", "lang", "__words.*", "__lines.*", "n_symbols")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
+    return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules)).drop("lang")
