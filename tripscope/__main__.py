@@ -2,22 +2,26 @@
 
     python -m tripscope ntrips_total /data/deployment --show 20
     python -m tripscope daily_refresh /data/deployment --checkpoint-dir hdfs:///shared/tripscope
+    python -m tripscope refresh_changed_months /data/deployment --set since=1733011200
     python -m tripscope ts_all_modes /data/deployment --out /data/reports/ts_all_modes --format csv
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
-from tripscope.plans import jobs, maintenance, participation, shares, surveys, timeseries, views
+from tripscope.plans import (activity, changes, dashboard, jobs, maintenance, modes, participation, shares, surveys, timeseries,
+                             travellers, views)
 from tripscope.sources import loaders
 from tripscope.streaming import reports as streaming
 
 
 def _catalog() -> dict:
     out = {}
-    for mod in (shares, timeseries, views, participation, surveys, maintenance, jobs, loaders, streaming):
+    for mod in (shares, timeseries, views, participation, surveys, maintenance, jobs, loaders, streaming, activity, changes,
+                dashboard, modes, travellers):
         for name in dir(mod):
             fn = getattr(mod, name)
             code = getattr(fn, "__code__", None)
@@ -27,6 +31,15 @@ def _catalog() -> dict:
     return out
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """A name and its value: a number, true, false or null if it reads as one, else text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     catalog = _catalog()
     p = argparse.ArgumentParser(prog="tripscope", description="Run a travel-diary report or job.")
@@ -36,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint-dir", default=None, help="shared folder, when the session has none")
     p.add_argument("--out", default=None, help="write the result to this new folder instead of showing it")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    p.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                   help="a keyword argument of the report, such as studied_mode=bike or since=1733011200")
     p.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = p.parse_args(argv)
 
@@ -43,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    df = catalog[args.report](spark, args.data_dir)
+    df = catalog[args.report](spark, args.data_dir, **dict(map(_setting, args.set)))
     if args.out:
         writer = df.write.mode("errorifexists").format(args.format)
         if args.format == "csv":

@@ -46,7 +46,7 @@ def attach_label_info(df: DataFrame, dimension: DataFrame, column: str, kind: st
     """Add ``<column>_base_mode`` and ``<column>_display`` from the label
     dimension (see ``label_dimension``) for values of ``kind``.  Replaced
     modes take their base mode from the MODE rows.  The dimension is a label
-    menu, broadcast after a size check."""
+    menu, small enough for the planner to broadcast."""
     base = "replaced_base_mode" if kind == "REPLACED_MODE" else "base_mode"
     dim = dimension.filter(F.col("kind") == kind).select(
         F.col("value").alias("_lv"), F.col(base).alias(f"{column}_base_mode"),

@@ -49,7 +49,7 @@ def bucket_labels(df: DataFrame, label_options: DataFrame, base_mode: Column | N
     REPLACED_MODE), otherwise it becomes 'other' (NULL too).  ``base_mode`` is
     the MODE option's base mode, 'UNKNOWN' for an unlisted mode and NULL for a
     missing one.  ``base_mode`` (a boolean column) restricts it to some rows.
-    The menus are tiny and broadcast after a size check.
+    The menus are tiny; the planner broadcasts them.
     """
     modes = _menu(label_options, "MODE", "_m", True)
     purposes = _menu(label_options, "PURPOSE", "_p", False)

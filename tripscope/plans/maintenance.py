@@ -181,7 +181,7 @@ class LateInputViolation(RuntimeError):
 def reset_snapshot_to_ts(spark: SparkSession, data_dir: str, cutoff: str | None = None,
                          proceed: bool = False, dest: str | None = None) -> DataFrame:
     """Roll the data set back to ``cutoff`` (ISO time with offset; default:
-    30 days before the latest trip write).
+    30 days before the latest label edit).
 
     Writes the plan, the rows each table loses and the audit of late label
     edits to ``<dest>/report`` first (raising ``LateInputViolation`` on
