@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import compare
-from tripscope.plans import activity, changes, modes
+from tripscope.plans import activity, changes, erasure, modes, travellers
 from tripscope.plans import jobs as JB
 from tripscope.plans import maintenance as MA
 from tripscope.plans import participation as PA
@@ -138,6 +138,8 @@ CHANGES = [
     ("merged_diagnostics", PA.merged_diagnostics, R.MERGED_DIAGNOSTICS_SQL),
     ("travel_after_adoption", modes.travel_after_adoption, R.TRAVEL_AFTER_ADOPTION_SQL),
     ("unlisted_labels", modes.unlisted_labels, R.UNLISTED_LABELS_SQL),
+    ("overlapping_trips", travellers.overlapping_trips, R.OVERLAPPING_TRIPS_SQL),
+    ("erase_participants", erasure.erase_participants, R.ERASE_PARTICIPANTS_SQL),
 ]
 
 

@@ -12,8 +12,8 @@ import argparse
 import json
 import sys
 
-from tripscope.plans import (activity, changes, dashboard, jobs, maintenance, modes, participation, shares, surveys, timeseries,
-                             travellers, views)
+from tripscope.plans import (activity, changes, dashboard, erasure, jobs, maintenance, modes, participation, shares, surveys,
+                             timeseries, travellers, views)
 from tripscope.sources import loaders
 from tripscope.streaming import reports as streaming
 
@@ -21,7 +21,7 @@ from tripscope.streaming import reports as streaming
 def _catalog() -> dict:
     out = {}
     for mod in (shares, timeseries, views, participation, surveys, maintenance, jobs, loaders, streaming, activity, changes,
-                dashboard, modes, travellers):
+                dashboard, modes, travellers, erasure):
         for name in dir(mod):
             fn = getattr(mod, name)
             code = getattr(fn, "__code__", None)

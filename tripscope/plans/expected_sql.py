@@ -980,3 +980,22 @@ same AS (SELECT kind, trim(replace(replace(lower(text), '_', ' '), '-', ' '), '
 SELECT u.kind, label, count(*) AS trips, count(DISTINCT user_id) AS users, any_value(s.value) AS suggestion
 FROM used u LEFT JOIN same s ON s.kind = u.kind AND s.text = trim(replace(replace(lower(label), '_', ' '), '-', ' '), ' ')
 WHERE NOT EXISTS (SELECT 1 FROM label_options o WHERE o.kind = u.kind AND o.value = label) GROUP BY u.kind, label"""
+
+OVERLAPPING_TRIPS_SQL = "WITH " + _PTRIPS + """,
+t AS (SELECT user_id, start_ts, end_ts, coalesce(distance, 0) * 0.00062 AS miles, trip_id FROM ptrips WHERE end_ts > start_ts),
+b AS (SELECT *, coalesce(start_ts >= max(end_ts) OVER (PARTITION BY user_id ORDER BY start_ts, trip_id
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins FROM t),
+s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY start_ts, trip_id) AS stretch FROM b)
+SELECT user_id, min(start_ts) AS first_start_ts, max(end_ts) AS last_end_ts, count(*) AS trips, sum(end_ts - start_ts) AS travel_s,
+       sum(miles) AS miles
+FROM s GROUP BY user_id, stretch HAVING count(*) > 1"""
+
+ERASE_PARTICIPANTS_SQL = "WITH " + _ENTRY_USERS + """,
+stored AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, user_id FROM {'esu' if t == 'entry_survey' else t}" for t in (
+        "participants", "profiles", "trips", "manual_inputs", "processing_state", "device_entries", "entry_survey")) + """),
+erased AS (SELECT DISTINCT user_id FROM participants WHERE contains(token, '_test_'))
+SELECT e.user_id, n.source_table, count(s.user_id) AS removed
+FROM erased e CROSS JOIN (SELECT DISTINCT source_table FROM stored) n
+LEFT JOIN stored s ON s.user_id = e.user_id AND s.source_table = n.source_table
+GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.scalars import to_miles
 from tripscope.operators import participation as PA
+from tripscope.operators.overlaps import overlapping_stretches
 from tripscope.operators.participants import registered_participants
 from tripscope.operators.periods import explode_periods
 from tripscope.operators.quantiles import exact_quantiles
@@ -111,3 +112,13 @@ def travel_by_demographics(spark: SparkSession, data_dir: str, studied_mode: str
             F.count("*").alias("users"), total("trips"), F.coalesce(F.sum("miles"), F.lit(0.0)).alias("miles"),
             total("labeled_trips"), total("studied_trips")) \
         .withColumn("pct_studied", F.try_divide(F.col("studied_trips") * 100.0, F.col("labeled_trips")))
+
+
+def overlapping_trips(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
+    """Stretches of time in which one participant has several trips at once, to check travel
+    that was recorded twice before it is published."""
+    inp = inputs or Inputs(spark, data_dir)
+    trips = inp.tables.trips.select("trip_id", "user_id", "start_ts", "end_ts",
+                                    F.coalesce(to_miles("distance"), F.lit(0.0)).alias("miles"))
+    return overlapping_stretches(trips.join(inp.users, "user_id").dropDuplicates(["trip_id"])).select(
+        "user_id", "first_start_ts", "last_end_ts", "trips", "travel_s", "miles")
