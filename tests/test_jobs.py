@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of, same_rows
-from tripscope.plans import changes, jobs, maintenance
-from tripscope.sources import store
+from tripscope.plans import changes, jobs, maintenance, participation, shares, surveys, timeseries, travellers
+from tripscope.plans.context import Inputs
+from tripscope.sources import loaders, store
 from tripscope.sources.store import list_dirs
 from tripscope.sources.tables import SCHEMAS
 from tripscope.streaming import reports as streaming
@@ -31,9 +32,30 @@ def test_summary_store_second_run_changes_nothing(spark, sf0001):
     assert second.skipped == first.inserted + first.modified + first.skipped
 
 
-def test_month_arguments_come_together(spark, sf0001):
+def test_a_summary_needs_its_year_and_month(spark, sf0001):
+    for given in ({}, {"year": 2024}, {"month": 3}):
+        with pytest.raises(TypeError):
+            maintenance.daily_summaries(spark, sf0001, **given)
     with pytest.raises(ValueError):
-        maintenance.daily_summaries(spark, sf0001, year=2024)
+        maintenance.daily_summaries(spark, sf0001, 2024, None)
+    year, month = maintenance.latest_month(spark, sf0001)
+    latest = maintenance.summaries_of_latest_month(spark, sf0001).select(F.year("date"), F.month("date")).distinct()
+    assert [tuple(r) for r in latest.collect()] == [(year, month)]
+
+
+def test_reports_on_loaded_trips_give_the_same_without_dropping_repeats(spark, sf0001):
+    _scratch_session(spark)
+    with pytest.raises(ValueError):
+        Inputs(spark, sf0001, loaded_trips=True)
+    loaders.load_trips(spark, sf0001)
+    inputs = Inputs(spark, sf0001, loaded_trips=True)
+    for report in (shares.ntrips_total, timeseries.ts_all_modes, participation.view_coverage, surveys.survey_responses,
+                   travellers.labeling_delay):
+        found, want = report(spark, sf0001, inputs=inputs), report(spark, sf0001)
+        assert same_rows(rows_of(found.toPandas(), want.columns), rows_of(want.toPandas(), want.columns)) is None, report.__name__
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    shuffled_by_trip = "hashpartitioning(trip_id"
+    assert shuffled_by_trip in plan(Inputs(spark, sf0001).labeled) and shuffled_by_trip not in plan(inputs.labeled)
 
 
 def test_refresh_rerun_gives_same_tables(spark, sf0001):

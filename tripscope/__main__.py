@@ -2,6 +2,7 @@
 
     python -m tripscope ntrips_total /data/deployment --show 20
     python -m tripscope daily_refresh /data/deployment --checkpoint-dir hdfs:///shared/tripscope
+    python -m tripscope ntrips_total /data/deployment --loaded-trips
     python -m tripscope refresh_changed_months /data/deployment --set since=1733011200
     python -m tripscope ts_all_modes /data/deployment --out /data/reports/ts_all_modes --format csv
 """
@@ -14,6 +15,7 @@ import sys
 
 from tripscope.plans import (activity, changes, dashboard, erasure, jobs, maintenance, modes, participation, shares, surveys,
                              timeseries, travellers, views)
+from tripscope.plans.context import Inputs
 from tripscope.sources import loaders
 from tripscope.streaming import reports as streaming
 
@@ -51,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     p.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
                    help="a keyword argument of the report, such as studied_mode=bike or since=1733011200")
+    p.add_argument("--loaded-trips", action="store_true",
+                   help="read the trips that load_trips wrote last, so repeated rows need not be dropped again")
     p.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = p.parse_args(argv)
 
@@ -58,7 +62,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    df = catalog[args.report](spark, args.data_dir, **dict(map(_setting, args.set)))
+    settings = dict(map(_setting, args.set))
+    if args.loaded_trips:
+        settings["inputs"] = Inputs(spark, args.data_dir, loaded_trips=True)
+    df = catalog[args.report](spark, args.data_dir, **settings)
     if args.out:
         writer = df.write.mode("errorifexists").format(args.format)
         if args.format == "csv":

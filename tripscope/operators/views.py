@@ -109,7 +109,7 @@ WIDE_COLUMNS = ("user_input", "inferred_labels", "sensed_distances", "beacon_dis
 def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
                   views: tuple[str, ...] = ("labeled", "inferred", "sensed"),
                   clean_labeled: bool = True, summary: str = "sensed_distances",
-                  dedup: bool = False, infer_base_mode: bool = False,
+                  narrow: bool = False, dedup: bool = False, infer_base_mode: bool = False,
                   users: DataFrame | None = None) -> DataFrame:
     """The requested views of every participant trip in one pass.
 
@@ -132,11 +132,11 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
     * sensed: every trip, with its primary sensed mode.
 
     Reading the trips once for all views keeps a stacked report to one scan
-    and one shuffle instead of one per view.  With ``dedup`` the input may
-    hold repeated trip rows (exact copies): each trip's views are first
-    resolved into a small array, the trips are de-duplicated on trip_id with
-    only that array and the scalar trip columns (the label maps and sensor
-    lists are not shuffled), and the array is exploded after.
+    and one shuffle instead of one per view.  Each trip's views are first
+    resolved into a small array; with ``narrow`` the label maps and sensor
+    lists are dropped then.  With ``dedup`` the input may hold repeated trip rows
+    (exact copies): the narrowed trips are de-duplicated on trip_id before the array is
+    exploded.
     """
     has_input = non_empty("user_input")
     entries = []
@@ -153,7 +153,7 @@ def resolve_views(participant_rows: DataFrame, label_options: DataFrame,
         entries.append(_entry("sensed", None, F.lit(True), F.lit(False), False))
     derived = ("view", "mode_confirm", "purpose_confirm", "replaced_mode", "source", "raw_mode")
     base = [c for c in participant_rows.columns if c not in derived]
-    kept = [c for c in base if c not in WIDE_COLUMNS] if dedup else list(base)
+    kept = [c for c in base if c not in WIDE_COLUMNS] if narrow else list(base)
     # only the views a trip belongs to travel on
     extra = [F.filter(F.array(*entries), lambda x: x["_keep"]).alias("_es")]
     if "sensed" in views:

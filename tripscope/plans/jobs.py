@@ -246,14 +246,14 @@ def refresh_survey_responses(spark: SparkSession, data_dir: str, inputs: Inputs
     root = published_root(spark, data_dir)
     forms = inp.tables.survey_forms
     rows = inp.joined_rows
-    responses = SV.survey_responses_raw(inp.tables.trips, dedup=True, users=inp.users)
-    answers = SV.survey_answers(rows, forms, responses)
+    # read four times below
+    responses = SV.survey_responses_raw(inp.tables.trips, dedup=not inp.loaded_trips, users=inp.users).checkpoint()
+    answers = SV.survey_answers(rows, forms, responses).withColumn("period", F.format_string("%04d-%02d", "year", "month"))
     with_survey = (rows.filter(map_value("user_input", "trip_user_input").isNotNull())
                    .select("trip_id").distinct())
     skipped = (with_survey.join(responses.select("trip_id"), "trip_id", "left_anti")
                .agg(F.count("*").alias("skipped_invalid")))
-    publish(answers.withColumn("period", F.format_string("%04d-%02d", "year", "month")),
-            f"{root}/survey_answers", ["period"])
+    answers = spark.read.parquet(publish(answers, f"{root}/survey_answers", ["period"])).drop("period")
     publish(skipped, f"{root}/survey_skipped_responses", [])
     dist = SV.answer_distribution(answers, responses, SV.survey_questions(forms), SV.survey_options(forms))
     dist = dist.filter(_listed(start, end))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripscope.config import LABEL_KEYS
 from tripscope.operators import maintenance as MT
+from tripscope.operators.periods import filter_period
 from tripscope.session import new_run_id, output_root
 from tripscope.sources.store import VersionedTable, data_key
 from tripscope.sources.tables import Tables
@@ -22,24 +23,20 @@ DEFAULT_ROLLBACK_DAYS = 30
 METRIC_LIST = {metric: LABEL_KEYS for metric in MT.SUMMARY_FIELDS}
 
 
-def _month(trips: DataFrame, year: int | None, month: int | None) -> tuple[Column, Column]:
-    """The month to summarise.  Both or neither must be given; without them
-    it is the latest local month with trips (the month a monthly run covers)."""
-    if (year is None) != (month is None):
-        raise ValueError("give both year and month, or neither")
-    if year is not None:
-        return F.lit(year), F.lit(month)
-    latest = trips.agg(F.max(F.col("year") * 100 + F.col("month"))).scalar()
-    return (latest / 100).cast("int"), (latest % 100).cast("int")
-
-
-def daily_summaries(spark: SparkSession, data_dir: str, year: int | None = None,
-                    month: int | None = None) -> DataFrame:
+def daily_summaries(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
     """Per local date of one month: trip count, distance, duration and CO2
     footprint by confirmed mode, as long rows."""
+    if year is None or month is None:
+        raise ValueError("give the year and the month to summarise")
     t = Tables(spark, data_dir)
-    y, m = _month(t.trips, year, month)
-    return MT.daily_summaries(t.trips.filter((F.col("year") == y) & (F.col("month") == m)), t.intensities)
+    return MT.daily_summaries(filter_period(t.trips, year, month), t.intensities)
+
+
+def latest_month(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Year and month of the latest local month with trips, which a monthly run covers; a
+    month without trips where there are none."""
+    latest = Tables(spark, data_dir).trips.agg(F.max(F.struct("year", "month"))).first()[0]
+    return tuple(latest) if latest else (1970, 1)
 
 
 def _merge_summaries(spark: SparkSession, data_dir: str, store_name: str, fresh: DataFrame) -> tuple[str, DataFrame]:
@@ -57,8 +54,7 @@ def _merge_summaries(spark: SparkSession, data_dir: str, store_name: str, fresh:
     return path, spark.createDataFrame([counts], "inserted bigint, modified bigint, skipped bigint")
 
 
-def _refresh_summary_store(spark: SparkSession, data_dir: str, year: int | None = None,
-                          month: int | None = None) -> tuple[str, DataFrame]:
+def _refresh_summary_store(spark: SparkSession, data_dir: str, year: int, month: int) -> tuple[str, DataFrame]:
     return _merge_summaries(spark, data_dir, "daily_metrics", daily_summaries(spark, data_dir, year, month))
 
 
@@ -77,22 +73,35 @@ def refresh_daily_metrics(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
-def upsert_daily_metrics(spark: SparkSession, data_dir: str, year: int | None = None,
-                         month: int | None = None) -> DataFrame:
+def upsert_daily_metrics(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
     """Merge fresh daily summaries into the summary store; returns the whole
     new store (committed as a new version)."""
     path, _ = _refresh_summary_store(spark, data_dir, year, month)
     return spark.read.parquet(path)
 
 
-def precompute_daily_summaries(spark: SparkSession, data_dir: str, year: int | None = None,
-                               month: int | None = None) -> DataFrame:
+def precompute_daily_summaries(spark: SparkSession, data_dir: str, year: int, month: int) -> DataFrame:
     """Summarise one month and upsert it into the store; returns one row of
     inserted, modified and skipped entry counts."""
     _, counts = _refresh_summary_store(spark, data_dir, year, month)
     return counts
 
 
+def summaries_of_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``daily_summaries`` of the latest month with trips."""
+    return daily_summaries(spark, data_dir, *latest_month(spark, data_dir))
+
+
+def upsert_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``upsert_daily_metrics`` for the latest month with trips."""
+    return upsert_daily_metrics(spark, data_dir, *latest_month(spark, data_dir))
+
+
+def precompute_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``precompute_daily_summaries`` for the latest month with trips."""
+    return precompute_daily_summaries(spark, data_dir, *latest_month(spark, data_dir))
+
+
 def default_cutoff(manual_inputs: DataFrame) -> Column:
     """Rolling back the last 30 days of labelling: the latest label edit's
     write time less 30 days."""

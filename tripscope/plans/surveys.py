@@ -23,7 +23,7 @@ def survey_answers(spark: SparkSession, data_dir: str, inputs: Inputs | None = N
                    per_survey_options: bool = False) -> DataFrame:
     """One translated answer per survey response and question."""
     inp = inputs or Inputs(spark, data_dir)
-    responses = SV.survey_responses_raw(inp.tables.trips, dedup=True, users=inp.users)
+    responses = SV.survey_responses_raw(inp.tables.trips, dedup=not inp.loaded_trips, users=inp.users)
     return SV.survey_answers(inp.joined_rows, inp.tables.survey_forms, responses, per_survey_options).select(
         "trip_id", "user_id", "survey_name", "question", "answer", "answer_text")
 
@@ -35,7 +35,7 @@ def survey_responses(spark: SparkSession, data_dir: str, keep_combinations: bool
     its own options; ``keep_combinations`` keeps multi-answer combinations."""
     inp = inputs or Inputs(spark, data_dir)
     forms = inp.tables.survey_forms
-    responses = SV.survey_responses_raw(inp.tables.trips, dedup=True, users=inp.users)
+    responses = SV.survey_responses_raw(inp.tables.trips, dedup=not inp.loaded_trips, users=inp.users)
     answers = SV.survey_answers(inp.joined_rows, forms, responses, per_survey_options)
     return SV.answer_distribution(answers, responses, SV.survey_questions(forms),
                                   SV.survey_options(forms, per_survey_options), keep_combinations)

@@ -61,7 +61,8 @@ def ts_emissions_vmt(spark: SparkSession, data_dir: str, inputs: Inputs | None =
         raise ValueError("denominator is 'co2' or 'distance'")
     user_days = (T.with_date(fp).groupBy("year", "month", "user_id", "date")
                  .agg(F.sum(F.coalesce("actual_co2_lb", F.lit(0.0))).alias("co2"),
-                      F.sum(F.coalesce("miles", F.lit(0.0))).alias("miles")))
+                      F.sum(F.coalesce("miles", F.lit(0.0))).alias("miles"))
+                 .checkpoint())  # dates, users and ratios come from it, so the trips are read once
     ud_all = explode_periods(user_days)
     dates = T.grid_dates(ud_all, calendar)
     ud = ud_all.join(dates, ["period", "date"])

@@ -55,8 +55,8 @@ def labeling_delay(spark: SparkSession, data_dir: str, inputs: Inputs | None = N
     trips that were labeled by hand.  Labels written during a trip count as negative."""
     inp = inputs or Inputs(spark, data_dir)
     first = inp.tables.manual_inputs.groupBy("user_id", "start_ts").agg(F.min("write_ts").alias("labeled_ts"))
-    trips = inp.tables.trips.select("trip_id", "user_id", "start_ts", "end_ts", "year", "month") \
-        .join(inp.users, "user_id").dropDuplicates(["trip_id"])
+    trips = inp.each_once(inp.tables.trips.select("trip_id", "user_id", "start_ts", "end_ts", "year", "month")
+                          .join(inp.users, "user_id"))
     delays = explode_periods(trips.join(first, ["user_id", "start_ts"])).select(
         "program", "period", ((F.col("labeled_ts") - F.col("end_ts")) / 3600.0).alias("x"))
     within = delays.groupBy("program", "period").agg(
@@ -120,5 +120,5 @@ def overlapping_trips(spark: SparkSession, data_dir: str, inputs: Inputs | None
     inp = inputs or Inputs(spark, data_dir)
     trips = inp.tables.trips.select("trip_id", "user_id", "start_ts", "end_ts",
                                     F.coalesce(to_miles("distance"), F.lit(0.0)).alias("miles"))
-    return overlapping_stretches(trips.join(inp.users, "user_id").dropDuplicates(["trip_id"])).select(
+    return overlapping_stretches(inp.each_once(trips.join(inp.users, "user_id"))).select(
         "user_id", "first_start_ts", "last_end_ts", "trips", "travel_s", "miles")

@@ -62,6 +62,14 @@ def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRIP_COLUMNS)
 
 
+def read_loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that the last ``load_trips`` of ``data_dir`` wrote, with all columns."""
+    trips = VersionedTable.for_input(spark, "trips", data_dir).read()
+    if trips is None:
+        raise ValueError(f"no trips are loaded from {data_dir}; run load_trips first")
+    return trips
+
+
 def entry_checks() -> Column:
     c = F.col
     obj = F.try_parse_json(c("data"))
