@@ -112,8 +112,9 @@ def scan_documents(documents: DataFrame, ledger_path: str, rules: list[Secret] =
     blob = F.sha2(text_or_empty("text"), 256)
     paths = stored(documents.select("doc_id", blob.alias("blob")), "secret-paths")
     seen = read_ledger(documents, ledger_path).filter(F.col("rules") == version).select("blob")
-    unseen = paths.join(seen, "blob", "left_anti").groupBy("blob") \
-        .agg(F.min(F.struct("doc_id")).alias("first")).select(F.col("first"))
+    # grouped before the join, so copies of a frequent text are merged before they are shuffled
+    unseen = paths.groupBy("blob").agg(F.min(F.struct("doc_id")).alias("first")) \
+        .join(seen, "blob", "left_anti").select("first")
     texts = documents.select(F.struct("doc_id").alias("first"), text_or_empty("text").alias("text"))
     fresh = texts.join(unseen.hint("shuffle_hash"), "first", "left_semi") \
         .select(F.sha2("text", 256).alias("blob"), F.lit(version).alias("rules"),
