@@ -167,6 +167,19 @@ def test_quantile_and_cutoff(spark):
     assert q["all"].quantile_m == pytest.approx(5.8)
 
 
+def test_cutoffs_do_not_bring_all_rows_of_a_period_into_one_task(spark):
+    rows = spark.range(100).select(F.lit("all").alias("period"), F.col("id").cast("double").alias("distance"))
+    cutoffs = rows.groupBy("period").agg(F.lit(5.0).alias("cutoff_m"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = Q.filter_by_period_cutoff(rows, cutoffs)
+        assert kept.count() == 6
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_quantile_refines_large_groups(spark, monkeypatch):
     import random
     monkeypatch.setattr(Q, "ACCURACY", 100)

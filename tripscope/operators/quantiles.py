@@ -56,7 +56,7 @@ def exact_quantiles(values: DataFrame, qs: Sequence[float], keys: Sequence[str]
                        for i, q in enumerate(qs)])
     targets = sketch.select(*keys, "trips", F.inline(ranges))
     x = F.col("x")
-    counted = values.join(targets, keys).filter(x.isNull() | (x <= F.col("hi"))) \
+    counted = values.join(F.broadcast(targets), keys).filter(x.isNull() | (x <= F.col("hi"))) \
         .groupBy(*keys, "q", "trips", F.when(x >= F.col("lo"), x).alias("x")).agg(F.count(x).alias("_n"))
     counted = counted.checkpoint()
     while (counted.groupBy(*keys, "q").agg(F.count("x").alias("_n")).agg(F.max("_n")).first()[0] or 0) > MOST_RANKED:
@@ -79,12 +79,12 @@ def _narrowed(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     grid = F.array(*[F.lit(i / CELLS) for i in range(1, CELLS)])
     cuts = named(counted.groupBy(*keys, "q").agg(F.percentile_approx("x", grid, F.lit(ACCURACY)).alias("_cuts")))
     cell = F.when(F.col("x").isNull(), F.lit(-1)).otherwise(F.size(F.filter("_cuts", lambda c: c < F.col("x"))))
-    celled = counted.join(cuts, same(cuts)).withColumn("_cell", cell).select(*by, "x", "_n", "_cell")
+    celled = counted.join(F.broadcast(cuts), same(cuts)).withColumn("_cell", cell).select(*by, "x", "_n", "_cell")
     upto = F.sum("_n").over(Window.partitionBy(*keys, "q").orderBy("_cell"))  # CELLS + 1 rows each
     around = named(celled.groupBy(*by, "_cell").agg(F.sum("_n").alias("_n")).withColumn("_upto", upto).groupBy(*keys, "q").agg(
         F.min(F.when(F.col("_upto") > F.floor(_position()), F.col("_cell"))).alias("_first"),
         F.min(F.when(F.col("_upto") > F.ceil(_position()), F.col("_cell"))).alias("_last")))
-    kept = celled.join(around, same(around)).filter(F.col("_last").isNull() | (F.col("_cell") <= F.col("_last")))
+    kept = celled.join(F.broadcast(around), same(around)).filter(F.col("_last").isNull() | (F.col("_cell") <= F.col("_last")))
     return kept.groupBy(*by, F.when(F.col("_cell") >= F.col("_first"), F.col("x")).alias("x")).agg(F.sum("_n").alias("_n"))
 
 
@@ -121,6 +121,7 @@ def approx_quantile(sensed: DataFrame, q: float = 0.8, accuracy: int = ACCURACY)
 
 def filter_by_period_cutoff(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Keep rows (with a ``period`` column) whose distance is at most the
-    period's ``cutoff_m``; rows with no distance are dropped."""
-    return (rows.join(cutoffs.select("period", "cutoff_m"), "period")
+    period's ``cutoff_m``; rows with no distance are dropped.  The few cutoffs go to
+    every task, since half of all rows have the period 'all'."""
+    return (rows.join(F.broadcast(cutoffs.select("period", "cutoff_m")), "period")
             .filter(F.col("distance") <= F.col("cutoff_m")).drop("cutoff_m"))
