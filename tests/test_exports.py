@@ -39,6 +39,13 @@ def test_documents_of_all_kinds(spark, tmp_path):
         "missing _id", "missing key", *["not a document of the declared form"] * 3]
 
 
+def test_trips_of_an_export_are_shuffled_once(spark, tmp_path):
+    (tmp_path / "export.json").write_text("")
+    trips = exports.tables_of(exports.read_documents(spark, str(tmp_path / "export.json")))["trips"]
+    plan = trips._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(year") == plan.count("Exchange") == 1
+
+
 def test_phone_entries_may_start_with_any_white_space(spark):
     row = lambda i, data: (i, "u1", ("k", 1.0, None, None), data)
     entries = B.table(spark, "device_entries", [row("a", '\n\t {"ts": 5}'), row("b", "[5]"), row("c", '{"ts": 5'), row("d", '{"ts": "5"}')])

@@ -16,6 +16,7 @@ from tripscope.sources.tables import SCHEMAS
 
 TRIP_KEY, EDIT_KEYS = "analysis/confirmed_trip", "manual/"
 METADATA = "struct<key: string, write_ts: double, platform: string, time_zone: string>"
+SLICES = 64  # of each month's trips, so that no task holds a whole month
 OUTSIDE_DATA = ("trip_id", "input_id", "_id", "user_id", "key", "write_ts", "metadata")
 
 
@@ -41,19 +42,24 @@ def read_documents(spark: SparkSession, export: str) -> DataFrame:
                            (F.col("d.metadata.key").isNotNull(), "missing key")]).alias("reason"))
 
 
-def _table(docs: DataFrame, name: str, of_kind: Column, key: str) -> DataFrame:
-    """The good documents of one kind in the form of the table ``name``, each once."""
+def _table(docs: DataFrame, name: str, of_kind: Column, key: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """The good documents of one kind in the form of the table ``name``, each once.  The shuffle that
+    brings repeated documents together also brings rows together that are equal in ``by``."""
     place = {key: F.col("id"), "user_id": F.col("user_id"), "key": F.col("metadata.key"),
              "write_ts": F.col("metadata.write_ts"), "metadata": F.col("metadata")}
     columns = [place.get(f.name, F.col(f"data.{f.name}")).alias(f.name) for f in StructType.fromDDL(SCHEMAS[name]).fields]
-    return docs.filter(F.col("reason").isNull() & of_kind).select(*columns).dropDuplicates([key])
+    rows = docs.filter(F.col("reason").isNull() & of_kind).select(*columns)
+    if not by:
+        return rows.dropDuplicates([key])
+    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(SLICES)))
+    return rows.repartition(*by, "_slice").dropDuplicates([*by, "_slice", key]).drop("_slice")
 
 
 def tables_of(docs: DataFrame) -> dict[str, DataFrame]:
     """``trips``, ``manual_inputs`` and ``device_entries`` from the documents."""
     kind = F.col("metadata.key")
     trip, edit = kind == TRIP_KEY, kind.startswith(EDIT_KEYS)
-    return {"trips": _table(docs, "trips", trip, "trip_id"), "manual_inputs": _table(docs, "manual_inputs", edit, "input_id"),
+    return {"trips": _table(docs, "trips", trip, "trip_id", ("year", "month")), "manual_inputs": _table(docs, "manual_inputs", edit, "input_id"),
             "device_entries": _table(docs, "device_entries", ~trip & ~edit, "_id")}
 
 
@@ -67,5 +73,5 @@ def load_database_export(spark: SparkSession, export: str, store: str | None = N
     tables = tables_of(docs)
     write("manual_inputs", tables["manual_inputs"])
     write("device_entries", tables["device_entries"])
-    path = write("trips", tables["trips"].hint("rebalance", "year", "month"), ["year", "month"])
+    path = write("trips", tables["trips"], ["year", "month"])
     return spark.read.schema(SCHEMAS["trips"]).parquet(path).select(*StructType.fromDDL(SCHEMAS["trips"]).names)
