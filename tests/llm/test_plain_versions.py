@@ -63,6 +63,23 @@ def test_long_trusted_texts_are_learned_from(spark):
     assert found.perplexity < 1000  # 300 words follow each other at random; unknown words would be far more surprising
 
 
+def test_all_trusted_texts_are_counted_whatever_the_tasks_hold(spark, monkeypatch):
+    draw = random.Random(5)
+    own = ["".join(draw.choices("zqxkv", k=6)) for _ in range(40)]
+    rows = [(i, " ".join(draw.choices(own, k=12)) if i % 3 else None, "en", None, None) for i in range(9000)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4).cache()
+    trusted = docs.select("doc_id")
+    texts = {r.doc_id: r.text.split() for r in docs.filter(
+        "text is not null and pmod(xxhash64(doc_id, 10), 2) = 0").collect()}
+    model = {r.key: r for r in perplexity.fit(docs.filter("pmod(xxhash64(doc_id, 10), 2) = 0")).collect()}
+    assert sum(r.n for k, r in model.items() if k != perplexity.UNKNOWN) == 3 * sum(map(len, texts.values()))
+    found = lambda: {r.doc_id: pytest.approx((r.n_words, r.perplexity or 0, r.kept), rel=1e-4)
+                     for r in perplexity.judge_documents(docs, trusted).collect()}
+    whole = found()
+    monkeypatch.setattr(perplexity, "HELD", 20)
+    assert {i: tuple(a.expected) for i, a in found().items()} == whole and len(whole) == 9000
+
+
 BASE = {"assign": re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
         "access": re.compile(r"(AKIA[A-Z0-9]+)"), "hex": re.compile(r"([0-9a-f]+)")}
 LENGTH = {"assign": 6, "access": 20, "hex": 24}
