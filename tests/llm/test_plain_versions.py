@@ -80,6 +80,15 @@ def test_all_trusted_texts_are_counted_whatever_the_tasks_hold(spark, monkeypatc
     assert {i: tuple(a.expected) for i, a in found().items()} == whole and len(whole) == 9000
 
 
+def test_the_perplexity_model_is_small_however_many_words_are_rare(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("bcdfghjk", k=9)) + draw.choice(["na", "no", "ra", "ro"])
+    rows = [(" ".join(word() for _ in range(50)),) for _ in range(600)]
+    model = perplexity.fit(spark.createDataFrame([*rows, *rows[:1]], "text string"), common=10).collect()
+    assert sum(r.n for r in model if r.key != perplexity.UNKNOWN) == 3 * 601 * 50
+    assert len(model) < 1.1 * 600 * 50  # a row for each word, few for pairs
+
+
 BASE = {"assign": re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
         "access": re.compile(r"(AKIA[A-Z0-9]+)"), "hex": re.compile(r"([0-9a-f]+)")}
 LENGTH = {"assign": 6, "access": 20, "hex": 24}
